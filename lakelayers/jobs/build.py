@@ -91,15 +91,20 @@ def build_layer(
     ``models`` takes the place of the layer's usual ones, for a backfill or for models of your own. They run side by
     side, so none may read another.
     """
+    if models is None and layer not in LAYER_MODELS:
+        raise ValueError(f"Only {' and '.join(LAYER_MODELS)} are built from models, not {layer}.")
     upstream = Upstream(warehouse, run_time(at))
     models = LAYER_MODELS[layer] if models is None else models
     names = [name for name in models if only is None or name in only]
-    stored = for_each(warehouse.spark, lambda name: store(warehouse, layer, name, models[name](upstream)), names, threads)
-    return dict(zip(names, stored))
 
+    def build(name: str) -> DataFrame:
+        return warehouse.store(layer, name, models[name](upstream))
 
-def store(warehouse: Warehouse, layer: str, name: str, rows: DataFrame) -> DataFrame:
-    """Replace a table, log how many rows it now holds, and return it."""
-    stored = warehouse.store(layer, name, rows)
-    log.info("Stored %d rows in %s.%s", stored.count(), layer, name)
+    return dict(zip(names, for_each(warehouse.spark, build, names, threads)))
+
+
+def store_backfill(warehouse: Warehouse, name: str, rows: DataFrame) -> DataFrame:
+    """Replace a silver table outside the daily job, log how many rows it now holds, and return it."""
+    stored = warehouse.store(SILVER, name, rows)
+    log.info("Stored %d rows in %s.%s", stored.count(), SILVER, name)
     return stored

@@ -8,10 +8,13 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakelayers.operators.changes import CHANGED_AT, apply_changes, changes_between, changes_in_history
-from lakelayers.plans.source_tables import LOADED_AT
+from lakelayers.operators.changes import CHANGED_AT, apply_changes, changes_in_history
+from lakelayers.plans import silver
+from lakelayers.plans.source_tables import ORDER_HEADER, ORDER_LINE
 from lakelayers.sources.keyed import KeyedTable
+from lakelayers.sources.landing import Landing
 from lakelayers.sources.tables import StoredTable
+from lakelayers.sources.warehouse import FEEDS, Warehouse
 
 CHANGE_DATE = "change_date"
 LAST_CHANGE_DATE = "last_change_date"
@@ -24,18 +27,18 @@ def publish_history_feed(feed: StoredTable, history: DataFrame, keys: Sequence[s
     return feed.replace(dated.hint("rebalance", CHANGE_DATE), CHANGE_DATE)
 
 
-def publish_refresh_changes(
-    feed: StoredTable, before: DataFrame, after: DataFrame, keys: Sequence[str], day: date
-) -> DataFrame:
-    """Store what a rebuild changed in a table as the feed's folder for ``day``, and return those changes.
-
-    A new load time alone is no change.
-    """
-    changes = changes_between(before.drop(LOADED_AT), after.drop(LOADED_AT), keys)
+def publish_changes(feed: StoredTable, changes: DataFrame, day: date) -> DataFrame:
+    """Store ``changes`` as the feed's folder for ``day``, and return them as stored."""
     feed.replace_partitions(changes.withColumn(CHANGE_DATE, F.lit(day)), CHANGE_DATE, cleared=[day])
     return feed.read([day]).drop(CHANGE_DATE)
 
 
+def publish_sales_changes(landing: Landing, warehouse: Warehouse, since: date, day: date) -> DataFrame:
+    """Publish in ``feeds.silver_salesorder``, under ``day``, what the loads from ``since`` on did to silver sales."""
+    changes = silver.sales_changes(ORDER_HEADER.landed(landing), ORDER_LINE.landed(landing), since)
+    return publish_changes(warehouse.table(FEEDS, "silver_salesorder"), changes, day)
+
+
 def follow_feed(feed: StoredTable, copy: KeyedTable, before: date | None = None) -> KeyedTable:
     """Apply the changes that the copy has not seen yet, optionally only those ``before`` a day.
 
@@ -46,8 +49,7 @@ def follow_feed(feed: StoredTable, copy: KeyedTable, before: date | None = None)
     if not pending and copy.exists():
         return copy
     changes = feed.read(pending).withColumnRenamed(CHANGE_DATE, LAST_CHANGE_DATE)
-    return copy.update(
-        changes,
-        lambda stored: apply_changes(stored, changes, copy.keys, LAST_CHANGE_DATE),
-        {LAST_CHANGE_DATE: max(pending, default=applied)},
-    )
+    touched = copy.touched_by(changes)
+    progress = {LAST_CHANGE_DATE: max(pending, default=applied)}
+    touched.replace(apply_changes(touched.rows, changes, copy.keys, LAST_CHANGE_DATE), progress)
+    return copy

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from lakelayers.operators.schemas import union_evolving
 from lakelayers.plans import bronze
 from lakelayers.plans.source_tables import LOADED_AT, MODELLED_SOURCES, RECENCY, SOURCES, Source
 from lakelayers.sources.keyed import KeyedTable
-from lakelayers.sources.landing import INGEST_DATE, Landing, load_dates
+from lakelayers.sources.landing import INGEST_DATE, Landing
 from lakelayers.sources.warehouse import BRONZE, Warehouse
 
 log = logging.getLogger(__name__)
@@ -46,8 +47,8 @@ def ingest_tables(
 
     After a failure no further table is started; running again completes the rest.
     """
-    at = run_time(at)
-    stored = for_each(warehouse.spark, lambda s: ingest_table(landing, warehouse, s, at, new_loads_only), sources, threads)
+    ingest = partial(ingest_table, landing, warehouse, at=run_time(at), new_loads_only=new_loads_only)
+    stored = for_each(warehouse.spark, ingest, sources, threads)
     return row_counts({source.name: rows for source, rows in zip(sources, stored)})
 
 
@@ -77,20 +78,18 @@ def merge_loads(table: KeyedTable, batch: DataFrame, keep_newer: bool = False) -
     without a key cannot be matched, so they replace the stored keyless rows of the same loads. Merging a load again
     therefore doubles nothing.
     """
-    loads = load_dates(batch)
-    has_key = all_present(table.keys)
-
-    def merged(stored: DataFrame | None) -> DataFrame:
-        if stored is None:
-            return upsert(None, batch, table.keys, RECENCY)
+    touched = table.touched_by(batch)
+    stored, loads, has_key = touched.rows, touched.loads, all_present(table.keys)
+    if stored is not None:
         stored = stored.where(has_key | ~F.col(INGEST_DATE).isin(loads))
-        if not keep_newer:
-            return upsert(stored, batch, table.keys, RECENCY)
-        keyless = union_evolving(stored, batch).where(~has_key)
-        return keyless.unionByName(merge_latest(stored.where(has_key), batch, table.keys, [*RECENCY, LOADED_AT]))
 
-    progress = {FIRST_LOAD: str(loads[0]), LAST_LOAD: str(loads[-1])} if loads else None
-    return table.update(batch, merged, progress)
+    if stored is not None and keep_newer:
+        keyless = union_evolving(stored, batch).where(~has_key)
+        merged = keyless.unionByName(merge_latest(stored, batch, table.keys, [*RECENCY, LOADED_AT]))
+    else:
+        merged = upsert(stored, batch, table.keys, RECENCY)
+    touched.replace(merged, {FIRST_LOAD: str(loads[0]), LAST_LOAD: str(loads[-1])} if loads else None)
+    return table
 
 
 def latest_ingested_loads(landing: Landing, warehouse: Warehouse, source: Source) -> DataFrame:

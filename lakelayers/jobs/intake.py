@@ -42,9 +42,8 @@ def ingest_csv_lines(warehouse: Warehouse, name: str, lines: DataFrame, schema:
     """
     parsed = materialize(parse_csv_lines(lines, StructType.fromDDL(schema)))
     good = F.isnull("rejected_line")
-    _store_apart(
-        warehouse, name, parsed.where(good).drop("rejected_line"), parsed.where(~good).select("file_name", "rejected_line")
-    )
+    rejected = parsed.where(~good).select("file_name", "rejected_line")
+    _store_apart(warehouse, name, parsed.where(good).drop("rejected_line"), rejected)
     return parsed
 
 

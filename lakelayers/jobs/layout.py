@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,36 +15,55 @@ from lakelayers.sources.tables import StoredTable
 
 TARGET_FILE_BYTES = 128 * 2**20
 
+# Table properties: the columns of the latest clustering, and the number of the write that did it.
+_CLUSTERED_BY = "clustered_by"
+_CLUSTERED_IN = "clustered_in_write"
 
-def file_totals(table: StoredTable) -> DataFrame:
+
+def file_totals(table: StoredTable, partitions: Iterable[object] | None = None) -> DataFrame:
     """One row with the number and total length of the table's current data files."""
-    return table.files().agg(F.count("*").alias("file_count"), sum_or_zero("length").alias("size_bytes"))
+    return table.files(partitions).agg(F.count("*").alias("file_count"), sum_or_zero("length").alias("size_bytes"))
 
 
-def compact_table(table: StoredTable, target_bytes: int = TARGET_FILE_BYTES) -> StoredTable:
-    """Rewrite a table into one folder of files of about ``target_bytes``.
+def compact_table(table: StoredTable, target_bytes: int = TARGET_FILE_BYTES, flatten: bool = False) -> StoredTable:
+    """Rewrite a table into files of about ``target_bytes``; with ``flatten``, into one folder instead of partitions.
 
     Small files say little about the size of their rows in large ones. If the first rewrite misses the target by far,
     it is done once more with the size now known.
     """
-    size = file_totals(table).first().size_bytes
+    partition = None if flatten else table.partition_column()
+    size = _size(table)
     for _ in range(2):
-        files = _file_count(size, target_bytes)
-        table.replace(table.read().repartition(files))
-        size = file_totals(table).first().size_bytes
+        rows, files = table.read(), _file_count(size, target_bytes)
+        if partition:
+            table.replace(rows.repartitionByRange(files, partition, F.xxhash64(*rows.columns)), partition)
+        else:
+            table.replace(rows.repartition(files))
+        size = _size(table)
         if (files - 1) * target_bytes / 2 <= size <= files * target_bytes * 1.5:
             break
     return table
 
 
 def cluster_table(table: StoredTable, columns: Sequence[str], files: int | None = None) -> StoredTable:
-    """Rewrite a table, within its partitions, so that rows close in one to three ``columns`` share files.
+    """Rewrite a table so that rows close in one to three ``columns`` share files; by default as many as its size needs.
 
-    By default the number of ``files`` follows from the table's size.
+    Of a partitioned table, only the partitions written since it was last clustered by these columns are rewritten, so
+    that nightly upkeep costs what the day's loads touched.
     """
-    files = files or _file_count(file_totals(table).first().size_bytes, TARGET_FILE_BYTES)
-    partition = table.partition_column()
-    return table.replace(cluster_by_zorder(table.read(), columns, files, within=partition), partition)
+    partition, known = table.partition_column(), table.properties()
+    done = {_CLUSTERED_BY: ",".join(columns), _CLUSTERED_IN: table.last_write() + 1}
+    if partition is None:
+        files = files or _file_count(_size(table), TARGET_FILE_BYTES)
+        return table.replace(cluster_by_zorder(table.read(), columns, files), properties=done)
+
+    same_columns = known.get(_CLUSTERED_BY) == done[_CLUSTERED_BY]
+    pending = table.partitions(written_after=known[_CLUSTERED_IN] if same_columns else 0)
+    if not pending:
+        return table
+    files = files or _file_count(_size(table, pending), TARGET_FILE_BYTES)
+    clustered = cluster_by_zorder(table.read(pending), columns, files, within=partition)
+    return table.replace_partitions(clustered, partition, properties=done)
 
 
 def write_by_month(table: StoredTable, rows: DataFrame, column: str, month_column: str) -> StoredTable:
@@ -52,7 +71,12 @@ def write_by_month(table: StoredTable, rows: DataFrame, column: str, month_colum
 
     The rebalance gives a quiet month one file and splits a busy one over many tasks.
     """
-    return table.replace(rows.withColumn(month_column, month_start(column)).hint("rebalance", month_column), month_column)
+    by_month = rows.withColumn(month_column, month_start(column)).hint("rebalance", month_column)
+    return table.replace(by_month, month_column)
+
+
+def _size(table: StoredTable, partitions: Iterable[object] | None = None) -> int:
+    return file_totals(table, partitions).first().size_bytes
 
 
 def _file_count(size: int, target_bytes: int) -> int:

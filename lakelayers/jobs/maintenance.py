@@ -3,23 +3,28 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lakelayers.concurrency import DEFAULT_THREADS, for_each
+from lakelayers.functions.dates import run_time
 from lakelayers.jobs.layout import cluster_table, file_totals
-from lakelayers.operators.frames import small_frame, union_all
+from lakelayers.operators.frames import empty_frame, side_by_side, small_frame, union_all
 from lakelayers.operators.profiling import approximate_column_stats
 from lakelayers.sources.keyed import KEY_BLOCK
-from lakelayers.sources.warehouse import BRONZE, GOLD, OPERATIONS, SILVER, Warehouse
+from lakelayers.sources.tables import StoredTable
+from lakelayers.sources.warehouse import BRONZE, GOLD, OPERATIONS, SILVER, SNAPSHOTS, Warehouse
 
 log = logging.getLogger(__name__)
 
 # How long superseded data is worth keeping: 30 days, and 90 for gold.
-RETENTION_HOURS = {BRONZE: 720, SILVER: 720, GOLD: 2160}
+DEFAULT_RETENTION_HOURS = 720
+RETENTION_HOURS = {**dict.fromkeys([BRONZE, SNAPSHOTS, SILVER], DEFAULT_RETENTION_HOURS), GOLD: 2160}
 
 STATISTICS_TABLE = "column_statistics"
 REPORT_SCHEMA = (
@@ -27,6 +32,10 @@ REPORT_SCHEMA = (
     "row_count bigint, file_format string, file_count bigint, size_bytes bigint"
 )
 
+_NAME = ("layer", "table_name")
+_RETENTION = "retention_hours"
+_SETTINGS_SCHEMA = "layer string, table_name string, retention_hours int, cluster_columns string, file_format string"
+
 
 @dataclass(frozen=True)
 class Upkeep:
@@ -70,31 +79,55 @@ def maintain_tables(
     The retention period is recorded as a table property. Statistics of all columns go to
     ``operations.column_statistics``, and into the catalog too if the cost-based optimizer is on and would use them.
     """
-    spark = warehouse.spark
-    present = []
+    spark, tables = warehouse.spark, _stored_tables(warehouse, upkeep)
+    if not tables:
+        return empty_frame(spark, REPORT_SCHEMA)
+    for_each(spark, lambda entry: _maintain(tables[entry], entry), tables, threads)
+
+    def for_all(measure: Callable[[StoredTable], DataFrame]) -> DataFrame:
+        return union_all(_labelled(measure(table), entry) for entry, table in tables.items())
+
+    statistics = for_all(lambda table: approximate_column_stats(table.read().drop(KEY_BLOCK)))
+    counts = warehouse.store(OPERATIONS, STATISTICS_TABLE, statistics).select(*_NAME, "row_count")
+    settings = [(e.layer, e.table, RETENTION_HOURS[e.layer], ",".join(e.cluster_by) or None, "parquet") for e in tables]
+    report = side_by_side(_NAME, small_frame(spark, settings, _SETTINGS_SCHEMA), counts, for_all(file_totals))
+    return report.select(*StructType.fromDDL(REPORT_SCHEMA).names)
+
+
+def expired_files(warehouse: Warehouse, at: datetime | None = None) -> DataFrame:
+    """The data files that no table has used for its retention period, as of ``at``: those that may be deleted.
+
+    Deleting them is left to the owner of the storage. A table without a recorded period has that of its layer.
+    """
+
+    def expired(layer: str, name: str) -> DataFrame:
+        table = warehouse.table(layer, name)
+        hours = table.properties().get(_RETENTION, RETENTION_HOURS.get(layer, DEFAULT_RETENTION_HOURS))
+        return _labelled(table.unused_files(run_time(at) - timedelta(hours=hours)), Upkeep(layer, name))
+
+    none = empty_frame(warehouse.spark, "layer string, table_name string, path string, length bigint")
+    return union_all([none, *(expired(layer, name) for layer, name in warehouse.stored_tables())])
+
+
+def _stored_tables(warehouse: Warehouse, upkeep: Sequence[Upkeep]) -> dict[Upkeep, StoredTable]:
+    tables = {}
     for entry in upkeep:
-        if warehouse.table(entry.layer, entry.table).exists():
-            present.append(entry)
+        table = warehouse.table(entry.layer, entry.table)
+        if table.exists():
+            tables[entry] = table
         else:
             log.warning("Skipping %s.%s, which has not been stored", entry.layer, entry.table)
-
-    report = for_each(spark, lambda entry: _maintain(warehouse, entry), present, threads)
-    if present:
-        warehouse.store(OPERATIONS, STATISTICS_TABLE, union_all(_statistics(warehouse, entry) for entry in present))
-    return small_frame(spark, report, REPORT_SCHEMA)
+    return tables
 
 
-def _maintain(warehouse: Warehouse, entry: Upkeep) -> tuple:
-    retention = RETENTION_HOURS[entry.layer]
-    table = warehouse.table(entry.layer, entry.table).set_properties(retention_hours=retention)
+def _maintain(table: StoredTable, entry: Upkeep) -> None:
+    if table.properties().get(_RETENTION) != RETENTION_HOURS[entry.layer]:
+        table.set_properties(**{_RETENTION: RETENTION_HOURS[entry.layer]})
     if entry.cluster_by:
         cluster_table(table, entry.cluster_by)
-    if table.name and warehouse.spark.conf.get("spark.sql.cbo.enabled") == "true":
-        warehouse.spark.sql(f"ANALYZE TABLE {table.name} COMPUTE STATISTICS FOR ALL COLUMNS")
-    cluster_columns = ",".join(entry.cluster_by) or None
-    return (entry.layer, entry.table, retention, cluster_columns, table.read().count(), "parquet", *file_totals(table).first())
+    if table.name and table.spark.conf.get("spark.sql.cbo.enabled") == "true":
+        table.spark.sql(f"ANALYZE TABLE {table.name} COMPUTE STATISTICS FOR ALL COLUMNS")
 
 
-def _statistics(warehouse: Warehouse, entry: Upkeep) -> DataFrame:
-    stats = approximate_column_stats(warehouse.table(entry.layer, entry.table).read().drop(KEY_BLOCK))
-    return stats.select(F.lit(entry.layer).alias("layer"), F.lit(entry.table).alias("table_name"), "*")
+def _labelled(rows: DataFrame, entry: Upkeep) -> DataFrame:
+    return rows.select(F.lit(entry.layer).alias("layer"), F.lit(entry.table).alias("table_name"), "*")

@@ -9,13 +9,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakelayers.concurrency import DEFAULT_THREADS, for_each
+from lakelayers.concurrency import DEFAULT_THREADS
 from lakelayers.functions.dates import run_time
 from lakelayers.jobs.build import GOLD_MODELS, SILVER_MODELS, build_layer
 from lakelayers.jobs.checks import CheckReport, check_warehouse
 from lakelayers.jobs.ingest import ingest_tables, publish_views
 from lakelayers.jobs.maintenance import UPKEEP, maintain_tables
-from lakelayers.jobs.snapshots import Snapshot
+from lakelayers.jobs.snapshots import update_snapshots
 from lakelayers.operators.frames import union_all
 from lakelayers.plans.histories import snapshot_name
 from lakelayers.plans.source_tables import MODELLED_SOURCES, SOURCES
@@ -65,7 +65,7 @@ def refresh(
 
     on_stage(SNAPSHOTS)
     tracked = [source for source in MODELLED_SOURCES if snapshot_name(source) in selected]
-    for_each(warehouse.spark, lambda source: Snapshot(warehouse, source).update(source.landed(landing)), tracked, threads)
+    update_snapshots(landing, warehouse, tracked, threads)
 
     for layer in (SILVER, GOLD):
         on_stage(layer)

@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakelayers.concurrency import DEFAULT_THREADS, for_each
 from lakelayers.jobs.ingest import LAST_LOAD
 from lakelayers.operators.history import SOURCE_STAMP, expire_history
 from lakelayers.plans.histories import extend_history, snapshot_name
-from lakelayers.plans.source_tables import Source
+from lakelayers.plans.source_tables import MODELLED_SOURCES, Source
 from lakelayers.sources.keyed import KEY_BLOCK, KeyedTable
-from lakelayers.sources.landing import INGEST_DATE, load_dates
+from lakelayers.sources.landing import INGEST_DATE, Landing, load_dates
 from lakelayers.sources.warehouse import SNAPSHOTS, Warehouse
 
 
@@ -30,7 +31,7 @@ class Snapshot:
         self.source = source
         self.tracked = tracked
         self.table = warehouse.table(SNAPSHOTS, name or snapshot_name(source))
-        self._ids_per_block = warehouse.ids_per_block
+        self._by_key = KeyedTable(self.table, source.keys, warehouse.rows_per_block)
 
     def read(self) -> DataFrame:
         return self.table.read().drop(KEY_BLOCK, SOURCE_STAMP)
@@ -49,25 +50,38 @@ class Snapshot:
             landed = landed.where(day > last_load if self.source.full_copies else day >= last_load)
         return self.apply(landed)
 
-    def apply(self, rows: DataFrame) -> Snapshot:
-        """Continue the history with these loads. One that is older than the history is refused, never skipped."""
-        loads, last_load = load_dates(rows), self.last_load()
+    def apply(self, rows: DataFrame, properties: Mapping[str, object] | None = None) -> Snapshot:
+        """Continue the history with these loads. One that is older than the history is refused, never skipped.
+
+        A full copy concerns every key, while an increment rewrites only the part of the history that it touches.
+        """
+        touched = None if self.source.full_copies else self._by_key.touched_by(rows)
+        loads, last_load = touched.loads if touched else load_dates(rows), self.last_load()
         if not loads and self.table.exists():
             return self
-        if last_load and (loads[0] <= last_load if self.source.full_copies else loads[0] < last_load):
+        if last_load and (loads[0] < last_load if touched else loads[0] <= last_load):
             raise ValueError(f"The load of {loads[0]} cannot follow that of {last_load} in {self.table.path}.")
 
-        def extended(history: DataFrame | None) -> DataFrame:
-            return extend_history(history, rows, loads, self.source, self.tracked)
-
-        progress = {LAST_LOAD: str(loads[-1])} if loads else None
-        if self.source.full_copies:
-            self.table.replace(extended(self.table.read() if self.table.exists() else None), properties=progress)
+        progress = {**(properties or {}), LAST_LOAD: str(loads[-1]) if loads else ""}
+        if touched:
+            touched.replace(extend_history(touched.rows, rows, loads, self.source, self.tracked), progress)
         else:
-            KeyedTable(self.table, self.source.keys, self._ids_per_block).update(rows, extended, progress)
+            history = self.table.read() if self.table.exists() else None
+            self.table.replace(extend_history(history, rows, loads, self.source, self.tracked), properties=progress)
         return self
 
     def expire(self, retention_hours: int, at: datetime | None = None) -> Snapshot:
         """Replace the history with the versions that are open or closed within the retention period."""
         self.table.replace(expire_history(self.table.read(), retention_hours, at), self.table.partition_column())
         return self
+
+
+def update_snapshots(
+    landing: Landing, warehouse: Warehouse, sources: Sequence[Source] = MODELLED_SOURCES, threads: int = DEFAULT_THREADS
+) -> list[DataFrame]:
+    """Bring the history of each source up to date with its landed loads, and return the histories in the same order."""
+
+    def update(source: Source) -> DataFrame:
+        return Snapshot(warehouse, source).update(source.landed(landing)).read()
+
+    return for_each(warehouse.spark, update, sources, threads)

@@ -22,7 +22,8 @@ def customer_clusters(sales: DataFrame, as_of: date, k: int = 5, seed: int = 1)
     """
     customers = materialize(rfm_measures(sales, as_of))
     logs = [log_scale(name) for name in MEASURES]
-    moments = customers.agg(*(F.struct(F.avg(x).alias("mean"), F.stddev_pop(x).alias("deviation")) for x in logs)).first()
+    spreads = [F.struct(F.avg(x).alias("mean"), F.stddev_pop(x).alias("deviation")) for x in logs]
+    moments = customers.agg(*spreads).first()
     if not any(moment.deviation for moment in moments):
         return customers.withColumn("cluster_id", F.lit(0))
 

@@ -58,7 +58,8 @@ def _predict(sales: DataFrame, cutoff: date, months: int, label: Column, family:
         return customers.withColumn("prediction", F.lit(labels["least"] or 0.0))
 
     regression = GeneralizedLinearRegression(family=family, regParam=RIDGE_PENALTY, tol=1e-3)
-    return regression.fit(examples.withColumn("features", features)).transform(customers.withColumn("features", features))
+    model = regression.fit(examples.withColumn("features", features))
+    return model.transform(customers.withColumn("features", features))
 
 
 def _add_months(day: date, months: int) -> date:

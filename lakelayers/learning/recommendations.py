@@ -12,13 +12,15 @@ own products are the only contenders.
 
 from __future__ import annotations
 
+import itertools
 from datetime import date, timedelta
-from itertools import product as combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakelayers.functions.columns import as_column
 from lakelayers.operators.cleaning import require_columns, top_per_key
+from lakelayers.operators.frames import side_by_side
 from lakelayers.operators.joins import lookup_join
 from lakelayers.scratch import materialize, materialize_observing
 
@@ -65,7 +67,8 @@ class _Purchases:
     def __init__(self, counts: DataFrame):
         counts = counts.where(F.col("orders") > 0)
         self.totals = counts.groupBy(CUSTOMER).agg(F.sum("orders").alias("total"))
-        weighted = _lookup(counts, self.totals, [CUSTOMER]).withColumn("mass", F.col("orders") / (F.col("total") + SATURATION))
+        mass = F.col("orders") / (F.col("total") + SATURATION)
+        weighted = _lookup(counts, self.totals, [CUSTOMER]).withColumn("mass", mass)
         edges, sums = materialize_observing(weighted.drop("total"), mass=F.sum("mass"))
         self.edges = edges.withColumn("mass", F.col("mass") / (sums["mass"] or 1.0))
         self.popularity = self.edges.groupBy(PRODUCT).agg(F.sum("mass").alias("mass"))
@@ -94,11 +97,12 @@ class _Purchases:
 
 def _best_strengths(earlier: _Purchases, customer_groups: DataFrame, bought: DataFrame) -> tuple[float, float]:
     """Try all strengths in one pass over the held-out purchases."""
-    later = _lookup(bought.where(F.col("later") > 0), customer_groups.drop("mass").join(earlier.totals, CUSTOMER), [CUSTOMER])
+    customers = customer_groups.drop("mass").join(earlier.totals, CUSTOMER)
+    later = _lookup(bought.where(F.col("later") > 0), customers, [CUSTOMER])
     later = lookup_join(later, earlier.popularity, [PRODUCT], "inner", spread_by=[CUSTOMER], census=bought)
     later = lookup_join(later, earlier.group_shares(customer_groups), [GROUP, PRODUCT], spread_by=[CUSTOMER])
 
-    grid = list(combinations(STRENGTHS, repeat=2))
+    grid = list(itertools.product(STRENGTHS, repeat=2))
     likelihoods = [F.sum(F.col("later") * F.log(_probability(F.col("earlier"), _prior(pair), pair))) for pair in grid]
     return max(zip((value or 0.0 for value in later.agg(*likelihoods).first()), grid))[1]
 
@@ -110,9 +114,10 @@ def _top_products(
     best_sellers = [row[PRODUCT] for row in popular.orderBy(_stable("mass").desc(), PRODUCT).take(k)]
 
     # What a group never bought can reach its top k only by popularity.
-    unbought = customer_groups.select(GROUP).distinct().withColumn(PRODUCT, F.explode(F.lit(best_sellers).cast("array<bigint>")))
+    best_seller = F.explode(F.lit(best_sellers).cast("array<bigint>"))
+    unbought = customer_groups.select(GROUP).distinct().withColumn(PRODUCT, best_seller)
     shares = purchases.group_shares(customer_groups)
-    contenders = shares.unionByName(unbought, allowMissingColumns=True).groupBy(GROUP, PRODUCT).agg(F.max("group_share").alias("group_share"))
+    contenders = side_by_side([GROUP, PRODUCT], shares, unbought)
     priors = lookup_join(contenders, popular, [PRODUCT], "inner", spread_by=[GROUP], census=shares)
     priors = materialize(priors.select(GROUP, PRODUCT, _prior(strengths).alias("prior")))
     favourites = top_per_key(priors, [GROUP], [_stable("prior").desc(), F.asc(PRODUCT)], k, "_rank").drop("_rank")
@@ -145,7 +150,7 @@ def _probability(orders: Column, prior: Column, strengths: tuple[float, float])
 
 def _stable(score: Column | str) -> Column:
     """A score in single precision, so that the order in which tasks summed it does not decide ties."""
-    return (F.col(score) if isinstance(score, str) else score).cast("float")
+    return as_column(score).cast("float")
 
 
 def _lookup(pairs: DataFrame, lookup: DataFrame, keys: list[str]) -> DataFrame:

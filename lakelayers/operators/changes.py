@@ -7,9 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakelayers.operators.cleaning import latest_per_key
+from lakelayers.operators.cleaning import latest_per_key, latest_per_period, newest_first
 from lakelayers.operators.history import VALID_FROM, VALID_TO, value_columns
 from lakelayers.operators.merge import distinct_keys
+from lakelayers.scratch import materialize
 
 CHANGE_TYPE = "change_type"
 CHANGED_AT = "changed_at"
@@ -18,11 +19,16 @@ DELETE = "delete"
 PREIMAGE = "update_preimage"
 POSTIMAGE = "update_postimage"
 
+# Flags of a frame that holds two states of a table at once. A row that is in both is there only once.
+THEN = "_then"
+NOW = "_now"
+
 
 def changes_between(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows, with ``change_type``, that turn ``before`` into ``after``. Keys must be unique and not null."""
     values = F.struct(*(name for name in after.columns if name not in keys))
-    paired = before.select(*keys, values.alias("_old")).join(after.select(*keys, values.alias("_new")), list(keys), "full")
+    old_rows, new_rows = before.select(*keys, values.alias("_old")), after.select(*keys, values.alias("_new"))
+    paired = old_rows.join(new_rows, list(keys), "full")
     old, new = F.col("_old"), F.col("_new")
     images = F.array(
         F.struct(old.alias("_values"), F.when(new.isNull(), DELETE).otherwise(PREIMAGE).alias(CHANGE_TYPE)),
@@ -32,6 +38,20 @@ def changes_between(before: DataFrame, after: DataFrame, keys: Sequence[str]) ->
     return changes.select(*keys, "_values.*", CHANGE_TYPE).select(*after.columns, CHANGE_TYPE)
 
 
+def latest_then_and_now(rows: DataFrame, keys: Sequence[str], recency: Sequence[str], known_then: Column) -> DataFrame:
+    """Per key, the latest of the rows that were ``known_then`` and the latest of all, flagged ``THEN`` and ``NOW``."""
+    finalists = latest_per_period(rows.withColumn(THEN, known_then), keys, THEN, recency)
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*newest_first([*recency, THEN])))
+    return finalists.withColumn(NOW, place == 1).where(F.col(THEN) | F.col(NOW))
+
+
+def changes_since_then(states: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """:func:`changes_between` the two states of a flagged frame. Rows that are in both are never compared."""
+    suspects = materialize(states.where(F.col(THEN) != F.col(NOW)))
+    before, after = (suspects.where(flag).drop(THEN, NOW) for flag in (THEN, NOW))
+    return changes_between(before, after, keys)
+
+
 def changes_in_history(history: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Every change that a type-2 history records, with ``changed_at`` and ``change_type``.
 

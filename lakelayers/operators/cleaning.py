@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from lakelayers.functions.columns import all_present
 from lakelayers.functions.money import rounded
 from lakelayers.functions.text import blank_to_null
+from lakelayers.operators.skew import find_hot_keys, fits_broadcast
 
 
 def require_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -32,8 +33,25 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], recency: Sequence[str])
 
     Rows that tie should be copies. If they may differ, add further columns to ``recency`` to get a repeatable choice.
     """
-    newest_first = [F.desc_nulls_last(name) for name in recency]
-    return top_per_key(require_columns(rows, keys), keys, newest_first, 1, "_rank").drop("_rank")
+    return top_per_key(require_columns(rows, keys), keys, newest_first(recency), 1, "_rank").drop("_rank")
+
+
+def latest_per_period(rows: DataFrame, keys: Sequence[str], period: str, recency: Sequence[str]) -> DataFrame:
+    """:func:`latest_per_key` within each ``period``, for windows over the key to follow. ``rows`` should be a scan.
+
+    Reducing first and then gathering each key is safe for any key, but takes two shuffles. In a table large enough for
+    that to matter, only the hot keys are reduced first, and a single shuffle by key serves all that comes after.
+    """
+    grain = [*keys, period]
+    if fits_broadcast(rows):
+        return latest_per_key(rows, grain, recency)
+    if hot := find_hot_keys(rows, keys):
+        rows = rows.where(~hot.is_hot).unionByName(latest_per_key(rows.where(hot.is_hot), grain, recency))
+    return latest_per_key(require_columns(rows, grain).repartition(*keys), grain, recency)
+
+
+def newest_first(recency: Sequence[str]) -> list[Column]:
+    return [F.desc_nulls_last(name) for name in recency]
 
 
 def trim_columns(rows: DataFrame, columns: Sequence[str], null_if_blank: Sequence[str] = ()) -> DataFrame:

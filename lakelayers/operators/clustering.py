@@ -55,8 +55,8 @@ def _with_curve_position(rows: DataFrame, columns: Sequence[str], bits: int) ->
         if not splits:
             continue
         bucket = f"_bucket{number}"
-        buckets = Bucketizer(splits=[-math.inf, *splits, math.inf], inputCol=axis, outputCol=bucket, handleInvalid="keep")
-        placed = buckets.transform(placed)
+        buckets = Bucketizer(splits=[-math.inf, *splits, math.inf], inputCol=axis, outputCol=bucket)
+        placed = buckets.setHandleInvalid("keep").transform(placed)
         # A frequent value covers several quantiles and takes the middle one.
         coordinates = [0, *((bisect_left(bounds, split) + bisect_right(bounds, split) + 1) // 2 for split in splits)]
         codes = constant_array([_space_bits(value, len(axes)) << number for value in coordinates], "bigint")

@@ -16,14 +16,19 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def union_padded(frames: Iterable[DataFrame]) -> DataFrame:
+    """The rows of all frames, with null in the columns that a frame lacks."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
+
+
 def union_labelled(frames: Mapping[str, DataFrame], label: str = "table_name") -> DataFrame:
     """The rows of all frames, each preceded by its frame's name."""
     return union_all(rows.select(F.lit(name).alias(label), "*") for name, rows in frames.items())
 
 
 def side_by_side(keys: Sequence[str], *frames: DataFrame) -> DataFrame:
-    """One row per key from frames that each have other columns and at most one row per key, in a single shuffle."""
-    stacked = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
+    """One row per key from frames that each have other columns, with one value per key, in a single shuffle."""
+    stacked = union_padded(frames)
     return stacked.groupBy(*keys).agg(*(F.max(name).alias(name) for name in stacked.columns if name not in keys))
 
 

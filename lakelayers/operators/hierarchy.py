@@ -55,5 +55,6 @@ def _climb(state: DataFrame, key: str) -> DataFrame:
 
     above = F.col("_above")
     lineage = F.coalesce(F.array_union(above["lineage"], "lineage"), "lineage")
-    status = classify([(above.isNull(), ORPHAN), (F.array_contains(lineage, above["_next"]), LOOP)], above["tree_status"])
+    comes_back = F.array_contains(lineage, above["_next"])
+    status = classify([(above.isNull(), ORPHAN), (comes_back, LOOP)], above["tree_status"])
     return joined.select(key, lineage.alias("lineage"), above["_next"].alias("_next"), status.alias("tree_status"))

@@ -2,9 +2,9 @@
 
 A version is open while ``valid_to`` is null. Values are compared exactly, and null equals only null.
 
-Any number of runs is applied in one pass. The input is first cut down to one *sighting* per key and run, before the
-shuffle, so the windows over a key never hold more rows than there are runs. Open versions join in as each key's first
-sighting, and closed ones are passed through without a shuffle.
+Any number of runs is applied in one pass. The input is first cut down to one *sighting* per key and run, so the windows
+over a key never hold more rows than there are runs. Open versions join in as each key's first sighting, and closed ones
+are passed through without a shuffle.
 """
 
 from __future__ import annotations
@@ -12,14 +12,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lakelayers.functions.columns import constant_array, names_where
 from lakelayers.functions.dates import load_timestamp, run_time
 from lakelayers.functions.keys import surrogate_key
-from lakelayers.operators.cleaning import latest_per_key
-from lakelayers.operators.merge import distinct_keys, split_by_keys
+from lakelayers.operators.cleaning import latest_per_period
+from lakelayers.operators.merge import distinct_keys
 from lakelayers.operators.schemas import union_evolving
 
 VALID_FROM = "valid_from"
@@ -43,21 +43,25 @@ def extend_from_copies(
 ) -> DataFrame:
     """Continue a history with full copies of its source. A key that a copy lacks was deleted, and its version closes.
 
-    ``copies`` has the time of its run in ``_run_at``. ``runs`` lists those times, runs with an empty copy included; all
-    must be later than the history. ``columns`` are stored, and a change in ``check_columns`` (by default all of them)
-    makes a version. Of several rows of a key in one copy, that with the greatest ``stamp`` counts.
+    ``copies`` has the time of its run in ``_run_at``. ``runs`` lists those times, runs with an empty copy included; the
+    first may repeat the history's last run but not precede it. ``columns`` are stored, and a change in
+    ``check_columns`` (by default all of them) makes a version. Of several rows of a key in one copy, that with the
+    greatest ``stamp`` counts.
     """
-    calendar = constant_array([run_time(run).isoformat() for run in sorted(runs)], "string").cast("array<timestamp_ntz>")
-    next_run = F.get(calendar, F.array_position(calendar, F.col(RUN_AT)).cast("int"))
-    sightings = latest_per_key(copies, [*keys, RUN_AT], [stamp]).select(*columns, RUN_AT, next_run.alias(_UNTIL))
-    if history is None:
-        return _versions(sightings, keys, check_columns)
-    if not runs:
+    if history is not None and not runs:
         return history
+    times = sorted(run_time(run).isoformat() for run in runs)
+    calendar = constant_array(times, "string").cast("array<timestamp_ntz>")
+    sightings = copies.select(*columns, RUN_AT, F.col(stamp).alias(SOURCE_STAMP))
+    if history is not None:
+        still_open = current_versions(history).where(F.col(VALID_FROM) < calendar[0])
+        sightings = union_evolving(_as_sightings(still_open), sightings)
 
-    still_open = _as_sightings(current_versions(history)).withColumn(_UNTIL, calendar[0])
-    versions = _versions(union_evolving(still_open, sightings), keys, check_columns)
-    return union_evolving(superseded_versions(history), versions)
+    # A stored version's run is not in the calendar. Its position is then 0, so it holds until the first new run.
+    next_run = F.get(calendar, F.array_position(calendar, F.col(RUN_AT)).cast("int"))
+    once_per_run = latest_per_period(sightings, keys, RUN_AT, [SOURCE_STAMP]).drop(SOURCE_STAMP)
+    versions = _versions(once_per_run.withColumn(_UNTIL, next_run), keys, check_columns)
+    return versions if history is None else union_evolving(superseded_versions(history), versions)
 
 
 def extend_from_increments(
@@ -74,21 +78,20 @@ def extend_from_increments(
     A row whose ``stamp`` is older than one its key already had is stale and ignored. ``first_run``, the earliest
     ``_run_at`` of the increments, may be the history's last run: a load can be applied again, or in several parts.
     """
-    sightings = latest_per_key(increments, [*keys, RUN_AT], [stamp])
-    sightings = sightings.select(*columns, RUN_AT, F.col(stamp).alias(SOURCE_STAMP))
-    settled = None
+    sightings = increments.select(*columns, RUN_AT, F.col(stamp).alias(SOURCE_STAMP))
+    may_change = F.col(VALID_TO).isNull() | (F.col(VALID_TO) >= load_timestamp(first_run))
     if history is not None:
-        may_change = F.col(VALID_TO).isNull() | (F.col(VALID_TO) >= load_timestamp(first_run))
-        affected, untouched = split_by_keys(history.where(may_change), increments, keys)
-        settled = history.where(~may_change).unionByName(untouched)
-        sightings = union_evolving(_as_sightings(affected), sightings)
-
-    # A stored version and a new row can share a run. With the greater stamp first, the other one is stale or a copy.
-    in_time = _in_time(keys, sightings).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    fresh = sightings.withColumn("_newest", F.max(SOURCE_STAMP).over(in_time))
-    fresh = fresh.where(F.col(SOURCE_STAMP).eqNullSafe(F.col("_newest"))).drop("_newest")
+        sightings = union_evolving(_as_sightings(history.where(may_change)), sightings)
+
+    so_far = _in_time(keys).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    fresh = (
+        latest_per_period(sightings, keys, RUN_AT, [SOURCE_STAMP])
+        .withColumn("_newest", F.max(SOURCE_STAMP).over(so_far))
+        .where(F.col(SOURCE_STAMP).eqNullSafe(F.col("_newest")))
+        .drop("_newest")
+    )
     versions = _versions(fresh, keys, check_columns)
-    return versions if settled is None else union_evolving(settled, versions)
+    return versions if history is None else union_evolving(history.where(~may_change), versions)
 
 
 def apply_snapshot(
@@ -101,7 +104,8 @@ def apply_snapshot(
 ) -> DataFrame:
     """One run over a table as it stands at ``at``, storing all its columns. Keys must be unique; null keys are skipped.
 
-    Pass ``close_deleted=False`` if ``source`` is only a part of the table.
+    Pass ``close_deleted=False`` if ``source`` is only a part of the table. A column that the source has gained is null
+    in older versions, so its first value makes a new one.
     """
     at = run_time(at)
     copy = source.withColumn(RUN_AT, load_timestamp(at))
@@ -142,7 +146,7 @@ def expire_history(history: DataFrame, retention_hours: int, at: datetime | None
 
 
 def explain_closures(history: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per closed version, whether it was ``changed``, and in which columns, or ``deleted``, and when the key returned."""
+    """Per closed version, whether it was ``changed`` and in which columns, or ``deleted`` and when it returned."""
     tracked = [name for name in value_columns(history) if name not in keys]
     successor = F.lead(F.struct(VALID_FROM, *tracked)).over(Window.partitionBy(*keys).orderBy(VALID_FROM))
     following = F.col("_following")
@@ -189,9 +193,8 @@ def _open_by_presence(history: DataFrame, source: DataFrame, keys: Sequence[str]
     return still_open.join(source_keys, list(keys), "semi"), still_open.join(source_keys, list(keys), "anti")
 
 
-def _in_time(keys: Sequence[str], sightings: DataFrame) -> Window:
-    tie_break = [F.desc(SOURCE_STAMP)] if SOURCE_STAMP in sightings.columns else []
-    return Window.partitionBy(*keys).orderBy(RUN_AT, *tie_break)
+def _in_time(keys: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy(RUN_AT)
 
 
 def _versions(sightings: DataFrame, keys: Sequence[str], check_columns: Sequence[str] | None) -> DataFrame:
@@ -203,7 +206,7 @@ def _versions(sightings: DataFrame, keys: Sequence[str], check_columns: Sequence
     from_copies = _UNTIL in sightings.columns
     trailing = _UNTIL if from_copies else SOURCE_STAMP
     columns = [name for name in sightings.columns if name not in (RUN_AT, trailing)]
-    in_time = _in_time(keys, sightings)
+    in_time = _in_time(keys)
     whole_key = in_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
     content = F.struct(*(check_columns or columns))

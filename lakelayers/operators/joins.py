@@ -4,28 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakelayers.operators.cleaning import require_columns
+from lakelayers.operators.skew import find_hot_keys, fits_broadcast
 from lakelayers.scratch import materialize
 
-# A key is hot from this many rows on. The sample only finds such keys; the join itself takes every row.
-HOT_KEY_ROWS = 10_000
-CENSUS_FRACTION = 0.01
-# Any key beyond the most frequent ones holds under a thousandth of the rows and is joined unsalted.
-MAX_HOT_KEYS = 1_000
-MAX_SALTS = 4_096
-
 _SALT = "_salt"
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``. No job is run."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return threshold >= 0 and rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
-
-
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -51,15 +39,12 @@ def lookup_join(
         return rows.join(lookup, keys, how)
     if census is None:
         rows = census = materialize(rows)
-    hot = _hot_fingerprints(census, keys)
-    if not hot:
+    hot = find_hot_keys(census, keys)
+    if hot is None:
         return rows.join(lookup, keys, how)
 
-    salts = min(4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_SALTS)
-    key_types = [field.dataType for field in census.select(*keys).schema]
-    is_hot = _fingerprint([F.col(key).cast(to) for key, to in zip(keys, key_types)]).isin(hot)
-    dealt = rows.withColumn(_SALT, F.when(is_hot, F.pmod(F.hash(*spread_by), F.lit(salts))).otherwise(0))
-    repeated = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
+    dealt = rows.withColumn(_SALT, F.pmod(F.xxhash64(*spread_by), hot.pieces).cast("int"))
+    repeated = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), hot.pieces - 1)))
     return dealt.join(repeated, [*keys, _SALT], how).drop(_SALT)
 
 
@@ -78,21 +63,12 @@ def as_of_join(
     version = F.struct(*(name for name in versions.columns if name not in keys))
     openings = versions.select(*keys, F.col(since).alias("_time"), version.alias("_version"))
     days = require_columns(rows, key_and_day).select(*key_and_day).distinct()
-    timeline = openings.unionByName(days.withColumn("_time", F.col(day).cast("timestamp_ntz")), allowMissingColumns=True)
+    mornings = days.withColumn("_time", F.col(day).cast("timestamp_ntz"))
+    timeline = openings.unionByName(mornings, allowMissingColumns=True)
 
     in_time = Window.partitionBy(*keys).orderBy("_time", F.asc_nulls_first(day))
     latest = F.last("_version", True).over(in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     first = F.first("_version", True).over(in_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     resolved = timeline.select(*key_and_day, F.coalesce(latest, first).alias("_version")).where(F.isnotnull(day))
-    return lookup_join(rows, resolved, key_and_day, spread_by=spread_by, census=rows).select(*rows.columns, "_version.*")
-
-
-def _hot_fingerprints(census: DataFrame, keys: list[str]) -> list[int]:
-    sampled = census.select(_fingerprint(keys).alias("fingerprint")).sample(CENSUS_FRACTION, seed=0)
-    frequent = sampled.groupBy("fingerprint").count().where(F.col("count") >= HOT_KEY_ROWS * CENSUS_FRACTION)
-    return [row.fingerprint for row in frequent.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
-
-
-def _fingerprint(keys: Sequence[Column | str]) -> Column:
-    """One number per key, a null key included: those pile up in a left join like any other."""
-    return F.xxhash64(*keys)
+    joined = lookup_join(rows, resolved, key_and_day, spread_by=spread_by, census=rows)
+    return joined.select(*rows.columns, "_version.*")

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from lakelayers.functions.columns import all_present
 from lakelayers.operators.cleaning import latest_per_key, require_columns
-from lakelayers.operators.joins import fits_broadcast
 from lakelayers.operators.schemas import union_evolving
+from lakelayers.operators.skew import fits_broadcast
 
 
 def upsert(
@@ -22,12 +22,13 @@ def upsert(
     where they would gather in one task. New columns widen the table. ``action`` names an extra column that says whether
     a row was ``kept``, ``updated`` or ``inserted``.
     """
-    keys = list(keys)
-    target = batch.limit(0) if target is None else target
-    has_key = all_present(keys)
-    unmatched = target.where(has_key).join(distinct_keys(batch, keys), keys, "anti")
-    kept = target.where(~has_key).unionByName(unmatched)
+    keys, has_key = list(keys), all_present(keys)
     latest, keyless = latest_per_key(batch, keys, recency), batch.where(~has_key)
+    if target is None:
+        inserted = keyless.unionByName(latest)
+        return inserted.withColumn(action, F.lit("inserted")) if action else inserted
+
+    kept = target.where(~has_key).unionByName(target.where(has_key).join(distinct_keys(batch, keys), keys, "anti"))
     if action:
         matched = distinct_keys(target, keys).withColumn(action, F.lit("updated"))
         latest = latest.join(matched, keys, "left").fillna({action: "inserted"})
@@ -37,29 +38,26 @@ def upsert(
 
 
 def merge_latest(target: DataFrame | None, batch: DataFrame, keys: Sequence[str], recency: Sequence[str]) -> DataFrame:
-    """Per key, the most recent row of table and batch; neither may hold a null key that is meant to stay.
+    """Per key without nulls, the most recent row of table and batch.
 
     The order of batches does not matter, and merging one twice changes nothing.
     """
-    if target is None:
-        return latest_per_key(batch, keys, recency)
-    contested, untouched = split_by_keys(target, batch, keys)
-    return union_evolving(untouched, latest_per_key(union_evolving(contested, batch), keys, recency))
+    return latest_per_key(batch if target is None else union_evolving(target, batch), keys, recency)
 
 
-def split_by_keys(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Split a table into rows that a batch may affect and rows that it cannot, which need not be shuffled.
+def split_by_keys(
+    table: DataFrame, batch: DataFrame, keys: Sequence[str], key_bytes: int | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Split a table into rows that a batch may affect and rows that it cannot, which then need no shuffle.
 
-    If the batch's keys are too many to broadcast, finding out would itself shuffle the table, so all rows count as
-    affected.
+    That pays if the table is large and the batch's keys, of ``key_bytes`` if they were measured, can be broadcast.
+    Otherwise finding out would cost as much as it saves, and all rows count as affected.
     """
     batch_keys = distinct_keys(batch, keys)
-    if not fits_broadcast(batch_keys):
+    if fits_broadcast(table) or not fits_broadcast(batch_keys, key_bytes):
         return table, table.limit(0)
-    return (
-        table.join(batch_keys, list(keys), "semi").select(*table.columns),
-        table.join(batch_keys, list(keys), "anti").select(*table.columns),
-    )
+    affected, untouched = (table.join(F.broadcast(batch_keys), list(keys), how) for how in ("semi", "anti"))
+    return affected.select(*table.columns), untouched.select(*table.columns)
 
 
 def distinct_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

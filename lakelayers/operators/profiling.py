@@ -22,14 +22,10 @@ def exact_column_stats(rows: DataFrame) -> DataFrame:
     with one slot per data type, are counted by value before the shuffle, and everything follows from those counts.
     """
     slots = {data_type: f"_slot{n}" for n, data_type in enumerate(dict.fromkeys(f.dataType for f in rows.schema))}
-    cells = [
-        part
-        for position, column in enumerate(rows.schema)
-        for part in (
-            F.lit(position),
-            *(F.col(column.name) if column.dataType == data_type else F.lit(None).cast(data_type) for data_type in slots),
-        )
-    ]
+    cells = []
+    for position, column in enumerate(rows.schema):
+        cells.append(F.lit(position))
+        cells.extend(F.col(column.name) if column.dataType == kind else F.lit(None).cast(kind) for kind in slots)
     stacked = rows.select(F.stack(F.lit(len(rows.columns)), *cells).alias("_position", *slots.values()))
     values = stacked.groupBy(*stacked.columns).count()
 
@@ -50,6 +46,7 @@ def exact_column_stats(rows: DataFrame) -> DataFrame:
         F.max(F.length(value_of(T.StringType, "string"))).alias("max_length"),
     )
     names = small_frame(rows.sparkSession, list(enumerate(rows.columns)), "_position int, column_name string")
+    # At most one row per column is broadcast.
     named = names.join(F.broadcast(stats), "_position", "left").drop("_position")
     return named.fillna(0, ["row_count", "null_count", "distinct_count"])
 

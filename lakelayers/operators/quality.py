@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
@@ -11,13 +13,16 @@ from pyspark.sql import functions as F
 
 from lakelayers.functions.columns import all_present, classify, names_where, unpivoted
 from lakelayers.functions.dates import hours_between, load_timestamp
-from lakelayers.functions.money import sum_or_zero
 from lakelayers.operators.cleaning import require_columns
-from lakelayers.operators.frames import small_frame, union_all, union_labelled
+from lakelayers.operators.frames import small_frame, union_all, union_labelled, union_padded
 
 WARN_AFTER_HOURS = 24
 ERROR_AFTER_HOURS = 48
 
+UNIQUE = "unique"
+NOT_NULL = "not_null"
+ACCEPTED_VALUES = "accepted_values"
+
 
 @dataclass(frozen=True)
 class Rules:
@@ -33,6 +38,12 @@ class Rules:
     accepted_values: Mapping[str, Sequence[object]] = field(default_factory=dict)
     unique_within: Sequence[str] = ()
 
+    def listed(self) -> list[tuple[str, str]]:
+        """Column and kind of every single rule."""
+        key = [self.key] if self.key else []
+        kinds = {UNIQUE: [*key, *self.unique], NOT_NULL: [*key, *self.not_null], ACCEPTED_VALUES: self.accepted_values}
+        return [(column, kind) for kind, columns in kinds.items() for column in dict.fromkeys(columns)]
+
 
 @dataclass(frozen=True)
 class ForeignKey:
@@ -57,7 +68,9 @@ def incomplete_rows(rows: DataFrame, mandatory: Sequence[str]) -> DataFrame:
 
 def unexpected_values(rows: DataFrame, accepted: Mapping[str, Sequence[object]]) -> DataFrame:
     """``column_name``, ``bad_value`` and ``row_count`` of each non-null value outside its list, from one scan."""
-    offenders = {name: F.when(~F.col(name).isin(*allowed), F.col(name).cast("string")) for name, allowed in accepted.items()}
+    offenders = {
+        name: F.when(~F.col(name).isin(*allowed), F.col(name).cast("string")) for name, allowed in accepted.items()
+    }
     return (
         rows.select(unpivoted(offenders, "column_name", "bad_value"))
         .where(F.col("bad_value").isNotNull())
@@ -66,7 +79,9 @@ def unexpected_values(rows: DataFrame, accepted: Mapping[str, Sequence[object]])
     )
 
 
-def freshness_status(age_hours: Column, warn_after: float = WARN_AFTER_HOURS, error_after: float = ERROR_AFTER_HOURS) -> Column:
+def freshness_status(
+    age_hours: Column, warn_after: float = WARN_AFTER_HOURS, error_after: float = ERROR_AFTER_HOURS
+) -> Column:
     """``pass``, ``warn`` or ``error``. An age exactly at a limit is within it; an unknown age is an error."""
     return classify([(age_hours <= warn_after, "pass"), (age_hours <= error_after, "warn")], "error")
 
@@ -92,9 +107,33 @@ def row_counts(tables: Mapping[str, DataFrame], name: str = "row_count") -> Data
 def run_checks(tables: Mapping[str, DataFrame], rules: Mapping[str, Rules]) -> DataFrame:
     """One row per rule of the given tables, with its number of ``failures`` and ``pass`` or ``fail``.
 
-    ``not_null`` counts rows; ``unique`` and ``accepted_values`` count distinct offending values.
+    ``not_null`` counts rows; ``unique`` and ``accepted_values`` count distinct offending values. However many tables
+    and rules there are, each table is computed once, and one narrow aggregation serves them all.
     """
-    results = union_labelled({name: _failures(rows, rules[name]) for name, rows in tables.items()})
+    declared = list(enumerate((table, *rule) for table in tables for rule in rules[table].listed()))
+    suspects = union_padded(
+        _suspects(rows, rules[name], {n: (column, kind) for n, (table, column, kind) in declared if table == name})
+        for name, rows in tables.items()
+    )
+
+    def rule_is(wanted: str) -> Column:
+        return F.col("_rule").isin([number for number, (_, _, kind) in declared if kind == wanted])
+
+    value = F.struct(*(name for name in suspects.columns if not name.startswith("_within_")))
+    failures = (
+        suspects.groupBy(*suspects.columns)
+        .count()
+        .where(~rule_is(UNIQUE) | (F.col("count") > 1))
+        .groupBy("_rule")
+        .agg(F.when(rule_is(NOT_NULL), F.sum("count")).otherwise(F.count_distinct(value)).alias("failures"))
+    )
+    listed = small_frame(
+        suspects.sparkSession,
+        [(number, *rule) for number, rule in declared],
+        "_rule int, table_name string, column_name string, rule_name string",
+    )
+    # At most one row per rule is broadcast.
+    results = listed.join(F.broadcast(failures), "_rule", "left").drop("_rule").fillna(0)
     return results.withColumn("check_status", F.when(F.col("failures") == 0, "pass").otherwise("fail"))
 
 
@@ -125,6 +164,7 @@ def check_foreign_keys(
     )
     declared = [(key.table, key.column) for key in foreign_keys]
     listed = small_frame(uses.sparkSession, declared, "table_name string, column_name string")
+    # At most one row per foreign key is broadcast.
     return listed.join(F.broadcast(counts), listed.columns, "left").fillna(0)
 
 
@@ -141,34 +181,23 @@ def _value_counts(rows: DataFrame, foreign_keys: Sequence[ForeignKey]) -> DataFr
     return rows.select(F.inline(F.array(*uses))).groupBy("table_name", "column_name", "parent", "value").count()
 
 
-def _failures(rows: DataFrame, rules: Rules) -> DataFrame:
-    parts = [_key_and_null_failures(rows, rules)] if rules.key or rules.not_null else []
-    for name in rules.unique:
-        repeated = duplicate_values(rows, [name, *rules.unique_within])
-        parts.append(_rule_rows(repeated, {(name, "unique"): F.count_distinct(name)}))
-    for name, allowed in rules.accepted_values.items():
-        parts.append(_rule_rows(unexpected_values(rows, {name: allowed}), {(name, "accepted_values"): F.count("*")}))
-    return union_all(parts)
-
+def _suspects(rows: DataFrame, rules: Rules, numbered: Mapping[int, tuple[str, str]]) -> DataFrame:
+    """One narrow row for each cell that may break a rule: its ``_rule`` number and, in a slot per type, its value."""
+    conditions, slots = [], defaultdict(list)
+    for number, (name, kind) in numbered.items():
+        cell, own_rule = F.col(name), F.col("_rule") == number
+        if kind == NOT_NULL:
+            conditions.append(F.when(cell.isNull(), number))
+            continue
+        suspect = cell.isNotNull() if kind == UNIQUE else ~cell.isin(*rules.accepted_values[name])
+        conditions.append(F.when(suspect, number))
+        slots[f"_value_{_type_label(rows, name)}"].append(F.when(own_rule, cell))
+        for scope in rules.unique_within if kind == UNIQUE else ():
+            slots[f"_within_{scope}_{_type_label(rows, scope)}"].append(F.when(own_rule, F.col(scope)))
 
-def _key_and_null_failures(rows: DataFrame, rules: Rules) -> DataFrame:
-    """The null counts ride along with the grouping by key, so the table is computed only once."""
-    if rules.key is None:
-        return _rule_rows(rows, {(name, "not_null"): F.count_if(F.isnull(name)) for name in rules.not_null})
+    cells = rows.withColumn("_rule", F.explode(F.array(*conditions))).where(F.isnotnull("_rule"))
+    return cells.select("_rule", *(F.coalesce(*values).alias(slot) for slot, values in slots.items()))
 
-    mandatory = list(dict.fromkeys([rules.key, *rules.not_null]))
-    per_key = rows.groupBy(rules.key, *rules.unique_within).agg(
-        F.count("*").alias("_rows"), *(F.count_if(F.isnull(name)).alias(f"_null_{name}") for name in mandatory)
-    )
-    count_values = F.count_distinct if rules.unique_within else F.count
-    repeated = count_values(F.when(F.col("_rows") > 1, F.col(rules.key)))
-    nulls = {(name, "not_null"): sum_or_zero(f"_null_{name}") for name in mandatory}
-    return _rule_rows(per_key, {(rules.key, "unique"): repeated, **nulls})
 
-
-def _rule_rows(rows: DataFrame, failures: Mapping[tuple[str, str], Column]) -> DataFrame:
-    results = [
-        F.struct(F.lit(column).alias("column_name"), F.lit(rule).alias("rule_name"), count.alias("failures"))
-        for (column, rule), count in failures.items()
-    ]
-    return rows.agg(F.array(*results).alias("results")).select(F.inline("results"))
+def _type_label(rows: DataFrame, column: str) -> str:
+    return re.sub(r"\W", "_", rows.select(column).dtypes[0][1])

@@ -7,16 +7,17 @@ Sort orders must be total: end them with a key.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from lakelayers.functions.columns import all_of, constant_array
+from lakelayers.operators.skew import find_hot_keys, shuffle_partitions
 from lakelayers.scratch import materialize
 
-COPIES_PER_TASK = 100_000
+COPIES_PER_STRETCH = 20_000
 
 _RANGE = "_range"
 _INDEX = "_index"
@@ -33,9 +34,10 @@ def sequence_key(rows: DataFrame, order_by: Sequence[Column | str], name: str) -
 def quantile_scores(
     rows: DataFrame, key: str, measures: Mapping[str, str], tiles: int = 5, descending: bool = False
 ) -> DataFrame:
-    """``key`` with one score per ``{score name: measure}``, each equal to ``ntile(tiles)`` over measure and key.
+    """Add one score per ``{score name: measure}``, each equal to ``ntile(tiles)`` over the measure and then ``key``.
 
-    Null measures count as the least. The rankings are laid end to end, so that one sort serves all of them.
+    Null measures count as the least. The rankings are laid end to end, so that one sort of the measures alone finds the
+    last row of every group. Scoring is then a comparison with those few rows. ``rows`` is read several times.
     """
     per_ranking = F.posexplode(F.array(*(_only(own, measures.values()) for own in measures.values())))
     stacked = rows.select(key, per_ranking.alias("_ranking", "_measures")).select(key, "_ranking", "_measures.*")
@@ -43,9 +45,24 @@ def quantile_scores(
     numbered, total = _numbered(stacked, ["_ranking", *map(direction, measures.values()), key], "_position")
 
     size = total // len(measures)
-    tile = _tile(F.col("_position") - F.col("_ranking").cast("bigint") * size, size, tiles)
-    return numbered.groupBy(key).agg(
-        *(F.max(F.when(F.col("_ranking") == ranking, tile)).alias(score) for ranking, score in enumerate(measures))
+    base, leftovers = divmod(size, tiles)
+    place = F.col("_position") - F.col("_ranking").cast("bigint") * size
+    at_ends = numbered.where(place.isin([base * tile + min(tile, leftovers) for tile in range(1, tiles)]))
+    # As text, dates and decimals make the trip through Python unchanged.
+    ends = at_ends.select("_ranking", *(F.col(name).cast("string") for name in [key, *measures.values()])).collect()
+    types = dict(stacked.dtypes)
+
+    def comes_after(end: Row, measure: str) -> Column:
+        # Inside a struct, null compares as the least value.
+        own, bound = F.struct(measure), F.struct(F.lit(end[measure]).cast(types[measure]).alias(measure))
+        later_key = F.col(key) > F.lit(end[key]).cast(types[key])
+        return (own < bound if descending else own > bound) | ((own == bound) & later_key)
+
+    return rows.withColumns(
+        {
+            score: _one_plus_count(comes_after(end, measure) for end in ends if end["_ranking"] == ranking)
+            for ranking, (score, measure) in enumerate(measures.items())
+        }
     )
 
 
@@ -59,7 +76,9 @@ def approximate_scores(rows: DataFrame, measures: Mapping[str, str], tiles: int
     negated = {score: -F.col(measure).cast("double") for score, measure in measures.items()}
     levels = [tile / tiles for tile in range(1, tiles)]
     bounds = rows.agg(*(F.percentile_approx(value, levels).alias(score) for score, value in negated.items())).first()
-    return rows.withColumns({score: _one_plus_passed(value, bounds[score] or []) for score, value in negated.items()})
+    return rows.withColumns(
+        {score: _one_plus_count(value > bound for bound in bounds[score] or []) for score, value in negated.items()}
+    )
 
 
 def running_total(
@@ -102,16 +121,29 @@ def number_within_key(
 ) -> DataFrame:
     """Number the rows of each key from 1, and add the key's row count. Other columns break ties; null is a key.
 
-    Copies cannot be told apart by any sort order, so they travel as one counted row and are expanded at the end, a
-    bounded number at a time.
+    Ordinary keys take a plain window, and hot ones are spread over many tasks. ``rows`` should be cheap to scan.
     """
+    hot = find_hot_keys(rows, keys)
+    in_order = Window.partitionBy(*keys).orderBy(*order_by, *rows.columns)
+    whole_key = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    numbers = {number: F.row_number().over(in_order).cast("bigint"), size: F.count("*").over(whole_key)}
+    if hot is None:
+        return rows.withColumns(numbers)
+    spread = _number_large_keys(rows.where(hot.is_hot), keys, order_by, number, size)
+    return rows.where(~hot.is_hot).withColumns(numbers).unionByName(spread)
+
+
+def _number_large_keys(
+    rows: DataFrame, keys: Sequence[str], order_by: Sequence[Column], number: str, size: str
+) -> DataFrame:
+    """No sort order tells copies apart, so they travel as one counted row and are expanded in bounded stretches."""
     counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
     ranked = running_total(counted, keys, [*order_by, *rows.columns], "_copies", "_last", size)
     first = F.col("_last") - F.col("_copies") + 1
-    stretches = ranked.withColumn("_first", F.explode(F.sequence(first, "_last", F.lit(COPIES_PER_TASK))))
-    numbers = F.sequence("_first", F.least("_last", F.col("_first") + (COPIES_PER_TASK - 1)))
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return stretches.repartition(tasks, *keys, "_first").select(*rows.columns, F.explode(numbers).alias(number), size)
+    stretches = ranked.withColumn("_first", F.explode(F.sequence(first, "_last", F.lit(COPIES_PER_STRETCH))))
+    numbers = F.sequence("_first", F.least("_last", F.col("_first") + (COPIES_PER_STRETCH - 1)))
+    dealt = stretches.repartition(shuffle_partitions(rows.sparkSession), *keys, "_first")
+    return dealt.select(*rows.columns, F.explode(numbers).alias(number), size)
 
 
 def _numbered(rows: DataFrame, order_by: Sequence[Column | str], name: str) -> tuple[DataFrame, int]:
@@ -126,17 +158,10 @@ def _numbered(rows: DataFrame, order_by: Sequence[Column | str], name: str) -> t
     return cut.select((start + F.col(_INDEX)).alias(name), *rows.columns), sum(sizes.values())
 
 
-def _only(own: str, measures: Sequence[str]) -> Column:
+def _only(own: str, measures: Iterable[str]) -> Column:
     """A struct of all measures in which only ``own`` has its value."""
     return F.struct(*(F.when(F.lit(name == own), F.col(name)).alias(name) for name in measures))
 
 
-def _tile(position: Column, size: int, tiles: int) -> Column:
-    """The group of a position from 1, when ``size`` rows are cut into equal groups and the first take the leftovers."""
-    base, leftovers = divmod(size, tiles)
-    ends = [base * tile + min(tile, leftovers) for tile in range(1, tiles)]
-    return _one_plus_passed(position, ends)
-
-
-def _one_plus_passed(value: Column, bounds: Sequence[float]) -> Column:
-    return sum(((value > bound).cast("int") for bound in bounds), F.lit(1))
+def _one_plus_count(conditions: Iterable[Column]) -> Column:
+    return sum((condition.cast("int") for condition in conditions), F.lit(1))

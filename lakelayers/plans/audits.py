@@ -7,8 +7,10 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakelayers.functions.money import sum_or_zero
 from lakelayers.operators.cleaning import require_columns
 from lakelayers.operators.frames import side_by_side
+from lakelayers.operators.history import VALID_TO
 from lakelayers.operators.joins import lookup_join
 from lakelayers.operators.quality import duplicate_values
 from lakelayers.plans.source_tables import MODIFIED_DATE, Source
@@ -53,6 +55,18 @@ def row_reconciliation(landed: DataFrame, source: Source, silver: DataFrame) ->
     )
 
 
+def deleted_keys(silver: DataFrame, history: DataFrame, source: Source, sales: DataFrame) -> DataFrame:
+    """The keys of a silver table whose history is closed: since when, and their number of lines and revenue.
+
+    Ingestion never deletes, so these rows go on counting in the gold tables while the dimensions have dropped them.
+    """
+    (key,) = source.keys
+    closed = history.groupBy(key).agg(F.max(VALID_TO).alias("deleted_at"), F.every(F.isnotnull(VALID_TO)).alias("gone"))
+    sold = sales.groupBy(key).agg(F.count("*").alias("line_count"), F.sum("line_total").alias("total_revenue"))
+    lingering = closed.where("gone").drop("gone").join(silver.select(key), key, "semi")
+    return lingering.join(sold, key, "left").fillna(0).withColumnRenamed(key, "key_id")
+
+
 def unbalanced_orders(sales: DataFrame, tolerance: Decimal = TOLERANCE) -> DataFrame:
     """The orders whose header amounts or line totals are off by more than ``tolerance``, or cannot be verified."""
     # The product has eight places and the stored total six. Their difference would be cut to six unless both are
@@ -72,8 +86,8 @@ def unbalanced_orders(sales: DataFrame, tolerance: Decimal = TOLERANCE) -> DataF
         due_gap.cast("decimal(38,6)").alias("total_due_gap"),
         "wrong_lines",
     )
-    balanced = (F.abs("sub_total_gap") <= tolerance) & (F.abs("total_due_gap") <= tolerance) & (F.col("wrong_lines") == 0)
-    return gaps.where(~balanced.eqNullSafe(True))
+    adds_up = (F.abs("sub_total_gap") <= tolerance) & (F.abs("total_due_gap") <= tolerance)
+    return gaps.where(~adds_up.eqNullSafe(True) | (F.col("wrong_lines") > 0))
 
 
 def late_arrivals(landed: DataFrame, source: Source) -> DataFrame:
@@ -98,14 +112,26 @@ def late_arrivals(landed: DataFrame, source: Source) -> DataFrame:
         .where(F.col("oldest") < F.col("known"))
         .select(*key_and_load, "known")
     )
+    # Only a late row can be stale. All others collapse into one row per load before the lookup, and so do copies.
+    is_late = stamp < F.col("prior_watermark")
+    late_only = [F.when(is_late, F.col(name)).alias(name) for name in [*source.keys, MODIFIED_DATE]]
+    counted = (
+        rows.join(F.broadcast(watermarks), INGEST_DATE)
+        .select(INGEST_DATE, "prior_watermark", *late_only, stamp.isNull().alias("undated"))
+        .groupBy(INGEST_DATE, "prior_watermark", *source.keys, MODIFIED_DATE, "undated")
+        .count()
+    )
+
+    def rows_where(condition: Column) -> Column:
+        return sum_or_zero(F.when(condition, F.col("count")))
+
     return (
-        lookup_join(rows, setbacks, key_and_load, spread_by=[MODIFIED_DATE], census=rows)
-        .join(F.broadcast(watermarks), INGEST_DATE)
+        lookup_join(counted, setbacks, key_and_load, spread_by=[MODIFIED_DATE], census=rows)
         .groupBy(INGEST_DATE, "prior_watermark")
         .agg(
-            F.count("*").alias("row_count"),
-            F.count_if(stamp.isNull()).alias("undated_rows"),
-            F.count_if(stamp < F.col("prior_watermark")).alias("late_rows"),
-            F.count_if(stamp < F.col("known")).alias("stale_rows"),
+            F.sum("count").alias("row_count"),
+            rows_where(F.col("undated")).alias("undated_rows"),
+            rows_where(stamp.isNotNull()).alias("late_rows"),
+            rows_where(stamp < F.col("known")).alias("stale_rows"),
         )
     )

@@ -45,5 +45,6 @@ def linked_customer_groups(customers: DataFrame, bridge_history: DataFrame) -> D
     ids = known.select("customer_id")
     pairs = current_versions(bridge_history).select("customer_id", "address_id")
     residents = materialize(lookup_join(pairs, ids, ["customer_id"], "semi", spread_by=["address_id"], census=pairs))
-    links = links_through(known, "customer_id", "email_address").union(links_through(residents, "customer_id", "address_id"))
-    return connected_groups(ids, "customer_id", links)
+    by_email = links_through(known, "customer_id", "email_address")
+    by_address = links_through(residents, "customer_id", "address_id")
+    return connected_groups(ids, "customer_id", by_email.union(by_address))

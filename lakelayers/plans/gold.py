@@ -118,11 +118,11 @@ def customer_lifetime_value(
 ) -> DataFrame:
     """Lifetime value, RFM scores and segment of each known customer who has bought something.
 
-    Unknown customers take part in the scoring and are dropped afterwards. See :func:`rfm_segments` for ``best_is_high``.
+    Unknown customers take part in the scoring and are dropped afterwards. :func:`rfm_segments` explains
+    ``best_is_high``.
     """
     metrics = materialize(customer_metrics(sales, as_of or run_time().date(), header_grain))
-    scored = metrics.join(rfm_segments(metrics, best_is_high), "customer_id")
-    return scored.join(customers, "customer_id").select(
+    return rfm_segments(metrics, best_is_high).join(customers, "customer_id").select(
         "customer_id",
         "full_name",
         "email_address",

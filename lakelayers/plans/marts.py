@@ -18,7 +18,7 @@ from lakelayers.scratch import materialize
 ADDRESS_ATTRIBUTES = ("address_line1", "city", "state_province", "country_region", "postal_code")
 PRODUCT_MEASURES = ("standard_cost", "list_price", "product_size", "weight")
 PRODUCT_DATES = ("sell_start_date", "sell_end_date", "discontinued_date")
-FACT_PRODUCT_COLUMNS = tuple(name for name in PRODUCT.columns if name not in ("product_category_id", "product_model_id"))
+FACT_PRODUCT_COLUMNS = [name for name in PRODUCT.columns if name not in ("product_category_id", "product_model_id")]
 
 
 def dim_customer(customer_history: DataFrame, bridge_history: DataFrame, address_history: DataFrame) -> DataFrame:
@@ -53,7 +53,9 @@ def dim_product(product_history: DataFrame, model_history: DataFrame, keep_natur
     return described.select(*keys, "product_name", *PRODUCT_MEASURES, "model", "description", *PRODUCT_DATES)
 
 
-def fact_sales(line_history: DataFrame, products: DataFrame, headers: DataFrame, current_only: bool = False) -> DataFrame:
+def fact_sales(
+    line_history: DataFrame, products: DataFrame, headers: DataFrame, current_only: bool = False
+) -> DataFrame:
     """Every version of every line, with its product and header if they are known. Both have one row per key.
 
     A line that changed appears once per version, so sums over this fact overstate; ``current_only`` avoids that.

@@ -11,6 +11,7 @@ from lakelayers.operators.hierarchy import lineages, tree_paths
 from lakelayers.operators.history import VALID_FROM
 from lakelayers.operators.joins import as_of_join, lookup_join
 from lakelayers.plans.gold import product_performance
+from lakelayers.plans.source_tables import ORDER_LINE, PRODUCT
 from lakelayers.scratch import materialize
 
 CATEGORY = "product_category_id"
@@ -29,7 +30,7 @@ def margin_at_order_time(sales: DataFrame, product_history: DataFrame) -> DataFr
     """Each line's profit at the cost that was known when its order day began, or else at the earliest known cost."""
     lines = sales.select("sales_order_detail_id", "product_id", "order_date", "order_qty", "line_total")
     costs = product_history.select("product_id", F.col(VALID_FROM).alias("cost_valid_from"), "standard_cost")
-    costed = as_of_join(lines, costs, ["product_id"], "order_date", "cost_valid_from", spread_by=["sales_order_detail_id"])
+    costed = as_of_join(lines, costs, PRODUCT.keys, "order_date", "cost_valid_from", spread_by=ORDER_LINE.keys)
     return costed.select(
         "sales_order_detail_id",
         "product_id",
@@ -42,7 +43,8 @@ def margin_at_order_time(sales: DataFrame, product_history: DataFrame) -> DataFr
 
 def category_paths(categories: DataFrame) -> DataFrame:
     """Each category's root, depth and path, or why it has none. ``categories`` has one row per key."""
-    return tree_paths(categories, CATEGORY, PARENT).withColumnsRenamed({"root": "root_category_id", "path": "category_path"})
+    paths = tree_paths(categories, CATEGORY, PARENT)
+    return paths.withColumnsRenamed({"root": "root_category_id", "path": "category_path"})
 
 
 def category_revenue_rollup(sales: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:

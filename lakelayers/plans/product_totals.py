@@ -13,6 +13,9 @@ from lakelayers.operators.changes import change_sign
 from lakelayers.operators.cleaning import require_columns
 from lakelayers.operators.merge import split_by_keys
 
+# All that the totals read of line-level sales.
+SALES_COLUMNS = ("product_id", "order_date", "sales_order_id", "order_qty", "line_total")
+
 _DAY = ["product_id", "order_date"]
 _ORDER = [*_DAY, "sales_order_id"]
 _ADDITIVE = ["lines", "units", "lines_with_units", "revenue", "lines_with_revenue"]
@@ -39,8 +42,8 @@ def corrected_product_days(days: DataFrame, changes: DataFrame, sales_before: Da
     deltas = per_order.where(F.isnotnull("lines")).select(
         *_DAY, *_ADDITIVE, (has.cast("bigint") - had.cast("bigint")).alias("orders")
     )
-    summed = days.unionByName(deltas).groupBy(*_DAY).agg(*(F.sum(name).alias(name) for name in [*_ADDITIVE, "orders"]))
-    return summed.where(F.col("lines") > 0)
+    sums = [F.sum(name).alias(name) for name in [*_ADDITIVE, "orders"]]
+    return days.unionByName(deltas).groupBy(*_DAY).agg(*sums).where(F.col("lines") > 0)
 
 
 def product_totals(days: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from lakelayers.functions.money import safe_percent, sum_or_zero
 from lakelayers.functions.text import blank_to_null
 from lakelayers.operators.cleaning import require_columns
 from lakelayers.operators.frames import union_labelled
-from lakelayers.operators.history import current_versions, spells
+from lakelayers.operators.history import VALID_FROM, VALID_TO, current_versions, spells
 from lakelayers.operators.joins import lookup_join
 from lakelayers.plans.gold import orders
 
@@ -63,9 +63,9 @@ def revenue_by_region(sales: DataFrame, address_history: DataFrame) -> DataFrame
 
 def restated_revenue(reported: DataFrame, current: DataFrame) -> DataFrame:
     """Monthly orders and revenue in the sales as once reported and as they are now, side by side."""
-    sides = union_labelled({"reported": orders(reported, "order_date"), "current": orders(current, "order_date")}, "side")
+    sides = {"reported": orders(reported, "order_date"), "current": orders(current, "order_date")}
     is_reported = F.col("side") == "reported"
-    monthly = sides.groupBy(month_start("order_date").alias("order_month")).agg(
+    monthly = union_labelled(sides, "side").groupBy(month_start("order_date").alias("order_month")).agg(
         F.count_if(is_reported).alias("reported_orders"),
         F.count_if(~is_reported).alias("current_orders"),
         sum_or_zero(F.when(is_reported, F.col("revenue"))).alias("reported_revenue"),
@@ -82,6 +82,31 @@ def status_durations(header_history: DataFrame, as_of: date) -> DataFrame:
     return stays.withColumn("days_in_status", F.datediff(end, "entered_at"))
 
 
+def daily_status_totals(header_history: DataFrame, as_of: date) -> DataFrame:
+    """Per day up to ``as_of`` and status, the number and value of the orders that stood in it after that day's load.
+
+    Versions are not repeated for each day they last. Each adds itself when it opens and takes itself back when it
+    closes, and only those daily movements, which the calendar bounds, are accumulated and spread over the days.
+    """
+    movements = F.stack(F.lit(2), VALID_FROM, F.lit(1), VALID_TO, F.lit(-1)).alias("moment", "sign")
+    daily = (
+        header_history.select("order_status", "total_due", movements)
+        .groupBy("order_status", F.col("moment").cast("date").alias("since"))
+        .agg(F.sum("sign").alias("orders"), sum_or_zero(F.col("sign") * F.col("total_due")).alias("amount"))
+        .where(F.col("since") <= as_of)
+    )
+    so_far = Window.partitionBy("order_status").orderBy("since")
+    stretches = daily.withColumns(
+        {
+            "until": F.coalesce(F.lead("since").over(so_far) - 1, F.lit(as_of)),
+            "total_orders": F.sum("orders").over(so_far),
+            "total_due": F.sum("amount").over(so_far),
+        }
+    )
+    days = F.explode(F.sequence("since", "until")).alias("status_date")
+    return stretches.where(F.col("total_orders") > 0).select(days, "order_status", "total_orders", "total_due")
+
+
 def monthly_reach_sketches(sales: DataFrame) -> DataFrame:
     """Per month, its line count and HyperLogLog sketches of its orders, customers and products."""
     sketches = [F.hll_sketch_agg(column, REACH_SKETCH_BITS).alias(name) for name, column in REACH_IDS.items()]

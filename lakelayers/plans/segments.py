@@ -25,7 +25,7 @@ _MEASURES = dict(zip(SCORES, ("days_since_last_order", "order_count", "revenue")
 
 
 def rfm_segments(metrics: DataFrame, best_is_high: bool = False) -> DataFrame:
-    """Per customer, three exact quintile scores with ties going by id, their sum, and the segment.
+    """Stored customer ``metrics`` with three exact quintile scores, ties going by id, their sum, and the segment.
 
     By default each score ranks its measure in descending order. That gives 5 to the most recent buyers but 1 to the
     most frequent and valuable ones, and it is what existing reports show. ``best_is_high`` gives 5 to the best in all

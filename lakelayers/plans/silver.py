@@ -8,15 +8,28 @@ The backfill variants are the narrower tables that are loaded outside the daily
 
 from __future__ import annotations
 
-from datetime import datetime
+from collections.abc import Sequence
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lakelayers.functions.dates import load_timestamp
 from lakelayers.functions.text import full_name, normalize_email
+from lakelayers.operators.changes import NOW, THEN, changes_since_then, latest_then_and_now
 from lakelayers.operators.cleaning import cast_columns, require_columns, trim_columns
 from lakelayers.operators.joins import lookup_join
-from lakelayers.plans.source_tables import CUSTOMER, LOADED_AT, MONEY, ORDER_HEADER, ORDER_LINE, PRODUCT, TIMESTAMP
+from lakelayers.plans.source_tables import (
+    CUSTOMER,
+    LOADED_AT,
+    MONEY,
+    ORDER_HEADER,
+    ORDER_LINE,
+    PRODUCT,
+    RECENCY,
+    TIMESTAMP,
+)
+from lakelayers.sources.landing import INGEST_DATE
 
 CUSTOMER_COLUMNS = (
     "customer_id",
@@ -162,14 +175,13 @@ def backfill_products(rows: DataFrame, at: datetime | None = None, deduplicate:
     return cast_columns(trimmed, PRODUCT_TYPES).withColumn(LOADED_AT, load_timestamp(at)).select(*PRODUCT_COLUMNS)
 
 
-def sales_lines(headers: DataFrame, lines: DataFrame, at: datetime | None = None, deduplicate: bool = True) -> DataFrame:
+def sales_lines(
+    headers: DataFrame, lines: DataFrame, at: datetime | None = None, deduplicate: bool = True
+) -> DataFrame:
     """Each order line with the cleaned header of its order, if that has a customer. The base of all sales figures."""
-    orders = trim_columns(
-        require_columns(ORDER_HEADER.newest(headers, deduplicate), ["customer_id"]),
-        ["sales_order_number", "ship_method"],
-        null_if_blank=["purchase_order_number", "account_number", "order_comment"],
-    )
-    return _lines_with_orders(orders, lines, at, deduplicate)
+    orders = _customer_orders(ORDER_HEADER.newest(headers, deduplicate))
+    joined = _lines_with_orders(orders, ORDER_LINE.newest(lines, deduplicate), census=lines)
+    return joined.withColumn(LOADED_AT, load_timestamp(at)).select(*SALES_COLUMNS)
 
 
 def backfill_sales_lines(
@@ -177,16 +189,43 @@ def backfill_sales_lines(
 ) -> DataFrame:
     """Each order line with the untrimmed header of its order, with or without a customer."""
     orders = ORDER_HEADER.newest(headers, deduplicate)
-    return _lines_with_orders(orders, lines, at, deduplicate).drop(*SALES_COLUMNS_NOT_BACKFILLED)
+    joined = _lines_with_orders(orders, ORDER_LINE.newest(lines, deduplicate), census=lines)
+    return joined.withColumn(LOADED_AT, load_timestamp(at)).select(*SALES_COLUMNS).drop(*SALES_COLUMNS_NOT_BACKFILLED)
 
 
-def _lines_with_orders(orders: DataFrame, lines: DataFrame, at: datetime | None, deduplicate: bool) -> DataFrame:
-    joined = lookup_join(
-        cast_columns(ORDER_LINE.newest(lines, deduplicate).select(*ORDER_LINE.columns), LINE_TYPES),
-        cast_columns(orders.select(*ORDER_HEADER.columns, "modified_date"), HEADER_TYPES),
+def sales_changes(headers: DataFrame, lines: DataFrame, since: date) -> DataFrame:
+    """The change feed that the rows landed from ``since`` on make of :func:`sales_lines`, without a load time.
+
+    Both states come out of one join, and only the lines whose own row or header was superseded are compared.
+    """
+    known_then = F.col(INGEST_DATE) < since
+    orders = _customer_orders(latest_then_and_now(headers, ORDER_HEADER.keys, RECENCY, known_then))
+    states = latest_then_and_now(lines, ORDER_LINE.keys, RECENCY, known_then)
+    joined = _lines_with_orders(
+        orders.withColumn("_order", F.struct(THEN, NOW)), states, lines, of_order=["_order"], of_line=[THEN, NOW]
+    )
+    flags = [(F.col(flag) & F.col("_order")[flag]).alias(flag) for flag in (THEN, NOW)]
+    compared = [name for name in SALES_COLUMNS if name != LOADED_AT]
+    return changes_since_then(joined.select(*compared, *flags), ORDER_LINE.keys)
+
+
+def _customer_orders(headers: DataFrame) -> DataFrame:
+    return trim_columns(
+        require_columns(headers, ["customer_id"]),
+        ["sales_order_number", "ship_method"],
+        null_if_blank=["purchase_order_number", "account_number", "order_comment"],
+    )
+
+
+def _lines_with_orders(
+    orders: DataFrame, lines: DataFrame, census: DataFrame, of_order: Sequence[str] = (), of_line: Sequence[str] = ()
+) -> DataFrame:
+    """The typed business columns of both, the order's change stamp, and any further columns asked for."""
+    return lookup_join(
+        cast_columns(lines.select(*ORDER_LINE.columns, *of_line), LINE_TYPES),
+        cast_columns(orders.select(*ORDER_HEADER.columns, "modified_date", *of_order), HEADER_TYPES),
         ORDER_HEADER.keys,
         "inner",
         spread_by=ORDER_LINE.keys,
-        census=lines,
+        census=census,
     )
-    return joined.withColumn(LOADED_AT, load_timestamp(at)).select(*SALES_COLUMNS)

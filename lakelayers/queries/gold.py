@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lakelayers.concurrency import for_each
+from lakelayers.jobs.snapshots import update_snapshots
 from lakelayers.plans import gold, marts
 from lakelayers.plans.source_tables import (
     ADDRESS,
@@ -44,21 +45,21 @@ def gold_product_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 def dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the customer dimension, built from the stored histories of customers, addresses and their bridge."""
     warehouse = Warehouse.scratch(spark)
-    histories = inputs.stored_histories(Landing(spark, data_dir), warehouse, CUSTOMER, CUSTOMER_ADDRESS, ADDRESS)
+    histories = update_snapshots(Landing(spark, data_dir), warehouse, [CUSTOMER, CUSTOMER_ADDRESS, ADDRESS])
     return warehouse.store(GOLD, "dim_customer", marts.dim_customer(*histories))
 
 
 def dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the product dimension, built from the stored histories of products and models."""
     warehouse = Warehouse.scratch(spark)
-    histories = inputs.stored_histories(Landing(spark, data_dir), warehouse, PRODUCT, PRODUCT_MODEL)
+    histories = update_snapshots(Landing(spark, data_dir), warehouse, [PRODUCT, PRODUCT_MODEL])
     return warehouse.store(GOLD, "dim_product", marts.dim_product(*histories))
 
 
 def fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the wide fact: every version of every line with its product and header."""
     landing, warehouse = Landing(spark, data_dir), Warehouse.scratch(spark)
-    (lines,) = inputs.stored_histories(landing, warehouse, ORDER_LINE)
+    (lines,) = update_snapshots(landing, warehouse, [ORDER_LINE])
     fact = marts.fact_sales(lines, inputs.newest(landing, PRODUCT), inputs.newest(landing, ORDER_HEADER))
     return warehouse.store(GOLD, "fact_sales", fact)
 

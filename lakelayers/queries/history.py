@@ -5,18 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakelayers.jobs.feeds import CHANGE_DATE, follow_feed, publish_history_feed, publish_refresh_changes
+from lakelayers.jobs.feeds import CHANGE_DATE, follow_feed, publish_history_feed, publish_sales_changes
 from lakelayers.jobs.maintenance import RETENTION_HOURS
 from lakelayers.jobs.product_totals import ProductTotals
-from lakelayers.jobs.snapshots import Snapshot
+from lakelayers.jobs.snapshots import Snapshot, update_snapshots
 from lakelayers.operators import history
 from lakelayers.operators.changes import CHANGE_TYPE
+from lakelayers.plans import product_totals
 from lakelayers.plans.histories import build_history
-from lakelayers.plans.sales_reports import status_durations
+from lakelayers.plans.sales_reports import daily_status_totals, status_durations
 from lakelayers.plans.source_tables import (
     ADDRESS,
     CUSTOMER,
     CUSTOMER_ADDRESS,
+    DELIVERY_COLUMNS,
     ORDER_HEADER,
     ORDER_LINE,
     PRODUCT,
@@ -24,10 +26,11 @@ from lakelayers.plans.source_tables import (
     Source,
 )
 from lakelayers.queries import inputs
-from lakelayers.queries.timeline import DECEMBER, LOOK_BACK_TO, RUN_AT, TODAY
+from lakelayers.queries.timeline import BACKFILL_AT, DECEMBER, LOOK_BACK_TO, RUN_AT, TODAY
+from lakelayers.scratch import materialize
 from lakelayers.sources.landing import INGEST_DATE, Landing, load_dates
 from lakelayers.sources.tables import StoredTable
-from lakelayers.sources.warehouse import FEEDS, SILVER, Warehouse
+from lakelayers.sources.warehouse import FEEDS, SILVER, SNAPSHOTS, Warehouse
 
 CONTACT_COLUMNS = ("company_name", "sales_person", "email_address", "phone")
 VERSION_LABELS = ("scd_id", "updated_at")
@@ -74,6 +77,27 @@ def customer_contact_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshot.update(CUSTOMER.landed(Landing(spark, data_dir))).read().drop(*VERSION_LABELS)
 
 
+def scd2_current(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The open version of each product, and since when it has held."""
+    versions = build_history(PRODUCT.landed(Landing(spark, data_dir)), PRODUCT)
+    return history.current_versions(versions).drop(*VERSION_LABELS, history.VALID_TO)
+
+
+def scd2_close_deleted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The address history as of November, after closing the keys that the last copy lacks and changing nothing else."""
+    landing = Landing(spark, data_dir)
+    (versions,) = update_snapshots(landing.before(DECEMBER), Warehouse.scratch(spark), [ADDRESS])
+    return history.close_deleted_keys(versions, inputs.current(landing, ADDRESS), ADDRESS.keys, RUN_AT)
+
+
+def scd2_apply_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customer history after a partial batch with new columns: it widens, and absent customers stay open."""
+    landing = Landing(spark, data_dir)
+    (versions,) = update_snapshots(landing.through(TODAY), Warehouse.scratch(spark), [CUSTOMER])
+    batch = CUSTOMER.newest(landing.read("customer_batch")).drop(*DELIVERY_COLUMNS)
+    return history.apply_snapshot(versions, batch, CUSTOMER.keys, BACKFILL_AT, close_deleted=False)
+
+
 def scd2_superseded(spark: SparkSession, data_dir: str) -> DataFrame:
     """The closed customer versions, and whether a change or a deletion closed each."""
     return history.explain_closures(build_history(CUSTOMER.landed(Landing(spark, data_dir)), CUSTOMER), CUSTOMER.keys)
@@ -88,7 +112,7 @@ def state_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 def expire_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored history of order headers after versions that closed over 30 days ago were dropped."""
     snapshot = Snapshot(Warehouse.scratch(spark), ORDER_HEADER).update(ORDER_HEADER.landed(Landing(spark, data_dir)))
-    return snapshot.expire(RETENTION_HOURS[SILVER], RUN_AT).read().drop(*VERSION_LABELS)
+    return snapshot.expire(RETENTION_HOURS[SNAPSHOTS], RUN_AT).read().drop(*VERSION_LABELS)
 
 
 def order_status_durations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,6 +121,12 @@ def order_status_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     return status_durations(build_history(headers, ORDER_HEADER, tracked=["order_status"]), TODAY)
 
 
+def daily_order_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many orders stood in each status on each day, and what they were worth."""
+    headers = ORDER_HEADER.landed(Landing(spark, data_dir))
+    return daily_status_totals(build_history(headers, ORDER_HEADER, tracked=["order_status", "total_due"]), TODAY)
+
+
 def change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored inserts, deletes and updates between successive copies of the catalogue."""
     feed = _product_feed(Landing(spark, data_dir), Warehouse.scratch(spark))
@@ -113,16 +143,15 @@ def apply_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_salesorder_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored changes that the loads since December made to line-level sales."""
-    landing = Landing(spark, data_dir)
-    return _sales_changes(Warehouse.scratch(spark), inputs.sales(landing.before(DECEMBER)), inputs.sales(landing))
+    return publish_sales_changes(Landing(spark, data_dir), Warehouse.scratch(spark), DECEMBER, TODAY)
 
 
 def incremental_product_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales totals per product, stored before December and then corrected from the changes since."""
     landing, warehouse = Landing(spark, data_dir), Warehouse.scratch(spark)
-    before = warehouse.store(SILVER, "silver_salesorder", inputs.sales(landing.before(DECEMBER)))
+    before = materialize(inputs.sales(landing.before(DECEMBER)).select(*product_totals.SALES_COLUMNS))
     totals = ProductTotals(warehouse).rebuild(before)
-    return totals.apply(_sales_changes(warehouse, before, inputs.sales(landing)), before, TODAY).read()
+    return totals.apply(publish_sales_changes(landing, warehouse, DECEMBER, TODAY), before, TODAY).read()
 
 
 def _snapshot_in_two_runs(landing: Landing, source: Source) -> DataFrame:
@@ -136,7 +165,3 @@ def _snapshot_in_two_runs(landing: Landing, source: Source) -> DataFrame:
 def _product_feed(landing: Landing, warehouse: Warehouse) -> StoredTable:
     versions = build_history(PRODUCT.landed(landing), PRODUCT)
     return publish_history_feed(warehouse.table(FEEDS, PRODUCT.name), versions, PRODUCT.keys)
-
-
-def _sales_changes(warehouse: Warehouse, before: DataFrame, after: DataFrame) -> DataFrame:
-    return publish_refresh_changes(warehouse.table(FEEDS, "silver_salesorder"), before, after, ORDER_LINE.keys, TODAY)

@@ -37,7 +37,8 @@ from lakelayers.sources.warehouse import BRONZE, Warehouse
 def extract_since(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract and land the order headers changed since the start of December, with the watermark for the next run."""
     headers = ORDER_HEADER.landed(Landing(spark, data_dir)).drop(INGEST_DATE)
-    batch, watermark = extract_changes(headers, scratch_path(spark, "landing"), TODAY, datetime.combine(DECEMBER, time()))
+    first_watermark = datetime.combine(DECEMBER, time())
+    batch, watermark = extract_changes(headers, scratch_path(spark, "landing"), TODAY, first_watermark)
     return batch.drop(INGEST_DATE).withColumn("next_watermark", load_timestamp(watermark))
 
 

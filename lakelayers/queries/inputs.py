@@ -6,12 +6,18 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from lakelayers.concurrency import for_each
 from lakelayers.jobs.ingest import ingest_tables, publish_views
-from lakelayers.jobs.snapshots import Snapshot
 from lakelayers.plans import silver
 from lakelayers.plans.histories import open_versions
-from lakelayers.plans.source_tables import CUSTOMER, MODELLED_SOURCES, ORDER_HEADER, ORDER_LINE, PRODUCT, SOURCES, Source
+from lakelayers.plans.source_tables import (
+    CUSTOMER,
+    MODELLED_SOURCES,
+    ORDER_HEADER,
+    ORDER_LINE,
+    PRODUCT,
+    SOURCES,
+    Source,
+)
 from lakelayers.queries.timeline import RUN_AT
 from lakelayers.sources.landing import Landing
 from lakelayers.sources.warehouse import Warehouse
@@ -30,14 +36,10 @@ def current(landing: Landing, source: Source) -> DataFrame:
     return open_versions(source.landed(landing), source)
 
 
-def stored_histories(landing: Landing, warehouse: Warehouse, *sources: Source) -> list[DataFrame]:
-    return for_each(landing.spark, lambda source: Snapshot(warehouse, source).update(source.landed(landing)).read(), sources)
-
-
-def bronze_views(landing: Landing) -> dict[str, DataFrame]:
+def bronze_views(landing: Landing, sources: Sequence[Source] = MODELLED_SOURCES) -> dict[str, DataFrame]:
     warehouse = Warehouse.scratch(landing.spark)
-    ingest_tables(landing, warehouse, MODELLED_SOURCES, RUN_AT)
-    return publish_views(warehouse, at=RUN_AT)
+    ingest_tables(landing, warehouse, sources, RUN_AT)
+    return publish_views(warehouse, sources, RUN_AT)
 
 
 def customers(landing: Landing) -> DataFrame:

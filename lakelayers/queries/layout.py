@@ -38,7 +38,7 @@ def compact_files(spark: SparkSession, data_dir: str) -> DataFrame:
     table = Warehouse.scratch(spark).table(BRONZE, ORDER_LINE.name)
     land(ORDER_LINE.landed(Landing(spark, data_dir)), table.path)
     before = _measured(table)
-    return union_labelled({"before": before, "after": _measured(layout.compact_table(table))}, "stage")
+    return union_labelled({"before": before, "after": _measured(layout.compact_table(table, flatten=True))}, "stage")
 
 
 def write_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +61,8 @@ def maintain_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     ingest_tables(Landing(spark, data_dir), warehouse, at=RUN_AT)
     backfilled = build_layer(warehouse, SILVER, BACKFILL_AT, models=BACKFILL_MODELS)
-    warehouse.store(GOLD, "gold_sales_summary", sales_summary(require_columns(backfilled["salesorder"], ["customer_id"])))
+    sales = require_columns(backfilled["salesorder"], ["customer_id"])
+    warehouse.store(GOLD, "gold_sales_summary", sales_summary(sales))
     return maintenance.maintain_tables(warehouse)
 
 

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakelayers.jobs.checks import check_tables
 from lakelayers.jobs.intake import quarantine_incomplete
+from lakelayers.jobs.snapshots import update_snapshots
 from lakelayers.operators import quality
 from lakelayers.operators.frames import union_labelled
 from lakelayers.operators.profiling import approximate_column_stats, exact_column_stats
 from lakelayers.plans import audits, gold, marts
+from lakelayers.plans.histories import build_history
 from lakelayers.plans.rules import ACCEPTED_CODES, FOREIGN_KEYS, MANDATORY_HEADER_COLUMNS
 from lakelayers.plans.source_tables import (
     ADDRESS,
@@ -66,8 +68,8 @@ def run_gold_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_mart_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The declared rules of the two dimensions and the sales fact."""
     landing = Landing(spark, data_dir)
-    lines, products, models, *customer_parts = inputs.stored_histories(
-        landing, Warehouse.scratch(spark), ORDER_LINE, PRODUCT, PRODUCT_MODEL, CUSTOMER, CUSTOMER_ADDRESS, ADDRESS
+    lines, products, models, *customer_parts = update_snapshots(
+        landing, Warehouse.scratch(spark), [ORDER_LINE, PRODUCT, PRODUCT_MODEL, CUSTOMER, CUSTOMER_ADDRESS, ADDRESS]
     )
     tables = {
         "dim_customer": marts.dim_customer(*customer_parts),
@@ -97,7 +99,7 @@ def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed values of coded columns that are not on their lists."""
     tables = inputs.landed_tables(Landing(spark, data_dir), [s for s in SOURCES if s.landed_name in ACCEPTED_CODES])
-    return union_labelled({name: quality.unexpected_values(rows, ACCEPTED_CODES[name]) for name, rows in tables.items()})
+    return union_labelled({name: quality.unexpected_values(tables[name], ACCEPTED_CODES[name]) for name in tables})
 
 
 def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,7 +122,23 @@ def reconcile_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         "silver_salesorder": (ORDER_LINE, inputs.sales(landing)),
     }
     return union_labelled(
-        {name: audits.row_reconciliation(source.landed(landing), source, rows) for name, (source, rows) in feeds.items()}
+        {name: audits.row_reconciliation(feed.landed(landing), feed, rows) for name, (feed, rows) in feeds.items()}
+    )
+
+
+def deleted_keys_in_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customers and products that silver still has although the source deleted them, and their sales."""
+    landing = Landing(spark, data_dir)
+    sales = materialize(inputs.sales(landing).select("customer_id", "product_id", "line_total"))
+    tables = {
+        "silver_customer": (CUSTOMER, inputs.customers(landing)),
+        "silver_product": (PRODUCT, inputs.products(landing)),
+    }
+    return union_labelled(
+        {
+            name: audits.deleted_keys(rows, build_history(source.landed(landing), source, tracked=[]), source, sales)
+            for name, (source, rows) in tables.items()
+        }
     )
 
 

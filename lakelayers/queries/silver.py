@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lakelayers.functions import money
 from lakelayers.functions.keys import composite_key, surrogate_key
-from lakelayers.jobs.build import store
+from lakelayers.jobs.build import store_backfill
 from lakelayers.operators import ranking
+from lakelayers.operators.cleaning import newest_first
 from lakelayers.plans import silver
 from lakelayers.plans.source_tables import CUSTOMER, CUSTOMER_ADDRESS, ORDER_HEADER, ORDER_LINE, PRODUCT, RECENCY
 from lakelayers.queries import inputs
@@ -35,28 +35,27 @@ def silver_salesorder(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill the narrower ``silver.customer``."""
     rows = silver.backfill_customers(CUSTOMER.landed(Landing(spark, data_dir)), BACKFILL_AT)
-    return store(Warehouse.scratch(spark, in_catalog=True), SILVER, "customer", rows)
+    return store_backfill(Warehouse.scratch(spark, in_catalog=True), "customer", rows)
 
 
 def backfill_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill ``silver.product``, which keeps nameless products."""
     rows = silver.backfill_products(PRODUCT.landed(Landing(spark, data_dir)), BACKFILL_AT)
-    return store(Warehouse.scratch(spark, in_catalog=True), SILVER, "product", rows)
+    return store_backfill(Warehouse.scratch(spark, in_catalog=True), "product", rows)
 
 
 def backfill_salesorder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill the narrower ``silver.salesorder``, which keeps orders without a customer."""
     landing = Landing(spark, data_dir)
     rows = silver.backfill_sales_lines(ORDER_HEADER.landed(landing), ORDER_LINE.landed(landing), BACKFILL_AT)
-    return store(Warehouse.scratch(spark, in_catalog=True), SILVER, "salesorder", rows)
+    return store_backfill(Warehouse.scratch(spark, in_catalog=True), "salesorder", rows)
 
 
 def number_within_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number each order's landed rows from newest to oldest. Deduplication drops all but the first."""
-    headers = ORDER_HEADER.landed(Landing(spark, data_dir))
     shown = [*RECENCY, "order_status", "total_due"]
-    newest_first = [F.desc_nulls_last(name) for name in RECENCY]
-    numbered = ranking.number_within_key(headers.select("sales_order_id", *shown), ORDER_HEADER.keys, newest_first)
+    headers = ORDER_HEADER.landed(Landing(spark, data_dir)).select("sales_order_id", *shown)
+    numbered = ranking.number_within_key(headers, ORDER_HEADER.keys, newest_first(RECENCY))
     return numbered.select("sales_order_id", "row_num", "key_rows", *shown)
 
 

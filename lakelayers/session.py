@@ -12,6 +12,12 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of every column expression slows down the planning of wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One refresh generates far more classes than the 100 that Spark keeps, and many of them recur.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    # With a class loader per session, every restart of a stream would compile all of its code again.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Lets a join skip its sorts once every partition of the smaller side has been measured to fit in memory.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
 }
 
 
@@ -25,7 +31,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings within a block. A stream started there keeps them, as it runs on a copy of the session."""
+    """Change session settings within a block. A stream started there keeps them: it runs on a copy of the session."""
     previous = {key: spark.conf.get(key, None) for key in settings}
     try:
         for key, value in settings.items():

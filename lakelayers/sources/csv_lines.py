@@ -24,7 +24,8 @@ def read_csv_lines(spark: SparkSession, folder: str, header: bool = True) -> Dat
     The CSV reader knows which line starts a file. With a separator that no line contains, it splits nothing.
     """
     lines = spark.read.csv(folder, "line_text string", sep="\n\n", quote="", header=header)
-    return lines.select(F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"), "line_text")
+    file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    return lines.select(file_name.alias("file_name"), "line_text")
 
 
 def parse_csv_lines(lines: DataFrame, schema: StructType) -> DataFrame:

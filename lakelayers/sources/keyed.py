@@ -2,35 +2,46 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+import math
+from collections.abc import Mapping, Sequence
+from datetime import date
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
+from pyspark.sql.types import BinaryType, IntegralType, StringType, StructType
 
+from lakelayers.functions.columns import all_present
+from lakelayers.functions.money import sum_or_zero
+from lakelayers.operators.merge import split_by_keys
+from lakelayers.operators.schemas import union_evolving
+from lakelayers.sources.landing import INGEST_DATE
 from lakelayers.sources.tables import StoredTable
 
 KEY_BLOCK = "key_block"
-IDS_PER_BLOCK = 2**24
+ROWS_PER_BLOCK = 2**24
+# A new table has at most this many blocks. As it grows, block numbers wrap around at the second limit.
+INITIAL_BLOCKS = 1024
 MAX_BLOCKS = 8192
 
+_KEYLESS_BLOCK = -1
+_BLOCK_WIDTH = "ids_per_block"
 # Up to this many blocks every task may write a file to each; beyond it rows are shuffled to their block first.
 _BLOCKS_WRITTEN_DIRECTLY = 4
 
 
 class KeyedTable:
-    """A table with one folder per block of consecutive ids of its first key column.
+    """A table partitioned into blocks of consecutive ids of its first key column.
 
     Sources hand out ids in order and mostly change recent rows, so a batch falls into few blocks, and only those are
-    read and rewritten. Block numbers wrap around at ``MAX_BLOCKS``, which bounds the number of folders however sparse
-    the ids are. Null keys have a block of their own, and a key that is no integer puts all rows into one.
-    ``ids_per_block`` counts when the table is created; afterwards the stored value does.
+    read and rewritten. The first batch sets their width so that each has about ``rows_per_block`` rows, however sparse
+    the ids are. Rows with a null in the key have a block of their own; a key that is no integer gives a single block.
     """
 
-    def __init__(self, storage: StoredTable, keys: Sequence[str], ids_per_block: int = IDS_PER_BLOCK):
+    def __init__(self, storage: StoredTable, keys: Sequence[str], rows_per_block: int = ROWS_PER_BLOCK):
         self.storage = storage
         self.keys = list(keys)
-        self._ids_per_block = storage.properties().get("ids_per_block", ids_per_block)
+        self.rows_per_block = rows_per_block
 
     def exists(self) -> bool:
         return self.storage.exists()
@@ -41,38 +52,83 @@ class KeyedTable:
     def read(self) -> DataFrame:
         return self.storage.read().drop(KEY_BLOCK)
 
-    def read_around(self, batch: DataFrame) -> DataFrame:
-        """The rows of the blocks that hold the keys of ``batch``."""
-        return self._read_blocks(self._blocks(batch))
+    def touched_by(self, batch: DataFrame) -> TouchedPart:
+        """The part of the table that the keys of ``batch`` fall into. Finding it takes one scan of those keys."""
+        return TouchedPart(self, batch)
 
-    def update(
-        self,
-        batch: DataFrame,
-        change: Callable[[DataFrame | None], DataFrame],
-        properties: Mapping[str, object] | None = None,
-    ) -> KeyedTable:
-        """Replace the blocks that hold the keys of ``batch`` with ``change(their rows)``.
 
-        ``change`` gets ``None`` if the table does not exist yet. It may only return keys of those rows or of ``batch``.
+class TouchedPart:
+    """The rows of a keyed table that a batch may change, and the means to replace them.
+
+    ``loads`` lists the batch's days of loading, if it has any, and ``key_range`` its least and greatest id.
+    """
+
+    def __init__(self, table: KeyedTable, batch: DataFrame):
+        self._table = table
+        self._batch = batch
+        self._key_fields = batch.select(*table.keys).schema
+        stored_width = table.properties().get(_BLOCK_WIDTH)
+        first_key = table.keys[0]
+        measured = batch.agg(
+            F.count(first_key).alias("ids"),
+            F.min(first_key).alias("least"),
+            F.max(first_key).alias("greatest"),
+            sum_or_zero(_byte_size(self._key_fields)).alias("key_bytes"),
+            F.collect_set(self._block(stored_width) if stored_width else F.lit(0)).alias("blocks"),
+            F.collect_set(INGEST_DATE if INGEST_DATE in batch.columns else F.lit(None).cast("date")).alias("loads"),
+        ).first()
+
+        self.loads: list[date] = sorted(measured.loads)
+        self.key_range = (measured.least, measured.greatest)
+        self._is_new = stored_width is None
+        self._key_bytes = measured.key_bytes
+        if stored_width:
+            self._width, self._blocks = stored_width, set(measured.blocks)
+        else:
+            span = measured.greatest - measured.least + 1 if isinstance(measured.least, int) else 1
+            self._width = _block_width(span, measured.ids, table.rows_per_block)
+            self._blocks = set(range(math.ceil(span / self._width)))
+
+    @property
+    def rows(self) -> DataFrame | None:
+        """All stored rows with a key of the batch, and perhaps others; ``None`` if the table does not exist yet.
+
+        If the batch has rows with a null in the key, all such stored rows are among them.
         """
-        blocks = self._blocks(batch)
-        rows = change(self._read_blocks(blocks) if self.exists() else None)
-        rows = rows.withColumn(KEY_BLOCK, self._block(rows))
-        if len(blocks) > _BLOCKS_WRITTEN_DIRECTLY:
+        return None if self._is_new else self._split[0]
+
+    def replace(self, rows: DataFrame, properties: Mapping[str, object] | None = None) -> None:
+        """Put ``rows`` in the place of :attr:`rows`. They may only have keys of those rows or of the batch."""
+        rows = rows.withColumn(KEY_BLOCK, self._block(self._width))
+        if len(self._blocks) > _BLOCKS_WRITTEN_DIRECTLY:
             rows = rows.hint("rebalance", KEY_BLOCK)
-        properties = {**(properties or {}), "ids_per_block": self._ids_per_block}
-        self.storage.replace_partitions(rows, KEY_BLOCK, cleared=blocks, properties=properties)
-        return self
-
-    def _block(self, rows: DataFrame) -> Column:
-        key = rows.select(self.keys[0]).schema[0]
-        if not isinstance(key.dataType, IntegralType):
-            return F.lit(0)
-        number = F.call_function("div", F.col(key.name), F.lit(self._ids_per_block))
-        return F.coalesce(F.pmod(number, F.lit(MAX_BLOCKS)).cast("int"), F.lit(-1))
-
-    def _blocks(self, batch: DataFrame) -> set[int]:
-        return {row[0] for row in batch.select(self._block(batch)).distinct().collect()}
-
-    def _read_blocks(self, blocks: set[int]) -> DataFrame:
-        return self.storage.read(blocks).drop(KEY_BLOCK)
+        if not self._is_new:
+            rows = union_evolving(self._split[1], rows)
+        properties = {**(properties or {}), _BLOCK_WIDTH: self._width}
+        self._table.storage.replace_partitions(rows, KEY_BLOCK, cleared=self._blocks, properties=properties)
+
+    @cached_property
+    def _split(self) -> tuple[DataFrame, DataFrame]:
+        """The rows to hand out, and the rest of their blocks, which is copied over without a shuffle."""
+        storage = self._table.storage
+        keyed = storage.read(self._blocks - {_KEYLESS_BLOCK})
+        affected, untouched = split_by_keys(keyed, self._batch, self._table.keys, self._key_bytes)
+        if _KEYLESS_BLOCK in self._blocks:
+            affected = affected.unionByName(storage.read([_KEYLESS_BLOCK]))
+        return affected.drop(KEY_BLOCK), untouched
+
+    def _block(self, width: int) -> Column:
+        first = self._key_fields[0]
+        ids = F.col(first.name) if isinstance(first.dataType, IntegralType) else F.lit(0)
+        number = F.pmod(F.call_function("div", ids, F.lit(width)), F.lit(MAX_BLOCKS))
+        return F.when(all_present(self._table.keys), number.cast("int")).otherwise(_KEYLESS_BLOCK)
+
+
+def _block_width(span: int, ids: int, rows_per_block: int) -> int:
+    ids_per_row = math.ceil(span / max(ids, 1))
+    return min(max(ids_per_row * rows_per_block, math.ceil(span / INITIAL_BLOCKS)), 2**63 - 1)
+
+
+def _byte_size(fields: StructType) -> Column:
+    variable = [F.octet_length(field.name) for field in fields if isinstance(field.dataType, (StringType, BinaryType))]
+    return sum(variable, F.lit(8 * len(fields)))

@@ -3,7 +3,7 @@
 Spark cannot overwrite files it is reading, and an overwrite that fails has already destroyed the old rows. So every
 write goes to a new folder, and a small pointer file is added once it has succeeded::
 
-    <table>/write=<id>/[<partition column>=<value>/]part-*.parquet
+    <table>/write=<number and id>/[<partition column>=<value>/]part-*.parquet
     <table>/_pointers/<number>.json
 
 Nothing is deleted or overwritten. One writer per table is assumed.
@@ -14,13 +14,14 @@ from __future__ import annotations
 import dataclasses
 import json
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
+from datetime import datetime
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lakelayers.functions.dates import run_time
 from lakelayers.operators.frames import empty_frame
 from lakelayers.operators.schemas import align_to, widen_schema
 from lakelayers.sources import catalog
@@ -34,11 +35,15 @@ class _Pointer:
     """What a table consists of. ``folders`` maps each partition's value, as text, to its current folder."""
 
     number: int = 0
+    written_at: str = ""
     schema: str = ""
     partition_by: str | None = None
     folders: dict[str, str] = dataclasses.field(default_factory=dict)
     properties: dict[str, object] = dataclasses.field(default_factory=dict)
 
+    def fields(self) -> StructType:
+        return StructType.fromJson(json.loads(self.schema))
+
 
 class StoredTable:
     """The table at ``path``. With a ``name`` (``namespace.table``) it is also kept registered in the catalog.
@@ -61,40 +66,45 @@ class StoredTable:
     def partition_column(self) -> str | None:
         return self._current().partition_by
 
-    def partitions(self) -> list[str]:
-        """The partition values that have rows, as text."""
-        return sorted(self._existing().folders)
+    def partitions(self, written_after: int = 0) -> list[str]:
+        """The partition values that have rows, as text; optionally only those written after :meth:`last_write`."""
+        folders = self._existing().folders
+        return sorted(value for value, folder in folders.items() if _write_number(folder) > written_after)
+
+    def last_write(self) -> int:
+        """A number that grows by one with every write; 0 before the first."""
+        return self._current().number
 
     def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
         """The current rows, which later replacements do not disturb; with ``partitions``, only of those folders."""
         current = self._existing()
-        schema = StructType.fromJson(json.loads(current.schema))
-        wanted = current.folders if partitions is None else set(map(str, partitions))
-        paths = [path for value, path in self._paths(current).items() if value in wanted]
+        schema, paths = current.fields(), self._chosen_paths(current, partitions)
         if not paths:
             return empty_frame(self.spark, schema)
+        if not current.partition_by:
+            return self.spark.read.schema(schema).parquet(*paths)
         rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
         return rows.select(*map(catalog.quote_name, schema.names))
 
-    def files(self) -> DataFrame:
+    def files(self, partitions: Iterable[object] | None = None) -> DataFrame:
         """``path`` and ``length`` of each current data file."""
-        paths = list(self._paths(self._existing()).values())
-        if not paths:
-            return empty_frame(self.spark, "path string, length bigint")
-        listing = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
-        return listing.select("path", "length")
+        return self._list(self._chosen_paths(self._existing(), partitions))
+
+    def unused_files(self, since: datetime) -> DataFrame:
+        """``path`` and ``length`` of the data files that had been replaced, or left by a failed write, by ``since``."""
+        pointer = self._existing()
+        while pointer.written_at > run_time(since).isoformat():
+            pointer = self._numbered(pointer.number - 1)
+        writes = Folder(self.spark, self.path).names("write=*")
+        written = self._list([f"{self.path}/{name}" for name in writes if _write_number(name) <= pointer.number])
+        return written.join(self._list(self._chosen_paths(pointer, None)), "path", "anti")
 
     def replace(
-        self,
-        rows: DataFrame,
-        partition_by: str | None = None,
-        properties: Mapping[str, object] | None = None,
-        rows_per_file: int = 0,
+        self, rows: DataFrame, partition_by: str | None = None, properties: Mapping[str, object] | None = None
     ) -> StoredTable:
-        """Make ``rows`` the table's whole data and schema. A positive ``rows_per_file`` limits the size of files."""
+        """Make ``rows`` the table's whole data and schema."""
         current = self._current()
-        folders = self._write(rows, partition_by, rows_per_file)
-        return self._repoint(current, properties, schema=_stored(rows.schema), partition_by=partition_by, folders=folders)
+        return self._point_to(current, rows, partition_by, self._write(current, rows, partition_by), properties)
 
     def replace_partitions(
         self,
@@ -113,8 +123,8 @@ class StoredTable:
         rows = self._widened(current, rows)
         dropped = set(map(str, cleared))
         folders = {value: folder for value, folder in current.folders.items() if value not in dropped}
-        folders.update(self._write(rows, partition_by))
-        return self._repoint(current, properties, schema=_stored(rows.schema), partition_by=partition_by, folders=folders)
+        folders.update(self._write(current, rows, partition_by))
+        return self._point_to(current, rows, partition_by, folders, properties)
 
     def append(self, rows: DataFrame) -> StoredTable:
         """Add files to an unpartitioned table. New columns widen it and read as null from the older files."""
@@ -125,7 +135,7 @@ class StoredTable:
             raise ValueError(f"{self.path} is partitioned; replace its partitions instead.")
         rows = self._widened(current, rows)
         rows.write.mode("append").parquet(self._paths(current)[_WHOLE_TABLE])
-        return self._repoint(current, None, schema=_stored(rows.schema))
+        return self._point_to(current, rows, None, current.folders, None)
 
     def set_properties(self, **properties: object) -> StoredTable:
         return self._repoint(self._existing(), properties)
@@ -138,7 +148,7 @@ class StoredTable:
         catalog.register_table(
             self.spark,
             self.name,
-            StructType.fromJson(json.loads(current.schema)),
+            current.fields(),
             self.path if current.partition_by else paths[_WHOLE_TABLE],
             current.partition_by,
             paths,
@@ -147,7 +157,10 @@ class StoredTable:
 
     def _current(self) -> _Pointer:
         name = self._pointers.last_name("*.json")
-        return _Pointer(**json.loads(self._pointers.read_text(name))) if name else _Pointer()
+        return self._numbered(int(name.removesuffix(".json")) if name else 0)
+
+    def _numbered(self, number: int) -> _Pointer:
+        return _Pointer(**json.loads(self._pointers.read_text(f"{number:010d}.json"))) if number else _Pointer()
 
     def _existing(self) -> _Pointer:
         current = self._current()
@@ -158,29 +171,52 @@ class StoredTable:
     def _paths(self, pointer: _Pointer) -> dict[str, str]:
         return {value: f"{self.path}/{folder}" for value, folder in pointer.folders.items()}
 
+    def _chosen_paths(self, pointer: _Pointer, partitions: Iterable[object] | None) -> list[str]:
+        wanted = pointer.folders if partitions is None else set(map(str, partitions))
+        return [path for value, path in self._paths(pointer).items() if value in wanted]
+
+    def _list(self, paths: Sequence[str]) -> DataFrame:
+        if not paths:
+            return empty_frame(self.spark, "path string, length bigint")
+        listing = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
+        return listing.select("path", "length")
+
     @staticmethod
     def _widened(current: _Pointer, rows: DataFrame) -> DataFrame:
-        if not current.number:
-            return rows
-        return align_to(rows, widen_schema(StructType.fromJson(json.loads(current.schema)), rows.schema))
+        return align_to(rows, widen_schema(current.fields(), rows.schema)) if current.number else rows
 
-    def _write(self, rows: DataFrame, partition_by: str | None, rows_per_file: int = 0) -> dict[str, str]:
-        name = f"write=w{uuid.uuid4().hex[:16]}"
+    def _write(self, current: _Pointer, rows: DataFrame, partition_by: str | None) -> dict[str, str]:
+        name = f"write={current.number + 1}_{uuid.uuid4().hex[:16]}"
         folder = Folder(self.spark, f"{self.path}/{name}")
-        writer = rows.write.option("maxRecordsPerFile", rows_per_file) if rows_per_file else rows.write
-        writer.parquet(folder.path, partitionBy=partition_by)
+        rows.write.parquet(folder.path, partitionBy=partition_by)
         if not partition_by:
             return {_WHOLE_TABLE: name}
         return {unquote(part.partition("=")[2]): f"{name}/{part}" for part in folder.names("*=*")}
 
-    def _repoint(self, current: _Pointer, properties: Mapping[str, object] | None, **changes) -> StoredTable:
-        merged = {**current.properties, **(properties or {})}
-        pointer = dataclasses.replace(current, number=current.number + 1, properties=merged, **changes)
+    def _point_to(
+        self,
+        current: _Pointer,
+        rows: DataFrame,
+        partition_by: str | None,
+        folders: dict[str, str],
+        properties: Mapping[str, object] | None,
+    ) -> StoredTable:
+        schema = rows.schema.toNullable().json()
+        changed = dataclasses.replace(current, schema=schema, partition_by=partition_by, folders=folders)
+        return self._repoint(changed, properties)
+
+    def _repoint(self, current: _Pointer, properties: Mapping[str, object] | None) -> StoredTable:
+        pointer = dataclasses.replace(
+            current,
+            number=current.number + 1,
+            written_at=run_time().isoformat(),
+            properties={**current.properties, **(properties or {})},
+        )
         self._pointers.create_text(f"{pointer.number:010d}.json", json.dumps(dataclasses.asdict(pointer)))
         if self.name:
             self.register()
         return self
 
 
-def _stored(schema: StructType) -> str:
-    return schema.toNullable().json()
+def _write_number(folder: str) -> int:
+    return int(folder.removeprefix("write=").partition("_")[0])

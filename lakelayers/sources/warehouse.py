@@ -9,7 +9,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from lakelayers.scratch import scratch_path
-from lakelayers.sources.keyed import IDS_PER_BLOCK, KeyedTable
+from lakelayers.sources.folders import Folder
+from lakelayers.sources.keyed import ROWS_PER_BLOCK, KeyedTable
 from lakelayers.sources.tables import StoredTable
 
 BRONZE = "bronze"
@@ -20,6 +21,7 @@ QUARANTINE = "quarantine"
 FEEDS = "feeds"
 OPERATIONS = "operations"
 STREAM_STATE = "stream_state"
+LAYERS = (BRONZE, SNAPSHOTS, SILVER, GOLD, QUARANTINE, FEEDS, OPERATIONS, STREAM_STATE)
 
 
 @dataclass(frozen=True)
@@ -33,7 +35,7 @@ class Warehouse:
     spark: SparkSession
     root: str
     namespace_prefix: str | None = ""
-    ids_per_block: int = IDS_PER_BLOCK
+    rows_per_block: int = ROWS_PER_BLOCK
 
     @classmethod
     def scratch(cls, spark: SparkSession, in_catalog: bool = False) -> Warehouse:
@@ -48,7 +50,17 @@ class Warehouse:
         return StoredTable(self.spark, f"{self.root}/{layer}/{name}", self.qualified_name(layer, name))
 
     def keyed_table(self, layer: str, name: str, keys: Sequence[str]) -> KeyedTable:
-        return KeyedTable(self.table(layer, name), keys, self.ids_per_block)
+        return KeyedTable(self.table(layer, name), keys, self.rows_per_block)
+
+    def stored_tables(self) -> list[tuple[str, str]]:
+        """Layer and name of every table that has been stored."""
+        folders = ((layer, name) for layer in LAYERS for name in Folder(self.spark, f"{self.root}/{layer}").names("*"))
+        return [(layer, name) for layer, name in folders if self.table(layer, name).exists()]
+
+    def register_tables(self) -> None:
+        """Declare all stored tables in the catalog, for a session whose catalog did not see them being written."""
+        for layer, name in self.stored_tables():
+            self.table(layer, name).register()
 
     def store(self, layer: str, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table's data and schema with ``rows``, and read it back."""

@@ -8,9 +8,11 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from lakelayers.plans.source_tables import DELIVERY_COLUMNS, Source
 from lakelayers.sources.warehouse import Warehouse
 
+BATCH_ID = "batch_id"
+
 
 def stream_landed(spark: SparkSession, path: str, source: Source, files_per_batch: int | None = None) -> DataFrame:
-    """The rows of each Parquet file that appears under ``path``, oldest file first, with the source's declared schema."""
+    """The rows of each Parquet file that appears under ``path``, oldest file first, in the source's schema."""
     reader = spark.readStream.schema(source.landed_schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -14,7 +17,7 @@ from lakelayers.plans.source_tables import MODIFIED_DATE, ORDER_LINE
 from lakelayers.session import temporary_settings
 from lakelayers.sources.landing import INGEST_DATE
 from lakelayers.sources.warehouse import BRONZE, OPERATIONS, Warehouse
-from lakelayers.streaming.files import start
+from lakelayers.streaming.files import BATCH_ID, start
 
 # State on local disk instead of the heap, of which each batch uploads only its changes.
 DISK_STATE_SETTINGS = {
@@ -35,7 +38,8 @@ NULL_COUNTS = {
 class DistinctDeliveries:
     """Appends each distinct line state to a Parquet folder once, whichever loads bring it and however far apart.
 
-    That promise means remembering every state for good, so the state store lives on disk.
+    That promise means remembering every state for good, so the state store lives on disk. Spark shuffles all rows of a
+    stream to their state, so neighbouring copies are dropped beforehand, lest a flood of them meet in one task.
     """
 
     def __init__(self, warehouse: Warehouse, name: str = "salesorderdetail_states"):
@@ -44,7 +48,13 @@ class DistinctDeliveries:
         self.path = warehouse.table(BRONZE, name).path
 
     def start(self, lines: DataFrame, interval: str | None = None) -> StreamingQuery:
-        writer = lines.drop(INGEST_DATE).dropDuplicates().writeStream.format("parquet").option("path", self.path)
+        def drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+        states = lines.drop(INGEST_DATE)
+        distinct = states.mapInArrow(drop_nearby_copies, states.schema).dropDuplicates()
+        writer = distinct.writeStream.format("parquet").option("path", self.path)
         with temporary_settings(lines.sparkSession, DISK_STATE_SETTINGS):
             return start(writer, self.warehouse, self.name, interval)
 
@@ -69,8 +79,9 @@ class LineHistory:
     def read(self) -> DataFrame:
         return self.snapshot.read()
 
-    def process(self, batch: DataFrame, _batch_id: int) -> None:
-        self.snapshot.apply(batch)
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        if self.snapshot.table.properties().get(BATCH_ID, -1) < batch_id:
+            self.snapshot.apply(batch, {BATCH_ID: batch_id})
 
 
 class LoadQuality:

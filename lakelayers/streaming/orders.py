@@ -8,13 +8,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lakelayers.functions.columns import all_present
 from lakelayers.functions.dates import month_label
-from lakelayers.operators.cleaning import latest_per_key, require_columns
+from lakelayers.operators.cleaning import require_columns
 from lakelayers.operators.frames import union_all
-from lakelayers.operators.merge import distinct_keys, merge_latest
+from lakelayers.operators.merge import merge_latest
 from lakelayers.plans.source_tables import MODIFIED_DATE, ORDER_HEADER, RECENCY
 from lakelayers.sources.landing import INGEST_DATE
 from lakelayers.sources.warehouse import BRONZE, GOLD, QUARANTINE, STREAM_STATE, Warehouse
-from lakelayers.streaming.files import start
+from lakelayers.streaming.files import BATCH_ID, start
 
 _KEY = list(ORDER_HEADER.keys)
 
@@ -38,9 +38,10 @@ class HeaderIngest:
         return self.table.read()
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        keyless = batch.where(~all_present(_KEY)).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        self.quarantine.replace_partitions(keyless, "batch_id")
-        self.table.update(batch, lambda stored: merge_latest(stored, batch, _KEY, [INGEST_DATE, MODIFIED_DATE]))
+        keyless = batch.where(~all_present(_KEY)).withColumn(BATCH_ID, F.lit(batch_id).cast("bigint"))
+        self.quarantine.replace_partitions(keyless, BATCH_ID)
+        touched = self.table.touched_by(batch)
+        touched.replace(merge_latest(touched.rows, batch, _KEY, [INGEST_DATE, MODIFIED_DATE]))
 
 
 class MonthlyOrders:
@@ -66,18 +67,16 @@ class MonthlyOrders:
         return self.totals.read()
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        """The totals go first, while the old states are still there to be taken back, and record the batch they hold."""
-        if self.totals.properties().get("batch_id", -1) < batch_id:
-            self.totals.replace(self._corrected_totals(batch), properties={"batch_id": batch_id})
-        self.orders.update(batch, lambda stored: merge_latest(stored, batch, _KEY, RECENCY))
-
-    def _corrected_totals(self, batch: DataFrame) -> DataFrame:
-        if self.orders.exists():
-            known = self.orders.read_around(batch).join(distinct_keys(batch, _KEY), _KEY, "semi")
-            newest = latest_per_key(known.unionByName(batch), _KEY, RECENCY)
-            parts = [self.totals.read(), _contributions(known, -1), _contributions(newest, 1)]
-        else:
-            parts = [_contributions(latest_per_key(batch, _KEY, RECENCY), 1)]
+        """The totals go first, while the old states are still there to be taken back, and record their batch."""
+        touched = self.orders.touched_by(batch)
+        if self.totals.properties().get(BATCH_ID, -1) < batch_id:
+            self.totals.replace(self._corrected_totals(touched.rows, batch), properties={BATCH_ID: batch_id})
+        touched.replace(merge_latest(touched.rows, batch, _KEY, RECENCY))
+
+    def _corrected_totals(self, known: DataFrame | None, batch: DataFrame) -> DataFrame:
+        parts = [_contributions(merge_latest(known, batch, _KEY, RECENCY), 1)]
+        if known is not None:
+            parts += [self.totals.read(), _contributions(known, -1)]
         measures = [F.sum(name).alias(name) for name in ("total_orders", "online_orders", "total_due")]
         return union_all(parts).groupBy("order_month", "order_status").agg(*measures).where(F.col("total_orders") > 0)
 

@@ -49,25 +49,28 @@ class LiveSales:
         self.apply(*(batch.where(F.isnotnull(side)).select(f"{side}.*") for side in ("header", "line")))
 
     def apply(self, new_headers: DataFrame, new_lines: DataFrame) -> None:
-        for_each(self.warehouse.spark, lambda side: _keep_newest(*side), [(self.headers, new_headers), (self.lines, new_lines)])
-
-        with temporarily_stored(self._affected_lines(new_headers, new_lines)) as affected:
-            orders = self.headers.read_around(affected)
-            rebuilt = silver.sales_lines(orders, affected, deduplicate=False).drop(LOADED_AT)
-
-            def replaced(stored: DataFrame | None) -> DataFrame:
-                if stored is None:
-                    return rebuilt
-                return stored.join(affected.select(*_LINE), _LINE, "anti").unionByName(rebuilt)
-
-            self.table.update(affected, replaced)
-
-    def _affected_lines(self, new_headers: DataFrame, new_lines: DataFrame) -> DataFrame:
-        lines, brought = self.lines.read(), distinct_keys(new_lines, _LINE)
-        of_orders = lookup_join(lines, distinct_keys(new_headers, _ORDER), _ORDER, "semi", spread_by=_LINE, census=lines)
-        changed = self.lines.read_around(new_lines).join(brought, _LINE, "semi")
-        return changed.unionByName(of_orders.join(brought, _LINE, "anti")).select(*ORDER_LINE.columns)
-
-
-def _keep_newest(table: KeyedTable, batch: DataFrame) -> None:
-    table.update(batch, lambda stored: merge_latest(stored, batch, table.keys, RECENCY))
+        sides = [(self.headers, new_headers), (self.lines, new_lines)]
+        order_ids, line_ids = for_each(self.warehouse.spark, lambda side: _keep_newest(*side), sides)
+
+        # Orders and lines are numbered as they come, so the id ranges let Parquet skip all but the recent files.
+        brought, orders = distinct_keys(new_lines, _LINE), distinct_keys(new_headers, _ORDER)
+        changed = self.lines.read().where(line_ids).join(brought, _LINE, "semi")
+        nearby = self.lines.read().where(order_ids)
+        siblings = lookup_join(nearby, orders, _ORDER, "semi", spread_by=_LINE, census=nearby)
+        affected = changed.unionByName(siblings.join(brought, _LINE, "anti")).select(*ORDER_LINE.columns)
+        with temporarily_stored(affected) as lines:
+            self._rebuild(lines)
+
+    def _rebuild(self, lines: DataFrame) -> None:
+        rebuilt = silver.sales_lines(self.headers.touched_by(lines).rows, lines, deduplicate=False).drop(LOADED_AT)
+        touched = self.table.touched_by(lines)
+        if touched.rows is not None:
+            rebuilt = rebuilt.unionByName(touched.rows.join(lines.select(*_LINE), _LINE, "anti"))
+        touched.replace(rebuilt)
+
+
+def _keep_newest(table: KeyedTable, batch: DataFrame) -> Column:
+    """Merge the batch, and return the condition that an id lies within the batch's range."""
+    touched = table.touched_by(batch)
+    touched.replace(merge_latest(touched.rows, batch, table.keys, RECENCY))
+    return F.col(table.keys[0]).between(*map(F.lit, touched.key_range))
