@@ -15,7 +15,8 @@ typed AS (
            if(regexp_full_match(f[5], '[+-]?\d+(\.\d{1,4})?'), try_cast(f[5] AS DECIMAL(19, 4)), NULL) AS v5,
            if(regexp_full_match(f[7], '\d{4}-\d\d-\d\d ([01]\d|2[0-3]):\d\d:\d\d'), try_cast(f[7] AS TIMESTAMP), NULL)
                AS v7,
-           well_formed AND list_count(f) = list_count([v1::TEXT, v2::TEXT, v3::TEXT, v4::TEXT, v5::TEXT, f[6], v7::TEXT])
+           well_formed
+           AND list_count(f) = list_count([v1::TEXT, v2::TEXT, v3::TEXT, v4::TEXT, v5::TEXT, f[6], v7::TEXT])
                AS good
     FROM split
 )

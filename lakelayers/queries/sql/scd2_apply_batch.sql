@@ -6,7 +6,8 @@ batch AS (
 ),
 changed AS (
     SELECT *, TIMESTAMP '2025-01-02 09:00:00' AS run_at
-    FROM (FROM batch EXCEPT SELECT * EXCLUDE (scd_id, updated_at, valid_from, valid_to) FROM known WHERE valid_to IS NULL)
+    FROM (FROM batch
+          EXCEPT SELECT * EXCLUDE (scd_id, updated_at, valid_from, valid_to) FROM known WHERE valid_to IS NULL)
 )
 SELECT known.* REPLACE (coalesce(valid_to, run_at) AS valid_to) FROM known LEFT JOIN changed USING (customer_id)
 UNION ALL BY NAME

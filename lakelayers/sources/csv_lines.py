@@ -21,11 +21,13 @@ _FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^",]*+'
 def read_csv_lines(spark: SparkSession, folder: str, header: bool = True) -> DataFrame:
     """``file_name`` and ``line_text`` of the lines of all files in a folder, without each file's ``header`` line.
 
-    The CSV reader knows which line starts a file. With a separator that no line contains, it splits nothing.
+    Only the CSV reader knows which line starts a file, and with a separator that no line contains it splits nothing.
+    It does swallow lines of nothing but white space, though. Those are malformed, so the text reader fetches them.
     """
-    lines = spark.read.csv(folder, "line_text string", sep="\n\n", quote="", header=header)
-    file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    return lines.select(file_name.alias("file_name"), "line_text")
+    file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name")
+    filled = spark.read.csv(folder, "line_text string", sep="\n\n", quote="", header=header)
+    blank = spark.read.text(folder).where(F.col("value").rlike(r"\A[\x00-\x20]+\z"))
+    return filled.select(file_name, "line_text").union(blank.select(file_name, "value"))
 
 
 def parse_csv_lines(lines: DataFrame, schema: StructType) -> DataFrame:

@@ -15,7 +15,13 @@ from lakelayers.plans.source_tables import CUSTOMER, DELIVERY_COLUMNS, SOURCES
 
 COPY_DAYS = [date(2024, 10, 1), date(2024, 11, 1), date(2024, 12, 1), date(2025, 1, 1)]
 INCREMENT_DAYS = sorted([*COPY_DAYS, date(2024, 11, 15), date(2024, 11, 30), date(2024, 12, 2)])
-STAMPS = [None, datetime(2024, 9, 1), datetime(2024, 12, 1), datetime(2024, 12, 30, 2), datetime(2024, 12, 30, 2, 0, 0, 1)]
+STAMPS = [
+    None,
+    datetime(2024, 9, 1),
+    datetime(2024, 12, 1),
+    datetime(2024, 12, 30, 2),
+    datetime(2024, 12, 30, 2, 0, 0, 1),
+]
 
 ARROW_TYPES = {
     "bigint": pa.int64(),

@@ -151,14 +151,15 @@ def test_compaction_keeps_the_totals_in_fewer_files(result, landing):
 
 @query("maintain_tables")
 def test_upkeep_reports_every_stored_table_with_all_its_rows(result, landing):
-    counts = [f"SELECT 'bronze' AS layer, table_name, rows_after_second AS row_count FROM ({expected_sql('ingest_tables')})"]
+    ingested = expected_sql("ingest_tables")
+    counts = [f"SELECT 'bronze' AS layer, table_name, rows_after_second AS row_count FROM ({ingested})"]
     for table in ("customer", "product", "salesorder"):
         counts.append(f"SELECT 'silver', '{table}', count(*) FROM ({expected_sql(f'backfill_{table}')})")
     counts.append(f"SELECT 'gold', 'gold_sales_summary', count(*) FROM ({expected_sql('gold_sales_summary')})")
     assert_matches_sql(result.select(["layer", "table_name", "row_count"]), " UNION ALL ".join(counts), landing)
 
     rows = result.to_pylist()
-    assert {(row["layer"], row["retention_hours"]) for row in rows} == {("bronze", 720), ("silver", 720), ("gold", 2160)}
+    assert all(row["retention_hours"] == (2160 if row["layer"] == "gold" else 720) for row in rows)
     assert sum(row["cluster_columns"] is not None for row in rows) == 7
     assert all(row["file_format"] == "parquet" and row["file_count"] > 0 and row["size_bytes"] > 0 for row in rows)
 
