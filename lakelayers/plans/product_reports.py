@@ -50,13 +50,14 @@ def category_paths(categories: DataFrame) -> DataFrame:
 def category_revenue_rollup(sales: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:
     """Per category, the categories, products, distinct orders and revenue of its whole subtree.
 
-    Lines are reduced to orders per category before they are repeated for each ancestor.
+    Lines are reduced to orders per category, and gathered by order before they are repeated for each ancestor, so the
+    repeated rows are never shuffled.
     """
     ancestors = lineages(categories, CATEGORY, PARENT).select(CATEGORY, "lineage")
     catalogue = require_columns(products.select("product_id", CATEGORY), [CATEGORY])
 
-    def by_ancestor(rows: DataFrame) -> GroupedData:
-        return rows.withColumn(CATEGORY, F.explode("lineage")).groupBy(CATEGORY)
+    def by_ancestor(rows: DataFrame, *also: str) -> GroupedData:
+        return rows.withColumn(CATEGORY, F.explode("lineage")).groupBy(CATEGORY, *also)
 
     placed = materialize(lookup_join(catalogue, ancestors, [CATEGORY], "inner", spread_by=["product_id"]))
     lines = sales.select("sales_order_id", "sales_order_detail_id", "product_id", "line_total")
@@ -64,10 +65,14 @@ def category_revenue_rollup(sales: DataFrame, products: DataFrame, categories: D
         lookup_join(lines, placed, ["product_id"], "inner", spread_by=["sales_order_detail_id"])
         .groupBy("sales_order_id", "lineage")
         .agg(F.sum("line_total").alias("revenue"))
+        .repartition("sales_order_id")
     )
     category_counts = by_ancestor(ancestors).agg(F.count("*").alias("category_count"))
     product_counts = by_ancestor(placed).agg(F.count("*").alias("product_count"))
-    totals = by_ancestor(sold).agg(
-        F.count_distinct("sales_order_id").alias("total_orders"), sum_or_zero("revenue").alias("total_revenue")
+    totals = (
+        by_ancestor(sold, "sales_order_id")
+        .agg(F.sum("revenue").alias("revenue"))
+        .groupBy(CATEGORY)
+        .agg(F.count("*").alias("total_orders"), sum_or_zero("revenue").alias("total_revenue"))
     )
     return category_counts.join(product_counts, CATEGORY, "left").join(totals, CATEGORY, "left").fillna(0)

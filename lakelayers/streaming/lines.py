@@ -19,12 +19,13 @@ from lakelayers.sources.landing import INGEST_DATE
 from lakelayers.sources.warehouse import BRONZE, OPERATIONS, Warehouse
 from lakelayers.streaming.files import BATCH_ID, start
 
-# State on local disk instead of the heap, of which each batch uploads only its changes.
+# State on local disk instead of the heap. Each batch uploads only its changes, and no lookup is spent on metrics.
 DISK_STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 NULL_COUNTS = {
