@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date, datetime
 from functools import partial
 
@@ -19,14 +19,13 @@ from lakelayers.operators.schemas import union_evolving
 from lakelayers.plans import bronze
 from lakelayers.plans.source_tables import LOADED_AT, MODELLED_SOURCES, RECENCY, SOURCES, Source
 from lakelayers.sources.keyed import KeyedTable
-from lakelayers.sources.landing import INGEST_DATE, Landing
+from lakelayers.sources.landing import INGEST_DATE, LAST_LOAD, Landing, unread_loads
 from lakelayers.sources.warehouse import BRONZE, Warehouse
 
 log = logging.getLogger(__name__)
 
-# Table properties: the first and last load date that the latest run took in.
+# Table property: the date of the first load that the latest merge took in.
 FIRST_LOAD = "first_load"
-LAST_LOAD = "last_load"
 
 
 def bronze_table(warehouse: Warehouse, source: Source) -> KeyedTable:
@@ -58,21 +57,23 @@ def ingest_table(
     """Create the source's bronze table from its landed files, or merge them into it, and return the table.
 
     Columns that the source has gained widen the table. By default all landed rows are merged again. ``new_loads_only``
-    reaches the same values while reading only from the last ingested load on, and leaves the audit columns of the other
-    rows as they are.
+    reaches the same values from the unread loads alone, and leaves the audit columns of the other rows as they are.
     """
     table = bronze_table(warehouse, source)
-    batch = bronze.with_audit(landing.read(source.name), landing.path(source.name), at)
-    last_load = table.properties().get(LAST_LOAD) if new_loads_only else None
-    if last_load:
-        batch = batch.where(F.col(INGEST_DATE) >= date.fromisoformat(last_load))
-    merge_loads(table, batch, keep_newer=bool(last_load))
-    log.info("Ingested %s", source.name)
+    known = table.properties() if new_loads_only else {}
+    landed, progress = unread_loads(landing.read(source.name), known)
+    if landed is None:
+        log.info("Nothing new for %s", source.name)
+    else:
+        merge_loads(table, bronze.with_audit(landed, landing.path(source.name), at), new_loads_only, progress)
+        log.info("Ingested %s", source.name)
     return table.read()
 
 
-def merge_loads(table: KeyedTable, batch: DataFrame, keep_newer: bool = False) -> KeyedTable:
-    """Merge whole loads, stamped with ``_loaded_at``, into a bronze table.
+def merge_loads(
+    table: KeyedTable, batch: DataFrame, keep_newer: bool = False, properties: Mapping[str, object] | None = None
+) -> KeyedTable:
+    """Merge whole loads into a bronze table.
 
     Each key's newest row in the batch replaces the stored one, unless ``keep_newer`` and that is newer still. Rows
     without a key cannot be matched, so they replace the stored keyless rows of the same loads. Merging a load again
@@ -85,15 +86,16 @@ def merge_loads(table: KeyedTable, batch: DataFrame, keep_newer: bool = False) -
 
     if stored is not None and keep_newer:
         keyless = union_evolving(stored, batch).where(~has_key)
-        merged = keyless.unionByName(merge_latest(stored, batch, table.keys, [*RECENCY, LOADED_AT]))
+        merged = keyless.unionByName(merge_latest(stored, batch, table.keys, RECENCY))
     else:
         merged = upsert(stored, batch, table.keys, RECENCY)
-    touched.replace(merged, {FIRST_LOAD: str(loads[0]), LAST_LOAD: str(loads[-1])} if loads else None)
+    progress = {FIRST_LOAD: str(loads[0]), LAST_LOAD: str(loads[-1])} if loads else {}
+    touched.replace(merged, {**(properties or {}), **progress})
     return table
 
 
 def latest_ingested_loads(landing: Landing, warehouse: Warehouse, source: Source) -> DataFrame:
-    """The landed rows that the latest run took into the source's bronze table."""
+    """The landed rows that the latest merge took into the source's bronze table."""
     first_load = warehouse.table(BRONZE, source.name).properties().get(FIRST_LOAD)
     landed = source.landed(landing)
     return landed.where(F.col(INGEST_DATE) >= date.fromisoformat(first_load)) if first_load else landed

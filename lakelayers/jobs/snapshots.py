@@ -9,12 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakelayers.concurrency import DEFAULT_THREADS, for_each
-from lakelayers.jobs.ingest import LAST_LOAD
 from lakelayers.operators.history import SOURCE_STAMP, expire_history
 from lakelayers.plans.histories import extend_history, snapshot_name
 from lakelayers.plans.source_tables import MODELLED_SOURCES, Source
 from lakelayers.sources.keyed import KEY_BLOCK, KeyedTable
-from lakelayers.sources.landing import INGEST_DATE, Landing, load_dates
+from lakelayers.sources.landing import INGEST_DATE, LAST_LOAD, Landing, load_dates, unread_loads
 from lakelayers.sources.warehouse import SNAPSHOTS, Warehouse
 
 
@@ -43,12 +42,13 @@ class Snapshot:
     def update(self, landed: DataFrame) -> Snapshot:
         """Apply those of the landed loads that the history does not have yet.
 
-        The last increment is looked at again, in case its day was landed anew with more rows.
+        That includes the last increment if its day was landed anew. A full copy is final once it has closed versions.
         """
-        last_load, day = self.last_load(), F.col(INGEST_DATE)
-        if last_load:
-            landed = landed.where(day > last_load if self.source.full_copies else day >= last_load)
-        return self.apply(landed)
+        if self.source.full_copies:
+            last_load = self.last_load()
+            return self.apply(landed.where(F.col(INGEST_DATE) > last_load) if last_load else landed)
+        unread, progress = unread_loads(landed, self.table.properties())
+        return self if unread is None else self.apply(unread, progress)
 
     def apply(self, rows: DataFrame, properties: Mapping[str, object] | None = None) -> Snapshot:
         """Continue the history with these loads. One that is older than the history is refused, never skipped.

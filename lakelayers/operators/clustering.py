@@ -17,6 +17,7 @@ MAX_COLUMNS = 3
 # The grid is finer than the files by this many bits per column, which also orders the row groups within a file.
 _SPARE_BITS = 4
 _MAX_BITS = 12
+_SAMPLED_PER_CELL = 500
 
 
 def cluster_by_zorder(rows: DataFrame, columns: Sequence[str], files: int, within: str | None = None) -> DataFrame:
@@ -47,7 +48,9 @@ def _with_curve_position(rows: DataFrame, columns: Sequence[str], bits: int) ->
     placed = rows.withColumns({axis: _as_number(rows, column) for axis, column in zip(axes, columns)})
     cells = 2**bits
     levels = constant_array([cell / cells for cell in range(1, cells)], "double")
-    quantiles = placed.agg(*(F.percentile_approx(axis, levels, 8 * cells) for axis in axes)).first()
+    # One task merges the sketches of all others. Built from a sample, they are small however many tasks there are.
+    sample = placed.select(*axes).sample(min(1.0, _SAMPLED_PER_CELL * cells / max(rows.count(), 1)), seed=0)
+    quantiles = sample.agg(*(F.percentile_approx(axis, levels, 8 * cells) for axis in axes)).first()
 
     position = F.lit(0)
     for number, (axis, bounds) in enumerate(zip(axes, quantiles)):

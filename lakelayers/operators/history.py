@@ -78,17 +78,17 @@ def extend_from_increments(
     A row whose ``stamp`` is older than one its key already had is stale and ignored. ``first_run``, the earliest
     ``_run_at`` of the increments, may be the history's last run: a load can be applied again, or in several parts.
     """
-    sightings = increments.select(*columns, RUN_AT, F.col(stamp).alias(SOURCE_STAMP))
+    sightings = increments.select(*columns, RUN_AT, F.col(stamp).alias(SOURCE_STAMP), F.lit(True).alias("_arriving"))
     may_change = F.col(VALID_TO).isNull() | (F.col(VALID_TO) >= load_timestamp(first_run))
     if history is not None:
         sightings = union_evolving(_as_sightings(history.where(may_change)), sightings)
 
     so_far = _in_time(keys).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     fresh = (
-        latest_per_period(sightings, keys, RUN_AT, [SOURCE_STAMP])
+        latest_per_period(sightings, keys, RUN_AT, [SOURCE_STAMP, "_arriving"])
         .withColumn("_newest", F.max(SOURCE_STAMP).over(so_far))
         .where(F.col(SOURCE_STAMP).eqNullSafe(F.col("_newest")))
-        .drop("_newest")
+        .drop("_newest", "_arriving")
     )
     versions = _versions(fresh, keys, check_columns)
     return versions if history is None else union_evolving(history.where(~may_change), versions)

@@ -40,9 +40,12 @@ def upsert(
 def merge_latest(target: DataFrame | None, batch: DataFrame, keys: Sequence[str], recency: Sequence[str]) -> DataFrame:
     """Per key without nulls, the most recent row of table and batch.
 
-    The order of batches does not matter, and merging one twice changes nothing.
+    Merging a batch twice changes nothing. Where the two tie, the batch wins; otherwise the order of batches is free.
     """
-    return latest_per_key(batch if target is None else union_evolving(target, batch), keys, recency)
+    if target is None:
+        return latest_per_key(batch, keys, recency)
+    both = union_evolving(target.withColumn("_in_batch", F.lit(False)), batch.withColumn("_in_batch", F.lit(True)))
+    return latest_per_key(both, keys, [*recency, "_in_batch"]).drop("_in_batch")
 
 
 def split_by_keys(

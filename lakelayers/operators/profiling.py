@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakelayers.functions.columns import all_of
-from lakelayers.operators.frames import small_frame
+from lakelayers.functions.money import sum_or_zero
+from lakelayers.operators.frames import small_frame, union_padded
 
 # 2**13 registers give a standard error of about 1.2%.
 SKETCH_BITS = 13
 
+_MERGE_TASKS = 256
 _TIME_TYPES = (T.DateType, T.TimestampNTZType, T.TimestampType)
 
 
@@ -52,7 +54,10 @@ def exact_column_stats(rows: DataFrame) -> DataFrame:
 
 
 def approximate_column_stats(rows: DataFrame) -> DataFrame:
-    """Exact row and null counts and an estimate of the distinct values, from one scan that shuffles only sketches."""
+    """Exact row and null counts and an estimate of the distinct values, from one scan that shuffles only sketches.
+
+    Those are merged in two steps, since the sketches of a million scan tasks would be gigabytes for a single one.
+    """
     summaries = [
         F.struct(
             F.lit(name).alias("column_name"),
@@ -61,10 +66,16 @@ def approximate_column_stats(rows: DataFrame) -> DataFrame:
         )
         for name in rows.columns
     ]
-    totals = rows.agg(F.count("*").alias("row_count"), F.array(*summaries).alias("summaries"))
-    return totals.select("row_count", F.inline("summaries")).select(
-        "column_name",
-        "row_count",
-        (F.col("row_count") - F.col("filled")).alias("null_count"),
-        F.least(F.hll_sketch_estimate("sketch"), "filled").alias("approx_distinct"),
+    partial = (
+        rows.withColumn("_part", F.spark_partition_id() % _MERGE_TASKS)
+        .groupBy("_part")
+        .agg(F.count("*").alias("rows"), F.array(*summaries).alias("summaries"))
+        .select("rows", F.inline("summaries"))
+    )
+    names = small_frame(rows.sparkSession, [(name,) for name in rows.columns], "column_name string")
+    total, filled = sum_or_zero("rows"), sum_or_zero("filled")
+    return union_padded([partial, names]).groupBy("column_name").agg(
+        total.alias("row_count"),
+        (total - filled).alias("null_count"),
+        F.least(F.hll_sketch_estimate(F.hll_union_agg("sketch", True)), filled).alias("approx_distinct"),
     )

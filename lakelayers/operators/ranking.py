@@ -18,6 +18,7 @@ from lakelayers.operators.skew import find_hot_keys, shuffle_partitions
 from lakelayers.scratch import materialize
 
 COPIES_PER_STRETCH = 20_000
+SKETCH_ACCURACY = 1_000
 
 _RANGE = "_range"
 _INDEX = "_index"
@@ -69,13 +70,14 @@ def quantile_scores(
 def approximate_scores(rows: DataFrame, measures: Mapping[str, str], tiles: int = 5) -> DataFrame:
     """Add one score per ``{score name: numeric measure}``, from 1 for the greatest values to ``tiles`` for the least.
 
-    The bounds come from one pass of quantile sketches and are off by at most a ten-thousandth of the rows. Nothing is
+    The bounds come from one pass of quantile sketches and are off by at most a thousandth of the rows. Nothing is
     sorted, and equal values get equal scores. ``rows`` is read twice.
     """
     # Negated, the values ascend from best to worst, and a bound is the last value that still has the better score.
     negated = {score: -F.col(measure).cast("double") for score, measure in measures.items()}
     levels = [tile / tiles for tile in range(1, tiles)]
-    bounds = rows.agg(*(F.percentile_approx(value, levels).alias(score) for score, value in negated.items())).first()
+    sketches = [F.percentile_approx(value, levels, SKETCH_ACCURACY).alias(score) for score, value in negated.items()]
+    bounds = rows.agg(*sketches).first()
     return rows.withColumns(
         {score: _one_plus_count(value > bound for bound in bounds[score] or []) for score, value in negated.items()}
     )

@@ -11,39 +11,34 @@ from lakelayers.sources.landing import Landing
 
 def bronze_address(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bronze view of postal addresses."""
-    return _view(spark, data_dir, source_tables.ADDRESS)
+    return inputs.bronze_view(Landing(spark, data_dir), source_tables.ADDRESS)
 
 
 def bronze_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bronze view of customers, which leaves out their passwords."""
-    return _view(spark, data_dir, source_tables.CUSTOMER)
+    return inputs.bronze_view(Landing(spark, data_dir), source_tables.CUSTOMER)
 
 
 def bronze_customeraddress(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bronze view of who uses which address."""
-    return _view(spark, data_dir, source_tables.CUSTOMER_ADDRESS)
+    return inputs.bronze_view(Landing(spark, data_dir), source_tables.CUSTOMER_ADDRESS)
 
 
 def bronze_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bronze view of products, with their photos."""
-    return _view(spark, data_dir, source_tables.PRODUCT)
+    return inputs.bronze_view(Landing(spark, data_dir), source_tables.PRODUCT)
 
 
 def bronze_productmodel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bronze view of product models."""
-    return _view(spark, data_dir, source_tables.PRODUCT_MODEL)
+    return inputs.bronze_view(Landing(spark, data_dir), source_tables.PRODUCT_MODEL)
 
 
 def bronze_salesorderdetail(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bronze view of order lines."""
-    return _view(spark, data_dir, source_tables.ORDER_LINE)
+    return inputs.bronze_view(Landing(spark, data_dir), source_tables.ORDER_LINE)
 
 
 def bronze_salesorderheader(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bronze view of order headers."""
-    return _view(spark, data_dir, source_tables.ORDER_HEADER)
-
-
-def _view(spark: SparkSession, data_dir: str, source: source_tables.Source) -> DataFrame:
-    (view,) = inputs.bronze_views(Landing(spark, data_dir), [source]).values()
-    return view
+    return inputs.bronze_view(Landing(spark, data_dir), source_tables.ORDER_HEADER)

@@ -20,6 +20,7 @@ from lakelayers.plans.source_tables import (
     CUSTOMER_ADDRESS,
     LINE_CSV_SCHEMA,
     LOADED_AT,
+    MODELLED_SOURCES,
     MODIFIED_DATE,
     ORDER_EXPORT_SCHEMA,
     ORDER_HEADER,
@@ -87,13 +88,15 @@ def merge_order_line_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_bronze_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the seven bronze views, and describe each as read through its name."""
+    warehouse = Warehouse.scratch(spark)
+    ingest.ingest_tables(Landing(spark, data_dir), warehouse, MODELLED_SOURCES, RUN_AT)
     summaries = {
         name: view.agg(
             F.lit(",".join(view.columns)).alias("column_names"),
             F.count("*").alias("row_count"),
             F.max(MODIFIED_DATE).alias("newest_modified"),
         )
-        for name, view in inputs.bronze_views(Landing(spark, data_dir)).items()
+        for name, view in ingest.publish_views(warehouse, at=RUN_AT).items()
     }
     return union_labelled(summaries, "view_name")
 

@@ -6,8 +6,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from lakelayers.jobs.ingest import ingest_tables, publish_views
-from lakelayers.plans import silver
+from lakelayers.operators.merge import upsert
+from lakelayers.plans import bronze, silver
 from lakelayers.plans.histories import open_versions
 from lakelayers.plans.source_tables import (
     CUSTOMER,
@@ -15,12 +15,12 @@ from lakelayers.plans.source_tables import (
     ORDER_HEADER,
     ORDER_LINE,
     PRODUCT,
+    RECENCY,
     SOURCES,
     Source,
 )
 from lakelayers.queries.timeline import RUN_AT
 from lakelayers.sources.landing import Landing
-from lakelayers.sources.warehouse import Warehouse
 
 
 def landed_tables(landing: Landing, sources: Sequence[Source] = SOURCES) -> dict[str, DataFrame]:
@@ -36,10 +36,9 @@ def current(landing: Landing, source: Source) -> DataFrame:
     return open_versions(source.landed(landing), source)
 
 
-def bronze_views(landing: Landing, sources: Sequence[Source] = MODELLED_SOURCES) -> dict[str, DataFrame]:
-    warehouse = Warehouse.scratch(landing.spark)
-    ingest_tables(landing, warehouse, sources, RUN_AT)
-    return publish_views(warehouse, sources, RUN_AT)
+def bronze_view(landing: Landing, source: Source) -> DataFrame:
+    """What the source's bronze view shows once all landed rows are ingested."""
+    return bronze.bronze_view(upsert(None, source.landed(landing), source.keys, RECENCY), source, RUN_AT)
 
 
 def customers(landing: Landing) -> DataFrame:

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from lakelayers.concurrency import for_each
 from lakelayers.jobs.checks import check_tables
 from lakelayers.jobs.intake import quarantine_incomplete
 from lakelayers.jobs.snapshots import update_snapshots
@@ -11,6 +14,7 @@ from lakelayers.operators import quality
 from lakelayers.operators.frames import union_labelled
 from lakelayers.operators.profiling import approximate_column_stats, exact_column_stats
 from lakelayers.plans import audits, gold, marts
+from lakelayers.plans.bronze import view_name
 from lakelayers.plans.histories import build_history
 from lakelayers.plans.rules import ACCEPTED_CODES, FOREIGN_KEYS, MANDATORY_HEADER_COLUMNS
 from lakelayers.plans.source_tables import (
@@ -18,6 +22,7 @@ from lakelayers.plans.source_tables import (
     CUSTOMER,
     CUSTOMER_ADDRESS,
     DELIVERY_COLUMNS,
+    MODELLED_SOURCES,
     MODIFIED_DATE,
     ORDER_HEADER,
     ORDER_LINE,
@@ -39,7 +44,8 @@ def run_source_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_bronze_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The declared rules of the seven bronze views."""
-    return check_tables(inputs.bronze_views(Landing(spark, data_dir))).results
+    landing = Landing(spark, data_dir)
+    return check_tables({view_name(source): inputs.bronze_view(landing, source) for source in MODELLED_SOURCES}).results
 
 
 def run_silver_checks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,15 +74,14 @@ def run_gold_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_mart_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The declared rules of the two dimensions and the sales fact."""
     landing = Landing(spark, data_dir)
-    lines, products, models, *customer_parts = update_snapshots(
-        landing, Warehouse.scratch(spark), [ORDER_LINE, PRODUCT, PRODUCT_MODEL, CUSTOMER, CUSTOMER_ADDRESS, ADDRESS]
-    )
-    tables = {
-        "dim_customer": marts.dim_customer(*customer_parts),
-        "dim_product": marts.dim_product(products, models),
-        "fact_sales": marts.fact_sales(lines, inputs.newest(landing, PRODUCT), inputs.newest(landing, ORDER_HEADER)),
+    current, newest = partial(inputs.current, landing), partial(inputs.newest, landing)
+    line_history = partial(update_snapshots, landing, Warehouse.scratch(spark), [ORDER_LINE])
+    models = {
+        "fact_sales": lambda: marts.fact_sales(*line_history(), newest(PRODUCT), newest(ORDER_HEADER)),
+        "dim_customer": lambda: marts.dim_customer(current(CUSTOMER), current(CUSTOMER_ADDRESS), current(ADDRESS)),
+        "dim_product": lambda: marts.dim_product(current(PRODUCT), current(PRODUCT_MODEL)),
     }
-    return check_tables(tables).results
+    return check_tables(dict(zip(models, for_each(spark, lambda build: build(), models.values())))).results
 
 
 def check_freshness(spark: SparkSession, data_dir: str) -> DataFrame:

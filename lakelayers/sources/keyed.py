@@ -33,9 +33,9 @@ _BLOCKS_WRITTEN_DIRECTLY = 4
 class KeyedTable:
     """A table partitioned into blocks of consecutive ids of its first key column.
 
-    Sources hand out ids in order and mostly change recent rows, so a batch falls into few blocks, and only those are
-    read and rewritten. The first batch sets their width so that each has about ``rows_per_block`` rows, however sparse
-    the ids are. Rows with a null in the key have a block of their own; a key that is no integer gives a single block.
+    Only the blocks that a batch falls into are read and rewritten, which are few where a source hands out ids in order
+    and leaves old rows alone. The first batch sets their width so that each has about ``rows_per_block`` rows, however
+    sparse the ids are. Rows with a null in the key have a block of their own; a key that is no integer gives one block.
     """
 
     def __init__(self, storage: StoredTable, keys: Sequence[str], rows_per_block: int = ROWS_PER_BLOCK):
@@ -60,7 +60,7 @@ class KeyedTable:
 class TouchedPart:
     """The rows of a keyed table that a batch may change, and the means to replace them.
 
-    ``loads`` lists the batch's days of loading, if it has any, and ``key_range`` its least and greatest id.
+    ``loads`` lists the batch's days of loading, if it has any.
     """
 
     def __init__(self, table: KeyedTable, batch: DataFrame):
@@ -79,7 +79,6 @@ class TouchedPart:
         ).first()
 
         self.loads: list[date] = sorted(measured.loads)
-        self.key_range = (measured.least, measured.greatest)
         self._is_new = stored_width is None
         self._key_bytes = measured.key_bytes
         if stored_width:

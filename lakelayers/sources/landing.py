@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import dataclasses
+from collections.abc import Mapping
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,10 @@ from lakelayers.sources.tables import StoredTable
 
 INGEST_DATE = "ingest_date"
 
+# Table properties: the date of the last load that a table took in, and a checksum of that load.
+LAST_LOAD = "last_load"
+_LAST_CHECKSUM = "last_load_checksum"
+
 
 def read_landing(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """All rows landed at ``path``, by :func:`land` or as plain Parquet by any other tool.
@@ -44,6 +49,23 @@ def load_dates(rows: DataFrame) -> list[date]:
     return sorted(row[0] for row in rows.select(INGEST_DATE).distinct().collect())
 
 
+def unread_loads(landed: DataFrame, properties: Mapping[str, object]) -> tuple[DataFrame | None, dict[str, object]]:
+    """The landed rows, if any, that a table with these properties has yet to take in, and properties to add with them.
+
+    The last load that it took in counts again only if that day was landed anew with other rows, so a repeated run finds
+    out from that one load that there is nothing to rewrite. Earlier days are not looked at.
+    """
+    if not properties.get(LAST_LOAD):
+        return landed, {_LAST_CHECKSUM: ""}
+    recent = landed.where(F.col(INGEST_DATE) >= date.fromisoformat(properties[LAST_LOAD]))
+    row_hash = F.xxhash64(*landed.columns, *map(F.isnull, landed.columns)).cast("decimal(20,0)")
+    checksums = dict(recent.groupBy(INGEST_DATE).agg(F.sum(row_hash).cast("string")).collect())
+    unread = sorted(day for day, checksum in checksums.items() if checksum != properties.get(_LAST_CHECKSUM))
+    if not unread:
+        return None, {}
+    return landed.where(F.col(INGEST_DATE) >= unread[0]), {_LAST_CHECKSUM: checksums[unread[-1]]}
+
+
 @dataclasses.dataclass(frozen=True)
 class Landing:
     """A folder with one Parquet file or folder per table, named by ``layout``."""

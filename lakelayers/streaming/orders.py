@@ -12,9 +12,11 @@ from lakelayers.operators.cleaning import require_columns
 from lakelayers.operators.frames import union_all
 from lakelayers.operators.merge import merge_latest
 from lakelayers.plans.source_tables import MODIFIED_DATE, ORDER_HEADER, RECENCY
+from lakelayers.scratch import temporarily_stored
 from lakelayers.sources.landing import INGEST_DATE
 from lakelayers.sources.warehouse import BRONZE, GOLD, QUARANTINE, STREAM_STATE, Warehouse
 from lakelayers.streaming.files import BATCH_ID, start
+from lakelayers.streaming.memory import SeenRows
 
 _KEY = list(ORDER_HEADER.keys)
 
@@ -47,8 +49,7 @@ class HeaderIngest:
 class MonthlyOrders:
     """Keeps order totals by month and status, in which each order with a customer counts by its newest state.
 
-    A batch takes back the known states of its orders and adds their new ones, so its cost does not grow with the number
-    of orders before it.
+    A batch takes back the known states of its orders and adds their new ones; no other order is counted again.
     """
 
     _STATE = (*_KEY, "customer_id", "order_date", "order_status", "online_order_flag", "total_due", *RECENCY)
@@ -57,7 +58,7 @@ class MonthlyOrders:
         self.warehouse = warehouse
         self.name = name
         self.totals = warehouse.table(GOLD, name)
-        self.orders = warehouse.keyed_table(STREAM_STATE, f"{name}_orders", _KEY)
+        self.orders = SeenRows(warehouse.table(STREAM_STATE, f"{name}_orders"), ORDER_HEADER)
 
     def start(self, headers: DataFrame, interval: str | None = None) -> StreamingQuery:
         writer = headers.select(*self._STATE).writeStream.foreachBatch(self.process)
@@ -67,18 +68,17 @@ class MonthlyOrders:
         return self.totals.read()
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        """The totals go first, while the old states are still there to be taken back, and record their batch."""
-        touched = self.orders.touched_by(batch)
-        if self.totals.properties().get(BATCH_ID, -1) < batch_id:
-            self.totals.replace(self._corrected_totals(touched.rows, batch), properties={BATCH_ID: batch_id})
-        touched.replace(merge_latest(touched.rows, batch, _KEY, RECENCY))
-
-    def _corrected_totals(self, known: DataFrame | None, batch: DataFrame) -> DataFrame:
-        parts = [_contributions(merge_latest(known, batch, _KEY, RECENCY), 1)]
-        if known is not None:
-            parts += [self.totals.read(), _contributions(known, -1)]
-        measures = [F.sum(name).alias(name) for name in ("total_orders", "online_orders", "total_due")]
-        return union_all(parts).groupBy("order_month", "order_status").agg(*measures).where(F.col("total_orders") > 0)
+        """Adding is not repeatable, so the totals are written last and record the batch they hold."""
+        if self.totals.properties().get(BATCH_ID, -1) >= batch_id:
+            return
+        arrived = self.orders.add(batch, batch_id)
+        with temporarily_stored(self.orders.newest_of(arrived, before=batch_id)) as known:
+            parts = [_contributions(known, -1), _contributions(merge_latest(known, arrived, _KEY, RECENCY), 1)]
+            if self.totals.exists():
+                parts.append(self.totals.read())
+            measures = [F.sum(name).alias(name) for name in ("total_orders", "online_orders", "total_due")]
+            totals = union_all(parts).groupBy("order_month", "order_status").agg(*measures)
+            self.totals.replace(totals.where(F.col("total_orders") > 0), properties={BATCH_ID: batch_id})
 
 
 def _contributions(orders: DataFrame, sign: int) -> DataFrame:

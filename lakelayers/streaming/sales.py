@@ -8,13 +8,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lakelayers.concurrency import for_each
 from lakelayers.operators.joins import lookup_join
-from lakelayers.operators.merge import distinct_keys, merge_latest
 from lakelayers.plans import silver
-from lakelayers.plans.source_tables import LOADED_AT, ORDER_HEADER, ORDER_LINE, RECENCY
+from lakelayers.plans.source_tables import LOADED_AT, ORDER_HEADER, ORDER_LINE
 from lakelayers.scratch import temporarily_stored
-from lakelayers.sources.keyed import KeyedTable
 from lakelayers.sources.warehouse import SILVER, STREAM_STATE, Warehouse
 from lakelayers.streaming.files import start
+from lakelayers.streaming.memory import SeenRows
 
 _ORDER = list(ORDER_HEADER.keys)
 _LINE = list(ORDER_LINE.keys)
@@ -23,17 +22,17 @@ _LINE = list(ORDER_LINE.keys)
 class LiveSales:
     """The rows of silver sales, without a load time.
 
-    A stream-stream join can neither wait for months nor take a row back. So the newest row of every header and line is
-    kept in a table, and each batch rebuilds the lines that it brings or whose header it brings. The outcome depends
-    only on those tables, which makes a repeated batch harmless.
+    A stream-stream join can neither wait for months nor take a row back. So all headers and lines are remembered, and
+    each batch rebuilds the lines that it brings or whose header it brings. The outcome depends only on what has been
+    seen, which makes a repeated batch harmless.
     """
 
     def __init__(self, warehouse: Warehouse, name: str = "salesorder_live"):
         self.warehouse = warehouse
         self.name = name
         self.table = warehouse.keyed_table(SILVER, name, _LINE)
-        self.headers = warehouse.keyed_table(STREAM_STATE, f"{name}_headers", _ORDER)
-        self.lines = warehouse.keyed_table(STREAM_STATE, f"{name}_lines", _LINE)
+        self.headers = SeenRows(warehouse.table(STREAM_STATE, f"{name}_headers"), ORDER_HEADER)
+        self.lines = SeenRows(warehouse.table(STREAM_STATE, f"{name}_lines"), ORDER_LINE)
 
     def start(self, headers: DataFrame, lines: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Both streams feed one query, so they share one checkpoint and never write at the same time."""
@@ -45,32 +44,29 @@ class LiveSales:
     def read(self) -> DataFrame:
         return self.table.read()
 
-    def process(self, batch: DataFrame, _batch_id: int) -> None:
-        self.apply(*(batch.where(F.isnotnull(side)).select(f"{side}.*") for side in ("header", "line")))
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        sides = {"header": self.headers, "line": self.lines}
 
-    def apply(self, new_headers: DataFrame, new_lines: DataFrame) -> None:
-        sides = [(self.headers, new_headers), (self.lines, new_lines)]
-        order_ids, line_ids = for_each(self.warehouse.spark, lambda side: _keep_newest(*side), sides)
+        def remember(side: str) -> DataFrame:
+            return sides[side].add(batch.where(F.isnotnull(side)).select(f"{side}.*"), batch_id)
 
-        # Orders and lines are numbered as they come, so the id ranges let Parquet skip all but the recent files.
-        brought, orders = distinct_keys(new_lines, _LINE), distinct_keys(new_headers, _ORDER)
-        changed = self.lines.read().where(line_ids).join(brought, _LINE, "semi")
-        nearby = self.lines.read().where(order_ids)
-        siblings = lookup_join(nearby, orders, _ORDER, "semi", spread_by=_LINE, census=nearby)
-        affected = changed.unionByName(siblings.join(brought, _LINE, "anti")).select(*ORDER_LINE.columns)
-        with temporarily_stored(affected) as lines:
-            self._rebuild(lines)
+        new_headers, new_lines = for_each(self.warehouse.spark, remember, sides)
+        if batch_id == 0:
+            self._rebuild(new_headers, new_lines)
+            return
 
-    def _rebuild(self, lines: DataFrame) -> None:
-        rebuilt = silver.sales_lines(self.headers.touched_by(lines).rows, lines, deduplicate=False).drop(LOADED_AT)
+        earlier = self.lines.read(before=batch_id).select(*_ORDER, *_LINE)
+        siblings = lookup_join(earlier, new_headers.select(*_ORDER), _ORDER, "semi", spread_by=_LINE, census=earlier)
+        with (
+            temporarily_stored(siblings.select(*_LINE).union(new_lines.select(*_LINE))) as affected_ids,
+            temporarily_stored(self.lines.newest_of(affected_ids)) as lines,
+        ):
+            self._rebuild(self.headers.newest_of(lines), lines)
+
+    def _rebuild(self, headers: DataFrame, lines: DataFrame) -> None:
+        """Replace the stored rows of ``lines``. A line whose header is missing or has no customer gets none."""
+        rebuilt = silver.sales_lines(headers, lines, deduplicate=False).drop(LOADED_AT)
         touched = self.table.touched_by(lines)
         if touched.rows is not None:
             rebuilt = rebuilt.unionByName(touched.rows.join(lines.select(*_LINE), _LINE, "anti"))
         touched.replace(rebuilt)
-
-
-def _keep_newest(table: KeyedTable, batch: DataFrame) -> Column:
-    """Merge the batch, and return the condition that an id lies within the batch's range."""
-    touched = table.touched_by(batch)
-    touched.replace(merge_latest(touched.rows, batch, table.keys, RECENCY))
-    return F.col(table.keys[0]).between(*map(F.lit, touched.key_range))

@@ -21,6 +21,21 @@ def test_reading_only_new_loads_gives_the_same_table(spark, warehouse, odd_landi
     assert bag(stepwise) == bag(ingest.ingest_table(landing, warehouse, ORDER_LINE, AT))
 
 
+def test_the_last_load_is_merged_again_only_if_it_was_landed_anew(spark, warehouse, tmp_path):
+    landing, table = Landing(spark, str(tmp_path / "landing")), warehouse.table("bronze", ORDER_LINE.name)
+
+    def land_and_ingest(day, quantity):
+        line = landed_frame(spark, ORDER_LINE, [{"sales_order_detail_id": 1, "order_qty": quantity}])
+        land(line, landing.path(ORDER_LINE.name), date(2024, 1, day))
+        (row,) = ingest.ingest_table(landing, warehouse, ORDER_LINE, AT, new_loads_only=True).collect()
+        return row.order_qty, table.last_write()
+
+    assert land_and_ingest(1, quantity=10) == (10, 1)
+    assert land_and_ingest(2, quantity=20) == (20, 2)
+    assert land_and_ingest(2, quantity=20) == (20, 2)
+    assert land_and_ingest(2, quantity=21) == (21, 3)
+
+
 def test_a_source_without_a_key_is_refused(spark, warehouse, odd_landing):
     with pytest.raises(ValueError, match="has no key"):
         ingest.ingest_table(Landing(spark, odd_landing), warehouse, Source("customer", (), CUSTOMER.columns))

@@ -1,6 +1,8 @@
 """Streams give the batch results whatever the order of arrival, and when a batch is delivered a second time."""
 
 import random
+from collections import Counter
+from datetime import datetime
 from itertools import groupby
 
 import pyarrow as pa
@@ -14,9 +16,10 @@ from lakelayers.sources.landing import Landing, land
 from lakelayers.sources.tables import StoredTable
 from lakelayers.streaming.files import stream_landed
 from lakelayers.streaming.lines import DistinctDeliveries, LineHistory, LoadQuality
+from lakelayers.streaming.memory import SeenRows
 from lakelayers.streaming.orders import HeaderIngest, MonthlyOrders
 from lakelayers.streaming.sales import LiveSales
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, bag, landed_frame
 
 
 class Inbox:
@@ -69,13 +72,17 @@ def crash(monkeypatch):
 
 
 @pytest.mark.parametrize(
-    ("job", "layer", "sql"),
-    [(HeaderIngest, "bronze", "stream_ingest_orders"), (MonthlyOrders, "gold", "stream_monthly_orders")],
+    ("job", "last_written", "sql"),
+    [
+        (HeaderIngest, "bronze/live", "stream_ingest_orders"),
+        (MonthlyOrders, "gold/live", "stream_monthly_orders"),
+        (MonthlyOrders, "stream_state/live_orders", "stream_monthly_orders"),
+    ],
 )
-def test_header_jobs_survive_disorder_and_a_crash(inbox, crash, warehouse, odd_landing, job, layer, sql):
+def test_header_jobs_survive_disorder_and_a_crash(inbox, crash, warehouse, odd_landing, job, last_written, sql):
     for half in inbox.halves(ORDER_HEADER):
         inbox.drop(ORDER_HEADER, half)
-        crash(f"{layer}/live", lambda: inbox.run(job(warehouse, "live"), ORDER_HEADER))
+        crash(last_written, lambda: inbox.run(job(warehouse, "live"), ORDER_HEADER))
         inbox.run(job(warehouse, "live"), ORDER_HEADER)
     assert_matches_sql(job(warehouse, "live").read().toArrow(), expected_sql(sql), odd_landing)
 
@@ -127,6 +134,18 @@ def test_lines_wait_for_their_headers_and_follow_their_changes(inbox, crash, war
     assert_matches_sql(job.read().toArrow(), expected_sql("stream_silver_salesorder"), odd_landing)
 
 
+def test_merging_old_folders_changes_neither_the_newest_rows_nor_what_came_before_a_batch(spark, warehouse):
+    seen = SeenRows(warehouse.table("stream_state", "seen"), ORDER_HEADER, max_folders=2)
+    for batch_id, (order, day) in enumerate([(1, 3), (2, 1), (1, 2), (2, 4)]):
+        row = {"sales_order_id": order, "modified_date": datetime(2024, 1, day), "revision_number": day}
+        seen.add(landed_frame(spark, ORDER_HEADER, [row]), batch_id)
+
+    wanted, shown = spark.range(5).toDF("sales_order_id"), ("sales_order_id", "revision_number")
+    assert seen.table.partitions() == ["2", "3"]
+    assert bag(seen.newest_of(wanted), *shown) == Counter([(1, 3), (2, 4)])
+    assert bag(seen.newest_of(wanted, before=3), *shown) == Counter([(1, 3), (2, 1)])
+
+
 def test_a_stream_reads_the_folders_that_landing_writes(spark, warehouse, odd_landing, tmp_path):
     path, job = str(tmp_path / "landed"), LoadQuality(warehouse)
     land(ORDER_LINE.landed(Landing(spark, odd_landing)), path)
