@@ -10,7 +10,7 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-DEFAULT_THREADS = 4
+DEFAULT_THREADS = 8
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -37,3 +37,8 @@ def for_each(
     with ThreadPoolExecutor(threads) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(attempt), item) for item in items]
     return [future.result() for future in futures]
+
+
+def together(spark: SparkSession, *calls: Callable[[], Result]) -> list[Result]:
+    """Make all calls at once, and return their results in the same order."""
+    return for_each(spark, lambda call: call(), calls, max(1, len(calls)))

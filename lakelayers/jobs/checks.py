@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
+from itertools import chain
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row, SparkSession
 
+from lakelayers.concurrency import together
 from lakelayers.jobs.build import LAYER_MODELS
 from lakelayers.jobs.ingest import latest_ingested_loads
-from lakelayers.operators.frames import empty_frame, small_frame
+from lakelayers.operators.frames import small_frame
 from lakelayers.operators.quality import Rules, check_freshness, run_checks
 from lakelayers.plans.bronze import bronze_view, view_name
 from lakelayers.plans.rules import ALL_RULES
@@ -41,11 +44,7 @@ class CheckReport:
 def check_tables(tables: Mapping[str, DataFrame], rules: Mapping[str, Rules] = ALL_RULES) -> CheckReport:
     """Evaluate every rule of the tables. A failure raises nothing: what follows from it is the caller's decision."""
     results = run_checks(tables, rules)
-    outcomes = results.collect()
-    failed = [(row.table_name, row.column_name, row.rule_name) for row in outcomes if row.failures]
-    if failed:
-        log.warning("%d of %d rules failed", len(failed), len(outcomes))
-    return CheckReport(small_frame(results.sparkSession, outcomes, RESULT_SCHEMA), failed)
+    return _report(results.sparkSession, results.collect())
 
 
 def check_warehouse(
@@ -53,25 +52,36 @@ def check_warehouse(
 ) -> CheckReport:
     """Check the stored tables, or ``only`` the named ones, and store the results and the freshness of the sources.
 
-    A bronze table stands for its view and for the loads that its latest run took in. Earlier loads were checked when
+    A bronze table stands for its view and for the loads that its latest merge took in. Earlier loads were checked when
     they came, and a fault in them should not fail every later run.
     """
     sources = [source for source in SOURCES if only is None or source.name in only]
     ingested = {source: warehouse.table(BRONZE, source.name).read() for source in sources}
-    tables = {
-        **{source.landed_name: latest_ingested_loads(landing, warehouse, source) for source in sources},
-        **{view_name(s): bronze_view(rows, s, at) for s, rows in ingested.items() if s in MODELLED_SOURCES},
-        **{
-            name: warehouse.table(layer, name).read()
+    suites = [
+        {source.landed_name: latest_ingested_loads(landing, warehouse, source) for source in sources},
+        {view_name(s): bronze_view(rows, s, at) for s, rows in ingested.items() if s in MODELLED_SOURCES},
+        *(
+            {name: warehouse.table(layer, name).read() for name in models if only is None or name in only}
             for layer, models in LAYER_MODELS.items()
-            for name in models
-            if only is None or name in only
-        },
-    }
-    report = check_tables(tables) if tables else CheckReport(empty_frame(warehouse.spark, RESULT_SCHEMA), [])
-    warehouse.store(OPERATIONS, RESULTS_TABLE, report.results.coalesce(1))
-    if ingested:
+        ),
+    ]
+
+    def evaluate(tables: Mapping[str, DataFrame]) -> list[Row]:
+        return run_checks(tables, ALL_RULES).collect() if tables else []
+
+    def store_freshness() -> None:
         # Bronze keeps each key's newest row, so it has the newest stamp of all landed rows in far fewer of them.
-        freshness = check_freshness({s.landed_name: rows for s, rows in ingested.items()}, MODIFIED_DATE, at)
-        warehouse.store(OPERATIONS, FRESHNESS_TABLE, freshness)
+        if tables := {source.landed_name: rows for source, rows in ingested.items()}:
+            warehouse.table(OPERATIONS, FRESHNESS_TABLE).replace(check_freshness(tables, MODIFIED_DATE, at))
+
+    _, *outcomes = together(warehouse.spark, store_freshness, *(partial(evaluate, tables) for tables in suites))
+    report = _report(warehouse.spark, list(chain.from_iterable(outcomes)))
+    warehouse.table(OPERATIONS, RESULTS_TABLE).replace(report.results.coalesce(1))
     return report
+
+
+def _report(spark: SparkSession, outcomes: Sequence[Row]) -> CheckReport:
+    failed = [(row.table_name, row.column_name, row.rule_name) for row in outcomes if row.failures]
+    if failed:
+        log.warning("%d of %d rules failed", len(failed), len(outcomes))
+    return CheckReport(small_frame(spark, outcomes, RESULT_SCHEMA), failed)

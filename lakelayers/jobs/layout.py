@@ -14,6 +14,9 @@ from lakelayers.operators.clustering import cluster_by_zorder
 from lakelayers.sources.tables import StoredTable
 
 TARGET_FILE_BYTES = 128 * 2**20
+# No filter can skip a table's only file. Clustering gives a small table this many, unless they would be tiny.
+SKIPPABLE_FILES = 16
+MIN_FILE_BYTES = 2 * 2**20
 
 # Table properties: the columns of the latest clustering, and the number of the write that did it.
 _CLUSTERED_BY = "clustered_by"
@@ -54,14 +57,14 @@ def cluster_table(table: StoredTable, columns: Sequence[str], files: int | None
     partition, known = table.partition_column(), table.properties()
     done = {_CLUSTERED_BY: ",".join(columns), _CLUSTERED_IN: table.last_write() + 1}
     if partition is None:
-        files = files or _file_count(_size(table), TARGET_FILE_BYTES)
+        files = files or _clustered_file_count(_size(table))
         return table.replace(cluster_by_zorder(table.read(), columns, files), properties=done)
 
     same_columns = known.get(_CLUSTERED_BY) == done[_CLUSTERED_BY]
     pending = table.partitions(written_after=known[_CLUSTERED_IN] if same_columns else 0)
     if not pending:
         return table
-    files = files or _file_count(_size(table, pending), TARGET_FILE_BYTES)
+    files = files or _clustered_file_count(_size(table, pending))
     clustered = cluster_by_zorder(table.read(pending), columns, files, within=partition)
     return table.replace_partitions(clustered, partition, properties=done)
 
@@ -79,5 +82,9 @@ def _size(table: StoredTable, partitions: Iterable[object] | None = None) -> int
     return file_totals(table, partitions).first().size_bytes
 
 
+def _clustered_file_count(size: int) -> int:
+    return max(_file_count(size, TARGET_FILE_BYTES), min(_file_count(size, MIN_FILE_BYTES), SKIPPABLE_FILES))
+
+
 def _file_count(size: int, target_bytes: int) -> int:
     return max(1, math.ceil(size / target_bytes))

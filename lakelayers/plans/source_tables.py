@@ -170,7 +170,10 @@ ORDER_HEADER = Source(
     full_copies=False,
 )
 
+# The largest tables come first, so that jobs which work on several at a time do not end up waiting for them.
 SOURCES = (
+    ORDER_LINE,
+    ORDER_HEADER,
     ADDRESS,
     CUSTOMER,
     CUSTOMER_ADDRESS,
@@ -178,11 +181,9 @@ SOURCES = (
     PRODUCT_CATEGORY,
     PRODUCT_DESCRIPTION,
     PRODUCT_MODEL,
-    ORDER_LINE,
-    ORDER_HEADER,
 )
 # Categories and descriptions are ingested and checked, but get neither a bronze view nor a history.
-MODELLED_SOURCES = (ADDRESS, CUSTOMER, CUSTOMER_ADDRESS, PRODUCT, PRODUCT_MODEL, ORDER_LINE, ORDER_HEADER)
+MODELLED_SOURCES = tuple(source for source in SOURCES if source not in (PRODUCT_CATEGORY, PRODUCT_DESCRIPTION))
 
 # The declared types of the two feeds that arrive as text.
 ORDER_EXPORT_SCHEMA = (

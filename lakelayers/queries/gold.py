@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from lakelayers.concurrency import for_each
+from lakelayers.concurrency import for_each, together
 from lakelayers.jobs.snapshots import update_snapshots
 from lakelayers.plans import gold, marts
 from lakelayers.plans.source_tables import (
@@ -67,12 +69,11 @@ def fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_sales_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the narrow fact: each current line with the surrogate keys of both dimensions."""
     landing = Landing(spark, data_dir)
-    sources = (CUSTOMER, CUSTOMER_ADDRESS, ADDRESS, PRODUCT)
-    *customer_parts, products = for_each(spark, lambda source: inputs.current(landing, source), sources)
-    fact = marts.fact_sales_current(
-        ORDER_HEADER.landed(landing),
-        ORDER_LINE.landed(landing),
-        marts.dim_customer(*customer_parts),
-        marts.numbered_products(products),
+    current = partial(inputs.current, landing)
+    dimension_keys = together(
+        spark,
+        lambda: marts.dim_customer(*for_each(spark, current, [CUSTOMER, CUSTOMER_ADDRESS, ADDRESS])),
+        lambda: marts.numbered_products(current(PRODUCT)),
     )
+    fact = marts.fact_sales_current(ORDER_HEADER.landed(landing), ORDER_LINE.landed(landing), *dimension_keys)
     return Warehouse.scratch(spark).store(GOLD, "fact_sales_current", fact)

@@ -6,7 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakelayers.concurrency import for_each
+from lakelayers.concurrency import together
 from lakelayers.jobs.checks import check_tables
 from lakelayers.jobs.intake import quarantine_incomplete
 from lakelayers.jobs.snapshots import update_snapshots
@@ -76,12 +76,13 @@ def run_mart_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     landing = Landing(spark, data_dir)
     current, newest = partial(inputs.current, landing), partial(inputs.newest, landing)
     line_history = partial(update_snapshots, landing, Warehouse.scratch(spark), [ORDER_LINE])
-    models = {
-        "fact_sales": lambda: marts.fact_sales(*line_history(), newest(PRODUCT), newest(ORDER_HEADER)),
-        "dim_customer": lambda: marts.dim_customer(current(CUSTOMER), current(CUSTOMER_ADDRESS), current(ADDRESS)),
-        "dim_product": lambda: marts.dim_product(current(PRODUCT), current(PRODUCT_MODEL)),
-    }
-    return check_tables(dict(zip(models, for_each(spark, lambda build: build(), models.values())))).results
+    fact, customers, products = together(
+        spark,
+        lambda: marts.fact_sales(*line_history(), newest(PRODUCT), newest(ORDER_HEADER)),
+        lambda: marts.dim_customer(current(CUSTOMER), current(CUSTOMER_ADDRESS), current(ADDRESS)),
+        lambda: marts.dim_product(current(PRODUCT), current(PRODUCT_MODEL)),
+    )
+    return check_tables({"dim_customer": customers, "dim_product": products, "fact_sales": fact}).results
 
 
 def check_freshness(spark: SparkSession, data_dir: str) -> DataFrame:

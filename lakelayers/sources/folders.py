@@ -2,30 +2,32 @@
 
 from __future__ import annotations
 
+import copy
 import uuid
-from functools import cached_property
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder on local disk, HDFS or an object store, reached through Hadoop's file system API."""
+    """A folder on local disk, HDFS or an object store, reached through Hadoop's file system API.
+
+    ``path`` is absolute and has its scheme, since a catalog would resolve a relative one against its own folder.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
+        self._parse_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        given = self._parse_path(path)
+        self.file_system = given.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self.path = self.file_system.makeQualified(given).toString()
 
-    @cached_property
-    def file_system(self) -> JavaObject:
-        return self.hadoop_path().getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf())
+    def subfolder(self, name: str) -> Folder:
+        folder = copy.copy(self)
+        folder.path = f"{self.path}/{name}"
+        return folder
 
     def hadoop_path(self, *names: str) -> JavaObject:
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")("/".join([self.path, *names]))
-
-    def uri(self) -> str:
-        """The absolute address with its scheme. A catalog would resolve a relative path against its own folder."""
-        return self.file_system.makeQualified(self.hadoop_path()).toString()
+        return self._parse_path("/".join([self.path, *names]))
 
     def names(self, pattern: str) -> list[str]:
         """The sorted names of the entries that match a glob pattern; none if the folder does not exist."""

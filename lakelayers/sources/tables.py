@@ -53,9 +53,10 @@ class StoredTable:
 
     def __init__(self, spark: SparkSession, path: str, name: str | None = None):
         self.spark = spark
-        self.path = Folder(spark, path).uri()
         self.name = name
-        self._pointers = Folder(spark, f"{self.path}/_pointers")
+        self._folder = Folder(spark, path)
+        self._pointers = self._folder.subfolder("_pointers")
+        self.path = self._folder.path
 
     def exists(self) -> bool:
         return self._pointers.last_name("*.json") is not None
@@ -84,7 +85,7 @@ class StoredTable:
         if not current.partition_by:
             return self.spark.read.schema(schema).parquet(*paths)
         rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
-        return rows.select(*map(catalog.quote_name, schema.names))
+        return rows.selectExpr(*map(catalog.quote_name, schema.names))
 
     def files(self, partitions: Iterable[object] | None = None) -> DataFrame:
         """``path`` and ``length`` of each current data file."""
@@ -95,7 +96,7 @@ class StoredTable:
         pointer = self._existing()
         while pointer.written_at > run_time(since).isoformat():
             pointer = self._numbered(pointer.number - 1)
-        writes = Folder(self.spark, self.path).names("write=*")
+        writes = self._folder.names("write=*")
         written = self._list([f"{self.path}/{name}" for name in writes if _write_number(name) <= pointer.number])
         return written.join(self._list(self._chosen_paths(pointer, None)), "path", "anti")
 
@@ -187,7 +188,7 @@ class StoredTable:
 
     def _write(self, current: _Pointer, rows: DataFrame, partition_by: str | None) -> dict[str, str]:
         name = f"write={current.number + 1}_{uuid.uuid4().hex[:16]}"
-        folder = Folder(self.spark, f"{self.path}/{name}")
+        folder = self._folder.subfolder(name)
         rows.write.parquet(folder.path, partitionBy=partition_by)
         if not partition_by:
             return {_WHOLE_TABLE: name}
