@@ -73,7 +73,7 @@ class Call(argparse.Namespace):
     spark: SparkSession
 
     def open_landing(self) -> Landing:
-        return Landing(self.spark, self.landing)
+        return Landing(self.spark, self.landing, self.landing_layout)
 
     def open_warehouse(self) -> Warehouse:
         return Warehouse(self.spark, self.warehouse, self.namespace_prefix)
@@ -211,6 +211,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="Spark master (default: that of spark-submit, or local)")
     parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
     parser.add_argument("--namespace-prefix", default="", help="put before each layer's name in the catalog")
+    parser.add_argument("--landing-layout", default=Landing.layout, help="where jobs find a table within --landing")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, (run, options) in _COMMANDS.items():
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)

@@ -36,16 +36,19 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], recency: Sequence[str])
     return top_per_key(require_columns(rows, keys), keys, newest_first(recency), 1, "_rank").drop("_rank")
 
 
-def latest_per_period(rows: DataFrame, keys: Sequence[str], period: str, recency: Sequence[str]) -> DataFrame:
-    """:func:`latest_per_key` within each ``period``, for windows over the key to follow. ``rows`` should be a scan.
+def latest_per_period(
+    rows: DataFrame, keys: Sequence[str], period: str, recency: Sequence[str], census: DataFrame | None = None
+) -> DataFrame:
+    """:func:`latest_per_key` within each ``period``, for windows over the key to follow.
 
     Reducing first and then gathering each key is safe for any key, but takes two shuffles. In a table large enough for
-    that to matter, only the hot keys are reduced first, and a single shuffle by key serves all that comes after.
+    that to matter, only the hot keys are reduced first, and a single shuffle by key serves all that comes after. They
+    are looked for in ``census``, the part of ``rows`` in which keys can repeat at will; it should be cheap to scan.
     """
     grain = [*keys, period]
     if fits_broadcast(rows):
         return latest_per_key(rows, grain, recency)
-    if hot := find_hot_keys(rows, keys):
+    if hot := find_hot_keys(rows if census is None else census, keys):
         rows = rows.where(~hot.is_hot).unionByName(latest_per_key(rows.where(hot.is_hot), grain, recency))
     return latest_per_key(require_columns(rows, grain).repartition(*keys), grain, recency)
 

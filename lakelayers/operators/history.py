@@ -59,7 +59,7 @@ def extend_from_copies(
 
     # A stored version's run is not in the calendar. Its position is then 0, so it holds until the first new run.
     next_run = F.get(calendar, F.array_position(calendar, F.col(RUN_AT)).cast("int"))
-    once_per_run = latest_per_period(sightings, keys, RUN_AT, [SOURCE_STAMP]).drop(SOURCE_STAMP)
+    once_per_run = latest_per_period(sightings, keys, RUN_AT, [SOURCE_STAMP], census=copies).drop(SOURCE_STAMP)
     versions = _versions(once_per_run.withColumn(_UNTIL, next_run), keys, check_columns)
     return versions if history is None else union_evolving(superseded_versions(history), versions)
 
@@ -85,7 +85,7 @@ def extend_from_increments(
 
     so_far = _in_time(keys).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     fresh = (
-        latest_per_period(sightings, keys, RUN_AT, [SOURCE_STAMP, "_arriving"])
+        latest_per_period(sightings, keys, RUN_AT, [SOURCE_STAMP, "_arriving"], census=increments)
         .withColumn("_newest", F.max(SOURCE_STAMP).over(so_far))
         .where(F.col(SOURCE_STAMP).eqNullSafe(F.col("_newest")))
         .drop("_newest", "_arriving")

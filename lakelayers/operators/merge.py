@@ -51,16 +51,17 @@ def merge_latest(target: DataFrame | None, batch: DataFrame, keys: Sequence[str]
 def split_by_keys(
     table: DataFrame, batch: DataFrame, keys: Sequence[str], key_bytes: int | None = None
 ) -> tuple[DataFrame, DataFrame]:
-    """Split a table into rows that a batch may affect and rows that it cannot, which then need no shuffle.
+    """Split a table into the rows that have a key of the batch or no key, and the others, which then need no shuffle.
 
     That pays if the table is large and the batch's keys, of ``key_bytes`` if they were measured, can be broadcast.
-    Otherwise finding out would cost as much as it saves, and all rows count as affected.
+    Otherwise finding out would cost as much as it saves, and all rows go into the first part.
     """
     batch_keys = distinct_keys(batch, keys)
     if fits_broadcast(table) or not fits_broadcast(batch_keys, key_bytes):
         return table, table.limit(0)
-    affected, untouched = (table.join(F.broadcast(batch_keys), list(keys), how) for how in ("semi", "anti"))
-    return affected.select(*table.columns), untouched.select(*table.columns)
+    marked = table.join(F.broadcast(batch_keys.withColumn("_in_batch", F.lit(True))), list(keys), "left")
+    untouched = F.isnull("_in_batch") & all_present(keys)
+    return marked.where(~untouched).select(*table.columns), marked.where(untouched).select(*table.columns)
 
 
 def distinct_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

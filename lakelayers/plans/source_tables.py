@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
-from lakelayers.operators.cleaning import latest_per_key, require_columns
+from lakelayers.operators.cleaning import cast_columns, latest_per_key, require_columns
 from lakelayers.sources.landing import INGEST_DATE, Landing
 
 MODIFIED_DATE = "modified_date"
@@ -23,12 +23,16 @@ DELIVERY_COLUMNS = {"row_guid": "string", MODIFIED_DATE: TIMESTAMP, INGEST_DATE:
 
 @dataclass(frozen=True, eq=False)
 class Source:
-    """A source table. Each load is either a full copy, so that absence means deletion, or an increment."""
+    """A source table. Each load is either a full copy, so that absence means deletion, or an increment.
+
+    ``aliases`` maps the bare names that a database may use, such as ``name``, to the declared ones.
+    """
 
     name: str
     keys: tuple[str, ...]
     columns: Mapping[str, str]
     full_copies: bool = True
+    aliases: Mapping[str, str] = field(default_factory=dict)
 
     @property
     def landed_name(self) -> str:
@@ -42,6 +46,16 @@ class Source:
         """Every landed row, with the declared columns."""
         return landing.read(self.name, self.landed_schema)
 
+    def conform(self, rows: DataFrame) -> DataFrame:
+        """Give a database's rows the declared names and types; further columns stay as they are.
+
+        Case and underscores do not count, so ``CustomerID`` becomes ``customer_id``.
+        """
+        types = {name: kind for name, kind in {**self.columns, **DELIVERY_COLUMNS}.items() if name != INGEST_DATE}
+        declared = {name.replace("_", ""): name for name in types} | dict(self.aliases)
+        names = [declared.get(name.replace("_", "").lower(), name) for name in rows.columns]
+        return cast_columns(rows.toDF(*names), types)
+
     def newest(self, rows: DataFrame, deduplicate: bool = True) -> DataFrame:
         """Each key's newest row. Bronze tables hold no others, so for them ``deduplicate=False`` saves the shuffle."""
         return latest_per_key(rows, self.keys, RECENCY) if deduplicate else require_columns(rows, self.keys)
@@ -107,12 +121,14 @@ PRODUCT = Source(
         "thumbnail_photo": "binary",
         "thumbnail_photo_file_name": "string",
     },
+    aliases={"name": "product_name", "size": "product_size"},
 )
 
 PRODUCT_CATEGORY = Source(
     "productcategory",
     ("product_category_id",),
     {"product_category_id": "bigint", "parent_category_id": "bigint", "category_name": "string"},
+    aliases={"name": "category_name"},
 )
 
 PRODUCT_DESCRIPTION = Source(
@@ -125,6 +141,7 @@ PRODUCT_MODEL = Source(
     "productmodel",
     ("product_model_id",),
     {"product_model_id": "bigint", "model_name": "string", "catalog_description": "string"},
+    aliases={"name": "model_name"},
 )
 
 ORDER_LINE = Source(
@@ -168,6 +185,7 @@ ORDER_HEADER = Source(
         "order_comment": "string",
     },
     full_copies=False,
+    aliases={"status": "order_status", "comment": "order_comment"},
 )
 
 # The largest tables come first, so that jobs which work on several at a time do not end up waiting for them.

@@ -1,11 +1,10 @@
-"""Stored tables that are changed by key without rewriting all of them."""
+"""Stored tables that are changed by key, shuffling and rewriting as little of them as a batch allows."""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
 from datetime import date
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,27 +14,27 @@ from lakelayers.functions.columns import all_present
 from lakelayers.functions.money import sum_or_zero
 from lakelayers.operators.merge import split_by_keys
 from lakelayers.operators.schemas import union_evolving
+from lakelayers.operators.skew import fits_broadcast
 from lakelayers.sources.landing import INGEST_DATE
 from lakelayers.sources.tables import StoredTable
 
 KEY_BLOCK = "key_block"
-ROWS_PER_BLOCK = 2**24
-# A new table has at most this many blocks. As it grows, block numbers wrap around at the second limit.
+ROWS_PER_BLOCK = 2**22
+# A table is cut into at most this many blocks. As it grows, block numbers wrap around at the second limit.
 INITIAL_BLOCKS = 1024
 MAX_BLOCKS = 8192
 
-_KEYLESS_BLOCK = -1
+# Table property: how many consecutive ids make a block.
 _BLOCK_WIDTH = "ids_per_block"
-# Up to this many blocks every task may write a file to each; beyond it rows are shuffled to their block first.
-_BLOCKS_WRITTEN_DIRECTLY = 4
 
 
 class KeyedTable:
-    """A table partitioned into blocks of consecutive ids of its first key column.
+    """A table whose rows are replaced by key.
 
-    Only the blocks that a batch falls into are read and rewritten, which are few where a source hands out ids in order
-    and leaves old rows alone. The first batch sets their width so that each has about ``rows_per_block`` rows, however
-    sparse the ids are. Rows with a null in the key have a block of their own; a key that is no integer gives one block.
+    Parquet files cannot be changed, so a merge copies the table. Once it is large and a batch falls into less than half
+    of its id range, the table is partitioned into blocks of about ``rows_per_block`` rows, and from then on only the
+    blocks that a batch touches are copied. A table whose batches touch everything, as full copies do, stays in one
+    piece: blocks would only cost it a shuffle.
     """
 
     def __init__(self, storage: StoredTable, keys: Sequence[str], rows_per_block: int = ROWS_PER_BLOCK):
@@ -53,79 +52,67 @@ class KeyedTable:
         return self.storage.read().drop(KEY_BLOCK)
 
     def touched_by(self, batch: DataFrame) -> TouchedPart:
-        """The part of the table that the keys of ``batch`` fall into. Finding it takes one scan of those keys."""
+        """The part of the table that the keys of ``batch`` fall into. Only key columns are scanned to find it."""
         return TouchedPart(self, batch)
 
 
 class TouchedPart:
     """The rows of a keyed table that a batch may change, and the means to replace them.
 
-    ``loads`` lists the batch's days of loading, if it has any.
+    ``rows`` has all stored rows with a key of the batch, all with a null in the key if the batch has such rows, and
+    perhaps others. It is ``None`` if the table does not exist yet. ``loads`` lists the batch's days of loading, if any.
     """
 
     def __init__(self, table: KeyedTable, batch: DataFrame):
         self._table = table
-        self._batch = batch
-        self._key_fields = batch.select(*table.keys).schema
-        stored_width = table.properties().get(_BLOCK_WIDTH)
-        first_key = table.keys[0]
-        measured = batch.agg(
-            F.count(first_key).alias("ids"),
-            F.min(first_key).alias("least"),
-            F.max(first_key).alias("greatest"),
-            sum_or_zero(_byte_size(self._key_fields)).alias("key_bytes"),
-            F.collect_set(self._block(stored_width) if stored_width else F.lit(0)).alias("blocks"),
-            F.collect_set(INGEST_DATE if INGEST_DATE in batch.columns else F.lit(None).cast("date")).alias("loads"),
+        self._in_blocks = table.storage.partition_column() == KEY_BLOCK
+        width, all_blocks = (table.properties()[_BLOCK_WIDTH], math.inf) if self._in_blocks else _possible_blocks(table)
+        loads, self._blocks, key_bytes = batch.agg(
+            F.collect_set(INGEST_DATE if INGEST_DATE in batch.columns else F.lit(None).cast("date")),
+            F.collect_set(_block(table.keys, width) if width else F.lit(0)),
+            sum_or_zero(_byte_size(batch.select(*table.keys).schema)),
         ).first()
+        self._width = width if len(self._blocks) < all_blocks / 2 else None
 
-        self.loads: list[date] = sorted(measured.loads)
-        self._is_new = stored_width is None
-        self._key_bytes = measured.key_bytes
-        if stored_width:
-            self._width, self._blocks = stored_width, set(measured.blocks)
-        else:
-            span = measured.greatest - measured.least + 1 if isinstance(measured.least, int) else 1
-            self._width = _block_width(span, measured.ids, table.rows_per_block)
-            self._blocks = set(range(math.ceil(span / self._width)))
-
-    @property
-    def rows(self) -> DataFrame | None:
-        """All stored rows with a key of the batch, and perhaps others; ``None`` if the table does not exist yet.
-
-        If the batch has rows with a null in the key, all such stored rows are among them.
-        """
-        return None if self._is_new else self._split[0]
+        self.loads: list[date] = sorted(loads)
+        self.rows: DataFrame | None = None
+        if table.exists():
+            stored = table.storage.read(self._blocks if self._in_blocks else None).drop(KEY_BLOCK)
+            self.rows, self._untouched = split_by_keys(stored, batch, table.keys, key_bytes)
 
     def replace(self, rows: DataFrame, properties: Mapping[str, object] | None = None) -> None:
-        """Put ``rows`` in the place of :attr:`rows`. They may only have keys of those rows or of the batch."""
-        rows = rows.withColumn(KEY_BLOCK, self._block(self._width))
-        if len(self._blocks) > _BLOCKS_WRITTEN_DIRECTLY:
-            rows = rows.hint("rebalance", KEY_BLOCK)
-        if not self._is_new:
-            rows = union_evolving(self._split[1], rows)
-        properties = {**(properties or {}), _BLOCK_WIDTH: self._width}
-        self._table.storage.replace_partitions(rows, KEY_BLOCK, cleared=self._blocks, properties=properties)
-
-    @cached_property
-    def _split(self) -> tuple[DataFrame, DataFrame]:
-        """The rows to hand out, and the rest of their blocks, which is copied over without a shuffle."""
+        """Put ``rows`` in the place of those handed out. They may only have keys of those or of the batch."""
         storage = self._table.storage
-        keyed = storage.read(self._blocks - {_KEYLESS_BLOCK})
-        affected, untouched = split_by_keys(keyed, self._batch, self._table.keys, self._key_bytes)
-        if _KEYLESS_BLOCK in self._blocks:
-            affected = affected.unionByName(storage.read([_KEYLESS_BLOCK]))
-        return affected.drop(KEY_BLOCK), untouched
-
-    def _block(self, width: int) -> Column:
-        first = self._key_fields[0]
-        ids = F.col(first.name) if isinstance(first.dataType, IntegralType) else F.lit(0)
-        number = F.pmod(F.call_function("div", ids, F.lit(width)), F.lit(MAX_BLOCKS))
-        return F.when(all_present(self._table.keys), number.cast("int")).otherwise(_KEYLESS_BLOCK)
-
-
-def _block_width(span: int, ids: int, rows_per_block: int) -> int:
-    ids_per_row = math.ceil(span / max(ids, 1))
-    return min(max(ids_per_row * rows_per_block, math.ceil(span / INITIAL_BLOCKS)), 2**63 - 1)
+        if self._width is None:
+            storage.replace(rows if self.rows is None else union_evolving(self._untouched, rows), properties=properties)
+            return
+
+        block = _block(self._table.keys, self._width)
+        untouched, rows = (part.withColumn(KEY_BLOCK, block) for part in (self._untouched, rows))
+        if self._in_blocks:
+            merged = union_evolving(untouched, rows.hint("rebalance", KEY_BLOCK))
+            storage.replace_partitions(merged, KEY_BLOCK, self._blocks, properties)
+        else:
+            merged = union_evolving(untouched, rows).hint("rebalance", KEY_BLOCK)
+            storage.replace(merged, KEY_BLOCK, {**(properties or {}), _BLOCK_WIDTH: self._width})
+
+
+def _possible_blocks(table: KeyedTable) -> tuple[int | None, int]:
+    """Width and number of the blocks that a table in one piece would have, however sparse its ids are."""
+    if not table.exists():
+        return None, 1
+    stored, key = table.read(), table.keys[0]
+    if fits_broadcast(stored) or not isinstance(stored.select(key).schema[0].dataType, IntegralType):
+        return None, 1
+    ids, least, greatest = stored.agg(F.count(key), F.min(key), F.max(key)).first()
+    blocks = min(ids // table.rows_per_block, INITIAL_BLOCKS)
+    return (math.ceil((greatest - least + 1) / blocks), blocks) if blocks > 2 else (None, 1)
+
+
+def _block(keys: Sequence[str], width: int) -> Column:
+    """The block of a row's first key column. Rows with a null in the key have one of their own."""
+    number = F.pmod(F.call_function("div", F.col(keys[0]), F.lit(width)), F.lit(MAX_BLOCKS))
+    return F.when(all_present(keys), number.cast("int")).otherwise(-1)
 
 
 def _byte_size(fields: StructType) -> Column:

@@ -1,3 +1,4 @@
+import dataclasses
 import random
 from collections import Counter
 from datetime import date, datetime, time
@@ -11,6 +12,7 @@ from lakelayers.operators.frames import small_frame
 from lakelayers.plans.histories import build_history, open_versions
 from lakelayers.plans.source_tables import Source
 from lakelayers.scratch import materialize
+from lakelayers.session import temporary_settings
 from tests.odd_landing import odd_loads
 from tests.support import bag, landed_frame, nulls_first
 
@@ -80,6 +82,22 @@ def test_stored_runs_equal_one_pass_and_repeating_changes_nothing(spark, warehou
     assert bag(snapshot.update(landed).read()) == finished
 
 
+@pytest.mark.parametrize("broadcast_limit", ["-1", "2000"])
+def test_a_history_in_blocks_equals_one_in_a_piece(spark, warehouse, broadcast_limit):
+    def load(day, ids, flag):
+        stamp = datetime.combine(day, time())
+        return [{"id": key, "flag": flag, "modified_date": stamp, "ingest_date": day} for key in ids]
+
+    loads = [load(DAYS[0], range(1000), True), load(DAYS[1], [998, 1000], False), load(DAYS[2], [5, 998, None], None)]
+    snapshot = Snapshot(dataclasses.replace(warehouse, rows_per_block=100), INCREMENTS)
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        for rows in loads:
+            snapshot.apply(landed_frame(spark, INCREMENTS, rows))
+    assert snapshot.table.partitions(written_after=2) == ["0", "9"]
+    assert bag(snapshot.read(), *VERSION) == replayed(sum(loads, []), full_copies=False)
+    assert snapshot.expire(0, datetime(2024, 2, 1)).read().count() == 1001
+
+
 def test_an_increment_may_come_in_parts(spark, warehouse, records):
     snapshot = Snapshot(warehouse, INCREMENTS)
     last = [record for record in records if record["ingest_date"] == DAYS[-1]]

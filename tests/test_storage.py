@@ -119,28 +119,42 @@ def test_plain_folders_landed_by_other_tools_are_read_with_all_their_columns(spa
     assert bag(read_landing(spark, str(tmp_path))) == Counter([(1, None, MONDAY), (2, "x", TUESDAY)])
 
 
-@pytest.mark.parametrize("broadcast_limit", ["-1", "200"], ids=["whole blocks", "matching rows only"])
-def test_a_batch_rewrites_only_the_blocks_of_its_keys(spark, table, broadcast_limit):
-    keyed = KeyedTable(table, ["id"], rows_per_block=100)
-    merge(keyed, small_frame(spark, [(key, "old") for key in [None, *range(1000)]], "id bigint, value string"))
-    assert len(table.partitions()) == 11
+def values(spark, keys, value):
+    return small_frame(spark, [(key, value) for key in keys], "id bigint, value string")
+
 
-    batch = small_frame(spark, [(950, "new"), (1000, "new"), (None, "new")], "id bigint, value string")
+@pytest.mark.parametrize(("broadcast_limit", "handed_out"), [("-1", 101), ("200", 2)])
+def test_after_one_narrow_batch_only_touched_blocks_are_rewritten(spark, table, broadcast_limit, handed_out):
+    keyed = KeyedTable(table, ["id"], rows_per_block=100)
     with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
-        assert keyed.touched_by(batch).rows.count() == {"-1": 101, "200": 2}[broadcast_limit]
+        merge(keyed, values(spark, [None, *range(1000)], "old"))
+        merge(keyed, values(spark, [999], "old"))
+        assert len(table.partitions()) == 11
+
+        batch = values(spark, [950, 1000, None], "new")
+        assert keyed.touched_by(batch).rows.count() == handed_out
         merge(keyed, batch)
-    assert table.partitions(written_after=1) == ["-1", "10", "9"]
+    assert table.partitions(written_after=2) == ["-1", "10", "9"]
     kept = [(key, "old") for key in [None, *range(1000)] if key != 950]
     assert bag(keyed.read()) == Counter(kept) + bag(batch)
 
 
-def test_sparse_ids_do_not_scatter_a_table_over_folders(spark, table):
-    keyed = KeyedTable(table, ["id"], rows_per_block=500)
-    merge(keyed, spark.range(1000).select(F.xxhash64("id").alias("id"), F.lit("x").alias("value")))
-    assert len(table.partitions()) <= 3 and keyed.read().count() == 1000
+def test_scattered_batches_leave_a_table_in_one_piece(spark, table, large_table_plans):
+    keyed = KeyedTable(table, ["id"], rows_per_block=100)
+    merge(keyed, values(spark, range(1000), "old"))
+    merge(keyed, values(spark, range(0, 1000, 50), "new"))
+    assert table.partition_column() is None
+    assert bag(keyed.read(), "value") == {("old",): 980, ("new",): 20}
+
+
+def test_sparse_ids_do_not_scatter_a_table_over_folders(spark, table, large_table_plans):
+    keyed, ids = KeyedTable(table, ["id"], rows_per_block=250), range(-(2**63), 2**63, 2**54)
+    merge(keyed, values(spark, ids, "old"))
+    merge(keyed, values(spark, [2**63 - 1], "new"))
+    assert 3 <= len(table.partitions()) <= 5 and keyed.read().count() == len(ids) + 1
 
 
-def test_text_keys_can_be_merged_too(spark, table):
+def test_text_keys_can_be_merged_too(spark, table, large_table_plans):
     keyed = KeyedTable(table, ["id"])
     for rows in ([("a", "old"), ("b", "old")], [("b", "new")]):
         merge(keyed, small_frame(spark, rows, "id string, value string"))
