@@ -14,6 +14,8 @@ from lakelayers.operators.cleaning import require_columns
 from lakelayers.plans.gold import orders
 
 RECENT_DAYS = 183
+# The days between orders that are assumed for a customer until their own orders show otherwise.
+ASSUMED_GAP_DAYS = 90
 
 
 def dated_orders(sales: DataFrame) -> DataFrame:
@@ -45,7 +47,10 @@ def past_and_outcome(dated: DataFrame, cutoff: date, end: date) -> DataFrame:
         F.bool_or(~past).alias("bought_again"),
         sum_or_zero(F.when(~past, revenue)).alias("actual_revenue"),
     )
-    return per_customer.where(F.col("order_count") > 0)
+    silence = F.col("days_since_last_order")
+    usual_gap = (F.col("days_since_first_order") - silence + ASSUMED_GAP_DAYS) / F.col("order_count")
+    pace = {"usual_gap_days": usual_gap, "missed_orders": silence / usual_gap}
+    return per_customer.where(F.col("order_count") > 0).withColumns(pace)
 
 
 def log_scale(measure: Column | str) -> Column:

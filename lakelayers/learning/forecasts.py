@@ -18,7 +18,15 @@ from pyspark.sql import functions as F
 from lakelayers.learning.features import dated_orders, log_scale, past_and_outcome
 from lakelayers.scratch import materialize, materialize_observing
 
-FEATURES = ("days_since_last_order", "days_since_first_order", "order_count", "recent_order_count", "past_revenue")
+FEATURES = (
+    "days_since_last_order",
+    "days_since_first_order",
+    "order_count",
+    "recent_order_count",
+    "past_revenue",
+    "usual_gap_days",
+    "missed_orders",
+)
 # Just enough to keep the fit defined when features are constant or separate the outcomes perfectly.
 RIDGE_PENALTY = 1e-3
 
