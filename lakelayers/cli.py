@@ -92,7 +92,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _refresh(call: Call) -> int:
-    """Run the daily job, from landed files to checked gold tables."""
+    """Run the daily job, from landed files to checked gold tables, and list all rules that stand failed."""
     warehouse = call.open_warehouse()
     _show(refresh.refresh(call.open_landing(), warehouse, call.at, call.only))
     return _verdict(warehouse.table(OPERATIONS, checks.RESULTS_TABLE).read(), "fail")

@@ -10,6 +10,7 @@ from functools import partial
 from itertools import chain
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from lakelayers.concurrency import together
 from lakelayers.jobs.build import LAYER_MODELS
@@ -72,14 +73,22 @@ def check_warehouse(
     def store_freshness() -> None:
         # Bronze keeps each key's newest row, so it has the newest stamp of all landed rows in far fewer of them.
         if tables := {source.landed_name: rows for source, rows in ingested.items()}:
-            warehouse.table(OPERATIONS, FRESHNESS_TABLE).replace(check_freshness(tables, MODIFIED_DATE, at))
+            _store_findings(warehouse, FRESHNESS_TABLE, check_freshness(tables, MODIFIED_DATE, at), tables)
 
     _, *outcomes = together(warehouse.spark, store_freshness, *(partial(evaluate, tables) for tables in suites))
     report = _report(warehouse.spark, list(chain.from_iterable(outcomes)))
-    warehouse.table(OPERATIONS, RESULTS_TABLE).replace(report.results.coalesce(1))
+    _store_findings(warehouse, RESULTS_TABLE, report.results, list(chain.from_iterable(suites)))
     return report
 
 
+def _store_findings(warehouse: Warehouse, name: str, findings: DataFrame, checked: Collection[str]) -> None:
+    """Replace the few rows about the ``checked`` tables, and keep those about the others."""
+    table = warehouse.table(OPERATIONS, name)
+    if table.exists():
+        findings = findings.unionByName(table.read().where(~F.col("table_name").isin(*checked)))
+    table.replace(findings.coalesce(1))
+
+
 def _report(spark: SparkSession, outcomes: Sequence[Row]) -> CheckReport:
     failed = [(row.table_name, row.column_name, row.rule_name) for row in outcomes if row.failures]
     if failed:

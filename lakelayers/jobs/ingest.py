@@ -63,6 +63,7 @@ def ingest_table(
     known = table.properties() if new_loads_only else {}
     landed, progress = unread_loads(landing.read(source.name), known)
     if landed is None:
+        table.storage.register()
         log.info("Nothing new for %s", source.name)
     else:
         merge_loads(table, bronze.with_audit(landed, landing.path(source.name), at), new_loads_only, progress)

@@ -48,7 +48,10 @@ class Snapshot:
             last_load = self.last_load()
             return self.apply(landed.where(F.col(INGEST_DATE) > last_load) if last_load else landed)
         unread, progress = unread_loads(landed, self.table.properties())
-        return self if unread is None else self.apply(unread, progress)
+        if unread is not None:
+            return self.apply(unread, progress)
+        self.table.register()
+        return self
 
     def apply(self, rows: DataFrame, properties: Mapping[str, object] | None = None) -> Snapshot:
         """Continue the history with these loads. One that is older than the history is refused, never skipped.
@@ -58,6 +61,7 @@ class Snapshot:
         touched = None if self.source.full_copies else self._by_key.touched_by(rows)
         loads, last_load = touched.loads if touched else load_dates(rows), self.last_load()
         if not loads and self.table.exists():
+            self.table.register()
             return self
         if last_load and (loads[0] < last_load if touched else loads[0] <= last_load):
             raise ValueError(f"The load of {loads[0]} cannot follow that of {last_load} in {self.table.path}.")

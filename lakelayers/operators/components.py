@@ -33,7 +33,7 @@ def connected_groups(nodes: DataFrame, key: str, links: DataFrame) -> DataFrame:
 
     ``links`` has two columns of keys of ``nodes``, in either order. A node without links is a group of one.
     """
-    stars = _contract(links)
+    stars = _as_stars(links)
     sizes = stars.groupBy("low").agg((F.count("*") + 1).alias("group_size"))
     members = lookup_join(stars, sizes, ["low"], "inner", spread_by=["high"], census=stars)
     grouped = members.unionByName(sizes.withColumn("high", F.col("low"))).withColumnRenamed("high", key)
@@ -44,7 +44,7 @@ def connected_groups(nodes: DataFrame, key: str, links: DataFrame) -> DataFrame:
     )
 
 
-def _contract(links: DataFrame) -> DataFrame:
+def _as_stars(links: DataFrame) -> DataFrame:
     ends = links.columns
     ordered = links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"), F.lit(True).alias("moved"))
     links, _ = _settle(ordered.where(F.col("high") != F.col("low")))

@@ -9,16 +9,7 @@ from pyspark.sql import DataFrame
 from lakelayers.operators.merge import upsert
 from lakelayers.plans import bronze, silver
 from lakelayers.plans.histories import open_versions
-from lakelayers.plans.source_tables import (
-    CUSTOMER,
-    MODELLED_SOURCES,
-    ORDER_HEADER,
-    ORDER_LINE,
-    PRODUCT,
-    RECENCY,
-    SOURCES,
-    Source,
-)
+from lakelayers.plans.source_tables import CUSTOMER, ORDER_HEADER, ORDER_LINE, PRODUCT, RECENCY, SOURCES, Source
 from lakelayers.queries.timeline import RUN_AT
 from lakelayers.sources.landing import Landing
 

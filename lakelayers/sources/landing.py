@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakelayers.operators.schemas import align_to
+from lakelayers.sources.folders import Folder
 from lakelayers.sources.tables import StoredTable
 
 INGEST_DATE = "ingest_date"
@@ -38,6 +39,8 @@ def land(rows: DataFrame, path: str, day: date | None = None) -> None:
     The rebalance gives a small day one file and splits a large one, such as the first load, over many tasks.
     """
     table = StoredTable(rows.sparkSession, path)
+    if any(not name.startswith("write=") for name in Folder(table.spark, path).names("[!_.]*")):
+        raise ValueError(f"{path} holds files landed by another tool, which readers would no longer see.")
     if day is None:
         table.replace_partitions(rows.hint("rebalance", INGEST_DATE), INGEST_DATE)
     else:

@@ -142,7 +142,12 @@ class StoredTable:
         return self._repoint(self._existing(), properties)
 
     def register(self) -> None:
-        """Declare the table in the catalog, creating its namespace if that is missing. Every write does this."""
+        """Declare a named table in the catalog, creating its namespace if that is missing.
+
+        Every write ends with this. So should a run that finds nothing to write, in case the last one died just before.
+        """
+        if not self.name:
+            return
         current = self._existing()
         paths = self._paths(current)
         catalog.create_namespace(self.spark, self.name.rpartition(".")[0], self.path.rpartition("/")[0])
@@ -214,8 +219,7 @@ class StoredTable:
             properties={**current.properties, **(properties or {})},
         )
         self._pointers.create_text(f"{pointer.number:010d}.json", json.dumps(dataclasses.asdict(pointer)))
-        if self.name:
-            self.register()
+        self.register()
         return self
 
 

@@ -12,7 +12,10 @@ BATCH_ID = "batch_id"
 
 
 def stream_landed(spark: SparkSession, path: str, source: Source, files_per_batch: int | None = None) -> DataFrame:
-    """The rows of each Parquet file that appears under ``path``, oldest file first, in the source's schema."""
+    """The rows of each Parquet file that appears under ``path``, oldest file first, in the source's schema.
+
+    A stream cannot take back what it has read, so a day that is landed anew arrives as further rows.
+    """
     reader = spark.readStream.schema(source.landed_schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

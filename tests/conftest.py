@@ -1,32 +1,46 @@
+import multiprocessing
 import os
+from collections import defaultdict
 from pathlib import Path
 
 import pytest
 
-from lakelayers.session import build_session, temporary_settings
+from lakelayers.session import temporary_settings
 from lakelayers.sources.warehouse import Warehouse
 from tests.odd_landing import write_odd_landing
-from tests.support import NO_BROADCAST
+from tests.sessions import run_queries, start_session
+from tests.support import NO_BROADCAST, QUERY_SETTINGS
 
-# Thousands of tiny jobs are over before the optimizing compiler would pay off.
-JAVA_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
+def pytest_collection_modifyitems(items):
+    """The tests of whole queries go last, so that all others run while their results are being computed."""
+    items.sort(key=lambda item: "result" in item.fixturenames)
+
+
+@pytest.fixture(scope="session", autouse=True)
+def query_runs(request, tmp_path_factory):
+    """Starts the selected queries at once, in one process per landing area."""
+    selected = defaultdict(list)
+    for item in request.session.items:
+        if "result" in item.fixturenames:
+            selected[item.callspec.params["data"]].append(item.callspec.params["name"])
+    if not selected:
+        yield {}
+        return
+
+    landings = request.getfixturevalue("landings")
+    with multiprocessing.get_context("spawn").Pool(len(selected), maxtasksperchild=1) as pool:
+
+        def start(data):
+            folder = tmp_path_factory.mktemp(data)
+            return pool.apply_async(run_queries, (selected[data], landings[data], folder, QUERY_SETTINGS[data]))
+
+        yield {data: start(data) for data in selected}
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = build_session(
-        "local[*]",
-        {
-            "spark.sql.shuffle.partitions": "8",
-            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
-            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
-            "spark.ui.showConsoleProgress": "false",
-            "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": JAVA_OPTIONS,
-        },
-    )
-    session.sparkContext.setLogLevel("OFF")
-    return session
+    return start_session(tmp_path_factory.mktemp("spark"))
 
 
 @pytest.fixture(scope="session")
@@ -42,6 +56,11 @@ def odd_landing(tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def landings(data_root, odd_landing):
+    return {"sample": str(data_root / "sf0.001"), "odd": odd_landing}
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"), namespace_prefix=None)

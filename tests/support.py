@@ -12,6 +12,8 @@ from lakelayers.operators.frames import small_frame
 from lakelayers.plans.source_tables import DELIVERY_COLUMNS
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+# The settings under which whole queries run, by landing area.
+QUERY_SETTINGS = {"sample": {}, "odd": {**NO_BROADCAST, "spark.sql.session.timeZone": "America/Los_Angeles"}}
 
 
 def bag(rows, *columns):

@@ -4,13 +4,12 @@ Each runs on the sample tables, and on the odd landing area with the plans of la
 """
 
 import math
-from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from lakelayers.queries import expected_sql
 from lakelayers.queries.index import QUERIES
-from tests.support import NO_BROADCAST, assert_matches_sql, sql_over
+from tests.support import QUERY_SETTINGS, assert_matches_sql, sql_over
 
 OPEN_RESULTS = {
     "approx_column_stats",
@@ -25,7 +24,6 @@ OPEN_RESULTS = {
     "product_recommendations",
     "repeat_purchase_scores",
 }
-SETTINGS = {"sample": {}, "odd": {**NO_BROADCAST, "spark.sql.session.timeZone": "America/Los_Angeles"}}
 
 SALES = f"({expected_sql('silver_salesorder')})"
 RFM_MEASURES = f"""
@@ -37,33 +35,20 @@ AROUND_MIDYEAR = f"""(
     SELECT *, order_date < DATE '2024-07-01' AS past FROM {SALES} WHERE order_date <= DATE '2024-12-31'
 )"""
 
-pytestmark = pytest.mark.parametrize("data", SETTINGS)
+pytestmark = pytest.mark.parametrize("data", QUERY_SETTINGS)
 
 
 @pytest.fixture(scope="module")
-def landings(data_root, odd_landing):
-    return {"sample": str(data_root / "sf0.001"), "odd": odd_landing}
-
-
-@pytest.fixture(scope="module")
-def runs(request, spark, landings):
-    """Starts all selected queries, several at a time and each in its own session: one alone leaves most cores idle."""
-
-    def run(data, name):
-        session = spark.newSession()
-        for key, value in SETTINGS[data].items():
-            session.conf.set(key, value)
-        return QUERIES[name](session, landings[data]).toArrow()
-
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
-    pool = ThreadPoolExecutor(4)
-    yield {(case["data"], case["name"]): pool.submit(run, case["data"], case["name"]) for case in selected}
-    pool.shutdown(cancel_futures=True)
+def outcomes(query_runs):
+    return {data: run.get(timeout=3600) for data, run in query_runs.items()}
 
 
 @pytest.fixture
-def result(runs, data, name):
-    return runs[data, name].result()
+def result(outcomes, data, name):
+    outcome = outcomes[data][name]
+    if isinstance(outcome, str):
+        pytest.fail(outcome, pytrace=False)
+    return outcome
 
 
 @pytest.fixture

@@ -87,6 +87,13 @@ def test_a_clean_refresh_stores_every_table_under_its_name(spark, site, call):
         assert len(spark.table(warehouse.qualified_name(layer, name)).collect()) == 1
 
 
+def test_a_run_with_nothing_new_still_restores_a_lost_name(spark, site, call):
+    history = site[1].table("snapshots", "customer_snapshot")
+    spark.sql(f"DROP TABLE {history.name}")
+    assert call("refresh {landing} {warehouse} --only customer_snapshot") == 0
+    assert spark.table(history.name).count() == 1 and history.last_write() == 1
+
+
 def test_a_clean_refresh_stores_its_checks_and_ends_with_upkeep(site, call):
     warehouse = site[1]
     assert bag(warehouse.table("operations", "check_results").read(), "check_status") == {("pass",): 124}

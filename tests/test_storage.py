@@ -117,6 +117,8 @@ def test_plain_folders_landed_by_other_tools_are_read_with_all_their_columns(spa
     small_frame(spark, [(1,)], "id int").write.parquet(f"{tmp_path}/ingest_date={MONDAY}")
     small_frame(spark, [(2, "x")], "id int, label string").write.parquet(f"{tmp_path}/ingest_date={TUESDAY}")
     assert bag(read_landing(spark, str(tmp_path))) == Counter([(1, None, MONDAY), (2, "x", TUESDAY)])
+    with pytest.raises(ValueError, match="landed by another tool"):
+        land(small_frame(spark, [(3,)], "id int"), str(tmp_path), TUESDAY)
 
 
 def values(spark, keys, value):
