@@ -1,4 +1,4 @@
-"""Conditions and labels over several columns."""
+"""Conditions and labels over several columns, and quoting for SQL text."""
 
 from __future__ import annotations
 
@@ -15,6 +15,14 @@ def as_column(column: Column | str) -> Column:
     return F.col(column) if isinstance(column, str) else column
 
 
+def quote_name(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def quote_text(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.and_, conditions, F.lit(True))
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakelayers.functions.columns import all_of
+from lakelayers.functions.columns import all_of, quote_name, quote_text
 from lakelayers.functions.money import sum_or_zero
 from lakelayers.operators.frames import small_frame, union_padded
 
@@ -24,10 +24,10 @@ def exact_column_stats(rows: DataFrame) -> DataFrame:
     with one slot per data type, are counted by value before the shuffle, and everything follows from those counts.
     """
     slots = {data_type: f"_slot{n}" for n, data_type in enumerate(dict.fromkeys(f.dataType for f in rows.schema))}
-    cells = []
+    nulls, cells = {kind: F.lit(None).cast(kind) for kind in slots}, []
     for position, column in enumerate(rows.schema):
         cells.append(F.lit(position))
-        cells.extend(F.col(column.name) if column.dataType == kind else F.lit(None).cast(kind) for kind in slots)
+        cells.extend(F.col(column.name) if column.dataType == kind else nulls[kind] for kind in slots)
     stacked = rows.select(F.stack(F.lit(len(rows.columns)), *cells).alias("_position", *slots.values()))
     values = stacked.groupBy(*stacked.columns).count()
 
@@ -59,12 +59,11 @@ def approximate_column_stats(rows: DataFrame) -> DataFrame:
     Those are merged in two steps, since the sketches of a million scan tasks would be gigabytes for a single one.
     """
     summaries = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.count(name).alias("filled"),
-            F.hll_sketch_agg(F.when(F.isnotnull(name), F.xxhash64(name)), SKETCH_BITS).alias("sketch"),
+        F.expr(
+            f"named_struct('column_name', {quote_text(name)}, 'filled', count({column}), "
+            f"'sketch', hll_sketch_agg(if({column} IS NULL, NULL, xxhash64({column})), {SKETCH_BITS}))"
         )
-        for name in rows.columns
+        for name, column in zip(rows.columns, map(quote_name, rows.columns))
     ]
     partial = (
         rows.withColumn("_part", F.spark_partition_id() % _MERGE_TASKS)

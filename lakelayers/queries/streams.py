@@ -30,8 +30,9 @@ def stream_monthly_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_drop_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivered state of an order line, passed on exactly once."""
-    job = DistinctDeliveries(Warehouse.scratch(spark))
-    replay_loads(Landing(spark, data_dir), [ORDER_LINE], job.start)
+    landing = Landing(spark, data_dir)
+    job = DistinctDeliveries(Warehouse.scratch(spark), expected_rows=ORDER_LINE.landed(landing).count())
+    replay_loads(landing, [ORDER_LINE], job.start)
     return job.read()
 
 

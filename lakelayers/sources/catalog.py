@@ -7,13 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
-
-def quote_name(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
-
-
-def quote_text(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+from lakelayers.functions.columns import quote_name, quote_text
 
 
 def create_namespace(spark: SparkSession, name: str, location: str) -> None:

@@ -21,6 +21,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from lakelayers.functions.columns import quote_name
 from lakelayers.functions.dates import run_time
 from lakelayers.operators.frames import empty_frame
 from lakelayers.operators.schemas import align_to, widen_schema
@@ -85,7 +86,7 @@ class StoredTable:
         if not current.partition_by:
             return self.spark.read.schema(schema).parquet(*paths)
         rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
-        return rows.selectExpr(*map(catalog.quote_name, schema.names))
+        return rows.selectExpr(*map(quote_name, schema.names))
 
     def files(self, partitions: Iterable[object] | None = None) -> DataFrame:
         """``path`` and ``length`` of each current data file."""

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from lakelayers.functions.dates import at_time_of_day, hours_between
 from lakelayers.jobs.snapshots import Snapshot
 from lakelayers.operators.quality import freshness_status
+from lakelayers.operators.skew import shuffle_partitions
 from lakelayers.plans.histories import LOAD_TIME
 from lakelayers.plans.source_tables import MODIFIED_DATE, ORDER_LINE
 from lakelayers.session import temporary_settings
@@ -27,6 +28,7 @@ DISK_STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+ROWS_PER_STATE_STORE = 1_000_000
 
 NULL_COUNTS = {
     "null_line_ids": "sales_order_detail_id",
@@ -41,11 +43,18 @@ class DistinctDeliveries:
 
     That promise means remembering every state for good, so the state store lives on disk. Spark shuffles all rows of a
     stream to their state, so neighbouring copies are dropped beforehand, lest a flood of them meet in one task.
+
+    Every state store costs time in every batch, and their number is fixed by the first start. There is one per shuffle
+    partition, or fewer if ``expected_rows`` shows that so many would have little to hold.
     """
 
-    def __init__(self, warehouse: Warehouse, name: str = "salesorderdetail_states"):
+    def __init__(self, warehouse: Warehouse, name: str = "salesorderdetail_states", expected_rows: int | None = None):
         self.warehouse = warehouse
         self.name = name
+        self.stores = shuffle_partitions(warehouse.spark)
+        if expected_rows is not None:
+            cores = warehouse.spark.sparkContext.defaultParallelism
+            self.stores = min(self.stores, max(cores, expected_rows // ROWS_PER_STATE_STORE))
         self.path = warehouse.table(BRONZE, name).path
 
     def start(self, lines: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -56,7 +65,8 @@ class DistinctDeliveries:
         states = lines.drop(INGEST_DATE)
         distinct = states.mapInArrow(drop_nearby_copies, states.schema).dropDuplicates()
         writer = distinct.writeStream.format("parquet").option("path", self.path)
-        with temporary_settings(lines.sparkSession, DISK_STATE_SETTINGS):
+        settings = {**DISK_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(self.stores)}
+        with temporary_settings(lines.sparkSession, settings):
             return start(writer, self.warehouse, self.name, interval)
 
     def read(self) -> DataFrame:
