@@ -3,7 +3,7 @@
 A product's probability is its share of the customer's own purchases, after adding imaginary purchases that follow what
 their *taste group* buys and what everybody buys. The groups are communities in the graph of customers and products,
 found by label propagation. How many imaginary purchases to add is learned too: the amounts are those under which the
-latest months' purchases are most likely, given the months before.
+latest months' purchases are most likely, given the months before. The groups are then learned anew from all purchases.
 
 No step pairs products with each other or scores the whole catalogue per customer, and yet the top ``k`` is exact.
 Products that a customer has not bought rank the same for the whole group, so the group's top ``k`` and the customer's
@@ -18,7 +18,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakelayers.functions.columns import as_column
+from lakelayers.functions.columns import as_column, constant_array
 from lakelayers.operators.cleaning import require_columns, top_per_key
 from lakelayers.operators.frames import side_by_side
 from lakelayers.operators.joins import lookup_join
@@ -40,7 +40,10 @@ def on_sale(products: DataFrame, day: date) -> DataFrame:
 
 
 def product_recommendations(sales: DataFrame, products: DataFrame, as_of: date, k: int = 10) -> DataFrame:
-    """The ``k`` most probable products on sale at ``as_of`` for each customer who bought anything before that day."""
+    """The ``k`` most probable products on sale at ``as_of`` for each customer with a sale not known to be later.
+
+    A customer of whom no dated purchase of a known product is on record gets the best sellers.
+    """
     lines = sales.where((F.col("order_date") < as_of) & (F.coalesce("order_qty", F.lit(1)) > 0))
     held_out = F.col("order_date") >= as_of - timedelta(days=HELD_OUT_DAYS)
     bought = materialize(
@@ -52,13 +55,11 @@ def product_recommendations(sales: DataFrame, products: DataFrame, as_of: date,
     )
 
     earlier = _Purchases(bought.select(CUSTOMER, PRODUCT, F.col("earlier").alias("orders")))
-    own_groups = earlier.popularity.select(PRODUCT, F.col(PRODUCT).alias(GROUP), "mass")
-    product_groups = earlier.adopt(PRODUCT, earlier.adopt(CUSTOMER, own_groups))
-    strengths = _best_strengths(earlier, earlier.adopt(CUSTOMER, product_groups), bought)
+    strengths = _best_strengths(earlier, earlier.customer_groups(), bought)
 
     everything = _Purchases(bought.select(CUSTOMER, PRODUCT, (F.col("earlier") + F.col("later")).alias("orders")))
-    offered = on_sale(products, as_of).select(PRODUCT)
-    return _top_products(everything, everything.adopt(CUSTOMER, product_groups), offered, strengths, k)
+    buyers = sales.where(~(F.col("order_date") >= as_of).eqNullSafe(True)).select(CUSTOMER).distinct()
+    return _top_products(everything, buyers, on_sale(products, as_of).select(PRODUCT), strengths, k)
 
 
 class _Purchases:
@@ -73,6 +74,11 @@ class _Purchases:
         self.edges = edges.withColumn("mass", F.col("mass") / (sums["mass"] or 1.0))
         self.popularity = self.edges.groupBy(PRODUCT).agg(F.sum("mass").alias("mass"))
 
+    def customer_groups(self) -> DataFrame:
+        """The taste group of every customer, starting from one group per product."""
+        own_groups = self.popularity.select(PRODUCT, F.col(PRODUCT).alias(GROUP), "mass")
+        return self.adopt(CUSTOMER, self.adopt(PRODUCT, self.adopt(CUSTOMER, own_groups)))
+
     def adopt(self, side: str, neighbours: DataFrame) -> DataFrame:
         """Give each node of one side the group that is most over-represented among its neighbours, and its mass."""
         other = PRODUCT if side == CUSTOMER else CUSTOMER
@@ -108,14 +114,15 @@ def _best_strengths(earlier: _Purchases, customer_groups: DataFrame, bought: Dat
 
 
 def _top_products(
-    purchases: _Purchases, customer_groups: DataFrame, offered: DataFrame, strengths: tuple[float, float], k: int
+    purchases: _Purchases, buyers: DataFrame, offered: DataFrame, strengths: tuple[float, float], k: int
 ) -> DataFrame:
+    customer_groups = purchases.customer_groups()
     popular = materialize(purchases.popularity.join(offered, PRODUCT, "semi"))
-    best_sellers = [row[PRODUCT] for row in popular.orderBy(_stable("mass").desc(), PRODUCT).take(k)]
+    best = popular.orderBy(_stable("mass").desc(), PRODUCT).take(k)
+    best_sellers = constant_array([row[PRODUCT] for row in best], "bigint")
 
     # What a group never bought can reach its top k only by popularity.
-    best_seller = F.explode(F.lit(best_sellers).cast("array<bigint>"))
-    unbought = customer_groups.select(GROUP).distinct().withColumn(PRODUCT, best_seller)
+    unbought = customer_groups.select(GROUP).distinct().withColumn(PRODUCT, F.explode(best_sellers))
     shares = purchases.group_shares(customer_groups)
     contenders = side_by_side([GROUP, PRODUCT], shares, unbought)
     priors = lookup_join(contenders, popular, [PRODUCT], "inner", spread_by=[GROUP], census=shares)
@@ -135,7 +142,15 @@ def _top_products(
         )
     )
     ranked = top_per_key(scored, [CUSTOMER], [_stable("probability").desc(), F.asc(PRODUCT)], k, "recommendation_rank")
-    return ranked.select(CUSTOMER, "recommendation_rank", PRODUCT, "probability", "bought_before")
+    strangers = buyers.join(customer_groups, CUSTOMER, "anti").select(CUSTOMER, F.posexplode(best_sellers))
+    by_default = strangers.select(
+        CUSTOMER,
+        (F.col("pos") + 1).alias("recommendation_rank"),
+        F.col("col").alias(PRODUCT),
+        constant_array([row["mass"] for row in best], "double")[F.col("pos")].alias("probability"),
+        F.lit(False).alias("bought_before"),
+    )
+    return by_default.unionByName(ranked)
 
 
 def _prior(strengths: tuple[float, float]) -> Column:

@@ -16,6 +16,7 @@ from lakelayers.operators.frames import small_frame
 from lakelayers.queries import inputs
 from lakelayers.scratch import materialize
 from lakelayers.sources.landing import Landing
+from tests.support import sparse_frame
 
 SALES_SCHEMA = (
     "sales_order_id bigint, customer_id bigint, order_date date, "
@@ -120,13 +121,29 @@ def test_recommendations_beat_the_best_sellers_on_held_out_purchases(shop):
     recommended = local(product_recommendations(sales, products, CUTOFF))
     lines = local(sales.dropna(subset=["order_date", "product_id"]))
     later = lines[lines.order_date >= CUTOFF][["customer_id", "product_id"]].drop_duplicates()
-    later = later[later.customer_id.isin(recommended.customer_id)]
+    buyers = set(lines[lines.order_date < CUTOFF].customer_id)
+    assert buyers <= set(recommended.customer_id)
+    later = later[later.customer_id.isin(buyers)]
     best_sellers = lines[lines.order_date < CUTOFF].groupby("product_id").customer_id.nunique().nlargest(10).index
 
     assert (recommended.groupby("customer_id").size() == 10).all()
     assert len(later.merge(recommended)) > 1.2 * later.product_id.isin(best_sellers).sum()
 
 
+def test_every_buyer_of_a_new_shop_gets_recommendations(spark, made_up_shop):
+    yesterday = END - timedelta(days=1)
+    sales = sparse_frame(
+        spark,
+        dict(small_frame(spark, [], SALES_SCHEMA).dtypes),
+        [
+            {"customer_id": customer, "sales_order_id": customer, "order_date": yesterday, "product_id": product}
+            for customer, product in [(1, 1), (2, 2), (3, None)]
+        ],
+    )
+    recommended = local(product_recommendations(sales, made_up_shop[1], END))
+    assert sorted(recommended.customer_id) == [1, 1, 2, 2, 3, 3]
+
+
 @pytest.mark.parametrize("lines", [[], [(1, 1, OPENING, 1, 1, Decimal(1))]], ids=["no sales", "one sale"])
 def test_too_little_data_is_no_error(spark, made_up_shop, lines):
     sales = small_frame(spark, lines, SALES_SCHEMA)
