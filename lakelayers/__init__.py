@@ -1,3 +1,3 @@
 """A layered sales warehouse (bronze, history, silver, gold) built from plain Spark jobs over Parquet."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

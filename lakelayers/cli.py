@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import json
 import logging
+import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from pathlib import Path
@@ -14,6 +15,8 @@ from pyspark.sql import functions as F
 
 from lakelayers.functions.dates import run_time
 from lakelayers.jobs import build, checks, extract, feeds, ingest, intake, layout, maintenance, refresh, snapshots
+from lakelayers.jobs.models import BACKFILL_MODELS
+from lakelayers.jobs.project import BUILT_IN
 from lakelayers.operators.quality import check_freshness, row_counts
 from lakelayers.plans.histories import snapshot_name
 from lakelayers.plans.source_tables import (
@@ -28,7 +31,7 @@ from lakelayers.queries.index import QUERIES
 from lakelayers.session import build_session
 from lakelayers.sources.database import Database
 from lakelayers.sources.landing import Landing
-from lakelayers.sources.warehouse import BRONZE, LAYERS, OPERATIONS, QUARANTINE, SILVER, Warehouse
+from lakelayers.sources.warehouse import BRONZE, LAYERS, OPERATIONS, QUARANTINE, Warehouse
 from lakelayers.streaming.files import stream_landed
 from lakelayers.streaming.lines import DistinctDeliveries, LineHistory, LoadQuality
 from lakelayers.streaming.orders import HeaderIngest, MonthlyOrders
@@ -47,14 +50,19 @@ STREAMS = {
     "sales": (LiveSales, [ORDER_HEADER, ORDER_LINE]),
 }
 
+INCREMENTAL_SOURCES = {source.name: source for source in SOURCES if not source.full_copies}
+
 _OPTIONS = {
     "landing": {"required": True, "help": "folder with one raw_<table>.parquet per source table"},
     "warehouse": {"required": True, "help": "folder of the warehouse"},
     "at": {"type": datetime.fromisoformat, "help": "time of the run, in UTC unless it names a zone (default: now)"},
-    "only": {"nargs": "+", "choices": refresh.TABLE_LAYERS, "metavar": "TABLE", "help": "these tables only"},
+    "only": {"nargs": "+", "metavar": "TABLE", "help": "these tables only"},
+    "upstream": {"action": "store_true", "help": "also all tables that those of --only are built from"},
+    "project": {"type": pkgutil.resolve_name, "default": BUILT_IN, "help": "module:name of a Project with your models"},
+    "source": {"required": True, "choices": INCREMENTAL_SOURCES},
     "layer": {"required": True, "choices": LAYERS},
     "table": {"required": True, "help": "name of the table within its layer"},
-    "connection": {"required": True, "type": Path, "help": "JSON file of JDBC options: url, user, password and so on"},
+    "connection": {"required": True, "type": Path, "help": "JSON file of JDBC options (url, user...) and split_columns"},
     "db-schema": {"help": "read only this schema of the database"},
     "folder": {"required": True, "help": "folder of the files"},
     "columns": {"default": LINE_CSV_SCHEMA, "help": "names and types, as in SQL (default: those of order lines)"},
@@ -80,7 +88,8 @@ class Call(argparse.Namespace):
 
     def open_database(self) -> Database:
         options = json.loads(self.connection.read_text())
-        return Database(self.spark, options.pop("url"), options)
+        url, split_columns = options.pop("url"), options.pop("split_columns", {})
+        return Database(self.spark, url, options, split_columns=split_columns)
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -92,10 +101,11 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _refresh(call: Call) -> int:
-    """Run the daily job, from landed files to checked gold tables, and list all rules that stand failed."""
+    """Run the daily job, from landed files to checked gold tables, and list all failed rules and stale sources."""
     warehouse = call.open_warehouse()
-    _show(refresh.refresh(call.open_landing(), warehouse, call.at, call.only))
-    return _verdict(warehouse.table(OPERATIONS, checks.RESULTS_TABLE).read(), "fail")
+    only = call.project.with_upstream(call.only) if call.upstream else call.only
+    _show(refresh.refresh(call.open_landing(), warehouse, call.at, only, project=call.project))
+    return max(_stored_verdict(warehouse, checks.RESULTS_TABLE), _stored_verdict(warehouse, checks.FRESHNESS_TABLE))
 
 
 def _extract(call: Call) -> None:
@@ -129,14 +139,21 @@ def _snapshot(call: Call) -> None:
     _show(row_counts(dict(zip(map(snapshot_name, MODELLED_SOURCES), histories))))
 
 
+def _close_deleted(call: Call) -> None:
+    """Close the orders or lines of a history that a Parquet folder with all current keys lacks."""
+    snapshot = snapshots.Snapshot(call.open_warehouse(), INCREMENTAL_SOURCES[call.source])
+    versions = snapshot.reconcile(call.spark.read.parquet(call.folder), call.at).read()
+    _show(versions.groupBy(F.isnull("valid_to").alias("open")).count())
+
+
 def _build(call: Call) -> None:
     """Rebuild the silver or the gold layer from the stored tables upstream of it."""
-    _show(row_counts(build.build_layer(call.open_warehouse(), call.layer, call.at, call.only)))
+    _show(row_counts(build.build_layer(call.open_warehouse(), call.layer, call.at, call.only, call.project)))
 
 
 def _backfill(call: Call) -> None:
     """Rebuild the three narrower silver tables from bronze."""
-    _show(row_counts(build.build_layer(call.open_warehouse(), SILVER, call.at, models=build.BACKFILL_MODELS)))
+    _show(row_counts(build.build_models(call.open_warehouse(), BACKFILL_MODELS, call.at)))
 
 
 def _publish_changes(call: Call) -> None:
@@ -147,20 +164,21 @@ def _publish_changes(call: Call) -> None:
 
 
 def _check(call: Call) -> int:
-    """Evaluate the declared rules on the stored tables."""
-    report = checks.check_warehouse(call.open_landing(), call.open_warehouse(), call.at, call.only)
-    return _verdict(report.results, "fail")
+    """Evaluate the declared rules on the stored tables, and the freshness of their sources."""
+    warehouse = call.open_warehouse()
+    report = checks.check_warehouse(call.open_landing(), warehouse, call.at, call.only, call.project)
+    return max(_verdict(report.results), _stored_verdict(warehouse, checks.FRESHNESS_TABLE))
 
 
 def _freshness(call: Call) -> int:
     """Tell which source tables have had no recent change."""
     landed = {source.landed_name: source.landed(call.open_landing()) for source in SOURCES}
-    return _verdict(check_freshness(landed, MODIFIED_DATE, call.at), "error")
+    return _verdict(check_freshness(landed, MODIFIED_DATE, call.at))
 
 
 def _maintain(call: Call) -> None:
     """Record retention, cluster, collect statistics, and report files and bytes."""
-    _show(maintenance.maintain_tables(call.open_warehouse()))
+    _show(maintenance.maintain_tables(call.open_warehouse(), maintenance.upkeep_of(call.project)))
 
 
 def _compact(call: Call) -> None:
@@ -168,11 +186,6 @@ def _compact(call: Call) -> None:
     _show(layout.file_totals(layout.compact_table(call.open_warehouse().table(call.layer, call.table))))
 
 
-def _expired_files(call: Call) -> None:
-    """List the files that have been out of use for longer than their table's retention. Nothing is deleted."""
-    _deliver(maintenance.expired_files(call.open_warehouse(), call.at), call.output)
-
-
 def _stream(call: Call) -> None:
     """Start or resume a streaming job over the landed files."""
     job, sources = STREAMS[call.job]
@@ -187,20 +200,20 @@ def _query(call: Call) -> None:
 
 
 _COMMANDS: dict[str, tuple[Callable[[Call], int | None], Sequence[str]]] = {
-    "refresh": (_refresh, ["landing", "warehouse", "at", "only"]),
+    "refresh": (_refresh, ["landing", "warehouse", "at", "only", "upstream", "project"]),
     "extract": (_extract, ["connection", "db-schema", "landing", "at"]),
     "copy-database": (_copy_database, ["connection", "db-schema", "folder", "at"]),
     "ingest": (_ingest, ["landing", "warehouse", "at"]),
     "ingest-csv": (_ingest_csv, ["folder", "columns", "warehouse", "table"]),
     "snapshot": (_snapshot, ["landing", "warehouse"]),
-    "build": (_build, ["warehouse", "layer", "at", "only"]),
+    "close-deleted": (_close_deleted, ["source", "folder", "warehouse", "at"]),
+    "build": (_build, ["warehouse", "layer", "at", "only", "project"]),
     "backfill": (_backfill, ["warehouse", "at"]),
     "publish-changes": (_publish_changes, ["landing", "warehouse", "since", "at"]),
-    "check": (_check, ["landing", "warehouse", "at", "only"]),
+    "check": (_check, ["landing", "warehouse", "at", "only", "project"]),
     "freshness": (_freshness, ["landing", "at"]),
-    "maintain": (_maintain, ["warehouse"]),
+    "maintain": (_maintain, ["warehouse", "project"]),
     "compact": (_compact, ["warehouse", "layer", "table"]),
-    "expired-files": (_expired_files, ["warehouse", "at", "output"]),
     "stream": (_stream, ["job", "landing", "warehouse", "interval", "files-per-batch"]),
     "query": (_query, ["name", "landing", "output"]),
 }
@@ -221,12 +234,17 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _verdict(results: DataFrame, bad_status: str) -> int:
+def _stored_verdict(warehouse: Warehouse, name: str) -> int:
+    table = warehouse.table(OPERATIONS, name)
+    return _verdict(table.read()) if table.exists() else 0
+
+
+def _verdict(results: DataFrame) -> int:
     """Print the findings among the results, of which there is one per rule or table."""
     findings = results.where(F.col("check_status") != "pass").collect()
     for finding in findings:
         print(*finding, sep="\t")
-    return BAD_DATA if any(finding.check_status == bad_status for finding in findings) else 0
+    return BAD_DATA if any(finding.check_status != "warn" for finding in findings) else 0
 
 
 def _deliver(rows: DataFrame, output: str | None) -> None:

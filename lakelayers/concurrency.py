@@ -39,6 +39,24 @@ def for_each(
     return [future.result() for future in futures]
 
 
+def commit_in_order(
+    spark: SparkSession,
+    prepare: Callable[[Item], Callable[[], None]],
+    items: Iterable[Item],
+    threads: int = DEFAULT_THREADS,
+) -> None:
+    """Prepare the items side by side, and call the functions that this returns strictly in the items' order.
+
+    All items before the first that fails are committed, and none after it.
+    """
+    pool = ThreadPoolExecutor(threads)
+    try:
+        for prepared in [pool.submit(inheritable_thread_target(spark)(prepare), item) for item in items]:
+            prepared.result()()
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
 def together(spark: SparkSession, *calls: Callable[[], Result]) -> list[Result]:
     """Make all calls at once, and return their results in the same order."""
     return for_each(spark, lambda call: call(), calls, max(1, len(calls)))

@@ -3,104 +3,53 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Collection
-from dataclasses import dataclass
+from collections.abc import Collection, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
 from lakelayers.concurrency import DEFAULT_THREADS, for_each
 from lakelayers.functions.dates import run_time
-from lakelayers.jobs.snapshots import Snapshot
-from lakelayers.plans import bronze, gold, marts, silver
-from lakelayers.plans.source_tables import (
-    ADDRESS,
-    CUSTOMER,
-    CUSTOMER_ADDRESS,
-    ORDER_HEADER,
-    ORDER_LINE,
-    PRODUCT,
-    PRODUCT_MODEL,
-    Source,
-)
-from lakelayers.sources.warehouse import BRONZE, GOLD, SILVER, Warehouse
+from lakelayers.jobs.models import Model, Upstream
+from lakelayers.jobs.project import BUILT_IN, Project
+from lakelayers.sources.warehouse import GOLD, SILVER, Warehouse
 
 log = logging.getLogger(__name__)
 
 
-@dataclass(frozen=True)
-class Upstream:
-    """What a model is built from: the warehouse's stored tables and the time of the run."""
-
-    warehouse: Warehouse
-    at: datetime
-
-    def bronze(self, source: Source) -> DataFrame:
-        """The source's bronze view, which has one row per key."""
-        return bronze.bronze_view(self.warehouse.table(BRONZE, source.name).read(), source, self.at)
-
-    def history(self, source: Source) -> DataFrame:
-        return Snapshot(self.warehouse, source).read()
-
-    def silver(self, name: str) -> DataFrame:
-        return self.warehouse.table(SILVER, f"silver_{name}").read()
-
-
-Models = dict[str, Callable[[Upstream], DataFrame]]
-
-SILVER_MODELS: Models = {
-    "silver_salesorder": lambda up: silver.sales_lines(
-        up.bronze(ORDER_HEADER), up.bronze(ORDER_LINE), up.at, deduplicate=False
-    ),
-    "silver_customer": lambda up: silver.customers(up.bronze(CUSTOMER), up.at, deduplicate=False),
-    "silver_product": lambda up: silver.products(up.bronze(PRODUCT), up.at, deduplicate=False),
-}
-
-GOLD_MODELS: Models = {
-    "gold_customer_lifetime_value": lambda up: gold.customer_lifetime_value(
-        up.silver("salesorder"), up.silver("customer"), up.at.date()
-    ),
-    "fact_sales": lambda up: marts.fact_sales(up.history(ORDER_LINE), up.bronze(PRODUCT), up.bronze(ORDER_HEADER)),
-    "gold_sales_summary": lambda up: gold.sales_summary(up.silver("salesorder")),
-    "gold_product_performance": lambda up: gold.product_performance(up.silver("salesorder"), up.silver("product")),
-    "dim_customer": lambda up: marts.dim_customer(*map(up.history, (CUSTOMER, CUSTOMER_ADDRESS, ADDRESS))),
-    "dim_product": lambda up: marts.dim_product(up.history(PRODUCT), up.history(PRODUCT_MODEL)),
-}
-
-BACKFILL_MODELS: Models = {
-    "salesorder": lambda up: silver.backfill_sales_lines(
-        up.bronze(ORDER_HEADER), up.bronze(ORDER_LINE), up.at, deduplicate=False
-    ),
-    "customer": lambda up: silver.backfill_customers(up.bronze(CUSTOMER), up.at, deduplicate=False),
-    "product": lambda up: silver.backfill_products(up.bronze(PRODUCT), up.at, deduplicate=False),
-}
-
-LAYER_MODELS = {SILVER: SILVER_MODELS, GOLD: GOLD_MODELS}
-
-
 def build_layer(
     warehouse: Warehouse,
     layer: str,
     at: datetime | None = None,
     only: Collection[str] | None = None,
-    models: Models | None = None,
+    project: Project = BUILT_IN,
     threads: int = DEFAULT_THREADS,
 ) -> dict[str, DataFrame]:
-    """Replace data and schema of a layer's tables, or ``only`` some of them, and return them by name.
+    """:func:`build_models` for a layer of the project, or for ``only`` some of its tables."""
+    if layer not in (SILVER, GOLD):
+        raise ValueError(f"Only {SILVER} and {GOLD} are built from models, not {layer}.")
+    selected = project.select(only)
+    models = [model for model in project.models.values() if model.layer == layer and model.name in selected]
+    return build_models(warehouse, models, at, threads)
+
+
+def build_models(
+    warehouse: Warehouse, models: Sequence[Model], at: datetime | None = None, threads: int = DEFAULT_THREADS
+) -> dict[str, DataFrame]:
+    """Replace data and schema of the models' tables, and return them by name.
 
-    ``models`` takes the place of the layer's usual ones, for a backfill or for models of your own. They run side by
-    side, so none may read another.
+    They run side by side, except that one which reads an earlier one waits for it.
     """
-    if models is None and layer not in LAYER_MODELS:
-        raise ValueError(f"Only {' and '.join(LAYER_MODELS)} are built from models, not {layer}.")
-    upstream = Upstream(warehouse, run_time(at))
-    models = LAYER_MODELS[layer] if models is None else models
-    names = [name for name in models if only is None or name in only]
+    upstream, built = Upstream(warehouse, run_time(at)), {}
 
-    def build(name: str) -> DataFrame:
-        return warehouse.store(layer, name, models[name](upstream))
+    def build(model: Model) -> tuple[str, DataFrame]:
+        return model.name, warehouse.store(model.layer, model.name, model.definition(upstream))
 
-    return dict(zip(names, for_each(warehouse.spark, build, names, threads)))
+    while waiting := [model for model in models if model.name not in built]:
+        names = [model.name for model in waiting]
+        ready = [model for place, model in enumerate(waiting) if not set(model.inputs) & set(names[:place])]
+        built.update(for_each(warehouse.spark, build, ready, threads))
+    return built
 
 
 def store_backfill(warehouse: Warehouse, name: str, rows: DataFrame) -> DataFrame:

@@ -13,15 +13,14 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from lakelayers.concurrency import together
-from lakelayers.jobs.build import LAYER_MODELS
-from lakelayers.jobs.ingest import latest_ingested_loads
+from lakelayers.jobs.project import BUILT_IN, Project
 from lakelayers.operators.frames import small_frame
 from lakelayers.operators.quality import Rules, check_freshness, run_checks
 from lakelayers.plans.bronze import bronze_view, view_name
-from lakelayers.plans.rules import ALL_RULES
+from lakelayers.plans.rules import ALL_RULES, TOLERATED_FAILURES
 from lakelayers.plans.source_tables import MODELLED_SOURCES, MODIFIED_DATE, SOURCES
 from lakelayers.sources.landing import Landing
-from lakelayers.sources.warehouse import BRONZE, OPERATIONS, Warehouse
+from lakelayers.sources.warehouse import BRONZE, GOLD, OPERATIONS, SILVER, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -41,6 +40,10 @@ class CheckReport:
     def passed(self) -> bool:
         return not self.failed_rules
 
+    @property
+    def blocks_upkeep(self) -> bool:
+        return not set(self.failed_rules) <= TOLERATED_FAILURES
+
 
 def check_tables(tables: Mapping[str, DataFrame], rules: Mapping[str, Rules] = ALL_RULES) -> CheckReport:
     """Evaluate every rule of the tables. A failure raises nothing: what follows from it is the caller's decision."""
@@ -49,26 +52,32 @@ def check_tables(tables: Mapping[str, DataFrame], rules: Mapping[str, Rules] = A
 
 
 def check_warehouse(
-    landing: Landing, warehouse: Warehouse, at: datetime | None = None, only: Collection[str] | None = None
+    landing: Landing,
+    warehouse: Warehouse,
+    at: datetime | None = None,
+    only: Collection[str] | None = None,
+    project: Project = BUILT_IN,
 ) -> CheckReport:
     """Check the stored tables, or ``only`` the named ones, and store the results and the freshness of the sources.
 
-    A bronze table stands for its view and for the loads that its latest merge took in. Earlier loads were checked when
-    they came, and a fault in them should not fail every later run.
+    A bronze table stands for its view and for all landed rows of its source, so a fault in a load is reported until
+    that load is landed anew without it.
     """
-    sources = [source for source in SOURCES if only is None or source.name in only]
+    selected = project.select(only)
+    sources = [source for source in SOURCES if source.name in selected]
     ingested = {source: warehouse.table(BRONZE, source.name).read() for source in sources}
     suites = [
-        {source.landed_name: latest_ingested_loads(landing, warehouse, source) for source in sources},
+        {source.landed_name: source.landed(landing) for source in sources},
         {view_name(s): bronze_view(rows, s, at) for s, rows in ingested.items() if s in MODELLED_SOURCES},
         *(
-            {name: warehouse.table(layer, name).read() for name in models if only is None or name in only}
-            for layer, models in LAYER_MODELS.items()
+            {name: warehouse.table(layer, name).read() for name in selected if project.layers[name] == layer}
+            for layer in (SILVER, GOLD)
         ),
     ]
 
     def evaluate(tables: Mapping[str, DataFrame]) -> list[Row]:
-        return run_checks(tables, ALL_RULES).collect() if tables else []
+        ruled = {name: rows for name, rows in tables.items() if project.rules.get(name, Rules()).listed()}
+        return run_checks(ruled, project.rules).collect() if ruled else []
 
     def store_freshness() -> None:
         # Bronze keeps each key's newest row, so it has the newest stamp of all landed rows in far fewer of them.

@@ -2,41 +2,107 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakelayers.operators.changes import CHANGED_AT, apply_changes, changes_in_history
+from lakelayers.operators.changes import (
+    CHANGE_TYPE,
+    CHANGED_AT,
+    INSERT,
+    apply_changes,
+    changes_between,
+    changes_in_history,
+)
+from lakelayers.operators.frames import union_all
+from lakelayers.operators.history import VALID_FROM, VALID_TO
+from lakelayers.operators.merge import KeySet
+from lakelayers.operators.schemas import align_to
 from lakelayers.plans import silver
-from lakelayers.plans.source_tables import ORDER_HEADER, ORDER_LINE
+from lakelayers.plans.source_tables import CUSTOMER, LOADED_AT, ORDER_HEADER, ORDER_LINE, PRODUCT
 from lakelayers.sources.keyed import KeyedTable
 from lakelayers.sources.landing import Landing
-from lakelayers.sources.tables import StoredTable
-from lakelayers.sources.warehouse import FEEDS, Warehouse
+from lakelayers.sources.loads import LOADS, LoadChanges, landed_on
+from lakelayers.sources.tables import Properties, StoredTable
+from lakelayers.sources.warehouse import BRONZE, FEEDS, SILVER, Warehouse
 
 CHANGE_DATE = "change_date"
 LAST_CHANGE_DATE = "last_change_date"
 
+# The sources whose rows can change a silver table's rows. The key of the first is the table's own.
+SILVER_FEEDS = {
+    "silver_salesorder": (ORDER_LINE, ORDER_HEADER),
+    "silver_customer": (CUSTOMER,),
+    "silver_product": (PRODUCT,),
+}
 
-def publish_history_feed(feed: StoredTable, history: DataFrame, keys: Sequence[str]) -> StoredTable:
-    """Store the changes of a daily history in one folder per ``change_date``, so that a reader can start anywhere."""
+
+def publish_silver_feed(warehouse: Warehouse, name: str, day: date) -> DataFrame:
+    """Publish in ``feeds.<name>`` how a silver table has changed since the feed's previous day, and return that.
+
+    A further run on the same day, or with an earlier one, replaces that day's changes with all since the day began.
+    The feed remembers the table's folder and its bronze loads, so a run that was cut short loses no change.
+    """
+    feed = warehouse.table(FEEDS, name)
+    known = feed.properties()
+    last_day = date.fromisoformat(known.get(LAST_CHANGE_DATE, str(date.min)))
+    then = known.get("after_last_day" if day > last_day else "before_last_day")
+    now = silver_state(warehouse, name)
+    day = max(day, last_day)
+    progress = {LAST_CHANGE_DATE: str(day), "before_last_day": then, "after_last_day": now}
+    return publish_changes(feed, silver_changes(warehouse, name, then, now), day, progress)
+
+
+def silver_state(warehouse: Warehouse, name: str) -> dict:
+    """Where a silver table's rows are now, and which loads its bronze tables hold."""
+    loads = {s.name: warehouse.table(BRONZE, s.name).properties().get(LOADS, {}) for s in SILVER_FEEDS[name]}
+    return {"location": warehouse.table(SILVER, name).location(), LOADS: loads}
+
+
+def silver_changes(warehouse: Warehouse, name: str, then: Mapping | None, now: Mapping) -> DataFrame:
+    """The changes between two of :func:`silver_state`. Without an earlier one, every row is an insert.
+
+    Only the keys that the new loads brought are compared, unless an earlier load was revised.
+    """
+    after = warehouse.spark.read.parquet(now["location"]).drop(LOADED_AT)
+    if then is None:
+        return after.withColumn(CHANGE_TYPE, F.lit(INSERT))
+    before, sources = align_to(warehouse.spark.read.parquet(then["location"]), after.schema), SILVER_FEEDS[name]
+    loads = {source: LoadChanges.between(then[LOADS][source.name], now[LOADS][source.name]) for source in sources}
+    if not any(changes.revised or changes.expired for changes in loads.values()):
+        arrived = {s: warehouse.table(BRONZE, s.name).read().where(landed_on(loads[s].unseen)) for s in sources}
+        touched = [KeySet(rows, source.keys) for source, rows in arrived.items()]
+        before, after = _with_any_key(before, touched), _with_any_key(after, touched)
+    return changes_between(before, after, sources[0].keys)
+
+
+def publish_history_feed(
+    feed: StoredTable, history: DataFrame, keys: Sequence[str], since: date | None = None
+) -> StoredTable:
+    """Store the changes of a daily history in one folder per ``change_date``, so that a reader can start anywhere.
+
+    With ``since``, only the versions that opened or closed from that day on are shuffled, and earlier folders stay.
+    """
+    if since:
+        history = history.where((F.col(VALID_FROM) >= since) | (F.col(VALID_TO) >= since))
     changes = changes_in_history(history, keys)
     dated = changes.withColumn(CHANGE_DATE, F.col(CHANGED_AT).cast("date")).drop(CHANGED_AT)
-    return feed.replace(dated.hint("rebalance", CHANGE_DATE), CHANGE_DATE)
+    if since is None:
+        return feed.replace(dated.hint("rebalance", CHANGE_DATE), CHANGE_DATE)
+    return feed.replace_partitions(dated.where(F.col(CHANGE_DATE) >= since).hint("rebalance", CHANGE_DATE), CHANGE_DATE)
 
 
-def publish_changes(feed: StoredTable, changes: DataFrame, day: date) -> DataFrame:
+def publish_changes(feed: StoredTable, changes: DataFrame, day: date, progress: Properties | None = None) -> DataFrame:
     """Store ``changes`` as the feed's folder for ``day``, and return them as stored."""
-    feed.replace_partitions(changes.withColumn(CHANGE_DATE, F.lit(day)), CHANGE_DATE, cleared=[day])
-    return feed.read([day]).drop(CHANGE_DATE)
+    return feed.replace_partition(changes, CHANGE_DATE, day, progress).read([day]).drop(CHANGE_DATE)
 
 
 def publish_sales_changes(landing: Landing, warehouse: Warehouse, since: date, day: date) -> DataFrame:
-    """Publish in ``feeds.silver_salesorder``, under ``day``, what the loads from ``since`` on did to silver sales."""
+    """Publish in ``feeds.sales_changes``, under ``day``, what the loads from ``since`` on did to silver sales."""
     changes = silver.sales_changes(ORDER_HEADER.landed(landing), ORDER_LINE.landed(landing), since)
-    return publish_changes(warehouse.table(FEEDS, "silver_salesorder"), changes, day)
+    return publish_changes(warehouse.table(FEEDS, "sales_changes"), changes, day)
 
 
 def follow_feed(feed: StoredTable, copy: KeyedTable, before: date | None = None) -> KeyedTable:
@@ -49,7 +115,15 @@ def follow_feed(feed: StoredTable, copy: KeyedTable, before: date | None = None)
     if not pending and copy.exists():
         return copy
     changes = feed.read(pending).withColumnRenamed(CHANGE_DATE, LAST_CHANGE_DATE)
-    touched = copy.touched_by(changes)
     progress = {LAST_CHANGE_DATE: max(pending, default=applied)}
-    touched.replace(apply_changes(touched.rows, changes, copy.keys, LAST_CHANGE_DATE), progress)
-    return copy
+    return copy.merge(
+        changes, lambda stored: apply_changes(stored, changes, copy.keys, LAST_CHANGE_DATE), progress, may_remove=True
+    )
+
+
+def _with_any_key(rows: DataFrame, key_sets: Sequence[KeySet]) -> DataFrame:
+    parts = []
+    for keys in key_sets:
+        parts.append(keys.within(rows))
+        rows = keys.outside(rows)
+    return union_all(parts)

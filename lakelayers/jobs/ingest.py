@@ -3,35 +3,33 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
-from datetime import date, datetime
+from collections.abc import Sequence
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from lakelayers.concurrency import DEFAULT_THREADS, for_each
+from lakelayers.concurrency import DEFAULT_THREADS, commit_in_order
 from lakelayers.functions.columns import all_present
 from lakelayers.functions.dates import run_time
-from lakelayers.operators.merge import merge_latest, upsert
+from lakelayers.operators.merge import KeySet, merge_latest, upsert
 from lakelayers.operators.quality import row_counts
 from lakelayers.operators.schemas import union_evolving
 from lakelayers.plans import bronze
 from lakelayers.plans.source_tables import LOADED_AT, MODELLED_SOURCES, RECENCY, SOURCES, Source
-from lakelayers.sources.keyed import KeyedTable
-from lakelayers.sources.landing import INGEST_DATE, LAST_LOAD, Landing, unread_loads
+from lakelayers.sources.landing import Landing
+from lakelayers.sources.loads import LOADS, compare_loads, landed_on, load_signatures
+from lakelayers.sources.tables import Commit, StoredTable
 from lakelayers.sources.warehouse import BRONZE, Warehouse
 
 log = logging.getLogger(__name__)
 
-# Table property: the date of the first load that the latest merge took in.
-FIRST_LOAD = "first_load"
 
-
-def bronze_table(warehouse: Warehouse, source: Source) -> KeyedTable:
+def bronze_table(warehouse: Warehouse, source: Source) -> StoredTable:
+    """A full copy brings every key and rewrites its table. An increment writes only the keys that it brings."""
     if not source.keys:
         raise ValueError(f"Source {source.name} has no key, so its loads cannot be merged.")
-    return warehouse.keyed_table(BRONZE, source.name, source.keys)
+    return warehouse.table(BRONZE, source.name, () if source.full_copies else source.keys)
 
 
 def ingest_tables(
@@ -44,11 +42,16 @@ def ingest_tables(
 ) -> DataFrame:
     """:func:`ingest_table` for each source. Returns the row count of each bronze table.
 
-    After a failure no further table is started; running again completes the rest.
+    Files are written side by side, but the tables change in order, and none after the first that fails. Running again
+    completes the rest.
     """
-    ingest = partial(ingest_table, landing, warehouse, at=run_time(at), new_loads_only=new_loads_only)
-    stored = for_each(warehouse.spark, ingest, sources, threads)
-    return row_counts({source.name: rows for source, rows in zip(sources, stored)})
+    at, tables = run_time(at), {source: bronze_table(warehouse, source) for source in sources}
+
+    def prepare(source: Source) -> Commit:
+        return _prepare_ingest(landing, tables[source], source, at, new_loads_only)
+
+    commit_in_order(warehouse.spark, prepare, sources, threads)
+    return row_counts({source.name: table.read() for source, table in tables.items()})
 
 
 def ingest_table(
@@ -57,49 +60,59 @@ def ingest_table(
     """Create the source's bronze table from its landed files, or merge them into it, and return the table.
 
     Columns that the source has gained widen the table. By default all landed rows are merged again. ``new_loads_only``
-    reaches the same values from the unread loads alone, and leaves the audit columns of the other rows as they are.
+    reaches the same values from the loads that are new or changed, whatever their dates, and leaves the audit columns
+    of the other rows as they are. Either way nothing stays of a load that was landed anew or withdrawn.
     """
     table = bronze_table(warehouse, source)
-    known = table.properties() if new_loads_only else {}
-    landed, progress = unread_loads(landing.read(source.name), known)
-    if landed is None:
-        table.storage.register()
-        log.info("Nothing new for %s", source.name)
-    else:
-        merge_loads(table, bronze.with_audit(landed, landing.path(source.name), at), new_loads_only, progress)
-        log.info("Ingested %s", source.name)
+    _prepare_ingest(landing, table, source, at, new_loads_only)()
     return table.read()
 
 
-def merge_loads(
-    table: KeyedTable, batch: DataFrame, keep_newer: bool = False, properties: Mapping[str, object] | None = None
-) -> KeyedTable:
-    """Merge whole loads into a bronze table.
+def merge_loads(warehouse: Warehouse, source: Source, batch: DataFrame) -> DataFrame:
+    """Merge whole loads into the source's bronze table, and return the table.
 
-    Each key's newest row in the batch replaces the stored one, unless ``keep_newer`` and that is newer still. Rows
-    without a key cannot be matched, so they replace the stored keyless rows of the same loads. Merging a load again
-    therefore doubles nothing.
+    Each key's newest row in the batch replaces the stored one, even a newer one. Rows without a key cannot be matched,
+    so they replace the stored keyless rows of the same loads. Merging a load again therefore doubles nothing.
     """
-    touched = table.touched_by(batch)
-    stored, loads, has_key = touched.rows, touched.loads, all_present(table.keys)
-    if stored is not None:
-        stored = stored.where(has_key | ~F.col(INGEST_DATE).isin(loads))
-
-    if stored is not None and keep_newer:
-        keyless = union_evolving(stored, batch).where(~has_key)
-        merged = keyless.unionByName(merge_latest(stored, batch, table.keys, RECENCY))
-    else:
-        merged = upsert(stored, batch, table.keys, RECENCY)
-    progress = {FIRST_LOAD: str(loads[0]), LAST_LOAD: str(loads[-1])} if loads else {}
-    touched.replace(merged, {**(properties or {}), **progress})
-    return table
-
-
-def latest_ingested_loads(landing: Landing, warehouse: Warehouse, source: Source) -> DataFrame:
-    """The landed rows that the latest merge took into the source's bronze table."""
-    first_load = warehouse.table(BRONZE, source.name).properties().get(FIRST_LOAD)
-    landed = source.landed(landing)
-    return landed.where(F.col(INGEST_DATE) >= date.fromisoformat(first_load)) if first_load else landed
+    table, signatures = bronze_table(warehouse, source), load_signatures(batch)
+    known = table.properties().get(LOADS, {})
+    again, progress = sorted(known.keys() & signatures.keys()), {LOADS: {**known, **signatures}}
+    merged = partial(upsert, batch=batch, keys=source.keys, recency=RECENCY)
+    if source.full_copies or again:
+        stored = table.read().where(all_present(source.keys) | ~landed_on(again)) if table.exists() else None
+        return table.replace(merged(stored), properties=progress).read()
+    return table.merge(batch, merged, progress).read()
+
+
+def _prepare_ingest(
+    landing: Landing, table: StoredTable, source: Source, at: datetime | None, new_loads_only: bool
+) -> Commit:
+    files = landing.read(source.name)
+    changes, signatures = compare_loads(files, table.properties().get(LOADS, {}))
+    log.info("%s has %d new and %d changed loads", source.name, len(changes.unseen), len(changes.revised))
+    landed, progress = bronze.with_audit(files, landing.path(source.name), at), {LOADS: signatures}
+    if not table.exists():
+        return table.prepare(upsert(None, landed, source.keys, RECENCY), properties=progress)
+    if not new_loads_only:
+        from_elsewhere = table.read().where(~landed_on([*changes.revised, *changes.landed]))
+        return table.prepare(upsert(from_elsewhere, landed, source.keys, RECENCY), properties=progress)
+    if not changes.pending:
+        return table.register
+
+    batch, stored = landed.where(landed_on(changes.pending)), table.read()
+    if changes.revised:
+        # A row that is taken back may have displaced an older one, which only the other loads can bring back.
+        orphaned = KeySet(stored.where(landed_on(changes.revised)), source.keys)
+        batch = batch.unionByName(orphaned.within(landed.where(~landed_on(changes.pending))))
+        stored = stored.where(~landed_on(changes.revised))
+    elif not source.full_copies:
+        return table.prepare_merge(batch, partial(_newest_of_both, batch=batch, source=source), progress)
+    return table.prepare(_newest_of_both(stored, batch, source), properties=progress)
+
+
+def _newest_of_both(stored: DataFrame, batch: DataFrame, source: Source) -> DataFrame:
+    keyless = union_evolving(stored, batch).where(~all_present(source.keys))
+    return keyless.unionByName(merge_latest(stored, batch, source.keys, RECENCY))
 
 
 def publish_views(

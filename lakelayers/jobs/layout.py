@@ -11,17 +11,13 @@ from pyspark.sql import functions as F
 from lakelayers.functions.dates import month_start
 from lakelayers.functions.money import sum_or_zero
 from lakelayers.operators.clustering import cluster_by_zorder
-from lakelayers.sources.tables import StoredTable
+from lakelayers.sources.tables import CLUSTERED_BY, StoredTable
 
 TARGET_FILE_BYTES = 128 * 2**20
 # No filter can skip a table's only file. Clustering gives a small table this many, unless they would be tiny.
 SKIPPABLE_FILES = 16
 MIN_FILE_BYTES = 2 * 2**20
 
-# Table properties: the columns of the latest clustering, and the number of the write that did it.
-_CLUSTERED_BY = "clustered_by"
-_CLUSTERED_IN = "clustered_in_write"
-
 
 def file_totals(table: StoredTable, partitions: Iterable[object] | None = None) -> DataFrame:
     """One row with the number and total length of the table's current data files."""
@@ -48,25 +44,22 @@ def compact_table(table: StoredTable, target_bytes: int = TARGET_FILE_BYTES, fla
     return table
 
 
-def cluster_table(table: StoredTable, columns: Sequence[str], files: int | None = None) -> StoredTable:
-    """Rewrite a table so that rows close in one to three ``columns`` share files; by default as many as its size needs.
+def cluster_table(
+    table: StoredTable, columns: Sequence[str], files: int | None = None, partitions: Sequence[object] | None = None
+) -> StoredTable:
+    """Rewrite a table, or some of its ``partitions``, so that rows close in one to three ``columns`` share files.
 
-    Of a partitioned table, only the partitions written since it was last clustered by these columns are rewritten, so
-    that nightly upkeep costs what the day's loads touched.
+    By default there are as many files as the size needs. A table that has not changed since it was clustered by these
+    columns is left alone.
     """
-    partition, known = table.partition_column(), table.properties()
-    done = {_CLUSTERED_BY: ",".join(columns), _CLUSTERED_IN: table.last_write() + 1}
-    if partition is None:
-        files = files or _clustered_file_count(_size(table))
-        return table.replace(cluster_by_zorder(table.read(), columns, files), properties=done)
-
-    same_columns = known.get(_CLUSTERED_BY) == done[_CLUSTERED_BY]
-    pending = table.partitions(written_after=known[_CLUSTERED_IN] if same_columns else 0)
-    if not pending:
+    partition, done = table.partition_column(), {CLUSTERED_BY: ",".join(columns)}
+    if files is None and done.items() <= table.properties().items():
         return table
-    files = files or _clustered_file_count(_size(table, pending))
-    clustered = cluster_by_zorder(table.read(pending), columns, files, within=partition)
-    return table.replace_partitions(clustered, partition, properties=done)
+    files = files or _clustered_file_count(_size(table, partitions))
+    clustered = cluster_by_zorder(table.read(partitions), columns, files, within=partition)
+    if partitions is None:
+        return table.replace(clustered, partition, done)
+    return table.replace_partitions(clustered, partition)
 
 
 def write_by_month(table: StoredTable, rows: DataFrame, column: str, month_column: str) -> StoredTable:

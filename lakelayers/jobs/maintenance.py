@@ -5,26 +5,23 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakelayers.concurrency import DEFAULT_THREADS, for_each
-from lakelayers.functions.dates import run_time
 from lakelayers.jobs.layout import cluster_table, file_totals
+from lakelayers.jobs.project import Project
 from lakelayers.operators.frames import empty_frame, side_by_side, small_frame, union_all
 from lakelayers.operators.profiling import approximate_column_stats
-from lakelayers.sources.keyed import KEY_BLOCK
 from lakelayers.sources.tables import StoredTable
 from lakelayers.sources.warehouse import BRONZE, GOLD, OPERATIONS, SILVER, SNAPSHOTS, Warehouse
 
 log = logging.getLogger(__name__)
 
 # How long superseded data is worth keeping: 30 days, and 90 for gold.
-DEFAULT_RETENTION_HOURS = 720
-RETENTION_HOURS = {**dict.fromkeys([BRONZE, SNAPSHOTS, SILVER], DEFAULT_RETENTION_HOURS), GOLD: 2160}
+RETENTION_HOURS = {BRONZE: 720, SNAPSHOTS: 720, SILVER: 720, GOLD: 2160}
 
 STATISTICS_TABLE = "column_statistics"
 REPORT_SCHEMA = (
@@ -71,13 +68,19 @@ UPKEEP = (
 )
 
 
+def upkeep_of(project: Project) -> list[Upkeep]:
+    """The usual upkeep, and retention and statistics for the project's further models."""
+    usual = {(entry.layer, entry.table) for entry in UPKEEP}
+    return [*UPKEEP, *(Upkeep(m.layer, m.name) for m in project.models.values() if (m.layer, m.name) not in usual)]
+
+
 def maintain_tables(
     warehouse: Warehouse, upkeep: Sequence[Upkeep] = UPKEEP, threads: int = DEFAULT_THREADS
 ) -> DataFrame:
     """Maintain those of the listed tables that exist, and report their rows, files and bytes.
 
-    The retention period is recorded as a table property. Statistics of all columns go to
-    ``operations.column_statistics``, and into the catalog too if the cost-based optimizer is on and would use them.
+    The retention period is recorded as a table property. Statistics of all columns go into the catalog and into
+    ``operations.column_statistics``, where those of other tables stay.
     """
     spark, tables = warehouse.spark, _stored_tables(warehouse, upkeep)
     if not tables:
@@ -87,28 +90,17 @@ def maintain_tables(
     def for_all(measure: Callable[[StoredTable], DataFrame]) -> DataFrame:
         return union_all(_labelled(measure(table), entry) for entry, table in tables.items())
 
-    statistics = for_all(lambda table: approximate_column_stats(table.read().drop(KEY_BLOCK)))
-    counts = warehouse.store(OPERATIONS, STATISTICS_TABLE, statistics).select(*_NAME, "row_count")
+    statistics = for_all(lambda table: approximate_column_stats(table.read()))
+    stored = warehouse.table(OPERATIONS, STATISTICS_TABLE)
+    maintained = F.concat_ws(".", *_NAME).isin([f"{entry.layer}.{entry.table}" for entry in tables])
+    if stored.exists():
+        statistics = statistics.unionByName(stored.read().where(~maintained))
+    counts = stored.replace(statistics).read().where(maintained).select(*_NAME, "row_count")
     settings = [(e.layer, e.table, RETENTION_HOURS[e.layer], ",".join(e.cluster_by) or None, "parquet") for e in tables]
     report = side_by_side(_NAME, small_frame(spark, settings, _SETTINGS_SCHEMA), counts, for_all(file_totals))
     return report.select(*StructType.fromDDL(REPORT_SCHEMA).names)
 
 
-def expired_files(warehouse: Warehouse, at: datetime | None = None) -> DataFrame:
-    """The data files that no table has used for its retention period, as of ``at``: those that may be deleted.
-
-    Deleting them is left to the owner of the storage. A table without a recorded period has that of its layer.
-    """
-
-    def expired(layer: str, name: str) -> DataFrame:
-        table = warehouse.table(layer, name)
-        hours = table.properties().get(_RETENTION, RETENTION_HOURS.get(layer, DEFAULT_RETENTION_HOURS))
-        return _labelled(table.unused_files(run_time(at) - timedelta(hours=hours)), Upkeep(layer, name))
-
-    none = empty_frame(warehouse.spark, "layer string, table_name string, path string, length bigint")
-    return union_all([none, *(expired(layer, name) for layer, name in warehouse.stored_tables())])
-
-
 def _stored_tables(warehouse: Warehouse, upkeep: Sequence[Upkeep]) -> dict[Upkeep, StoredTable]:
     tables = {}
     for entry in upkeep:
@@ -125,8 +117,7 @@ def _maintain(table: StoredTable, entry: Upkeep) -> None:
         table.set_properties(**{_RETENTION: RETENTION_HOURS[entry.layer]})
     if entry.cluster_by:
         cluster_table(table, entry.cluster_by)
-    if table.name and table.spark.conf.get("spark.sql.cbo.enabled") == "true":
-        table.spark.sql(f"ANALYZE TABLE {table.name} COMPUTE STATISTICS FOR ALL COLUMNS")
+    table.analyze()
 
 
 def _labelled(rows: DataFrame, entry: Upkeep) -> DataFrame:

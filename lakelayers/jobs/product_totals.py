@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakelayers.jobs.feeds import LAST_CHANGE_DATE
-from lakelayers.operators.merge import distinct_keys, split_by_keys
+from lakelayers.operators.merge import distinct_keys
 from lakelayers.plans.product_totals import corrected_product_days, product_days, product_totals
 from lakelayers.sources.warehouse import GOLD, Warehouse
 
@@ -17,7 +18,7 @@ class ProductTotals:
     """``gold.product_totals`` and the daily table beneath it. ``touched`` marks the products of the latest changes."""
 
     def __init__(self, warehouse: Warehouse):
-        self.days = warehouse.table(GOLD, "product_days")
+        self.days = warehouse.keyed_table(GOLD, "product_days", ["product_id"])
         self.totals = warehouse.table(GOLD, "product_totals")
 
     def read(self) -> DataFrame:
@@ -36,9 +37,8 @@ class ProductTotals:
         """
         key = ["product_id"]
         if self.days.properties()[LAST_CHANGE_DATE] < str(day):
-            affected, untouched = split_by_keys(self.days.read(), changes, key)
-            corrected = corrected_product_days(affected, changes, sales_before)
-            self.days.replace(untouched.unionByName(corrected), properties={LAST_CHANGE_DATE: str(day)})
+            corrected = partial(corrected_product_days, changes=changes, sales_before=sales_before)
+            self.days.merge(changes, corrected, {LAST_CHANGE_DATE: str(day)}, may_remove=True)
 
         touched = distinct_keys(changes, key)
         carried = self.read().join(touched, key, "anti").withColumn("touched", F.lit(False))

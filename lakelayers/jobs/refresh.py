@@ -5,16 +5,19 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Collection
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakelayers.concurrency import DEFAULT_THREADS
+from lakelayers.concurrency import DEFAULT_THREADS, together
 from lakelayers.functions.dates import run_time
-from lakelayers.jobs.build import GOLD_MODELS, SILVER_MODELS, build_layer
+from lakelayers.jobs.build import build_layer
 from lakelayers.jobs.checks import CheckReport, check_warehouse
+from lakelayers.jobs.feeds import SILVER_FEEDS, publish_silver_feed
 from lakelayers.jobs.ingest import ingest_tables, publish_views
-from lakelayers.jobs.maintenance import UPKEEP, maintain_tables
+from lakelayers.jobs.maintenance import maintain_tables, upkeep_of
+from lakelayers.jobs.project import BUILT_IN, Project
 from lakelayers.jobs.snapshots import update_snapshots
 from lakelayers.operators.frames import union_all
 from lakelayers.plans.histories import snapshot_name
@@ -24,13 +27,6 @@ from lakelayers.sources.warehouse import BRONZE, GOLD, SILVER, SNAPSHOTS, Wareho
 
 log = logging.getLogger(__name__)
 
-TABLE_LAYERS = {
-    **{source.name: BRONZE for source in SOURCES},
-    **{snapshot_name(source): SNAPSHOTS for source in MODELLED_SOURCES},
-    **dict.fromkeys(SILVER_MODELS, SILVER),
-    **dict.fromkeys(GOLD_MODELS, GOLD),
-}
-
 
 def log_stage(stage: str) -> None:
     log.info("Starting stage %s", stage)
@@ -43,19 +39,18 @@ def refresh(
     only: Collection[str] | None = None,
     on_stage: Callable[[str], None] = log_stage,
     threads: int = DEFAULT_THREADS,
+    project: Project = BUILT_IN,
 ) -> DataFrame:
-    """Bring the warehouse, or ``only`` the named tables, up to date as of ``at`` (by default now, in UTC).
+    """Bring the project's tables, or ``only`` the named ones, up to date as of ``at`` (by default now, in UTC).
 
-    The stages are bronze, snapshots, silver, gold, checks and, if no rule failed, maintenance. ``on_stage`` is told of
-    each before it starts. An error ends the run and leaves every table readable. Stages hand over through storage
-    alone, so the remedy is to run again.
+    Afterwards they equal a fresh build over all landed rows, even if loads came late or were landed anew. The stages are
+    bronze, snapshots, silver, gold with the change feeds of silver, checks and, unless a failed rule blocks it,
+    maintenance. ``on_stage`` is told of each before it starts. An error ends the run and leaves every table readable.
+    Stages hand over through storage alone, so the remedy is to run again.
 
     Returns each table's layer, stored row count and, for silver and gold, number of failed rules.
     """
-    at = run_time(at)
-    selected = list(TABLE_LAYERS if only is None else only)
-    if not selected or not set(selected) <= set(TABLE_LAYERS):
-        raise ValueError(f"Select tables from: {', '.join(TABLE_LAYERS)}")
+    at, selected = run_time(at), project.select(only)
     sources = [source for source in SOURCES if source.name in selected]
 
     on_stage(BRONZE)
@@ -67,22 +62,24 @@ def refresh(
     tracked = [source for source in MODELLED_SOURCES if snapshot_name(source) in selected]
     update_snapshots(landing, warehouse, tracked, threads)
 
-    for layer in (SILVER, GOLD):
-        on_stage(layer)
-        build_layer(warehouse, layer, at, selected, threads=threads)
+    on_stage(SILVER)
+    build_layer(warehouse, SILVER, at, selected, project, threads)
+
+    on_stage(GOLD)
+    feeds = [partial(publish_silver_feed, warehouse, name, at.date()) for name in SILVER_FEEDS if name in selected]
+    together(warehouse.spark, partial(build_layer, warehouse, GOLD, at, selected, project, threads), *feeds)
 
     on_stage("checks")
-    checks = check_warehouse(landing, warehouse, at, selected)
+    checks = check_warehouse(landing, warehouse, at, selected, project)
 
-    if checks.passed:
+    if not checks.blocks_upkeep:
         on_stage("maintenance")
-        upkeep = [entry for entry in UPKEEP if entry.table in selected and TABLE_LAYERS[entry.table] == entry.layer]
-        maintain_tables(warehouse, upkeep, threads)
-    return union_all(_table_report(warehouse, name, checks) for name in selected)
+        stored = {(project.layers[name], name) for name in selected}
+        maintain_tables(warehouse, [job for job in upkeep_of(project) if (job.layer, job.table) in stored], threads)
+    return union_all(_table_report(warehouse, project.layers[name], name, checks) for name in selected)
 
 
-def _table_report(warehouse: Warehouse, name: str, checks: CheckReport) -> DataFrame:
-    layer = TABLE_LAYERS[name]
+def _table_report(warehouse: Warehouse, layer: str, name: str, checks: CheckReport) -> DataFrame:
     failed = sum(table == name for table, _, _ in checks.failed_rules) if layer in (SILVER, GOLD) else None
     return warehouse.table(layer, name).read().agg(
         F.lit(layer).alias("layer"),

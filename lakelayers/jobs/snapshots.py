@@ -2,83 +2,154 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakelayers.concurrency import DEFAULT_THREADS, for_each
-from lakelayers.operators.history import SOURCE_STAMP, expire_history
-from lakelayers.plans.histories import extend_history, snapshot_name
+from lakelayers.functions.dates import run_time
+from lakelayers.operators.history import SOURCE_STAMP, expire_history, rewind, set_absent_keys
+from lakelayers.operators.merge import KeySet, distinct_keys
+from lakelayers.plans.histories import extend_history, run_of, snapshot_name
 from lakelayers.plans.source_tables import MODELLED_SOURCES, Source
-from lakelayers.sources.keyed import KEY_BLOCK, KeyedTable
-from lakelayers.sources.landing import INGEST_DATE, LAST_LOAD, Landing, load_dates, unread_loads
+from lakelayers.scratch import materialize
+from lakelayers.sources.landing import INGEST_DATE, Landing, load_dates
+from lakelayers.sources.loads import LOADS, LoadChanges, compare_loads, landed_on
+from lakelayers.sources.tables import Properties
 from lakelayers.sources.warehouse import SNAPSHOTS, Warehouse
 
+# Table properties: the day of the last load that was applied, and the times of the full key lists.
+LAST_LOAD = "last_load"
+_KEY_LISTS = "key_lists"
+
+_LIST_NUMBER = "key_list"
+
 
 class Snapshot:
     """The stored history of a source, of all its business columns or only the ``tracked`` ones.
 
-    The last applied load is stored together with the versions, so a run that is repeated or was cut short adds nothing
-    twice.
+    The applied loads are recorded together with the versions, so a run that is repeated or was cut short adds nothing
+    twice. A full copy concerns every key, while an increment rewrites only the versions of the keys it brings.
     """
 
     def __init__(
         self, warehouse: Warehouse, source: Source, tracked: Sequence[str] | None = None, name: str | None = None
     ):
+        name = name or snapshot_name(source)
         self.source = source
         self.tracked = tracked
-        self.table = warehouse.table(SNAPSHOTS, name or snapshot_name(source))
-        self._by_key = KeyedTable(self.table, source.keys, warehouse.rows_per_block)
+        self.table = warehouse.table(SNAPSHOTS, name, () if source.full_copies else source.keys)
+        self._warehouse, self._name = warehouse, name
 
     def read(self) -> DataFrame:
-        return self.table.read().drop(KEY_BLOCK, SOURCE_STAMP)
+        return self.table.read().drop(SOURCE_STAMP)
 
     def last_load(self) -> date | None:
         stored = self.table.properties().get(LAST_LOAD)
         return date.fromisoformat(stored) if stored else None
 
     def update(self, landed: DataFrame) -> Snapshot:
-        """Apply those of the landed loads that the history does not have yet.
+        """Make the history that of all landed loads.
 
-        That includes the last increment if its day was landed anew. A full copy is final once it has closed versions.
+        Loads after the last one continue it. One that came late, was landed anew or was withdrawn has it replayed.
         """
-        if self.source.full_copies:
-            last_load = self.last_load()
-            return self.apply(landed.where(F.col(INGEST_DATE) > last_load) if last_load else landed)
-        unread, progress = unread_loads(landed, self.table.properties())
-        if unread is not None:
-            return self.apply(unread, progress)
-        self.table.register()
+        changes, signatures = compare_loads(landed, self.table.properties().get(LOADS, {}))
+        if not changes.revised and self._can_follow(changes.unseen, in_parts=False):
+            return self._extend(landed.where(landed_on(changes.unseen)), changes.unseen, {LOADS: signatures})
+        replayed = self._replayed(landed, sorted(map(date.fromisoformat, signatures)), changes)
+        self.table.replace(replayed, properties={LOADS: signatures, LAST_LOAD: max(signatures)})
         return self
 
-    def apply(self, rows: DataFrame, properties: Mapping[str, object] | None = None) -> Snapshot:
-        """Continue the history with these loads. One that is older than the history is refused, never skipped.
+    def apply(self, rows: DataFrame, properties: Properties | None = None) -> Snapshot:
+        """Continue the history with these loads alone. One that is older than the history is refused, never skipped.
 
-        A full copy concerns every key, while an increment rewrites only the part of the history that it touches.
+        An increment may come in several parts.
         """
-        touched = None if self.source.full_copies else self._by_key.touched_by(rows)
-        loads, last_load = touched.loads if touched else load_dates(rows), self.last_load()
-        if not loads and self.table.exists():
-            self.table.register()
-            return self
-        if last_load and (loads[0] < last_load if touched else loads[0] <= last_load):
-            raise ValueError(f"The load of {loads[0]} cannot follow that of {last_load} in {self.table.path}.")
+        loads = load_dates(rows)
+        if not self._can_follow(loads, in_parts=not self.source.full_copies):
+            raise ValueError(f"The load of {loads[0]} cannot follow the last run of {self.table.path}.")
+        return self._extend(rows, loads, properties)
 
-        progress = {**(properties or {}), LAST_LOAD: str(loads[-1]) if loads else ""}
-        if touched:
-            touched.replace(extend_history(touched.rows, rows, loads, self.source, self.tracked), progress)
-        else:
-            history = self.table.read() if self.table.exists() else None
-            self.table.replace(extend_history(history, rows, loads, self.source, self.tracked), properties=progress)
+    def reconcile(self, existing: DataFrame, at: datetime | None = None) -> Snapshot:
+        """Take in a list of all keys that the source has at ``at``, since increments never tell of a deletion.
+
+        Open versions of other keys are closed. A closed key reopens when it is on a later list, with its last values,
+        or when a later load brings it. The absent keys are kept beside the history, so that a replay repeats this.
+        """
+        at, keys, lists = run_time(at), self.source.keys, self._key_lists()
+        if self.source.full_copies:
+            raise ValueError(f"The full copies of {self.source.name} already tell which keys exist.")
+        if any(at < earlier for earlier in [*lists, run_of(self.last_load() or date.min)]):
+            raise ValueError(f"A key list of {at} cannot follow the last run of {self.table.path}.")
+        missing = distinct_keys(self.table.read(), keys).join(distinct_keys(existing, keys), list(keys), "anti")
+        absences = self._absences().replace_partition(missing, _LIST_NUMBER, len(lists))
+        self.table.merge(
+            absences.read([len(lists) - 1, len(lists)]),
+            lambda versions: set_absent_keys(versions, absences.read([len(lists)]), keys, at),
+            {_KEY_LISTS: [time.isoformat() for time in [*lists, at]]},
+        )
         return self
 
     def expire(self, retention_hours: int, at: datetime | None = None) -> Snapshot:
         """Replace the history with the versions that are open or closed within the retention period."""
-        self.table.replace(expire_history(self.table.read(), retention_hours, at), self.table.partition_column())
+        self.table.replace(expire_history(self.table.read(), retention_hours, at))
+        return self
+
+    def _key_lists(self) -> list[datetime]:
+        return list(map(datetime.fromisoformat, self.table.properties().get(_KEY_LISTS, [])))
+
+    def _absences(self):
+        return self._warehouse.table(SNAPSHOTS, f"{self._name}_absent_keys")
+
+    def _can_follow(self, loads: Sequence[date], in_parts: bool) -> bool:
+        if not loads:
+            return True
+        last = self.last_load() or date.min
+        in_order = loads[0] >= last if in_parts else loads[0] > last
+        return in_order and all(at < run_of(loads[0]) for at in self._key_lists())
+
+    def _extend(self, rows: DataFrame, loads: Sequence[date], properties: Properties | None) -> Snapshot:
+        def extended(history: DataFrame | None) -> DataFrame:
+            return extend_history(history, rows, loads, self.source, self.tracked)
+
+        progress = {**(properties or {}), LAST_LOAD: str(loads[-1]) if loads else None}
+        if not self.table.exists():
+            self.table.replace(extended(None), properties=progress)
+        elif not loads:
+            self.table.register()
+        elif self.source.full_copies:
+            self.table.replace(extended(self.table.read()), properties=progress)
+        else:
+            self.table.merge(rows, extended, progress)
         return self
 
+    def _replayed(self, landed: DataFrame, loads: list[date], changes: LoadChanges) -> DataFrame:
+        """Full copies are replayed from the first pending day. Whether an increment is stale depends on all before."""
+        if self.source.full_copies:
+            first = changes.pending[0]
+            earlier, rows = rewind(self.table.read(), run_of(first)), landed.where(F.col(INGEST_DATE) >= first)
+            return extend_history(earlier, rows, [day for day in loads if day >= first], self.source, self.tracked)
+        if changes.expired:
+            raise ValueError(
+                f"The load of {changes.pending[0]} came late or was changed, but {self.table.path} cannot be replayed: "
+                f"the loads up to {changes.expired[-1]} are no longer landed."
+            )
+        if not self._key_lists():
+            return extend_history(None, landed, loads, self.source, self.tracked)
+        ever_absent = KeySet(self._absences().read(), self.source.keys)
+        undisturbed = extend_history(None, ever_absent.outside(landed), loads, self.source, self.tracked)
+        return undisturbed.unionByName(self._replayed_between_lists(materialize(ever_absent.within(landed)), loads))
+
+    def _replayed_between_lists(self, landed: DataFrame, loads: list[date]) -> DataFrame:
+        history = None
+        for number, at in enumerate(self._key_lists()):
+            due, loads = [day for day in loads if run_of(day) <= at], [day for day in loads if run_of(day) > at]
+            history = materialize(extend_history(history, landed.where(landed_on(due)), due, self.source, self.tracked))
+            history = set_absent_keys(history, self._absences().read([number]), self.source.keys, at)
+        return extend_history(history, landed.where(landed_on(loads)), loads, self.source, self.tracked)
+
 
 def update_snapshots(
     landing: Landing, warehouse: Warehouse, sources: Sequence[Source] = MODELLED_SOURCES, threads: int = DEFAULT_THREADS

@@ -15,10 +15,10 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from lakelayers.functions.columns import constant_array, names_where
+from lakelayers.functions.columns import all_present, constant_array, names_where
 from lakelayers.functions.dates import load_timestamp, run_time
 from lakelayers.functions.keys import surrogate_key
-from lakelayers.operators.cleaning import latest_per_period
+from lakelayers.operators.cleaning import latest_per_key, latest_per_period
 from lakelayers.operators.merge import distinct_keys
 from lakelayers.operators.schemas import union_evolving
 
@@ -102,12 +102,18 @@ def apply_snapshot(
     check_columns: Sequence[str] | None = None,
     close_deleted: bool = True,
 ) -> DataFrame:
-    """One run over a table as it stands at ``at``, storing all its columns. Keys must be unique; null keys are skipped.
+    """One run over a table as it stands at ``at``, storing all its columns.
+
+    It is an error if a key of ``source`` is null or repeated, or if the history has a later run.
 
     Pass ``close_deleted=False`` if ``source`` is only a part of the table. A column that the source has gained is null
     in older versions, so its first value makes a new one.
     """
     at = run_time(at)
+    _require_no_later_run(history, at)
+    counted = source.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    if bad := counted.where(~all_present(keys) | (F.col("_rows") > 1)).first():
+        raise ValueError(f"Keys must be unique and not null, but the source has {bad[-1]} rows with {bad[:-1]}.")
     copy = source.withColumn(RUN_AT, load_timestamp(at))
     if history is None or close_deleted:
         return extend_from_copies(history, copy, [at], keys, source.columns, RUN_AT, check_columns)
@@ -119,12 +125,39 @@ def apply_snapshot(
 def close_deleted_keys(
     history: DataFrame, source: DataFrame, keys: Sequence[str], at: datetime | None = None
 ) -> DataFrame:
-    """Close the open versions whose key is no longer in the full ``source``, and change nothing else."""
+    """Close the open versions whose key is no longer in the full ``source``, and change nothing else.
+
+    It is an error if the history has a run after ``at``.
+    """
+    at = run_time(at)
+    _require_no_later_run(history, at)
     present, absent = _open_by_presence(history, source, keys)
     closed = absent.withColumn(VALID_TO, load_timestamp(at))
     return superseded_versions(history).unionByName(present).unionByName(closed)
 
 
+def set_absent_keys(history: DataFrame, absent: DataFrame, keys: Sequence[str], at: datetime) -> DataFrame:
+    """Close the ``absent`` keys at ``at``, and reopen any other closed key with its last values.
+
+    A version that opened at that very time stays open, since its row was there to be delivered.
+    """
+    moment, is_absent = load_timestamp(at), F.col("_absent").isNotNull()
+    marked = history.join(distinct_keys(absent, keys).withColumn("_absent", F.lit(True)), list(keys), "left")
+    closes = is_absent & F.col(VALID_TO).isNull() & (F.col(VALID_FROM) < moment)
+    kept = marked.withColumn(VALID_TO, F.when(closes, moment).otherwise(F.col(VALID_TO)))
+    returned = superseded_versions(latest_per_key(marked.where(~is_absent), keys, [VALID_FROM])).withColumns(
+        {"scd_id": surrogate_key(*keys, moment), "updated_at": moment, VALID_FROM: moment, VALID_TO: F.lit(None)}
+    )
+    return kept.unionByName(returned).select(*history.columns)
+
+
+def rewind(history: DataFrame, at: datetime) -> DataFrame:
+    """The history of full copies as it stood just before the run at ``at``."""
+    moment = load_timestamp(at)
+    earlier = history.where(F.col(VALID_FROM) < moment)
+    return earlier.withColumn(VALID_TO, F.when(F.col(VALID_TO) < moment, F.col(VALID_TO)))
+
+
 def current_versions(history: DataFrame) -> DataFrame:
     return history.where(F.col(VALID_TO).isNull())
 
@@ -184,6 +217,12 @@ def value_columns(history: DataFrame) -> list[str]:
     return [name for name in history.columns if name not in (*BOOKKEEPING, SOURCE_STAMP)]
 
 
+def _require_no_later_run(history: DataFrame | None, at: datetime) -> None:
+    last = None if history is None else history.agg(F.max(F.greatest(VALID_FROM, VALID_TO))).first()[0]
+    if last and at < last:
+        raise ValueError(f"A run at {at} cannot follow that of {last}.")
+
+
 def _as_sightings(versions: DataFrame) -> DataFrame:
     return versions.withColumn(RUN_AT, F.col(VALID_FROM)).drop(*BOOKKEEPING)
 

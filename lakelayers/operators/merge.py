@@ -3,15 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, IntegralType, StringType
 
-from lakelayers.functions.columns import all_present
+from lakelayers.functions.columns import all_present, quote_name
 from lakelayers.operators.cleaning import latest_per_key, require_columns
 from lakelayers.operators.schemas import union_evolving
 from lakelayers.operators.skew import fits_broadcast
 
+# The most ranges of ids by which a scan is told where a batch's keys lie.
+KEY_RANGES = 64
+
 
 def upsert(
     target: DataFrame | None, batch: DataFrame, keys: Sequence[str], recency: Sequence[str], action: str | None = None
@@ -48,20 +53,42 @@ def merge_latest(target: DataFrame | None, batch: DataFrame, keys: Sequence[str]
     return latest_per_key(both, keys, [*recency, "_in_batch"]).drop("_in_batch")
 
 
-def split_by_keys(
-    table: DataFrame, batch: DataFrame, keys: Sequence[str], key_bytes: int | None = None
-) -> tuple[DataFrame, DataFrame]:
-    """Split a table into the rows that have a key of the batch or no key, and the others, which then need no shuffle.
+class KeySet:
+    """The distinct keys of a batch, without nulls, for finding their rows in large tables.
 
-    That pays if the table is large and the batch's keys, of ``key_bytes`` if they were measured, can be broadcast.
-    Otherwise finding out would cost as much as it saves, and all rows go into the first part.
+    The keys are measured once. If they fit a broadcast, no table is shuffled to be searched. ``batch`` should be cheap
+    to scan.
     """
-    batch_keys = distinct_keys(batch, keys)
-    if fits_broadcast(table) or not fits_broadcast(batch_keys, key_bytes):
-        return table, table.limit(0)
-    marked = table.join(F.broadcast(batch_keys.withColumn("_in_batch", F.lit(True))), list(keys), "left")
-    untouched = F.isnull("_in_batch") & all_present(keys)
-    return marked.where(~untouched).select(*table.columns), marked.where(untouched).select(*table.columns)
+
+    def __init__(self, batch: DataFrame, keys: Sequence[str]):
+        self.keys = list(keys)
+        self._all = require_columns(batch, keys).select(*keys)
+        fields = self._all.schema
+        lengths = [F.octet_length(key.name) for key in fields if isinstance(key.dataType, (StringType, BinaryType))]
+        ids = F.col(self.keys[0]) if isinstance(fields[0].dataType, IntegralType) else F.lit(None).cast("bigint")
+        size = F.sum(sum(lengths, F.lit(8 * len(fields))))
+        size, self._least, self._greatest = self._all.agg(size, F.min(ids), F.max(ids)).first()
+        self.rows = self._all.distinct()
+        self._lookup = F.broadcast(self._all) if fits_broadcast(batch, size or 0) else self.rows
+
+    def within(self, table: DataFrame) -> DataFrame:
+        """The rows with one of the keys. A large table that is sorted by an integer key is read only in part."""
+        if self._least is not None and not fits_broadcast(table):
+            table = table.where(self._in_ranges)
+        return self._join(table, "semi")
+
+    def outside(self, table: DataFrame) -> DataFrame:
+        """All other rows, including those with a null in the key."""
+        return self._join(table, "anti")
+
+    def _join(self, table: DataFrame, how: str) -> DataFrame:
+        return table.join(self._lookup, self.keys, how).selectExpr(*map(quote_name, table.columns))
+
+    @cached_property
+    def _in_ranges(self) -> Column:
+        key, width = quote_name(self.keys[0]), (self._greatest - self._least) // KEY_RANGES + 1
+        ranges = self._all.groupBy(F.expr(f"{key} div {width}")).agg(F.min(key), F.max(key)).collect()
+        return F.expr(" OR ".join(f"({key} >= {low} AND {key} <= {high})" for _, low, high in ranges))
 
 
 def distinct_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

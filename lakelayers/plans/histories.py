@@ -20,6 +20,10 @@ def snapshot_name(source: Source) -> str:
     return f"{source.name}_snapshot"
 
 
+def run_of(day: date) -> datetime:
+    return datetime.combine(day, LOAD_TIME)
+
+
 def extend_history(
     history: DataFrame | None,
     landed: DataFrame,
@@ -33,7 +37,7 @@ def extend_history(
     new change stamp or row marker alone makes no version.
     """
     columns = list(source.columns) if tracked is None else list(dict.fromkeys([*source.keys, *tracked]))
-    runs = [datetime.combine(day, LOAD_TIME) for day in loads]
+    runs = list(map(run_of, loads))
     rows = landed.withColumn(RUN_AT, at_time_of_day(INGEST_DATE, LOAD_TIME))
     if source.full_copies:
         return extend_from_copies(history, rows, runs, source.keys, columns, MODIFIED_DATE)

@@ -47,12 +47,16 @@ def category_paths(categories: DataFrame) -> DataFrame:
     return paths.withColumnsRenamed({"root": "root_category_id", "path": "category_path"})
 
 
-def category_revenue_rollup(sales: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:
+def category_revenue_rollup(
+    sales: DataFrame, products: DataFrame, categories: DataFrame, census: DataFrame | None = None
+) -> DataFrame:
     """Per category, the categories, products, distinct orders and revenue of its whole subtree.
 
     Lines are reduced to orders per category, and gathered by order before they are repeated for each ancestor, so the
-    repeated rows are never shuffled.
+    repeated rows are never shuffled. Frequent products are looked for in ``census``: by default ``sales``, which should
+    then be stored.
     """
+    census = sales if census is None else census
     ancestors = lineages(categories, CATEGORY, PARENT).select(CATEGORY, "lineage")
     catalogue = require_columns(products.select("product_id", CATEGORY), [CATEGORY])
 
@@ -62,7 +66,7 @@ def category_revenue_rollup(sales: DataFrame, products: DataFrame, categories: D
     placed = materialize(lookup_join(catalogue, ancestors, [CATEGORY], "inner", spread_by=["product_id"]))
     lines = sales.select("sales_order_id", "sales_order_detail_id", "product_id", "line_total")
     sold = (
-        lookup_join(lines, placed, ["product_id"], "inner", spread_by=["sales_order_detail_id"])
+        lookup_join(lines, placed, ["product_id"], "inner", spread_by=["sales_order_detail_id"], census=census)
         .groupBy("sales_order_id", "lineage")
         .agg(F.sum("line_total").alias("revenue"))
         .repartition("sales_order_id")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lakelayers.operators.changes import change_sign
 from lakelayers.operators.cleaning import require_columns
-from lakelayers.operators.merge import split_by_keys
+from lakelayers.operators.merge import KeySet
 
 # All that the totals read of line-level sales.
 SALES_COLUMNS = ("product_id", "order_date", "sales_order_id", "order_qty", "line_total")
@@ -33,7 +33,7 @@ def corrected_product_days(days: DataFrame, changes: DataFrame, sales_before: Da
     The earlier sales only tell whether a changed order had other lines of the same product.
     """
     changes = require_columns(changes, ["product_id"])
-    earlier, _ = split_by_keys(sales_before.select(*_ORDER), changes, ["product_id", "sales_order_id"])
+    earlier = KeySet(changes, ["sales_order_id", "product_id"]).within(sales_before.select(*_ORDER))
     evidence = changes.select(*_ORDER, "order_qty", "line_total", change_sign().alias("sign")).unionByName(
         earlier, allowMissingColumns=True
     )

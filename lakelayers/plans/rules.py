@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from lakelayers.operators.quality import ForeignKey, Rules
+from lakelayers.operators.quality import UNIQUE, ForeignKey, Rules
 from lakelayers.plans.segments import SEGMENTS
 from lakelayers.plans.source_tables import LOADED_AT
 from lakelayers.sources.landing import INGEST_DATE
@@ -112,3 +112,6 @@ FOREIGN_KEYS = (
     ForeignKey("raw_product", "product_model_id", "raw_productmodel"),
     ForeignKey("raw_product", "product_category_id", "raw_productcategory"),
 )
+
+# The fact keeps every version of a line, so any changed line fails this rule. It is reported but holds up nothing.
+TOLERATED_FAILURES = {("fact_sales", "sales_order_detail_id", UNIQUE)}

@@ -42,15 +42,29 @@ def sales_trend(summary: DataFrame) -> DataFrame:
     )
 
 
-def revenue_by_region(sales: DataFrame, address_history: DataFrame) -> DataFrame:
-    """Monthly sales by the current country and province of the ship-to address; null where that is unknown."""
+def shipping_summary(sales: DataFrame) -> DataFrame:
+    """Per month and way of shipping: the orders, those that shipped after they were due, and their freight."""
+    shipments = sales.select("sales_order_id", "order_date", "ship_method", "ship_date", "due_date", "freight")
+    return shipments.distinct().groupBy(month_label("order_date").alias("order_month"), "ship_method").agg(
+        F.count("*").alias("total_orders"),
+        F.count_if(F.col("ship_date") > F.col("due_date")).alias("late_orders"),
+        F.sum("freight").cast("decimal(38,4)").alias("total_freight"),
+    )
+
+
+def revenue_by_region(sales: DataFrame, address_history: DataFrame, census: DataFrame | None = None) -> DataFrame:
+    """Monthly sales by the current country and province of the ship-to address; null where that is unknown.
+
+    Frequent addresses are looked for in ``census``: by default ``sales``, which should then be stored.
+    """
+    census = sales if census is None else census
     region = ["country_region", "state_province"]
     addresses = current_versions(address_history).select(
         F.col("address_id").alias("ship_to_address_id"), *(blank_to_null(name).alias(name) for name in region)
     )
     per_order = orders(sales, "customer_id", "order_date", "ship_to_address_id").drop("line_count", "units")
     return (
-        lookup_join(per_order, addresses, ["ship_to_address_id"], spread_by=["sales_order_id"])
+        lookup_join(per_order, addresses, ["ship_to_address_id"], spread_by=["sales_order_id"], census=census)
         .groupBy(month_start("order_date").alias("order_month"), *region)
         .agg(
             F.count("*").alias("total_orders"),

@@ -19,6 +19,7 @@ from lakelayers.functions.text import full_name, normalize_email
 from lakelayers.operators.changes import NOW, THEN, changes_since_then, latest_then_and_now
 from lakelayers.operators.cleaning import cast_columns, require_columns, trim_columns
 from lakelayers.operators.joins import lookup_join
+from lakelayers.operators.merge import KeySet
 from lakelayers.plans.source_tables import (
     CUSTOMER,
     LOADED_AT,
@@ -29,6 +30,7 @@ from lakelayers.plans.source_tables import (
     RECENCY,
     TIMESTAMP,
 )
+from lakelayers.scratch import materialize
 from lakelayers.sources.landing import INGEST_DATE
 
 CUSTOMER_COLUMNS = (
@@ -196,9 +198,14 @@ def backfill_sales_lines(
 def sales_changes(headers: DataFrame, lines: DataFrame, since: date) -> DataFrame:
     """The change feed that the rows landed from ``since`` on make of :func:`sales_lines`, without a load time.
 
-    Both states come out of one join, and only the lines whose own row or header was superseded are compared.
+    All landed rows are first cut down to the lines that the new loads bring or whose order they bring. Both states of
+    those come out of one join.
     """
     known_then = F.col(INGEST_DATE) < since
+    of_new_headers = KeySet(headers.where(~known_then), ORDER_HEADER.keys).within(lines)
+    touched = materialize(of_new_headers.unionByName(lines.where(~known_then)).select(*ORDER_LINE.keys))
+    lines = materialize(KeySet(touched, ORDER_LINE.keys).within(lines))
+    headers = KeySet(lines, ORDER_HEADER.keys).within(headers)
     orders = _customer_orders(latest_then_and_now(headers, ORDER_HEADER.keys, RECENCY, known_then))
     states = latest_then_and_now(lines, ORDER_LINE.keys, RECENCY, known_then)
     joined = _lines_with_orders(

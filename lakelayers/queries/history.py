@@ -163,5 +163,7 @@ def _snapshot_in_two_runs(landing: Landing, source: Source) -> DataFrame:
 
 
 def _product_feed(landing: Landing, warehouse: Warehouse) -> StoredTable:
-    versions = build_history(PRODUCT.landed(landing), PRODUCT)
-    return publish_history_feed(warehouse.table(FEEDS, PRODUCT.name), versions, PRODUCT.keys)
+    """Publish the copies before December, then continue the stored history and add only the later days."""
+    snapshot, feed = Snapshot(warehouse, PRODUCT), warehouse.table(FEEDS, PRODUCT.name)
+    publish_history_feed(feed, snapshot.update(PRODUCT.landed(landing.before(DECEMBER))).read(), PRODUCT.keys)
+    return publish_history_feed(feed, snapshot.update(PRODUCT.landed(landing)).read(), PRODUCT.keys, since=DECEMBER)

@@ -79,11 +79,10 @@ def ingest_customer_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_order_line_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bronze order lines after merging only the loads since December into a table of the earlier ones."""
     lines = ORDER_LINE.landed(Landing(spark, data_dir))
-    table = ingest.bronze_table(Warehouse.scratch(spark), ORDER_LINE)
-    is_earlier = F.col(INGEST_DATE) < DECEMBER
-    ingest.merge_loads(table, lines.where(is_earlier).withColumn(LOADED_AT, load_timestamp(EARLIER_RUN_AT)))
-    ingest.merge_loads(table, lines.where(~is_earlier).withColumn(LOADED_AT, load_timestamp(RUN_AT)))
-    return table.read()
+    warehouse, is_earlier = Warehouse.scratch(spark), F.col(INGEST_DATE) < DECEMBER
+    for batch, at in ((lines.where(is_earlier), EARLIER_RUN_AT), (lines.where(~is_earlier), RUN_AT)):
+        stored = ingest.merge_loads(warehouse, ORDER_LINE, batch.withColumn(LOADED_AT, load_timestamp(at)))
+    return stored
 
 
 def publish_bronze_views(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,7 +112,7 @@ def evolve_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored customers after a batch with new columns was appended, without rewriting the older files."""
     landing = Landing(spark, data_dir)
     table = Warehouse.scratch(spark).table(BRONZE, CUSTOMER.name).replace(CUSTOMER.landed(landing))
-    return table.append(landing.read("customer_batch")).read()
+    return table.append(landing.read("customer_batch"), batch="customer_batch").read()
 
 
 def enforce_schema(spark: SparkSession, data_dir: str) -> DataFrame:

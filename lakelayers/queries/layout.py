@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakelayers.jobs import layout, maintenance
-from lakelayers.jobs.build import BACKFILL_MODELS, build_layer
+from lakelayers.jobs.build import build_models
 from lakelayers.jobs.ingest import ingest_tables
+from lakelayers.jobs.models import BACKFILL_MODELS
 from lakelayers.operators.cleaning import require_columns
 from lakelayers.operators.frames import side_by_side, union_labelled
 from lakelayers.plans.audits import line_control_totals
@@ -17,7 +18,7 @@ from lakelayers.plans.gold import sales_summary
 from lakelayers.plans.source_tables import MODIFIED_DATE, ORDER_LINE
 from lakelayers.queries import inputs
 from lakelayers.queries.timeline import BACKFILL_AT, RUN_AT
-from lakelayers.sources.landing import Landing, land
+from lakelayers.sources.landing import INGEST_DATE, Landing
 from lakelayers.sources.tables import StoredTable
 from lakelayers.sources.warehouse import BRONZE, GOLD, SILVER, Warehouse
 
@@ -36,7 +37,7 @@ def cluster_by_zorder(
 def compact_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact the small files that daily loads of order lines leave, and measure the table before and after."""
     table = Warehouse.scratch(spark).table(BRONZE, ORDER_LINE.name)
-    land(ORDER_LINE.landed(Landing(spark, data_dir)), table.path)
+    table.replace(ORDER_LINE.landed(Landing(spark, data_dir)).hint("rebalance", INGEST_DATE), INGEST_DATE)
     before = _measured(table)
     return union_labelled({"before": before, "after": _measured(layout.compact_table(table, flatten=True))}, "stage")
 
@@ -60,7 +61,7 @@ def maintain_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the nightly upkeep on a warehouse of bronze tables, backfilled silver tables and the monthly summary."""
     warehouse = Warehouse.scratch(spark)
     ingest_tables(Landing(spark, data_dir), warehouse, at=RUN_AT)
-    backfilled = build_layer(warehouse, SILVER, BACKFILL_AT, models=BACKFILL_MODELS)
+    backfilled = build_models(warehouse, BACKFILL_MODELS, BACKFILL_AT)
     sales = require_columns(backfilled["salesorder"], ["customer_id"])
     warehouse.store(GOLD, "gold_sales_summary", sales_summary(sales))
     return maintenance.maintain_tables(warehouse)

@@ -2,19 +2,26 @@
 
 from __future__ import annotations
 
+import dataclasses
 from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakelayers.jobs.build import BACKFILL_MODELS, SILVER_MODELS, build_layer
+from lakelayers.jobs.build import build_models
+from lakelayers.jobs.checks import RESULTS_TABLE
+from lakelayers.jobs.feeds import CHANGE_DATE
 from lakelayers.jobs.ingest import ingest_tables
+from lakelayers.jobs.models import BACKFILL_MODELS, SILVER_MODELS, Model
+from lakelayers.jobs.project import BUILT_IN, Project
 from lakelayers.jobs.refresh import refresh
 from lakelayers.operators.frames import side_by_side, union_labelled
+from lakelayers.operators.quality import ACCEPTED_VALUES, NOT_NULL, Rules
+from lakelayers.plans.sales_reports import shipping_summary
 from lakelayers.plans.source_tables import CUSTOMER, ORDER_HEADER, ORDER_LINE, PRODUCT
-from lakelayers.queries.timeline import BACKFILL_AT, DECEMBER, EARLIER_RUN_AT, RUN_AT
+from lakelayers.queries.timeline import BACKFILL_AT, DECEMBER, EARLIER_RUN_AT, RUN_AT, TODAY
 from lakelayers.sources.landing import Landing
-from lakelayers.sources.warehouse import SILVER, Warehouse
+from lakelayers.sources.warehouse import FEEDS, GOLD, OPERATIONS, SILVER, Warehouse
 
 ORDER_TABLES = (
     "salesorderheader",
@@ -25,6 +32,11 @@ ORDER_TABLES = (
     "gold_sales_summary",
 )
 
+# A team's own model with its rules. The command line takes it as --project lakelayers.queries.refresh:SHIPPING_PROJECT.
+SHIPPING = Model("gold_shipping", GOLD, ["silver_salesorder"], lambda up: shipping_summary(up.silver("salesorder")))
+SHIPPING_RULES = Rules(not_null=["order_month"], accepted_values={"ship_method": ["Road", "Parcel", "Air", "Pickup"]})
+SHIPPING_PROJECT = Project([SHIPPING], {SHIPPING.name: SHIPPING_RULES})
+
 
 class RunInterrupted(Exception):
     """Ends a run between two stages, as a lost cluster would."""
@@ -54,18 +66,47 @@ def refresh_after_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def refresh_custom_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Let the daily job build and check a model that is not built in, and show it with its stored check results."""
+    warehouse, tables = Warehouse.scratch(spark, in_catalog=True), SHIPPING_PROJECT.with_upstream([SHIPPING.name])
+    refresh(Landing(spark, data_dir), warehouse, RUN_AT, tables, project=SHIPPING_PROJECT)
+    results = warehouse.table(OPERATIONS, RESULTS_TABLE).read().where(F.col("table_name") == SHIPPING.name)
+    failures = {row.rule_name: F.lit(row.failures).cast("bigint") for row in results.collect()}
+    return spark.table(warehouse.qualified_name(GOLD, SHIPPING.name)).withColumns(
+        {"null_month_failures": failures[NOT_NULL], "ship_method_failures": failures[ACCEPTED_VALUES]}
+    )
+
+
+def silver_customer_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The changes to silver customers that the daily job publishes when it takes in the loads since December."""
+    return _feed_of_second_run(Landing(spark, data_dir), "silver_customer")
+
+
+def silver_product_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The changes to silver products that the daily job publishes when it takes in the loads since December."""
+    return _feed_of_second_run(Landing(spark, data_dir), "silver_product")
+
+
 def full_refresh_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace three backfilled silver tables with the full models, and measure them by name before and after."""
     warehouse = Warehouse.scratch(spark, in_catalog=True)
     ingest_tables(Landing(spark, data_dir), warehouse, [ORDER_LINE, ORDER_HEADER, CUSTOMER, PRODUCT], RUN_AT)
-    build_layer(warehouse, SILVER, BACKFILL_AT, models=BACKFILL_MODELS)
+    build_models(warehouse, BACKFILL_MODELS, BACKFILL_AT)
     before = _shapes(warehouse, "before")
-    build_layer(warehouse, SILVER, RUN_AT, models={name: SILVER_MODELS[f"silver_{name}"] for name in BACKFILL_MODELS})
+    in_their_place = [dataclasses.replace(model, name=model.name.removeprefix("silver_")) for model in SILVER_MODELS]
+    build_models(warehouse, in_their_place, RUN_AT)
     return side_by_side(["table_name"], before, _shapes(warehouse, "after"))
 
 
+def _feed_of_second_run(landing: Landing, name: str) -> DataFrame:
+    warehouse, tables = Warehouse.scratch(landing.spark), BUILT_IN.with_upstream([name])
+    refresh(landing.before(DECEMBER), warehouse, EARLIER_RUN_AT, tables)
+    refresh(landing, warehouse, RUN_AT, tables)
+    return warehouse.table(FEEDS, name).read([TODAY]).drop(CHANGE_DATE)
+
+
 def _shapes(warehouse: Warehouse, moment: str) -> DataFrame:
-    tables = {name: warehouse.spark.table(warehouse.qualified_name(SILVER, name)) for name in BACKFILL_MODELS}
+    tables = {m.name: warehouse.spark.table(warehouse.qualified_name(SILVER, m.name)) for m in BACKFILL_MODELS}
     return union_labelled(
         {
             name: rows.agg(F.count("*").alias(f"rows_{moment}"), F.lit(len(rows.columns)).alias(f"columns_{moment}"))

@@ -10,7 +10,7 @@ from lakelayers.concurrency import for_each
 from lakelayers.learning.features import rfm_measures
 from lakelayers.plans import customer_reports, gold, product_reports, sales_reports, segments
 from lakelayers.plans.histories import build_history
-from lakelayers.plans.source_tables import ADDRESS, CUSTOMER_ADDRESS, PRODUCT, PRODUCT_CATEGORY
+from lakelayers.plans.source_tables import ADDRESS, CUSTOMER_ADDRESS, ORDER_HEADER, ORDER_LINE, PRODUCT, PRODUCT_CATEGORY
 from lakelayers.queries import inputs
 from lakelayers.queries.timeline import FIRST_SCORING_DAY, REPORTING_DAY, TODAY
 from lakelayers.scratch import materialize
@@ -34,7 +34,8 @@ def sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def revenue_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly sales by the country and province they were shipped to."""
     landing = Landing(spark, data_dir)
-    return sales_reports.revenue_by_region(inputs.sales(landing), inputs.current(landing, ADDRESS))
+    addresses = inputs.current(landing, ADDRESS)
+    return sales_reports.revenue_by_region(inputs.sales(landing), addresses, census=ORDER_HEADER.landed(landing))
 
 
 def restated_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,4 +105,6 @@ def category_revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales per category, including everything beneath it."""
     landing = Landing(spark, data_dir)
     categories = inputs.newest(landing, PRODUCT_CATEGORY)
-    return product_reports.category_revenue_rollup(inputs.sales(landing), inputs.products(landing), categories)
+    return product_reports.category_revenue_rollup(
+        inputs.sales(landing), inputs.products(landing), categories, census=ORDER_LINE.landed(landing)
+    )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -9,6 +10,9 @@ from pyspark.sql.types import StructType
 
 from lakelayers.functions.columns import quote_name, quote_text
 
+# Catalog properties that tell which definition and which rows an entry stands for.
+_DEFINITION, _ROWS = "lakelayers.definition", "lakelayers.rows"
+
 
 def create_namespace(spark: SparkSession, name: str, location: str) -> None:
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name} LOCATION {quote_text(location)}")
@@ -19,28 +23,47 @@ def register_table(
     name: str,
     schema: StructType,
     location: str,
-    partition_by: str | None,
-    partitions: Mapping[str, str],
-    properties: Mapping[str, object],
+    rows_id: str,
+    partition_by: str | None = None,
+    properties: Mapping[str, object] | None = None,
 ) -> None:
-    """Declare ``name`` anew as an external Parquet table; ``partitions`` maps partition values to their folders."""
-    if spark.catalog.tableExists(name):
-        # Dropping anything but an external table would destroy data or a definition that is not ours.
-        if spark.catalog.getTable(name).tableType != "EXTERNAL":
-            raise ValueError(f"{name} already exists and is not an external table.")
-        spark.sql(f"DROP TABLE {name}")
+    """Make ``name`` an external Parquet table over ``location``, whose rows change only together with ``rows_id``.
 
-    statement = f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet LOCATION {quote_text(location)}"
+    An entry that is up to date is left alone and keeps its statistics. One with the same columns is altered, so that
+    the name is never absent. Only new columns, or a partitioned table in a new folder, need the entry made anew.
+    """
+    definition = f"({schema.toDDL()}) USING parquet " + (
+        f"PARTITIONED BY ({quote_name(partition_by)})" if partition_by else "OPTIONS (recursiveFileLookup true)"
+    )
+    digest = hashlib.sha256(f"{definition} {partition_by and location}".encode()).hexdigest()
+    shown = {key: str(value) for key, value in (properties or {}).items() if not isinstance(value, (dict, list))}
+    shown |= {_DEFINITION: digest, _ROWS: rows_id}
+    pairs = ", ".join(f"{quote_text(key)} = {quote_text(value)}" for key, value in shown.items())
+
+    known = _properties(spark, name)
+    if known is not None and known.get(_DEFINITION) != digest:
+        spark.sql(f"DROP TABLE {name}")
+        known = None
+    if known is None:
+        spark.sql(f"CREATE TABLE {name} {definition} LOCATION {quote_text(location)} TBLPROPERTIES ({pairs})")
+    elif not shown.items() <= known.items():
+        if known.get(_ROWS) != rows_id:
+            spark.sql(f"ALTER TABLE {name} SET LOCATION {quote_text(location)}")
+        spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ({pairs})")
+    else:
+        return
     if partition_by:
-        statement += f" PARTITIONED BY ({quote_name(partition_by)})"
-    if properties:
-        pairs = ", ".join(f"{quote_text(key)} = {quote_text(str(value))}" for key, value in properties.items())
-        statement += f" TBLPROPERTIES ({pairs})"
-    spark.sql(statement)
-
-    if partition_by and partitions:
-        clauses = " ".join(
-            f"PARTITION ({quote_name(partition_by)} = {quote_text(value)}) LOCATION {quote_text(folder)}"
-            for value, folder in partitions.items()
-        )
-        spark.sql(f"ALTER TABLE {name} ADD {clauses}")
+        spark.catalog.recoverPartitions(name)
+
+
+def analyze(spark: SparkSession, name: str) -> None:
+    spark.sql(f"ANALYZE TABLE {name} COMPUTE STATISTICS FOR ALL COLUMNS")
+
+
+def _properties(spark: SparkSession, name: str) -> dict[str, str] | None:
+    if not spark.catalog.tableExists(name):
+        return None
+    # Changing anything but an external table would destroy data or a definition that is not ours.
+    if spark.catalog.getTable(name).tableType != "EXTERNAL":
+        raise ValueError(f"{name} already exists and is not an external table.")
+    return dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect())

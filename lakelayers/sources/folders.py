@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import copy
+import json
 import uuid
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -16,6 +18,7 @@ class Folder:
     """
 
     def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
         self._parse_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         given = self._parse_path(path)
         self.file_system = given.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
@@ -29,35 +32,43 @@ class Folder:
     def hadoop_path(self, *names: str) -> JavaObject:
         return self._parse_path("/".join([self.path, *names]))
 
+    def exists(self, *names: str) -> bool:
+        return self.file_system.exists(self.hadoop_path(*names))
+
     def names(self, pattern: str) -> list[str]:
         """The sorted names of the entries that match a glob pattern; none if the folder does not exist."""
-        return [entry.getPath().getName() for entry in self._glob(pattern)]
-
-    def last_name(self, pattern: str) -> str | None:
-        """The last of :meth:`names`, without fetching the others."""
-        entries = self._glob(pattern)
-        return entries[-1].getPath().getName() if entries else None
-
-    def read_text(self, name: str) -> str:
-        stream = self.file_system.open(self.hadoop_path(name))
-        try:
-            return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
-
-    def create_text(self, name: str, text: str) -> None:
-        """Create a file that appears complete or not at all. An existing file is never replaced."""
-        target = self.hadoop_path(name)
-        if self.file_system.exists(target):
-            raise FileExistsError(f"{self.path}/{name}")
-        draft = self.hadoop_path(f"_draft-{uuid.uuid4().hex}")
-        stream = self.file_system.create(draft, False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
-        if not self.file_system.rename(draft, target):
-            raise OSError(f"Could not create {self.path}/{name}")
-
-    def _glob(self, pattern: str):
-        return self.file_system.globStatus(self.hadoop_path(pattern)) or []
+        return [entry.getPath().getName() for entry in self.file_system.globStatus(self.hadoop_path(pattern)) or []]
+
+    def size(self) -> int:
+        """The bytes of all files beneath the folder."""
+        return self.file_system.getContentSummary(self.hadoop_path()).getLength()
+
+    def move_to(self, target: Folder) -> None:
+        parent = target.hadoop_path().getParent()
+        if not self.file_system.exists(parent):
+            self.file_system.mkdirs(parent)
+        if target.exists() or not self.file_system.rename(self.hadoop_path(), target.hadoop_path()):
+            raise OSError(f"Could not move {self.path} to {target.path}.")
+
+    def read_json(self, name: str) -> dict | None:
+        """The content of a small file; ``None`` if there is none."""
+        if not self.exists(name):
+            return None
+        with closing(self.file_system.open(self.hadoop_path(name))) as stream:
+            return json.loads(bytes(stream.readAllBytes()))
+
+    def write_json(self, name: str, content: dict) -> None:
+        """Set the content of a small file by one rename, so that a reader gets all of the old or all of the new."""
+        is_local = self.path.startswith("file:")
+        # On local disk Hadoop would keep a checksum in a second file, which cannot be renamed in the same step.
+        file_system = self.file_system.getRawFileSystem() if is_local else self.file_system
+        draft, target = self.hadoop_path(f"_draft-{uuid.uuid4().hex}"), self.hadoop_path(name)
+        with closing(file_system.create(draft, False)) as stream:
+            stream.write(json.dumps(content).encode())
+        if not is_local:
+            hadoop = self._spark._jvm.org.apache.hadoop.fs
+            options = self._spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+            options[0] = hadoop.Options.Rename.OVERWRITE
+            hadoop.FileUtil.rename(file_system, draft, target, options)
+        elif not file_system.rename(draft, target):
+            raise OSError(f"Could not write {self.path}/{name}.")

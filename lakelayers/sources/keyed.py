@@ -1,120 +1,122 @@
-"""Stored tables that are changed by key, shuffling and rewriting as little of them as a batch allows."""
+"""Large tables that small batches change by key: a base table, a table of recent rows, and a view over both."""
 
 from __future__ import annotations
 
-import math
-from collections.abc import Mapping, Sequence
-from datetime import date
+import uuid
+from collections.abc import Callable, Iterable, Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, IntegralType, StringType, StructType
+from pyspark.sql.types import StructType
 
-from lakelayers.functions.columns import all_present
-from lakelayers.functions.money import sum_or_zero
-from lakelayers.operators.merge import split_by_keys
-from lakelayers.operators.schemas import union_evolving
-from lakelayers.operators.skew import fits_broadcast
-from lakelayers.sources.landing import INGEST_DATE
-from lakelayers.sources.tables import StoredTable
+from lakelayers.functions.columns import quote_name
+from lakelayers.operators.merge import KeySet
+from lakelayers.operators.schemas import union_evolving, widen_schema
+from lakelayers.sources import catalog
+from lakelayers.sources.tables import Commit, Properties, StoredTable, TableState
 
-KEY_BLOCK = "key_block"
-ROWS_PER_BLOCK = 2**22
-# A table is cut into at most this many blocks. As it grows, block numbers wrap around at the second limit.
-INITIAL_BLOCKS = 1024
-MAX_BLOCKS = 8192
+# Table properties: the key columns, the folder of recent rows, and the bytes of such folders since the base was written.
+KEYS = "keys"
+_RECENT = "recent_folder"
+_RECENT_BYTES = "recent_bytes_written"
 
-# Table property: how many consecutive ids make a block.
-_BLOCK_WIDTH = "ids_per_block"
+# Marks a recent row that only says that its key has no rows any more.
+_REMOVED = "_removed"
 
+# From the stored rows of some keys, or ``None`` if there is no table yet, to the rows that replace them.
+Change = Callable[[DataFrame | None], DataFrame]
 
-class KeyedTable:
-    """A table whose rows are replaced by key.
 
-    Parquet files cannot be changed, so a merge copies the table. Once it is large and a batch falls into less than half
-    of its id range, the table is partitioned into blocks of about ``rows_per_block`` rows, and from then on only the
-    blocks that a batch touches are copied. A table whose batches touch everything, as full copies do, stays in one
-    piece: blocks would only cost it a shuffle.
+class KeyedTable(StoredTable):
+    """A table in which the recent rows of a key hide its rows in the base.
+
+    A merge writes only the recent rows. They are folded into the base by :meth:`replace`, as in the nightly upkeep, or
+    by the first merge after writing them has cost as much as writing the base would. In the catalog the table's name is
+    a view over ``<name>_base`` and ``<name>_recent``.
     """
 
-    def __init__(self, storage: StoredTable, keys: Sequence[str], rows_per_block: int = ROWS_PER_BLOCK):
-        self.storage = storage
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], name: str | None = None):
+        super().__init__(spark, path, name)
         self.keys = list(keys)
-        self.rows_per_block = rows_per_block
-
-    def exists(self) -> bool:
-        return self.storage.exists()
-
-    def properties(self) -> dict[str, object]:
-        return self.storage.properties()
-
-    def read(self) -> DataFrame:
-        return self.storage.read().drop(KEY_BLOCK)
-
-    def touched_by(self, batch: DataFrame) -> TouchedPart:
-        """The part of the table that the keys of ``batch`` fall into. Only key columns are scanned to find it."""
-        return TouchedPart(self, batch)
-
-
-class TouchedPart:
-    """The rows of a keyed table that a batch may change, and the means to replace them.
-
-    ``rows`` has all stored rows with a key of the batch, all with a null in the key if the batch has such rows, and
-    perhaps others. It is ``None`` if the table does not exist yet. ``loads`` lists the batch's days of loading, if any.
-    """
 
-    def __init__(self, table: KeyedTable, batch: DataFrame):
-        self._table = table
-        self._in_blocks = table.storage.partition_column() == KEY_BLOCK
-        width, all_blocks = (table.properties()[_BLOCK_WIDTH], math.inf) if self._in_blocks else _possible_blocks(table)
-        loads, self._blocks, key_bytes = batch.agg(
-            F.collect_set(INGEST_DATE if INGEST_DATE in batch.columns else F.lit(None).cast("date")),
-            F.collect_set(_block(table.keys, width) if width else F.lit(0)),
-            sum_or_zero(_byte_size(batch.select(*table.keys).schema)),
-        ).first()
-        self._width = width if len(self._blocks) < all_blocks / 2 else None
-
-        self.loads: list[date] = sorted(loads)
-        self.rows: DataFrame | None = None
-        if table.exists():
-            stored = table.storage.read(self._blocks if self._in_blocks else None).drop(KEY_BLOCK)
-            self.rows, self._untouched = split_by_keys(stored, batch, table.keys, key_bytes)
-
-    def replace(self, rows: DataFrame, properties: Mapping[str, object] | None = None) -> None:
-        """Put ``rows`` in the place of those handed out. They may only have keys of those or of the batch."""
-        storage = self._table.storage
-        if self._width is None:
-            storage.replace(rows if self.rows is None else union_evolving(self._untouched, rows), properties=properties)
-            return
-
-        block = _block(self._table.keys, self._width)
-        untouched, rows = (part.withColumn(KEY_BLOCK, block) for part in (self._untouched, rows))
-        if self._in_blocks:
-            merged = union_evolving(untouched, rows.hint("rebalance", KEY_BLOCK))
-            storage.replace_partitions(merged, KEY_BLOCK, self._blocks, properties)
-        else:
-            merged = union_evolving(untouched, rows).hint("rebalance", KEY_BLOCK)
-            storage.replace(merged, KEY_BLOCK, {**(properties or {}), _BLOCK_WIDTH: self._width})
-
-
-def _possible_blocks(table: KeyedTable) -> tuple[int | None, int]:
-    """Width and number of the blocks that a table in one piece would have, however sparse its ids are."""
-    if not table.exists():
-        return None, 1
-    stored, key = table.read(), table.keys[0]
-    if fits_broadcast(stored) or not isinstance(stored.select(key).schema[0].dataType, IntegralType):
-        return None, 1
-    ids, least, greatest = stored.agg(F.count(key), F.min(key), F.max(key)).first()
-    blocks = min(ids // table.rows_per_block, INITIAL_BLOCKS)
-    return (math.ceil((greatest - least + 1) / blocks), blocks) if blocks > 2 else (None, 1)
-
-
-def _block(keys: Sequence[str], width: int) -> Column:
-    """The block of a row's first key column. Rows with a null in the key have one of their own."""
-    number = F.pmod(F.call_function("div", F.col(keys[0]), F.lit(width)), F.lit(MAX_BLOCKS))
-    return F.when(all_present(keys), number.cast("int")).otherwise(-1)
-
-
-def _byte_size(fields: StructType) -> Column:
-    variable = [F.octet_length(field.name) for field in fields if isinstance(field.dataType, (StringType, BinaryType))]
-    return sum(variable, F.lit(8 * len(fields)))
+    def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
+        if partitions is not None:
+            raise ValueError(f"{self.path} has no partitions.")
+        return self._overlay(*self._parts(self._existing()))
+
+    def merge(
+        self, batch: DataFrame, change: Change, properties: Properties | None = None, may_remove: bool = False
+    ) -> KeyedTable:
+        """Replace the rows of the keys in ``batch`` with what ``change`` makes of them.
+
+        It must return rows for each of those keys unless ``may_remove``, and for no other key. Rows with a null in the
+        key are added. ``batch`` is read several times.
+        """
+        self.prepare_merge(batch, change, properties, may_remove)()
+        return self
+
+    def prepare_merge(
+        self, batch: DataFrame, change: Change, properties: Properties | None = None, may_remove: bool = False
+    ) -> Commit:
+        """Write the files of :meth:`merge`. The table changes only when the returned function is called."""
+        current = self._current()
+        if not current.folder:
+            return self.prepare(change(None), properties=properties)
+        touched, (base, recent) = KeySet(batch, self.keys), self._parts(current)
+        stored = self._overlay(touched.within(base), None if recent is None else touched.within(recent))
+        changed = change(stored)
+        schema = widen_schema(base.schema, changed.schema)
+
+        marked = changed.withColumn(_REMOVED, F.lit(False))
+        if may_remove:
+            marked = marked.join(touched.rows, self.keys, "full").fillna({_REMOVED: True})
+        if recent is not None:
+            marked = union_evolving(touched.outside(recent), marked)
+        written = current.properties.get(_RECENT_BYTES, 0)
+        if written > self._root.subfolder(current.folder).size():
+            return self.prepare(self._overlay(base, marked), properties=properties)
+
+        folder = f"recent-{uuid.uuid4().hex[:16]}"
+        marked.write.parquet(f"{self.path}/{folder}")
+        progress = {_RECENT: folder, _RECENT_BYTES: written + self._root.subfolder(folder).size()}
+        return partial(self._commit_rows, schema, {**(properties or {}), KEYS: self.keys, **progress})
+
+    def prepare(self, rows: DataFrame, partition_by: str | None = None, properties: Properties | None = None) -> Commit:
+        if partition_by:
+            raise ValueError(f"{self.path} is changed by key and cannot be partitioned.")
+        return super().prepare(rows, None, {**(properties or {}), KEYS: self.keys, _RECENT: None, _RECENT_BYTES: None})
+
+    def analyze(self) -> None:
+        if self.name:
+            catalog.analyze(self.spark, f"{self.name}_base")
+
+    def _parts(self, current: TableState) -> tuple[DataFrame, DataFrame | None]:
+        base, *recent = self._paths(current, None)
+        return (
+            self.spark.read.schema(current.fields()).parquet(base, recursiveFileLookup=True),
+            self.spark.read.schema(_recent_fields(current)).parquet(*recent) if recent else None,
+        )
+
+    def _overlay(self, base: DataFrame, recent: DataFrame | None) -> DataFrame:
+        if recent is None:
+            return base
+        unchanged = base.join(recent.select(*self.keys), self.keys, "anti").select(*map(quote_name, base.columns))
+        return union_evolving(unchanged, recent.where(~F.col(_REMOVED)).drop(_REMOVED))
+
+    def _paths(self, current: TableState, partitions: Iterable[object] | None) -> list[str]:
+        return [f"{self.path}/{folder}" for folder in (current.folder, current.properties.get(_RECENT)) if folder]
+
+    def _declare(self, current: TableState, name: str) -> None:
+        super()._declare(current, f"{name}_base")
+        columns, keys = (", ".join(map(quote_name, names)) for names in (current.fields().names, self.keys))
+        query = f"SELECT {columns} FROM {name}_base"
+        for location in self._paths(current, None)[1:]:
+            catalog.register_table(self.spark, f"{name}_recent", _recent_fields(current), location, current.rows_id)
+            query += f" ANTI JOIN {name}_recent USING ({keys})"
+            query += f" UNION ALL SELECT {columns} FROM {name}_recent WHERE NOT {_REMOVED}"
+        self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
+
+
+def _recent_fields(current: TableState) -> StructType:
+    return current.fields().add(_REMOVED, "boolean")

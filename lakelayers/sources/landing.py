@@ -3,48 +3,38 @@
 from __future__ import annotations
 
 import dataclasses
-from collections.abc import Mapping
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from lakelayers.operators.schemas import align_to
 from lakelayers.sources.folders import Folder
-from lakelayers.sources.tables import StoredTable
+from lakelayers.sources.partitions import replace_partitions, replace_subfolder
 
 INGEST_DATE = "ingest_date"
 
-# Table properties: the date of the last load that a table took in, and a checksum of that load.
-LAST_LOAD = "last_load"
-_LAST_CHECKSUM = "last_load_checksum"
-
 
 def read_landing(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """All rows landed at ``path``, by :func:`land` or as plain Parquet by any other tool.
+    """All rows landed at ``path`` as plain Parquet, by :func:`land` or by any other tool.
 
     Without a declared ``schema`` the result has every column that any of the files has.
     """
-    table = StoredTable(spark, path)
-    if table.exists():
-        return align_to(table.read(), StructType.fromDDL(schema)) if schema else table.read()
     reader = spark.read.schema(schema) if schema else spark.read.option("mergeSchema", True)
     return reader.parquet(path)
 
 
 def land(rows: DataFrame, path: str, day: date | None = None) -> None:
-    """Land rows in one folder per ``ingest_date``, or all under ``day``. Days landed before are replaced, no others.
+    """Land rows in the folders ``ingest_date=<day>``, or all under ``day``. Days landed before are replaced, no others.
 
     The rebalance gives a small day one file and splits a large one, such as the first load, over many tasks.
     """
-    table = StoredTable(rows.sparkSession, path)
-    if any(not name.startswith("write=") for name in Folder(table.spark, path).names("[!_.]*")):
-        raise ValueError(f"{path} holds files landed by another tool, which readers would no longer see.")
+    folder = Folder(rows.sparkSession, path)
+    if folder.file_system.isFile(folder.hadoop_path()) or folder.names("*.parquet"):
+        raise ValueError(f"{path} holds files that are not in a folder per day, so no day can be replaced there.")
     if day is None:
-        table.replace_partitions(rows.hint("rebalance", INGEST_DATE), INGEST_DATE)
+        replace_partitions(rows.hint("rebalance", INGEST_DATE), folder, INGEST_DATE)
     else:
-        table.replace_partitions(rows.withColumn(INGEST_DATE, F.lit(day)), INGEST_DATE, cleared=[day])
+        replace_subfolder(rows.drop(INGEST_DATE), folder, f"{INGEST_DATE}={day}")
 
 
 def load_dates(rows: DataFrame) -> list[date]:
@@ -52,23 +42,6 @@ def load_dates(rows: DataFrame) -> list[date]:
     return sorted(row[0] for row in rows.select(INGEST_DATE).distinct().collect())
 
 
-def unread_loads(landed: DataFrame, properties: Mapping[str, object]) -> tuple[DataFrame | None, dict[str, object]]:
-    """The landed rows, if any, that a table with these properties has yet to take in, and properties to add with them.
-
-    The last load that it took in counts again only if that day was landed anew with other rows, so a repeated run finds
-    out from that one load that there is nothing to rewrite. Earlier days are not looked at.
-    """
-    if not properties.get(LAST_LOAD):
-        return landed, {_LAST_CHECKSUM: ""}
-    recent = landed.where(F.col(INGEST_DATE) >= date.fromisoformat(properties[LAST_LOAD]))
-    row_hash = F.xxhash64(*landed.columns, *map(F.isnull, landed.columns)).cast("decimal(20,0)")
-    checksums = dict(recent.groupBy(INGEST_DATE).agg(F.sum(row_hash).cast("string")).collect())
-    unread = sorted(day for day, checksum in checksums.items() if checksum != properties.get(_LAST_CHECKSUM))
-    if not unread:
-        return None, {}
-    return landed.where(F.col(INGEST_DATE) >= unread[0]), {_LAST_CHECKSUM: checksums[unread[-1]]}
-
-
 @dataclasses.dataclass(frozen=True)
 class Landing:
     """A folder with one Parquet file or folder per table, named by ``layout``."""

@@ -1,12 +1,12 @@
 """Parquet tables that can be rebuilt from themselves and stay readable when a write fails.
 
-Spark cannot overwrite files it is reading, and an overwrite that fails has already destroyed the old rows. So every
-write goes to a new folder, and a small pointer file is added once it has succeeded::
+Spark cannot overwrite files it is reading, and an overwrite that fails has already destroyed the old rows. So a table
+is replaced by writing a new plain Parquet folder, and one small file names the current folder and the job's progress::
 
-    <table>/write=<number and id>/[<partition column>=<value>/]part-*.parquet
-    <table>/_pointers/<number>.json
+    <table>/data-<id>/[<partition column>=<value>/]part-*.parquet
+    <table>/_current.json
 
-Nothing is deleted or overwritten. One writer per table is assumed.
+There is no log of versions, and no data file is ever deleted. One writer per table is assumed.
 """
 
 from __future__ import annotations
@@ -14,32 +14,39 @@ from __future__ import annotations
 import dataclasses
 import json
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
-from datetime import datetime
+from collections.abc import Callable, Iterable, Mapping
+from functools import partial
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakelayers.functions.columns import quote_name
-from lakelayers.functions.dates import run_time
 from lakelayers.operators.frames import empty_frame
 from lakelayers.operators.schemas import align_to, widen_schema
 from lakelayers.sources import catalog
 from lakelayers.sources.folders import Folder
+from lakelayers.sources.partitions import replace_partitions, replace_subfolder
 
-_WHOLE_TABLE = ""
+Properties = Mapping[str, object]
+# Makes rows that have been written take effect.
+Commit = Callable[[], None]
+
+# Table property: the columns by which the files are clustered. It lapses with the next change of rows.
+CLUSTERED_BY = "clustered_by"
+
+_CURRENT = "_current.json"
 
 
 @dataclasses.dataclass(frozen=True)
-class _Pointer:
-    """What a table consists of. ``folders`` maps each partition's value, as text, to its current folder."""
+class TableState:
+    """``rows_id`` is new whenever the rows change."""
 
-    number: int = 0
-    written_at: str = ""
+    folder: str = ""
+    rows_id: str = ""
     schema: str = ""
     partition_by: str | None = None
-    folders: dict[str, str] = dataclasses.field(default_factory=dict)
     properties: dict[str, object] = dataclasses.field(default_factory=dict)
 
     def fields(self) -> StructType:
@@ -49,180 +56,153 @@ class _Pointer:
 class StoredTable:
     """The table at ``path``. With a ``name`` (``namespace.table``) it is also kept registered in the catalog.
 
-    Properties passed to a write take effect together with its rows, so a job can record its progress in them.
+    Properties passed to a write take effect with its rows or after them, so a job can record its progress in them.
     """
 
     def __init__(self, spark: SparkSession, path: str, name: str | None = None):
         self.spark = spark
         self.name = name
-        self._folder = Folder(spark, path)
-        self._pointers = self._folder.subfolder("_pointers")
-        self.path = self._folder.path
+        self._root = Folder(spark, path)
+        self.path = self._root.path
 
     def exists(self) -> bool:
-        return self._pointers.last_name("*.json") is not None
+        return self._root.exists(_CURRENT)
 
     def properties(self) -> dict[str, object]:
         return self._current().properties
 
+    def location(self) -> str:
+        """The current folder. It stays as it is when the table is replaced."""
+        return f"{self.path}/{self._existing().folder}"
+
     def partition_column(self) -> str | None:
         return self._current().partition_by
 
-    def partitions(self, written_after: int = 0) -> list[str]:
-        """The partition values that have rows, as text; optionally only those written after :meth:`last_write`."""
-        folders = self._existing().folders
-        return sorted(value for value, folder in folders.items() if _write_number(folder) > written_after)
-
-    def last_write(self) -> int:
-        """A number that grows by one with every write; 0 before the first."""
-        return self._current().number
+    def partitions(self) -> list[str]:
+        """The sorted partition values, as text."""
+        return sorted(self._partition_paths(self._existing()))
 
     def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
-        """The current rows, which later replacements do not disturb; with ``partitions``, only of those folders."""
+        """The current rows; with ``partitions``, only those of these folders."""
         current = self._existing()
-        schema, paths = current.fields(), self._chosen_paths(current, partitions)
+        schema, paths = current.fields(), self._paths(current, partitions)
         if not paths:
             return empty_frame(self.spark, schema)
+        reader = self.spark.read.schema(schema)
         if not current.partition_by:
-            return self.spark.read.schema(schema).parquet(*paths)
-        rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
+            return reader.parquet(*paths, recursiveFileLookup=True)
+        rows = reader.option("basePath", f"{self.path}/{current.folder}").parquet(*paths)
         return rows.selectExpr(*map(quote_name, schema.names))
 
     def files(self, partitions: Iterable[object] | None = None) -> DataFrame:
         """``path`` and ``length`` of each current data file."""
-        return self._list(self._chosen_paths(self._existing(), partitions))
-
-    def unused_files(self, since: datetime) -> DataFrame:
-        """``path`` and ``length`` of the data files that had been replaced, or left by a failed write, by ``since``."""
-        pointer = self._existing()
-        while pointer.written_at > run_time(since).isoformat():
-            pointer = self._numbered(pointer.number - 1)
-        writes = self._folder.names("write=*")
-        written = self._list([f"{self.path}/{name}" for name in writes if _write_number(name) <= pointer.number])
-        return written.join(self._list(self._chosen_paths(pointer, None)), "path", "anti")
+        paths = self._paths(self._existing(), partitions)
+        if not paths:
+            return empty_frame(self.spark, "path string, length bigint")
+        return self.spark.read.load(paths, "binaryFile", recursiveFileLookup=True).select("path", "length")
 
     def replace(
-        self, rows: DataFrame, partition_by: str | None = None, properties: Mapping[str, object] | None = None
+        self, rows: DataFrame, partition_by: str | None = None, properties: Properties | None = None
     ) -> StoredTable:
-        """Make ``rows`` the table's whole data and schema."""
-        current = self._current()
-        return self._point_to(current, rows, partition_by, self._write(current, rows, partition_by), properties)
-
-    def replace_partitions(
-        self,
-        rows: DataFrame,
-        partition_by: str,
-        cleared: Iterable[object] = (),
-        properties: Mapping[str, object] | None = None,
+        """Make ``rows`` the table's whole data and schema. Readers of the earlier rows are not disturbed."""
+        self.prepare(rows, partition_by, properties)()
+        return self
+
+    def prepare(self, rows: DataFrame, partition_by: str | None = None, properties: Properties | None = None) -> Commit:
+        """Write the files of :meth:`replace`. The table changes only when the returned function is called."""
+        folder = f"data-{uuid.uuid4().hex[:16]}"
+        rows.write.parquet(f"{self.path}/{folder}", partitionBy=partition_by)
+        return partial(self._commit_rows, rows.schema, properties, folder=folder, partition_by=partition_by)
+
+    def replace_partitions(self, rows: DataFrame, column: str, properties: Properties | None = None) -> StoredTable:
+        """Replace the partitions that occur in ``rows``; others are not touched. New columns widen the table."""
+        rows, folder = self._make_room(rows, column)
+        replace_partitions(rows, folder, column)
+        self._commit_rows(rows.schema, properties)
+        return self
+
+    def replace_partition(
+        self, rows: DataFrame, column: str, value: object, properties: Properties | None = None
     ) -> StoredTable:
-        """Replace the partitions that occur in ``rows`` and empty the rest of ``cleared``; others are not touched.
+        """Make ``rows``, which may be none, the partition in which ``column`` is the date or integer ``value``."""
+        typed = F.lit(value).cast("bigint") if isinstance(value, int) else F.lit(value)
+        rows, folder = self._make_room(rows.withColumn(column, typed), column)
+        replace_subfolder(rows.drop(column), folder, f"{column}={value}")
+        self._commit_rows(rows.schema, properties)
+        return self
+
+    def append(self, rows: DataFrame, batch: str) -> StoredTable:
+        """Add rows to an unpartitioned table, all or none. They replace those of an earlier try with the same ``batch``.
 
-        New columns widen the table.
+        New columns widen the table and read as null from the older files.
         """
-        current = self._current()
-        if current.number and current.partition_by != partition_by:
-            raise ValueError(f"{self.path} is not partitioned by {partition_by}.")
-        rows = self._widened(current, rows)
-        dropped = set(map(str, cleared))
-        folders = {value: folder for value, folder in current.folders.items() if value not in dropped}
-        folders.update(self._write(current, rows, partition_by))
-        return self._point_to(current, rows, partition_by, folders, properties)
-
-    def append(self, rows: DataFrame) -> StoredTable:
-        """Add files to an unpartitioned table. New columns widen it and read as null from the older files."""
-        current = self._current()
-        if not current.number:
-            return self.replace(rows)
-        if current.partition_by:
-            raise ValueError(f"{self.path} is partitioned; replace its partitions instead.")
-        rows = self._widened(current, rows)
-        rows.write.mode("append").parquet(self._paths(current)[_WHOLE_TABLE])
-        return self._point_to(current, rows, None, current.folders, None)
+        rows, folder = self._make_room(rows, None)
+        replace_subfolder(rows, folder, f"batch-{uuid.uuid5(uuid.NAMESPACE_OID, batch).hex}")
+        self._commit_rows(rows.schema, None)
+        return self
 
     def set_properties(self, **properties: object) -> StoredTable:
-        return self._repoint(self._existing(), properties)
+        self._commit(self._existing(), properties)
+        return self
 
     def register(self) -> None:
         """Declare a named table in the catalog, creating its namespace if that is missing.
 
         Every write ends with this. So should a run that finds nothing to write, in case the last one died just before.
         """
-        if not self.name:
-            return
-        current = self._existing()
-        paths = self._paths(current)
-        catalog.create_namespace(self.spark, self.name.rpartition(".")[0], self.path.rpartition("/")[0])
+        if self.name:
+            catalog.create_namespace(self.spark, self.name.rpartition(".")[0], self.path.rpartition("/")[0])
+            self._declare(self._existing(), self.name)
+
+    def analyze(self) -> None:
+        """Give the catalog, and so the optimizer of every reader, the statistics of all columns of a named table."""
+        if self.name:
+            catalog.analyze(self.spark, self.name)
+
+    def _declare(self, current: TableState, name: str) -> None:
+        location = f"{self.path}/{current.folder}"
         catalog.register_table(
-            self.spark,
-            self.name,
-            current.fields(),
-            self.path if current.partition_by else paths[_WHOLE_TABLE],
-            current.partition_by,
-            paths,
-            current.properties,
+            self.spark, name, current.fields(), location, current.rows_id, current.partition_by, current.properties
         )
 
-    def _current(self) -> _Pointer:
-        name = self._pointers.last_name("*.json")
-        return self._numbered(int(name.removesuffix(".json")) if name else 0)
+    def _current(self) -> TableState:
+        return TableState(**(self._root.read_json(_CURRENT) or {}))
 
-    def _numbered(self, number: int) -> _Pointer:
-        return _Pointer(**json.loads(self._pointers.read_text(f"{number:010d}.json"))) if number else _Pointer()
-
-    def _existing(self) -> _Pointer:
+    def _existing(self) -> TableState:
         current = self._current()
-        if not current.number:
+        if not current.folder:
             raise FileNotFoundError(f"No table has been stored at {self.path}.")
         return current
 
-    def _paths(self, pointer: _Pointer) -> dict[str, str]:
-        return {value: f"{self.path}/{folder}" for value, folder in pointer.folders.items()}
+    def _partition_paths(self, current: TableState) -> dict[str, str]:
+        folder = self._root.subfolder(current.folder)
+        return {unquote(name.partition("=")[2]): f"{folder.path}/{name}" for name in folder.names("*=*")}
 
-    def _chosen_paths(self, pointer: _Pointer, partitions: Iterable[object] | None) -> list[str]:
-        wanted = pointer.folders if partitions is None else set(map(str, partitions))
-        return [path for value, path in self._paths(pointer).items() if value in wanted]
+    def _paths(self, current: TableState, partitions: Iterable[object] | None) -> list[str]:
+        if partitions is None:
+            return [f"{self.path}/{current.folder}"]
+        wanted = set(map(str, partitions))
+        return [path for value, path in self._partition_paths(current).items() if value in wanted]
 
-    def _list(self, paths: Sequence[str]) -> DataFrame:
-        if not paths:
-            return empty_frame(self.spark, "path string, length bigint")
-        listing = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
-        return listing.select("path", "length")
-
-    @staticmethod
-    def _widened(current: _Pointer, rows: DataFrame) -> DataFrame:
-        return align_to(rows, widen_schema(current.fields(), rows.schema)) if current.number else rows
-
-    def _write(self, current: _Pointer, rows: DataFrame, partition_by: str | None) -> dict[str, str]:
-        name = f"write={current.number + 1}_{uuid.uuid4().hex[:16]}"
-        folder = self._folder.subfolder(name)
-        rows.write.parquet(folder.path, partitionBy=partition_by)
-        if not partition_by:
-            return {_WHOLE_TABLE: name}
-        return {unquote(part.partition("=")[2]): f"{name}/{part}" for part in folder.names("*=*")}
-
-    def _point_to(
-        self,
-        current: _Pointer,
-        rows: DataFrame,
-        partition_by: str | None,
-        folders: dict[str, str],
-        properties: Mapping[str, object] | None,
-    ) -> StoredTable:
-        schema = rows.schema.toNullable().json()
-        changed = dataclasses.replace(current, schema=schema, partition_by=partition_by, folders=folders)
-        return self._repoint(changed, properties)
-
-    def _repoint(self, current: _Pointer, properties: Mapping[str, object] | None) -> StoredTable:
-        pointer = dataclasses.replace(
-            current,
-            number=current.number + 1,
-            written_at=run_time().isoformat(),
-            properties={**current.properties, **(properties or {})},
-        )
-        self._pointers.create_text(f"{pointer.number:010d}.json", json.dumps(dataclasses.asdict(pointer)))
+    def _make_room(self, rows: DataFrame, partition_by: str | None) -> tuple[DataFrame, Folder]:
+        """Create or widen the table so that it can take ``rows``. Returns them in its schema, and its folder."""
+        current = self._current()
+        if not current.folder:
+            current = TableState(f"data-{uuid.uuid4().hex[:16]}", schema=rows.schema.json(), partition_by=partition_by)
+            self._root.file_system.mkdirs(self._root.hadoop_path(current.folder))
+        elif current.partition_by != partition_by:
+            raise ValueError(f"{self.path} is partitioned by {current.partition_by}, not by {partition_by}.")
+        schema = widen_schema(current.fields(), rows.schema).toNullable()
+        if schema.json() != current.schema or not current.rows_id:
+            self._root.write_json(_CURRENT, dataclasses.asdict(dataclasses.replace(current, schema=schema.json())))
+        return align_to(rows, schema), self._root.subfolder(current.folder)
+
+    def _commit_rows(self, schema: StructType, properties: Properties | None, **changes: object) -> None:
+        changes |= {"rows_id": uuid.uuid4().hex, "schema": schema.toNullable().json()}
+        self._commit(dataclasses.replace(self._current(), **changes), {CLUSTERED_BY: None, **(properties or {})})
+
+    def _commit(self, current: TableState, properties: Properties) -> None:
+        """A property that is set to ``None`` is removed."""
+        merged = {key: value for key, value in {**current.properties, **properties}.items() if value is not None}
+        self._root.write_json(_CURRENT, dataclasses.asdict(dataclasses.replace(current, properties=merged)))
         self.register()
-        return self
-
-
-def _write_number(folder: str) -> int:
-    return int(folder.removeprefix("write=").partition("_")[0])

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakelayers.scratch import scratch_path
 from lakelayers.sources.folders import Folder
-from lakelayers.sources.keyed import ROWS_PER_BLOCK, KeyedTable
+from lakelayers.sources.keyed import KEYS, KeyedTable
 from lakelayers.sources.tables import StoredTable
 
 BRONZE = "bronze"
@@ -35,7 +35,6 @@ class Warehouse:
     spark: SparkSession
     root: str
     namespace_prefix: str | None = ""
-    rows_per_block: int = ROWS_PER_BLOCK
 
     @classmethod
     def scratch(cls, spark: SparkSession, in_catalog: bool = False) -> Warehouse:
@@ -46,11 +45,17 @@ class Warehouse:
     def qualified_name(self, layer: str, name: str) -> str | None:
         return None if self.namespace_prefix is None else f"{self.namespace_prefix}{layer}.{name}"
 
-    def table(self, layer: str, name: str) -> StoredTable:
-        return StoredTable(self.spark, f"{self.root}/{layer}/{name}", self.qualified_name(layer, name))
+    def table(self, layer: str, name: str, keys: Sequence[str] = ()) -> StoredTable:
+        """The table of this name: a :class:`KeyedTable` if ``keys`` are given or it was stored as one."""
+        if not keys:
+            table = StoredTable(self.spark, f"{self.root}/{layer}/{name}", self.qualified_name(layer, name))
+            keys = table.properties().get(KEYS)
+            if not keys:
+                return table
+        return self.keyed_table(layer, name, keys)
 
     def keyed_table(self, layer: str, name: str, keys: Sequence[str]) -> KeyedTable:
-        return KeyedTable(self.table(layer, name), keys, self.rows_per_block)
+        return KeyedTable(self.spark, f"{self.root}/{layer}/{name}", keys, self.qualified_name(layer, name))
 
     def stored_tables(self) -> list[tuple[str, str]]:
         """Layer and name of every table that has been stored."""

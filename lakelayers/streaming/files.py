@@ -9,14 +9,17 @@ from lakelayers.plans.source_tables import DELIVERY_COLUMNS, Source
 from lakelayers.sources.warehouse import Warehouse
 
 BATCH_ID = "batch_id"
+# Spark would ignore a file that is a week older than the newest. Without that limit it remembers all file names.
+_ANY_FILE_AGE = "1000000d"
 
 
 def stream_landed(spark: SparkSession, path: str, source: Source, files_per_batch: int | None = None) -> DataFrame:
     """The rows of each Parquet file that appears under ``path``, oldest file first, in the source's schema.
 
-    A stream cannot take back what it has read, so a day that is landed anew arrives as further rows.
+    No file is too old. A day that is landed anew arrives as further files, and those that it replaced are skipped if
+    they have not been read yet.
     """
-    reader = spark.readStream.schema(source.landed_schema)
+    reader = spark.readStream.schema(source.landed_schema).options(maxFileAge=_ANY_FILE_AGE, ignoreMissingFiles=True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(path).select(*source.columns, *DELIVERY_COLUMNS)

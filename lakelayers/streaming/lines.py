@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -17,7 +18,7 @@ from lakelayers.plans.histories import LOAD_TIME
 from lakelayers.plans.source_tables import MODIFIED_DATE, ORDER_LINE
 from lakelayers.session import temporary_settings
 from lakelayers.sources.landing import INGEST_DATE
-from lakelayers.sources.warehouse import BRONZE, OPERATIONS, Warehouse
+from lakelayers.sources.warehouse import BRONZE, OPERATIONS, STREAM_STATE, Warehouse
 from lakelayers.streaming.files import BATCH_ID, start
 
 # State on local disk instead of the heap. Each batch uploads only its changes, and no lookup is spent on metrics.
@@ -96,27 +97,45 @@ class LineHistory:
 
 
 class LoadQuality:
-    """Keeps row counts, null counts and freshness per load. Its state is one row per day of loading."""
+    """Keeps row counts, null counts and freshness per load.
+
+    It remembers the counts of each file and adds up those of the files that are still landed. So a repeated batch
+    changes nothing, and a day that is landed anew is counted anew.
+    """
 
     def __init__(self, warehouse: Warehouse, name: str = "load_quality"):
         self.warehouse = warehouse
         self.name = name
         self.table = warehouse.table(OPERATIONS, name)
+        self.files = warehouse.table(STREAM_STATE, f"{name}_files")
 
     def start(self, lines: DataFrame, interval: str | None = None) -> StreamingQuery:
-        per_load = lines.groupBy(INGEST_DATE).agg(
+        watched = lines.select(INGEST_DATE, MODIFIED_DATE, *NULL_COUNTS.values(), "_metadata.file_path")
+        return start(watched.writeStream.foreachBatch(self.process), self.warehouse, self.name, interval)
+
+    def read(self) -> DataFrame:
+        return self.table.read()
+
+    def process(self, batch: DataFrame, _batch_id: int) -> None:
+        counts = batch.groupBy(INGEST_DATE, "file_path").agg(
             F.count("*").alias("row_count"),
             *(F.count_if(F.isnull(column)).alias(name) for name, column in NULL_COUNTS.items()),
             F.max(MODIFIED_DATE).alias("newest_modified"),
         )
+        if self.files.exists():
+            counts = counts.unionByName(self._still_landed(self.files.read())).distinct()
+        per_file = self.files.replace(counts).read()
+        per_load = per_file.groupBy(INGEST_DATE).agg(
+            *(F.sum(name).alias(name) for name in ("row_count", *NULL_COUNTS)),
+            F.max("newest_modified").alias("newest_modified"),
+        )
         age = hours_between("newest_modified", at_time_of_day(INGEST_DATE, LOAD_TIME))
-        writer = per_load.withColumn("freshness", freshness_status(age)).writeStream.outputMode("complete")
-        # Map tasks do the counting. So few rows are left that one state store serves them better than thousands.
-        with temporary_settings(lines.sparkSession, {"spark.sql.shuffle.partitions": "1"}):
-            return start(writer.foreachBatch(self.process), self.warehouse, self.name, interval)
-
-    def read(self) -> DataFrame:
-        return self.table.read()
-
-    def process(self, counts: DataFrame, _batch_id: int) -> None:
-        self.table.replace(counts)
+        self.table.replace(per_load.withColumn("freshness", freshness_status(age)))
+
+    def _still_landed(self, per_file: DataFrame) -> DataFrame:
+        table_folder = F.regexp_replace("file_path", f"(/{INGEST_DATE}=[^/]*)?/[^/]*$", "")
+        folders = [unquote(folder) for (folder,) in per_file.select(table_folder).distinct().collect()]
+        if not folders:
+            return per_file
+        listing = self.warehouse.spark.read.load(folders, "binaryFile", recursiveFileLookup=True)
+        return per_file.join(listing.select("_metadata.file_path"), "file_path", "semi")

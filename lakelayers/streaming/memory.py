@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakelayers.operators.merge import distinct_keys
+from lakelayers.operators.merge import KeySet
 from lakelayers.plans.source_tables import Source
 from lakelayers.sources.tables import StoredTable
 from lakelayers.streaming.files import BATCH_ID
@@ -17,7 +17,8 @@ class SeenRows:
     """Each batch's newest row per key, in a folder of its own.
 
     Taking in a batch writes only that batch, and taking it in again only replaces its folder. Once there are
-    ``max_folders``, the earlier ones are merged into one, which also bounds the rows that any key can have.
+    ``max_folders``, the earlier ones are merged into one, which also bounds the rows that any key can have. Files are
+    sorted by key, so a lookup skips the stretches in which it has no keys.
     """
 
     def __init__(self, table: StoredTable, source: Source, max_folders: int = MAX_FOLDERS):
@@ -29,8 +30,9 @@ class SeenRows:
         """Store the newest rows of a batch, and return them as stored."""
         earlier = self._batches_before(batch_id) if self.table.exists() else []
         if len(earlier) >= self.max_folders:
-            self._store_newest(self.table.read(earlier), max(earlier), replacing=earlier)
-        self._store_newest(batch, batch_id, replacing=[batch_id])
+            merged = self._sorted_newest(self.table.read(earlier))
+            self.table.replace(merged.withColumn(BATCH_ID, F.lit(max(earlier)).cast("bigint")), BATCH_ID)
+        self.table.replace_partition(self._sorted_newest(batch), BATCH_ID, batch_id)
         return self.table.read([batch_id]).drop(BATCH_ID)
 
     def read(self, before: int | None = None) -> DataFrame:
@@ -38,13 +40,11 @@ class SeenRows:
         return self.table.read(None if before is None else self._batches_before(before)).drop(BATCH_ID)
 
     def newest_of(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
-        """The newest row of each key that occurs in ``wanted``, which should be stored so that its size is known."""
-        keys = list(self.source.keys)
-        return self.source.newest(self.read(before).join(distinct_keys(wanted, keys), keys, "semi"))
+        """The newest row of each key that occurs in ``wanted``, which should be cheap to scan."""
+        return self.source.newest(KeySet(wanted, self.source.keys).within(self.read(before)))
 
     def _batches_before(self, batch_id: int) -> list[int]:
         return [stored for stored in map(int, self.table.partitions()) if stored < batch_id]
 
-    def _store_newest(self, rows: DataFrame, batch_id: int, replacing: list[int]) -> None:
-        newest = self.source.newest(rows).withColumn(BATCH_ID, F.lit(batch_id).cast("bigint"))
-        self.table.replace_partitions(newest, BATCH_ID, cleared=replacing)
+    def _sorted_newest(self, rows: DataFrame) -> DataFrame:
+        return self.source.newest(rows).sortWithinPartitions(*self.source.keys)

@@ -40,10 +40,8 @@ class HeaderIngest:
         return self.table.read()
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        keyless = batch.where(~all_present(_KEY)).withColumn(BATCH_ID, F.lit(batch_id).cast("bigint"))
-        self.quarantine.replace_partitions(keyless, BATCH_ID)
-        touched = self.table.touched_by(batch)
-        touched.replace(merge_latest(touched.rows, batch, _KEY, [INGEST_DATE, MODIFIED_DATE]))
+        self.quarantine.replace_partition(batch.where(~all_present(_KEY)), BATCH_ID, batch_id)
+        self.table.merge(batch, lambda stored: merge_latest(stored, batch, _KEY, [INGEST_DATE, MODIFIED_DATE]))
 
 
 class MonthlyOrders:

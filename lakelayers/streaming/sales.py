@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lakelayers.concurrency import for_each
-from lakelayers.operators.joins import lookup_join
+from lakelayers.operators.merge import KeySet
 from lakelayers.plans import silver
 from lakelayers.plans.source_tables import LOADED_AT, ORDER_HEADER, ORDER_LINE
 from lakelayers.scratch import temporarily_stored
@@ -55,8 +55,7 @@ class LiveSales:
             self._rebuild(new_headers, new_lines)
             return
 
-        earlier = self.lines.read(before=batch_id).select(*_ORDER, *_LINE)
-        siblings = lookup_join(earlier, new_headers.select(*_ORDER), _ORDER, "semi", spread_by=_LINE, census=earlier)
+        siblings = KeySet(new_headers, _ORDER).within(self.lines.read(before=batch_id))
         with (
             temporarily_stored(siblings.select(*_LINE).union(new_lines.select(*_LINE))) as affected_ids,
             temporarily_stored(self.lines.newest_of(affected_ids)) as lines,
@@ -66,7 +65,4 @@ class LiveSales:
     def _rebuild(self, headers: DataFrame, lines: DataFrame) -> None:
         """Replace the stored rows of ``lines``. A line whose header is missing or has no customer gets none."""
         rebuilt = silver.sales_lines(headers, lines, deduplicate=False).drop(LOADED_AT)
-        touched = self.table.touched_by(lines)
-        if touched.rows is not None:
-            rebuilt = rebuilt.unionByName(touched.rows.join(lines.select(*_LINE), _LINE, "anti"))
-        touched.replace(rebuilt)
+        self.table.merge(lines, lambda _: rebuilt, may_remove=True)

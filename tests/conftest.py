@@ -20,10 +20,10 @@ def pytest_collection_modifyitems(items):
 @pytest.fixture(scope="session", autouse=True)
 def query_runs(request, tmp_path_factory):
     """Starts the selected queries at once, in one process per landing area."""
-    selected = defaultdict(list)
+    selected = defaultdict(dict)
     for item in request.session.items:
         if "result" in item.fixturenames:
-            selected[item.callspec.params["data"]].append(item.callspec.params["name"])
+            selected[item.callspec.params["data"]].setdefault(item.callspec.params["name"])
     if not selected:
         yield {}
         return
@@ -33,7 +33,7 @@ def query_runs(request, tmp_path_factory):
 
         def start(data):
             folder = tmp_path_factory.mktemp(data)
-            return pool.apply_async(run_queries, (selected[data], landings[data], folder, QUERY_SETTINGS[data]))
+            return pool.apply_async(run_queries, (list(selected[data]), landings[data], folder, QUERY_SETTINGS[data]))
 
         yield {data: start(data) for data in selected}
 

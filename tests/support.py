@@ -6,6 +6,7 @@ from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from lakelayers.operators.frames import small_frame
@@ -47,6 +48,26 @@ def largest_task_share(rows):
     return max(sizes) / sum(sizes)
 
 
+def rows_on_disk(folder):
+    """All rows that were ever written beneath a folder."""
+    return sum(pq.read_metadata(path).num_rows for path in Path(folder).rglob("part-*.parquet"))
+
+
+def rows_shuffled(rows):
+    """Compute ``rows``, and count the rows that all shuffles of the final plan wrote."""
+
+    def written(node):
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return written(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return written(node.plan())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if node.nodeName() == "Exchange" else 0
+        return own + sum(written(node.children().apply(number)) for number in range(node.children().size()))
+
+    rows.collect()
+    return written(rows._jdf.queryExecution().executedPlan())
+
+
 def nulls_first(value):
     """A sort key under which ``None`` is the least value."""
     return (value is not None, value)

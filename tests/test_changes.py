@@ -4,13 +4,19 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
-from lakelayers.jobs.feeds import follow_feed, publish_changes
+from lakelayers.jobs.build import build_layer
+from lakelayers.jobs.feeds import follow_feed, publish_changes, publish_silver_feed, silver_changes, silver_state
+from lakelayers.jobs.ingest import ingest_tables
 from lakelayers.jobs.product_totals import ProductTotals
-from lakelayers.operators.changes import changes_between
+from lakelayers.operators.changes import apply_changes, changes_between
 from lakelayers.operators.frames import small_frame
-from tests.support import bag
+from lakelayers.plans.source_tables import ORDER_HEADER, ORDER_LINE
+from lakelayers.sources.landing import Landing, land
+from tests.support import bag, landed_frame, rows_shuffled
 
+SALES, KEY = "silver_salesorder", ["sales_order_detail_id"]
 SCHEMA = "id int, letter string"
 SALES_SCHEMA = "line int, sales_order_id int, order_date date, product_id int, order_qty int, line_total decimal(38,6)"
 
@@ -34,8 +40,36 @@ def test_a_copy_follows_the_feed_from_where_it_stopped(spark, warehouse):
     copy = follow_feed(feed, warehouse.keyed_table("silver", "letters", ["id"]), before=days[1])
     assert bag(copy.read(), "id", "letter") == Counter(states[1])
     assert bag(follow_feed(feed, copy).read(), "id", "letter") == Counter(states[3])
-    writes = copy.storage.last_write()
-    assert follow_feed(feed, copy).storage.last_write() == writes
+    files = bag(copy.files())
+    assert bag(follow_feed(feed, copy).files()) == files
+
+
+def test_the_silver_feed_shuffles_only_touched_lines_and_turns_yesterday_into_today(spark, warehouse, tmp_path):
+    landing, days = Landing(spark, str(tmp_path / "landing")), [date(2024, 1, day) for day in (1, 2, 3)]
+
+    def deliver(day, customers, quantities):
+        headers = [{"sales_order_id": order, "customer_id": customer} for order, customer in customers.items()]
+        lines = [{"sales_order_detail_id": n, "sales_order_id": n // 2, "order_qty": q} for n, q in quantities.items()]
+        for source, records in ((ORDER_HEADER, headers), (ORDER_LINE, lines)):
+            land(landed_frame(spark, source, records).coalesce(1), landing.path(source.name), day)
+        ingest_tables(landing, warehouse, [ORDER_HEADER, ORDER_LINE], new_loads_only=True)
+        return build_layer(warehouse, "silver", only=[SALES])[SALES].drop("_loaded_at")
+
+    def applied(changes, table):
+        return bag(apply_changes(table.withColumn("n", F.lit(0)), changes.withColumn("n", F.lit(1)), KEY, "n").drop("n"))
+
+    first = deliver(days[0], dict.fromkeys(range(1_000), 7), dict.fromkeys(range(2_000), 1))
+    assert bag(publish_silver_feed(warehouse, SALES, days[0]), "change_type") == {("insert",): 2_000}
+    then = silver_state(warehouse, SALES)
+    second = deliver(days[1], {10: 8, 500: None, 1_000: 7}, {0: 1, 901: 2, 2_000: 1})
+    assert 0 < rows_shuffled(silver_changes(warehouse, SALES, then, silver_state(warehouse, SALES))) < 20
+    changes = publish_silver_feed(warehouse, SALES, days[1])
+    assert changes.count() == 3 * 2 + 2 + 1 and applied(changes, first) == bag(second)
+
+    deliver(days[2], {}, {5: 9})
+    publish_silver_feed(warehouse, SALES, days[2])
+    corrected = deliver(days[1], {}, {})
+    assert applied(publish_silver_feed(warehouse, SALES, days[2]), second) == bag(corrected)
 
 
 def random_sales(chance):

@@ -1,4 +1,3 @@
-import dataclasses
 import random
 from collections import Counter
 from datetime import date, datetime, time
@@ -49,7 +48,7 @@ def records():
 
 @pytest.fixture(scope="module")
 def three_runs(spark):
-    copies = {T1: [(1, "a"), (2, "b")], T2: [(1, None), (3, "c")], T3: [(1, None), (2, "b"), (3, "c"), (None, "x")]}
+    copies = {T1: [(1, "a"), (2, "b")], T2: [(1, None), (3, "c")], T3: [(1, None), (2, "b"), (3, "c")]}
     versions = None
     for at, rows in copies.items():
         versions = materialize(history.apply_snapshot(versions, letters(spark, rows), ["id"], at))
@@ -83,17 +82,16 @@ def test_stored_runs_equal_one_pass_and_repeating_changes_nothing(spark, warehou
 
 
 @pytest.mark.parametrize("broadcast_limit", ["-1", "2000"])
-def test_a_history_in_blocks_equals_one_in_a_piece(spark, warehouse, broadcast_limit):
+def test_a_history_with_recent_rows_equals_one_in_a_piece(spark, warehouse, broadcast_limit):
     def load(day, ids, flag):
         stamp = datetime.combine(day, time())
         return [{"id": key, "flag": flag, "modified_date": stamp, "ingest_date": day} for key in ids]
 
     loads = [load(DAYS[0], range(1000), True), load(DAYS[1], [998, 1000], False), load(DAYS[2], [5, 998, None], None)]
-    snapshot = Snapshot(dataclasses.replace(warehouse, rows_per_block=100), INCREMENTS)
+    snapshot = Snapshot(warehouse, INCREMENTS)
     with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
         for rows in loads:
             snapshot.apply(landed_frame(spark, INCREMENTS, rows))
-    assert snapshot.table.partitions(written_after=2) == ["0", "9"]
     assert bag(snapshot.read(), *VERSION) == replayed(sum(loads, []), full_copies=False)
     assert snapshot.expire(0, datetime(2024, 2, 1)).read().count() == 1001
 
@@ -129,6 +127,18 @@ def test_repeating_a_snapshot_changes_nothing(spark, three_runs):
     assert bag(again) == bag(three_runs)
 
 
+@pytest.mark.parametrize("operator", [history.apply_snapshot, history.close_deleted_keys])
+def test_a_backdated_run_is_refused(spark, three_runs, operator):
+    with pytest.raises(ValueError, match="cannot follow"):
+        operator(three_runs, letters(spark, [(1, "a")]), ["id"], T2)
+
+
+@pytest.mark.parametrize("rows", [[(1, "a"), (1, "b")], [(None, "x")]], ids=["repeated", "null"])
+def test_a_source_with_a_bad_key_is_refused(spark, three_runs, rows):
+    with pytest.raises(ValueError, match="unique and not null"):
+        history.apply_snapshot(three_runs, letters(spark, rows), ["id"], T3)
+
+
 def test_an_empty_copy_closes_everything_but_a_partial_one_nothing(spark, three_runs):
     at = datetime(2024, 4, 1)
     assert history.current_versions(history.apply_snapshot(three_runs, letters(spark, []), ["id"], at)).isEmpty()

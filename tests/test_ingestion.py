@@ -21,19 +21,14 @@ def test_reading_only_new_loads_gives_the_same_table(spark, warehouse, odd_landi
     assert bag(stepwise) == bag(ingest.ingest_table(landing, warehouse, ORDER_LINE, AT))
 
 
-def test_the_last_load_is_merged_again_only_if_it_was_landed_anew(spark, warehouse, tmp_path):
-    landing, table = Landing(spark, str(tmp_path / "landing")), warehouse.table("bronze", ORDER_LINE.name)
+def test_merging_a_load_again_doubles_nothing(spark, warehouse):
+    def load(day, quantity):
+        line = {"order_qty": quantity, "ingest_date": date(2024, 1, day)}
+        return landed_frame(spark, ORDER_LINE, [line, {**line, "sales_order_detail_id": 1}])
 
-    def land_and_ingest(day, quantity):
-        line = landed_frame(spark, ORDER_LINE, [{"sales_order_detail_id": 1, "order_qty": quantity}])
-        land(line, landing.path(ORDER_LINE.name), date(2024, 1, day))
-        (row,) = ingest.ingest_table(landing, warehouse, ORDER_LINE, AT, new_loads_only=True).collect()
-        return row.order_qty, table.last_write()
-
-    assert land_and_ingest(1, quantity=10) == (10, 1)
-    assert land_and_ingest(2, quantity=20) == (20, 2)
-    assert land_and_ingest(2, quantity=20) == (20, 2)
-    assert land_and_ingest(2, quantity=21) == (21, 3)
+    for batch in (load(1, 10), load(2, 20), load(2, 21)):
+        stored = ingest.merge_loads(warehouse, ORDER_LINE, batch)
+    assert bag(stored, "sales_order_detail_id", "order_qty") == Counter([(None, 10), (None, 21), (1, 21)])
 
 
 def test_a_source_without_a_key_is_refused(spark, warehouse, odd_landing):
@@ -51,7 +46,7 @@ def test_ingestion_stops_at_a_failing_table_and_a_rerun_completes_the_rest(spark
     deliver(sources[0])
     deliver(sources[2])
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):
-        ingest.ingest_tables(landing, warehouse, sources, AT, threads=1)
+        ingest.ingest_tables(landing, warehouse, sources, AT)
     assert warehouse.stored_tables() == [("bronze", "first")]
 
     deliver(sources[1])

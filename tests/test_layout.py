@@ -1,13 +1,12 @@
 import logging
 from collections import Counter
-from datetime import date, timedelta
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
-from lakelayers.functions.dates import run_time
 from lakelayers.jobs import layout
-from lakelayers.jobs.maintenance import Upkeep, expired_files, maintain_tables
+from lakelayers.jobs.maintenance import Upkeep, maintain_tables
 from lakelayers.operators.clustering import cluster_by_zorder
 from lakelayers.operators.frames import small_frame
 from tests.support import bag
@@ -50,14 +49,14 @@ def test_clustering_refuses_what_it_cannot_order(spark):
         cluster_by_zorder(rows, ["a", "label"], 4)
 
 
-def test_only_partitions_written_since_are_clustered_again(spark, table):
+def test_only_changed_tables_or_chosen_partitions_are_clustered_again(spark, table):
     rows = sales(spark, 300).withColumn("part", F.col("id") % 3)
-    clustered_in = layout.cluster_table(table.replace(rows, "part"), ["customer"]).last_write()
-    assert layout.cluster_table(table, ["customer"]).last_write() == clustered_in
+    clustered = bag(layout.cluster_table(table.replace(rows, "part"), ["customer"]).files())
+    assert bag(layout.cluster_table(table, ["customer"]).files()) == clustered
 
-    changed_in = table.replace_partitions(rows.where("part = 1"), "part").last_write()
-    assert layout.cluster_table(table, ["customer"]).partitions(written_after=changed_in) == ["1"]
-    assert layout.cluster_table(table, ["product"]).partitions(written_after=changed_in) == ["0", "1", "2"]
+    rewritten = bag(layout.cluster_table(table, ["product"], partitions=[1]).files()) - clustered
+    assert rewritten == bag(table.files([1]))
+    assert not bag(layout.cluster_table(table, ["customer"]).files()) & clustered
     assert bag(table.read()) == bag(rows)
 
 
@@ -79,7 +78,7 @@ def test_a_month_can_be_read_without_the_others(spark, table):
 
 
 def test_upkeep_records_retention_and_statistics_and_skips_missing_tables(spark, warehouse, table, caplog):
-    fragments = table.replace(sales(spark, 100).repartition(4)).files().select("path")
+    table.replace(sales(spark, 100).repartition(4))
     warehouse.store("gold", "empty", spark.range(0))
     upkeep = [Upkeep("silver", "sales", ("customer", "day")), Upkeep("gold", "empty"), Upkeep("gold", "missing")]
     with caplog.at_level(logging.WARNING):
@@ -93,5 +92,5 @@ def test_upkeep_records_retention_and_statistics_and_skips_missing_tables(spark,
     statistics = bag(warehouse.table("operations", "column_statistics").read(), "column_name", "null_count")
     assert statistics == Counter([("id", 0), ("id", 0), ("customer", 0), ("day", 2), ("product", 0)])
 
-    assert expired_files(warehouse, run_time() + timedelta(hours=719)).isEmpty()
-    assert bag(expired_files(warehouse, run_time() + timedelta(hours=721)), "path") == bag(fragments)
+    assert bag(maintain_tables(warehouse, upkeep[1:]), "table_name") == {("empty",): 1}
+    assert bag(warehouse.table("operations", "column_statistics").read(), "column_name", "null_count") == statistics

@@ -4,8 +4,10 @@ Each runs on the sample tables, and on the odd landing area with the plans of la
 """
 
 import math
+from pathlib import Path
 
 import pytest
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from lakelayers.queries import expected_sql
 from lakelayers.queries.index import QUERIES
@@ -25,6 +27,9 @@ OPEN_RESULTS = {
     "repeat_purchase_scores",
 }
 
+COLUMNS_FILE = Path(__file__).with_name("result_columns.txt")
+RESULT_COLUMNS = dict(line.split(": ") for line in COLUMNS_FILE.read_text().splitlines())
+
 SALES = f"({expected_sql('silver_salesorder')})"
 RFM_MEASURES = f"""
     SELECT customer_id, DATE '2025-01-01' - max(order_date) AS days_since_last_order,
@@ -70,6 +75,12 @@ def test_result_matches_its_sql(result, name, landing):
     assert_matches_sql(result, expected_sql(name), landing)
 
 
+@query(*RESULT_COLUMNS)
+def test_result_has_its_promised_column_types(result, name):
+    fields = from_arrow_schema(result.schema, prefer_timestamp_ntz=True)
+    assert ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in fields) == RESULT_COLUMNS[name]
+
+
 @query("ingest_customer_addresses")
 def test_bridge_is_merged_on_both_ids_and_names_its_landing(result, landing):
     assert_matches_sql(result.drop(["ingest_date", "_source_path"]), expected_sql("bronze_customeraddress"), landing)
@@ -183,6 +194,8 @@ def test_recommendations_are_ranked_products_on_sale(result, landing):
                    OR discontinued_date <= '2025-01-01') IS NOT TRUE""",
     )
     recommendations = result.to_pandas().sort_values(["customer_id", "recommendation_rank"])
+    buyers = fetch(landing, f"SELECT customer_id FROM {SALES} WHERE (order_date >= '2025-01-01') IS NOT TRUE")
+    assert buyers and set(recommendations.customer_id) == {customer for (customer,) in buyers}
     assert set(recommendations.product_id) <= {product for (product,) in on_sale}
     for _, own in recommendations.groupby("customer_id"):
         assert list(own.recommendation_rank) == list(range(1, len(own) + 1)) and len(own) <= 10

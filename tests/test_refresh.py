@@ -8,7 +8,11 @@ import pytest
 
 from lakelayers import cli
 from lakelayers.concurrency import for_each
-from lakelayers.jobs.refresh import TABLE_LAYERS, refresh
+from lakelayers.jobs.checks import CheckReport
+from lakelayers.jobs.models import Model
+from lakelayers.jobs.project import BUILT_IN, Project
+from lakelayers.jobs.refresh import refresh
+from lakelayers.operators.quality import Rules
 from lakelayers.plans.source_tables import CUSTOMER, SOURCES
 from lakelayers.sources.landing import Landing, land
 from lakelayers.sources.warehouse import Warehouse
@@ -16,6 +20,7 @@ from tests.support import bag, landed_frame
 
 DAY, AT = date(2025, 1, 1), datetime(2025, 1, 1, 2)
 CUSTOMER_TABLES = ["customer", "customer_snapshot", "silver_customer"]
+OWN_PROJECT = "--project lakelayers.queries.refresh:SHIPPING_PROJECT"
 PLAIN_VALUES = {"string": "x", "boolean": True, "binary": b"x", "timestamp_ntz": datetime(2024, 6, 1)}
 
 
@@ -56,6 +61,36 @@ def test_a_stopped_run_leaves_the_old_tables_and_a_restart_completes_it(landing,
     assert stages == ["bronze", "snapshots", "silver", "gold", "checks"]
 
 
+def test_a_fault_in_a_load_is_still_reported_after_the_next_load(landing, warehouse):
+    for day, email in ((date(2024, 12, 31), None), (DAY, "x")):
+        deliver(landing, CUSTOMER, day, email_address=email)
+        refresh(landing, warehouse, AT, ["customer"])
+    failed = warehouse.table("operations", "check_results").read().where("failures > 0")
+    assert bag(failed, "table_name", "column_name") == {("raw_customer", "email_address"): 1}
+
+
+def test_own_models_are_built_in_order_and_their_failed_rules_block_upkeep(landing, warehouse):
+    names = Model("names", "gold", ["silver_customer"], lambda up: up.silver("customer").select("first_name"))
+    shouted = Model("shouted", "gold", ["names"], lambda up: up.table("gold", "names").selectExpr("upper(first_name) n"))
+    project, stages = Project([names, shouted], {"shouted": Rules(accepted_values={"n": ["Y"]})}), []
+    deliver(landing, CUSTOMER, DAY)
+    report = refresh(landing, warehouse, AT, project.with_upstream(["shouted"]), stages.append, project=project)
+    assert {name: failed for _, name, _, failed in report.collect()} == {
+        "customer": None,
+        "silver_customer": 0,
+        "names": 0,
+        "shouted": 1,
+    }
+    assert stages[-1] == "checks" and "names" not in BUILT_IN.layers
+    with pytest.raises(ValueError, match="not built before it"):
+        Project([shouted, names])
+
+
+def test_repeated_line_ids_in_the_fact_alone_do_not_block_upkeep():
+    repeated, missing = ("fact_sales", "sales_order_detail_id", "unique"), ("fact_sales", "order_qty", "not_null")
+    assert not CheckReport(None, [repeated]).blocks_upkeep and CheckReport(None, [repeated, missing]).blocks_upkeep
+
+
 def test_unknown_tables_are_refused(landing, warehouse):
     with pytest.raises(ValueError, match="Select tables from"):
         refresh(landing, warehouse, only=["platinum"])
@@ -83,15 +118,24 @@ def call(site):
 
 def test_a_clean_refresh_stores_every_table_under_its_name(spark, site, call):
     warehouse = site[1]
-    for name, layer in {**TABLE_LAYERS, "bronze_customer": "bronze"}.items():
+    for name, layer in {**BUILT_IN.layers, "bronze_customer": "bronze"}.items():
         assert len(spark.table(warehouse.qualified_name(layer, name)).collect()) == 1
 
 
 def test_a_run_with_nothing_new_still_restores_a_lost_name(spark, site, call):
     history = site[1].table("snapshots", "customer_snapshot")
+    location = history.location()
     spark.sql(f"DROP TABLE {history.name}")
     assert call("refresh {landing} {warehouse} --only customer_snapshot") == 0
-    assert spark.table(history.name).count() == 1 and history.last_write() == 1
+    assert spark.table(history.name).count() == 1 and history.location() == location
+
+
+def test_a_stale_source_fails_the_daily_job_and_statistics_outlast_runs_with_nothing_new(spark, site, call):
+    assert call("refresh {landing} {warehouse} --only customer --at 2025-01-09T02:00") == cli.BAD_DATA
+    assert call("refresh {landing} {warehouse} --only customer --at 2025-01-01T02:00") == 0
+    for table in ("bronze.customer", "bronze.salesorderdetail_base", "gold.fact_sales"):
+        described = spark.sql(f"DESCRIBE EXTENDED {site[1].namespace_prefix}{table}")
+        assert described.where("col_name = 'Statistics'").first().data_type.endswith(" 1 rows")
 
 
 def test_a_clean_refresh_stores_its_checks_and_ends_with_upkeep(site, call):
@@ -115,7 +159,7 @@ def test_only_an_error_of_freshness_fails(call, capsys, at, status):
         ("publish-changes {landing} {warehouse} --since 2025-01-01", "insert"),
         ("check {landing} {warehouse} --only customer", ""),
         ("compact {warehouse} --layer bronze --table customer", "file_count"),
-        ("expired-files {warehouse} --at 2999-01-01", "silver_customer"),
+        (f"build {{warehouse}} --layer gold --only gold_shipping {OWN_PROJECT}", "gold_shipping"),
         ("stream {landing} {warehouse} --job monthly-orders", ""),
         ("query {landing} --name surrogate_keys", "1-1"),
     ],

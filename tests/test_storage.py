@@ -7,15 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakelayers.concurrency import for_each
-from lakelayers.functions.dates import run_time
 from lakelayers.operators.frames import small_frame
-from lakelayers.operators.merge import upsert
+from lakelayers.operators.merge import KeySet, upsert
 from lakelayers.scratch import materialize, temporarily_stored
 from lakelayers.session import temporary_settings
-from lakelayers.sources.keyed import KeyedTable
 from lakelayers.sources.landing import land, read_landing
 from lakelayers.sources.warehouse import Warehouse
-from tests.support import bag, failing
+from tests.support import bag, failing, plan_of, rows_on_disk
 
 MONDAY, TUESDAY = date(2024, 1, 1), date(2024, 1, 2)
 
@@ -30,8 +28,7 @@ def paths(listing):
 
 
 def merge(keyed, batch):
-    touched = keyed.touched_by(batch)
-    touched.replace(upsert(touched.rows, batch, keyed.keys, ["value"]))
+    return keyed.merge(batch, lambda stored: upsert(stored, batch, keyed.keys, ["value"]))
 
 
 def test_a_table_can_be_rebuilt_from_itself_without_disturbing_readers(spark, table):
@@ -55,9 +52,13 @@ def test_a_missing_table_says_so(table):
         table.read()
 
 
-def test_appending_new_columns_leaves_old_files_alone(spark, table):
+def test_appending_new_columns_leaves_old_files_alone_and_survives_a_retry(spark, table):
     old_files = paths(table.replace(spark.range(1)).files())
-    table.append(small_frame(spark, [("x", 5)], "label string, ID bigint"))
+    batch = small_frame(spark, [("x", 5)], "label string, ID bigint")
+    with pytest.raises(Exception, match="made to fail"):
+        table.append(batch.union(failing(batch)), "monday")
+    assert table.read().count() == 1
+    table.append(batch, "monday").append(batch, "monday")
     assert bag(table.read()) == Counter([(0, None), (5, "x")])
     assert old_files < paths(table.files())
 
@@ -86,28 +87,32 @@ def test_a_managed_table_of_the_same_name_is_not_dropped(spark, tmp_path):
     assert spark.table(table.name).count() == 2
 
 
-def test_only_files_replaced_before_a_time_are_unused(spark, table):
-    def write(part):
-        table.replace_partitions(small_frame(spark, [("x", part)], "label string, part int"), "part")
-        return paths(table.files([part]))
+def test_a_catalog_entry_keeps_its_statistics_until_its_rows_change(spark, tmp_path):
+    table = Warehouse(spark, str(tmp_path), f"t{uuid.uuid4().hex}_").table("gold", "things").replace(spark.range(5))
+    spark.sql(f"ALTER TABLE {table.name} SET TBLPROPERTIES (team = 'sales')")
+
+    def described():
+        return {name: value for name, value, _ in spark.sql(f"DESCRIBE EXTENDED {table.name}").collect()}
 
-    start = run_time()
-    write(1)
-    replaced_early, replaced_late = write(2), write(2)
-    between = run_time()
-    write(2)
-    assert paths(table.unused_files(start)) == set()
-    assert paths(table.unused_files(between)) == replaced_early
-    assert paths(table.unused_files(run_time())) == replaced_early | replaced_late
+    table.analyze()
+    table.set_properties(retention_hours=1).register()
+    assert described()["Statistics"].endswith(" 5 rows")
+    table.replace(spark.range(2)).append(spark.range(1), "more")
+    assert spark.table(table.name).count() == 3
+    assert "team=sales" in described()["Table Properties"] and "Statistics" not in described()
 
 
 def test_landing_a_day_again_replaces_only_that_day(spark, tmp_path):
     path, schema = str(tmp_path / "landed"), "id int, ingest_date date"
     land(small_frame(spark, [(1, MONDAY), (1, MONDAY), (2, TUESDAY)], schema), path)
-    monday_files = {file: file.stat().st_mtime_ns for file in Path(path).glob(f"*/ingest_date={MONDAY}/*.parquet")}
+    monday_files = {file: file.stat().st_mtime_ns for file in Path(path).glob(f"ingest_date={MONDAY}/*.parquet")}
 
     land(small_frame(spark, [(3,)], "id int"), path, TUESDAY)
     assert bag(read_landing(spark, path, schema)) == Counter([(1, MONDAY), (1, MONDAY), (3, TUESDAY)])
+    assert bag(spark.read.parquet(path)) == bag(read_landing(spark, path))
+    with pytest.raises(Exception, match="made to fail"):
+        land(failing(spark.read.parquet(path)), path)
+    assert spark.read.parquet(path).count() == 3
     land(small_frame(spark, [], "id int"), path, TUESDAY)
     assert bag(read_landing(spark, path, schema)) == Counter([(1, MONDAY), (1, MONDAY)])
     assert monday_files and all(file.stat().st_mtime_ns == time for file, time in monday_files.items())
@@ -117,47 +122,54 @@ def test_plain_folders_landed_by_other_tools_are_read_with_all_their_columns(spa
     small_frame(spark, [(1,)], "id int").write.parquet(f"{tmp_path}/ingest_date={MONDAY}")
     small_frame(spark, [(2, "x")], "id int, label string").write.parquet(f"{tmp_path}/ingest_date={TUESDAY}")
     assert bag(read_landing(spark, str(tmp_path))) == Counter([(1, None, MONDAY), (2, "x", TUESDAY)])
-    with pytest.raises(ValueError, match="landed by another tool"):
-        land(small_frame(spark, [(3,)], "id int"), str(tmp_path), TUESDAY)
+    land(small_frame(spark, [(3,)], "id int"), str(tmp_path), TUESDAY)
+    assert bag(read_landing(spark, str(tmp_path))) == Counter([(1, MONDAY), (3, TUESDAY)])
+    with pytest.raises(ValueError, match="not in a folder per day"):
+        land(small_frame(spark, [(3,)], "id int"), f"{tmp_path}/ingest_date={MONDAY}", TUESDAY)
 
 
 def values(spark, keys, value):
     return small_frame(spark, [(key, value) for key in keys], "id bigint, value string")
 
 
-@pytest.mark.parametrize(("broadcast_limit", "handed_out"), [("-1", 101), ("200", 2)])
-def test_after_one_narrow_batch_only_touched_blocks_are_rewritten(spark, table, broadcast_limit, handed_out):
-    keyed = KeyedTable(table, ["id"], rows_per_block=100)
+@pytest.mark.parametrize("broadcast_limit", ["-1", "200"])
+def test_a_merge_writes_only_recent_rows_and_every_way_of_reading_agrees(spark, tmp_path, broadcast_limit):
+    warehouse = Warehouse(spark, str(tmp_path), f"t{uuid.uuid4().hex}_")
+    keyed = warehouse.keyed_table("bronze", "things", ["id"])
+    wider = values(spark, [5, 950, 5_000, None], "new").withColumn("extra", F.lit(1))
     with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
-        merge(keyed, values(spark, [None, *range(1000)], "old"))
-        merge(keyed, values(spark, [999], "old"))
-        assert len(table.partitions()) == 11
+        merge(merge(keyed, values(spark, [None, *range(5_000)], "old")), wider)
+        with pytest.raises(Exception, match="made to fail"):
+            keyed.merge(wider, failing)
+        keyed.merge(values(spark, [5, 6], "gone"), lambda stored: stored.limit(0), may_remove=True)
+
+    expected = Counter((key, "old", None) for key in [None, *range(5_000)] if key not in (5, 6, 950))
+    expected += Counter((key, "new", 1) for key in (950, 5_000, None))
+    assert bag(warehouse.table("bronze", "things").read()) == bag(spark.table(keyed.name)) == expected
+    assert rows_on_disk(tmp_path) == 5_001 + 4 + 5
 
-        batch = values(spark, [950, 1000, None], "new")
-        assert keyed.touched_by(batch).rows.count() == handed_out
-        merge(keyed, batch)
-    assert table.partitions(written_after=2) == ["-1", "10", "9"]
-    kept = [(key, "old") for key in [None, *range(1000)] if key != 950]
-    assert bag(keyed.read()) == Counter(kept) + bag(batch)
+    keyed.replace(keyed.read())
+    assert bag(keyed.read()) == bag(spark.table(keyed.name)) == expected and "Join" not in plan_of(keyed.read())
 
 
-def test_scattered_batches_leave_a_table_in_one_piece(spark, table, large_table_plans):
-    keyed = KeyedTable(table, ["id"], rows_per_block=100)
-    merge(keyed, values(spark, range(1000), "old"))
-    merge(keyed, values(spark, range(0, 1000, 50), "new"))
-    assert table.partition_column() is None
-    assert bag(keyed.read(), "value") == {("old",): 980, ("new",): 20}
+def test_recent_rows_are_folded_once_they_have_cost_as_much_as_the_base(spark, warehouse):
+    keyed = merge(warehouse.keyed_table("bronze", "things", ["id"]), values(spark, range(10), "old"))
+    first_base = keyed.location()
+    assert merge(keyed, values(spark, range(5, 5_000), "new")).location() == first_base
+    assert merge(keyed, values(spark, [0], "newer")).location() != first_base
+    assert bag(keyed.read(), "value") == {("newer",): 1, ("old",): 4, ("new",): 4_995}
 
 
-def test_sparse_ids_do_not_scatter_a_table_over_folders(spark, table, large_table_plans):
-    keyed, ids = KeyedTable(table, ["id"], rows_per_block=250), range(-(2**63), 2**63, 2**54)
-    merge(keyed, values(spark, ids, "old"))
-    merge(keyed, values(spark, [2**63 - 1], "new"))
-    assert 3 <= len(table.partitions()) <= 5 and keyed.read().count() == len(ids) + 1
+def test_the_ranges_of_sparse_keys_reach_the_scan(spark, table, large_table_plans):
+    ids = range(-(2**63), 2**63, 2**54)
+    wanted = [ids[0], ids[700], 2**63 - 1, None]
+    found = KeySet(values(spark, wanted, ""), ["id"]).within(table.replace(values(spark, ids, "old")).read())
+    assert bag(found, "id") == Counter([(ids[0],), (ids[700],)])
+    assert "PushedFilters: [Or(" in plan_of(found)
 
 
-def test_text_keys_can_be_merged_too(spark, table, large_table_plans):
-    keyed = KeyedTable(table, ["id"])
+def test_text_keys_can_be_merged_too(spark, warehouse, large_table_plans):
+    keyed = warehouse.keyed_table("bronze", "things", ["id"])
     for rows in ([("a", "old"), ("b", "old")], [("b", "new")]):
         merge(keyed, small_frame(spark, rows, "id string, value string"))
     assert bag(keyed.read()) == Counter([("a", "old"), ("b", "new")])

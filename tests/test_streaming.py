@@ -1,8 +1,10 @@
 """Streams give the batch results whatever the order of arrival, and when a batch is delivered a second time."""
 
+import os
 import random
+import time
 from collections import Counter
-from datetime import datetime
+from datetime import date, datetime
 from itertools import groupby
 
 import pyarrow as pa
@@ -19,7 +21,7 @@ from lakelayers.streaming.lines import DistinctDeliveries, LineHistory, LoadQual
 from lakelayers.streaming.memory import SeenRows
 from lakelayers.streaming.orders import HeaderIngest, MonthlyOrders
 from lakelayers.streaming.sales import LiveSales
-from tests.support import assert_matches_sql, bag, landed_frame
+from tests.support import assert_matches_sql, bag, landed_frame, rows_on_disk
 
 
 class Inbox:
@@ -56,16 +58,15 @@ def crash(monkeypatch):
     """Runs a stream that dies right after it has written a given table, before Spark records the batch as done."""
 
     def run(table, start):
-        repoint = StoredTable._repoint
+        register = StoredTable.register
 
-        def repoint_and_die(self, *arguments):
-            repoint(self, *arguments)
+        def register_and_die(self):
+            register(self)
             if self.path.endswith(f"/{table}"):
                 raise RuntimeError("made to fail")
-            return self
 
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made to fail"):
-            patch.setattr(StoredTable, "_repoint", repoint_and_die)
+            patch.setattr(StoredTable, "register", register_and_die)
             start()
 
     return run
@@ -153,3 +154,39 @@ def test_a_stream_reads_the_folders_that_landing_writes(spark, warehouse, odd_la
     query.awaitTermination()
     assert len(query.recentProgress) > 1
     assert_matches_sql(job.read().toArrow(), expected_sql("stream_load_quality"), odd_landing)
+
+
+def test_a_file_ten_days_older_than_the_newest_is_read(inbox, warehouse, odd_landing):
+    job, long_ago = LoadQuality(warehouse), time.time() - 10 * 86_400
+    first, second = inbox.halves(ORDER_LINE)
+    inbox.drop(ORDER_LINE, first)
+    inbox.run(job, ORDER_LINE)
+    inbox.drop(ORDER_LINE, second)
+    os.utime(inbox.folder / ORDER_LINE.name / "2.parquet", (long_ago, long_ago))
+    inbox.run(job, ORDER_LINE)
+    assert_matches_sql(job.read().toArrow(), expected_sql("stream_load_quality"), odd_landing)
+
+
+def test_a_day_that_is_landed_anew_is_counted_anew(spark, warehouse, tmp_path):
+    path, job = str(tmp_path / "landed lines"), LoadQuality(warehouse)
+    for day, rows, expected in [(1, 6, [6]), (2, 3, [6, 3]), (1, 5, [5, 3]), (2, 0, [5])]:
+        land(landed_frame(spark, ORDER_LINE, [{}] * rows).coalesce(1), path, date(2024, 1, day))
+        job.start(stream_landed(spark, path, ORDER_LINE)).awaitTermination()
+        assert [row.row_count for row in sorted(job.read().collect())] == expected
+
+
+@pytest.mark.parametrize(
+    ("job", "sources", "layer", "written"),
+    [
+        (HeaderIngest, [ORDER_HEADER], "bronze", 10),
+        (LineHistory, [ORDER_LINE], "snapshots", 20),
+        (LiveSales, [ORDER_HEADER, ORDER_LINE], "silver", 10),
+    ],
+)
+def test_a_scattered_batch_writes_rows_in_proportion_to_itself(inbox, warehouse, job, sources, layer, written):
+    for day, ids in [(1, range(5_000)), (2, range(0, 5_000, 500))]:
+        values = {"customer_id": day, "order_qty": day, "ingest_date": date(2024, 1, day)}
+        for source in sources:
+            inbox.drop(source, [{"sales_order_id": key, "sales_order_detail_id": key, **values} for key in ids])
+        inbox.run(job(warehouse), *sources)
+    assert rows_on_disk(f"{warehouse.root}/{layer}") == 5_000 + written
