@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from lakelayers.llm.tasks import ship_library
+from lakelayers.llm.tasks import prepare_workers
 from lakelayers.llm.warc import PAGE_ID_FIELD, RESPONSE, REVISIT, as_uri, payload_digest, read_records
 from lakelayers.operators.joins import lookup_join
 
@@ -72,7 +72,7 @@ def write_capture_runs(archives: DataFrame, path: str, run_length: int = 100_000
     error. A revisit has the digest it states and no size. Runs of several calls can be merged together.
     """
     spark = archives.sparkSession
-    ship_library(spark)
+    prepare_workers(spark)
 
     def sort_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         captures = (row for batch in batches for archive in batch["archive"].to_pylist() for row in _captures(archive))
@@ -91,7 +91,7 @@ def merge_capture_runs(runs: DataFrame, path: str, captures_per_task: int = 200_
     places in the archives. No runs give an empty index.
     """
     spark = runs.sparkSession
-    ship_library(spark)
+    prepare_workers(spark)
     ranges = max(math.ceil(runs.count() / captures_per_task), spark.sparkContext.defaultParallelism)
     stretches = runs.repartitionByRange(ranges, *SORT_KEY).sortWithinPartitions("run", "place_in_run")
     merged = stretches.mapInArrow(_merge_range, from_arrow_schema(CAPTURE))
@@ -121,7 +121,7 @@ def resolve_revisits(index: DataFrame) -> DataFrame:
 
 def fetch_payloads(resolved: DataFrame) -> DataFrame:
     """Add to rows of :func:`resolve_revisits` their ``payload``, with one seek each; null without a response."""
-    ship_library(resolved.sparkSession)
+    prepare_workers(resolved.sparkSession)
 
     def fetch(archives: pa.Array, offsets: pa.Array) -> pa.Array:
         places = zip(archives.to_pylist(), offsets.to_pylist())

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from lakelayers.functions.columns import constant_array
 from lakelayers.llm.rows import pack, unpack
-from lakelayers.llm.tasks import SLICE_BYTES, map_texts, offsets_of, ship_library, slices, text_or_empty
+from lakelayers.llm.tasks import SLICE_BYTES, map_texts, offsets_of, prepare_workers, slices, text_or_empty
 
 UNDETERMINED = "und"
 
@@ -103,7 +103,7 @@ def train_language_model(
     the partitioning of the rows. Without any usable row it knows no language, and calls every text undetermined.
     """
     spark = labelled.sparkSession
-    ship_library(spark)
+    prepare_workers(spark)
     usable = labelled.select(text_or_empty(text).alias("text"), F.col(lang).cast("string").alias("lang")).where(
         F.isnotnull("lang") & F.col("text").rlike(_LETTER)
     )

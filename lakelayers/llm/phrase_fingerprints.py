@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from lakelayers.functions.columns import as_column
-from lakelayers.llm.tasks import offsets_of, ship_library, text_or_empty
+from lakelayers.llm.tasks import offsets_of, prepare_workers, text_or_empty
 
 SIGNATURE_SIZE = 128
 
@@ -48,7 +48,7 @@ def phrase_signatures(texts: Sequence[Column | str], size: int = SIGNATURE_SIZE)
 
     A text that recurs in neighbouring rows, as in a table of pairs to compare, is parsed only once.
     """
-    ship_library(SparkSession.active())
+    prepare_workers(SparkSession.active())
     remembered = 2 * len(texts)
 
     def sign(rows: pa.Array) -> pa.Array:

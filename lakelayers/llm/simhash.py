@@ -27,7 +27,7 @@ from xxhash import xxh64_intdigest
 
 from lakelayers.functions.columns import constant_array
 from lakelayers.llm.rows import ROW, nulls_last_key, pack, unpack
-from lakelayers.llm.tasks import map_texts, ship_library
+from lakelayers.llm.tasks import map_texts, prepare_workers
 from lakelayers.operators.components import connected_groups
 from lakelayers.operators.joins import lookup_join
 from lakelayers.scratch import materialize, materialize_observing
@@ -113,7 +113,7 @@ def close_links(fingerprints: DataFrame, count: int, settings: SimHash = SimHash
     ``fingerprints`` has about ``count`` distinct values of ``fingerprint``. Each pair of tiles gives a spanning forest,
     so a crowd of near copies never gives all its pairs.
     """
-    ship_library(fingerprints.sparkSession)
+    prepare_workers(fingerprints.sparkSession)
     pairs = tile_pairs(fingerprints, count, settings).select("left", "right")
     return pairs.mapInArrow(partial(_compare_tiles, radius=settings.radius), "member bigint, root bigint")
 

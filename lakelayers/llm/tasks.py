@@ -23,13 +23,26 @@ from lakelayers.scratch import scratch_path
 from lakelayers.sources.folders import Folder
 
 SLICE_BYTES = 1 << 20
+BATCH_BYTES = 8 << 20
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SOURCE_ARCHIVE = "lakelayers-source.zip"
 _supplied: WeakSet[SparkContext] = WeakSet()
 _supplying = Lock()
 
 
-def ship_library(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
+    """Get a session ready to run this package's Python in its tasks.
+
+    Unless the session has its own limit, Arrow batches are held to ``BATCH_BYTES``. Each task keeps several copies of
+    one outside the heap, which with Spark's default adds up to more than an executor's usual overhead.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, BATCH_BYTES)
+    _ship_library(spark)
+
+
+def _ship_library(spark: SparkSession) -> None:
     """Send this library's source to the executors, once per application, so that they need no installation.
 
     A library that was itself loaded from an archive came with ``--py-files`` and is there already.
@@ -59,7 +72,7 @@ def map_texts(
     text: Column | str, function: Callable[[pa.Array], pa.Array], result: pa.DataType, slice_bytes: int = SLICE_BYTES
 ) -> Column:
     """The column that ``function`` computes, one value per text, from Arrow arrays of whole texts without nulls."""
-    ship_library(SparkSession.active())
+    prepare_workers(SparkSession.active())
 
     def over_slices(texts: pa.Array) -> pa.Array:
         return pa.chunked_array([function(piece) for piece in slices(texts, slice_bytes)], result).combine_chunks()

@@ -22,13 +22,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakelayers.functions.columns import constant_array
-from lakelayers.llm.tasks import ship_library, slices, text_or_empty
+from lakelayers.llm.tasks import prepare_workers, slices, text_or_empty
 from lakelayers.llm.tokenizing import encoder_for
 from lakelayers.operators.frames import small_frame
 
 _STORED = "doc_id bigint, part int, start_in_part bigint, n_tokens bigint, ids array<int>"
 _PARTS = "part int, start bigint"
-_BYTES_ENCODED_AT_ONCE = 8 << 20
+_BYTES_ENCODED_AT_ONCE = 2 << 20
 
 
 @dataclass(frozen=True)
@@ -69,13 +69,14 @@ def write_token_files(
     shuffled once and the ids never. Only the integer id and the text are read.
 
     A null or empty text becomes the end id alone. Rows without an id come first, and rows with equal ids are all
-    stored, in the order of their texts. An empty table gives files that read as empty.
+    stored, in the order of their texts' CRC-32. An empty table gives files that read as empty.
     """
     spark = documents.sparkSession
-    ship_library(spark)
+    prepare_workers(spark)
     definition = spark.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
     texts = documents.select(F.col(doc_id).cast("bigint").alias("doc_id"), text_or_empty(text).alias("text"))
-    ordered = texts.repartitionByRange("doc_id", "text").sortWithinPartitions("doc_id", "text")
+    order = ["doc_id", F.crc32("text")]
+    ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order, "text")
     encoded = ordered.mapInArrow(lambda batches: _encode_part(batches, definition.value, end_id), _STORED)
     encoded.write.mode("errorifexists").options(**layout.options()).orc(f"{path}/documents")
 

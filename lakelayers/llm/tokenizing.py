@@ -1,13 +1,14 @@
 """Turning texts into token ids with the ``tokenizers`` library, without encoding the same word again and again.
 
-A byte-level tokenizer always starts a new token at a space that is followed by a visible character. Texts are cut
-there, the library encodes only the pieces that this process has not seen lately, and the ids are put together again.
+A byte-level tokenizer always starts a new token at the white space before a word, and after a run of letters. Texts are
+cut there, the library encodes only the pieces that this process has not seen lately, and the ids are joined again.
 The outcome equals that of encoding each text whole, which is what is done for all other kinds of tokenizer.
 """
 
 from __future__ import annotations
 
 import json
+import string
 from functools import lru_cache
 from itertools import chain
 
@@ -17,14 +18,19 @@ from tokenizers import Tokenizer
 
 from lakelayers.llm.tasks import cut_bytes, offsets_of, slices, utf8_bytes
 
-TOKEN_IDS = pa.list_(pa.int32())
-REMEMBERED_BYTES = 48 << 20
-
-_SPACE = 0x20
-# First bytes of UTF-8 characters that cannot be white space.
-_VISIBLE = np.isin(np.arange(256), [*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)])
+# Classes of bytes. A visible one begins a UTF-8 character that cannot be white space; letters and marks are ASCII.
+_SPACE, _VISIBLE, _LETTER, _MARK = 1, 2, 4, 8
+_BYTE_CLASSES = {
+    _SPACE: b" \n",
+    _VISIBLE: bytes([*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)]),
+    _LETTER: string.ascii_letters.encode(),
+    _MARK: string.punctuation.encode(),
+}
+# A piece is remembered if it has fewer bytes and fewer ids than this. The last place of each holds the count.
+_KEY_WIDTH, _IDS_WIDTH = 16, 8
+_HASH_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _PIECES_PER_STRING = 64
-_BYTES_PER_CALL = 256 << 10
+_BYTES_PER_CALL = 64 << 10
 
 
 class TextEncoder:
@@ -46,44 +52,81 @@ class TextEncoder:
 
 
 class ByteLevelEncoder(TextEncoder):
-    """Remembers up to ``remembered_bytes`` of pieces and their ids between calls."""
+    """Remembers short pieces and their ids in a table of fixed size, by default 64 MB for up to 65,536 tokens.
+
+    A piece's hash picks its one slot. The slot holds the piece's own bytes, so a hit is never a mistake.
+    """
 
-    def __init__(self, definition: str, remembered_bytes: int = REMEMBERED_BYTES):
+    def __init__(self, definition: str, slot_bits: int = 21):
         super().__init__(definition)
-        self._remembered_bytes = remembered_bytes
-        self._pieces, self._ids = pa.array([], pa.large_binary()), pa.array([], TOKEN_IDS)
         # The vocabulary spells each byte as one character.
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
 
+        # An added token must not be cut, and the library treats the text before one as ending there.
+        added = [token.content.encode() for token in self._tokenizer.get_added_tokens_decoder().values()]
+        classes = {kind: set(members) for kind, members in _BYTE_CLASSES.items()}
+        classes[_MARK] -= set(b"".join(added))
+        classes[_VISIBLE] -= {token[0] for token in added}
+        self._classes = bytes(sum(kind for kind in classes if byte in classes[kind]) for byte in range(256))
+
+        self._slot_shift = np.uint64(64 - slot_bits)
+        self._keys = np.zeros((1 << slot_bits, _KEY_WIDTH // 8), np.uint64)
+        self._ids = np.zeros((1 << slot_bits, _IDS_WIDTH), np.min_scalar_type(len(self._token_bytes) - 1))
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, text_offsets = utf8_bytes(texts)
-        is_cut = _word_starts(data)
+        classes = self._classify(data)
+        is_cut = _pairs(classes, _SPACE, _VISIBLE)
+        is_cut[1:] |= _pairs(classes, _LETTER, _MARK)[:-1]
+        # What follows a text's last byte belongs to another text and says nothing about it.
+        is_cut[text_offsets - 1] = False
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
-
-        # Dictionary codes are given out in order of appearance, so the remembered pieces keep theirs.
-        known = len(self._pieces)
-        coded = pa.concat_arrays([self._pieces, cut_bytes(data, cuts)]).dictionary_encode()
-        ids = pa.concat_arrays([self._ids, self._encode_pieces(coded.dictionary[known:])])
-        in_order = ids.take(coded.indices[known:])
-
-        kept = len(ids)
-        while kept and coded.dictionary[:kept].nbytes + ids[:kept].nbytes > self._remembered_bytes:
-            kept = kept * 3 // 4
-        self._pieces, self._ids = coded.dictionary[:kept], ids[:kept]
+        coded = cut_bytes(data, cuts).dictionary_encode()
+        in_order = self._ids_of(coded.dictionary).take(coded.indices)
         return in_order.values.to_numpy(), in_order.offsets.to_numpy()[np.searchsorted(cuts, text_offsets)]
 
-    def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
-        """Pieces that start a word can follow any other, so they share strings and are told apart by their bytes."""
+    def _classify(self, data: np.ndarray) -> np.ndarray:
+        return np.frombuffer(data.tobytes().translate(self._classes) + bytes(2), np.uint8)
+
+    def _ids_of(self, pieces: pa.Array) -> pa.Array:
+        keys = _keys_of(pieces)
+        mixed = keys[:, 0] * _HASH_MULTIPLIER
+        slots = ((mixed ^ (mixed >> np.uint64(29)) ^ keys[:, 1]) * _HASH_MULTIPLIER >> self._slot_shift).view(np.int64)
+        held = self._keys.take(slots, axis=0)
+        is_known = (held[:, 0] == keys[:, 0]) & (held[:, 1] == keys[:, 1]) & (keys[:, 1] != 0)
+        known, unknown = np.flatnonzero(is_known), np.flatnonzero(~is_known)
+
+        rows = self._ids.take(slots[known], axis=0)
+        ids, counts = self._encode_pieces(pieces.take(unknown))
+        self._remember(slots[unknown], keys[unknown], ids, counts)
+        lists = pa.ListArray.from_arrays(
+            offsets_of(np.concatenate([rows[:, -1], counts])).astype(np.int32),
+            np.concatenate([rows[np.arange(_IDS_WIDTH, dtype=rows.dtype) < rows[:, -1:]].astype(np.int32), ids]),
+        )
+        places = np.empty(len(pieces), np.int64)
+        places[np.concatenate([known, unknown])] = np.arange(len(pieces))
+        return lists.take(places)
+
+    def _remember(self, slots: np.ndarray, keys: np.ndarray, ids: np.ndarray, counts: np.ndarray) -> None:
+        short = np.flatnonzero((keys[:, 1] != 0) & (counts < _IDS_WIDTH))
+        chosen = short[np.unique(slots[short], return_index=True)[1]]
+        self._keys[slots[chosen]] = keys[chosen]
+        self._ids[slots[chosen]] = _counted_rows(ids, offsets_of(counts), _IDS_WIDTH)[chosen]
+
+    def _encode_pieces(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all pieces, and how many each has.
+
+        Pieces that start a word can follow any other, so they share strings and are told apart by their bytes.
+        """
         data, offsets = utf8_bytes(pieces)
-        opens_string = ~_word_starts(data)[offsets]
+        opens_string = ~_pairs(self._classify(data), _SPACE, _VISIBLE)[offsets]
         opens_string[:-1] |= np.diff(offsets) == 1
         opens_string[::_PIECES_PER_STRING] = True
         ids, _ = super().encode(cut_bytes(data, offsets[opens_string]).cast(pa.large_string()))
-        first_ids = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets)
-        return pa.ListArray.from_arrays(first_ids.astype(np.int32), ids)
+        return ids, np.diff(np.searchsorted(offsets_of(self._token_bytes[ids]), offsets))
 
 
 @lru_cache(maxsize=1)
@@ -92,11 +135,24 @@ def encoder_for(definition: str) -> TextEncoder:
     return (ByteLevelEncoder if _starts_anew_at_words(json.loads(definition)) else TextEncoder)(definition)
 
 
-def _word_starts(data: np.ndarray) -> np.ndarray:
-    """For each offset up to the end, whether a space and a visible character follow."""
-    starts = np.zeros(len(data) + 1, bool)
-    starts[: max(0, len(data) - 1)] = (data[:-1] == _SPACE) & _VISIBLE[data[1:]]
-    return starts
+def _pairs(classes: np.ndarray, first: int, second: int) -> np.ndarray:
+    """For each offset up to the end, whether bytes of these two classes follow."""
+    return (classes[:-1] & first != 0) & (classes[1:] & second != 0)
+
+
+def _keys_of(pieces: pa.Array) -> np.ndarray:
+    """Each piece's bytes and length as two integers, which are 0 if it is too long."""
+    return _counted_rows(*utf8_bytes(pieces), _KEY_WIDTH).view(np.uint64)
+
+
+def _counted_rows(values: np.ndarray, offsets: np.ndarray, width: int) -> np.ndarray:
+    """Each stretch of values padded with zeros and followed by its length; all zeros if that does not fit."""
+    lengths = np.diff(offsets)
+    lengths = np.where(lengths < width, lengths, 0).astype(values.dtype)
+    rows = np.lib.stride_tricks.sliding_window_view(np.pad(values, (0, width)), width)[offsets[:-1]]
+    rows *= np.arange(width, dtype=values.dtype) < lengths[:, None]
+    rows[:, -1] = lengths
+    return rows
 
 
 def _starts_anew_at_words(definition: dict) -> bool:
@@ -115,4 +171,4 @@ def _starts_anew_at_words(definition: dict) -> bool:
 
 def _is_plain(added_token: dict) -> bool:
     looks_around = added_token["lstrip"] or added_token["rstrip"] or added_token["single_word"]
-    return added_token["content"].isascii() and " " not in added_token["content"] and not looks_around
+    return all("!" <= character <= "~" for character in added_token["content"]) and not looks_around

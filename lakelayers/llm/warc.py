@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from lakelayers.functions.columns import as_column
 from lakelayers.llm.rows import nulls_last_key
-from lakelayers.llm.tasks import ship_library, text_or_empty
+from lakelayers.llm.tasks import prepare_workers, text_or_empty
 from lakelayers.operators.joins import lookup_join
 from lakelayers.operators.ranking import number_within_key
 from lakelayers.scratch import materialize, materialize_observing
@@ -87,7 +87,7 @@ def write_archives(
     only the successful attempts' names to the manifest, so a lost executor can neither lose nor double a record.
     """
     spark = pages.sparkSession
-    ship_library(spark)
+    prepare_workers(spark)
     seconds = F.coalesce(F.unix_seconds(as_column(captured_at).cast("timestamp")), F.lit(0))
     in_utc = F.timestamp_add("second", seconds, F.lit("1970-01-01").cast("timestamp_ntz"))
     captures = pages.select(

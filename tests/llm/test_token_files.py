@@ -41,11 +41,11 @@ def rows_scanned(rows):
     return scan.metrics().apply("numOutputRows").value()
 
 
-@pytest.mark.parametrize("remembered_bytes", [0, 2_000, 1 << 20])
-def test_encoding_by_pieces_equals_encoding_whole_texts(tokenizer_file, remembered_bytes):
+@pytest.mark.parametrize("slot_bits", [1, 8, 20])
+def test_encoding_by_pieces_equals_encoding_whole_texts(tokenizer_file, slot_bits):
     parts = [" ", " ", " ", "  ", "\n", "\t", "\x1c", "\x85", " ", " ", "　", " ", "\x00", "'s", "'"]
     parts += ["ll", "the", "É", "ß", "日本", "🙂", "12", ".", "!?", "<|endoftext|>", "<|end", "́", "’"]
-    chooser, encoder = random.Random(0), ByteLevelEncoder(tokenizer_file.read_text(), remembered_bytes)
+    chooser, encoder = random.Random(0), ByteLevelEncoder(tokenizer_file.read_text(), slot_bits)
     texts = ["".join(chooser.choices(parts, k=chooser.randrange(14))) for _ in range(6_000)]
     found = [ids for at in range(0, len(texts), 500) for ids in ids_by(encoder, texts[at : at + 500])]
     assert found == whole_text_ids(tokenizer_file, texts)
@@ -62,7 +62,7 @@ def test_odd_rows_make_the_round_trip_in_order(spark, tmp_path, tokenizer_file):
     rows = [*enumerate(ODD_TEXTS), (None, "no id"), (-5, "b"), (-5, "a"), (-5, "a"), (2**62, prose(0, 150_000))]
     write_token_files(with_clashing_columns(documents(spark, rows)), str(tmp_path), str(tokenizer_file), 50_256)
 
-    rows.sort(key=lambda row: (nulls_first(row[0]), row[1] or ""))
+    rows.sort(key=lambda row: (nulls_first(row[0]), zlib.crc32((row[1] or "").encode())))
     ids = [[*own, 50_256] for own in whole_text_ids(tokenizer_file, [text for _, text in rows])]
     starts = accumulate(map(len, ids), initial=0)
     expected = [(doc_id, start, len(own), own) for (doc_id, _), start, own in zip(rows, starts, ids)]
