@@ -52,13 +52,15 @@ _CLUTTER_ROLES = frozenset(
 )
 _CLUTTER_WORDS = frozenset(
     "ad ads adsense advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs comment "
-    "commentlist comments consent cookie cookies copyright disclaimer disqus foot footer gdpr header login masthead "
-    "menu modal nav navbar navigation newsletter notice notices pager pagination popup promo recommended related "
-    "replies reply respond share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar "
-    "widget".split()
+    "commentlist comments consent cookie cookies copyright disclaimer discussion disqus foot footer gdpr header login "
+    "masthead menu modal nav navbar navigation newsletter notice notices pager pagination popup promo recommended "
+    "related replies reply respond responses share sharing side sidebar signup social sponsor sponsored subscribe "
+    "toolbar topbar widget".split()
 )
 _CONTENT_WORDS = frozenset("article content entry main post story".split())
 
+# Names such as has-sidebar or tag-social tell what is near an element or what it is about, not what it is.
+_INCIDENTAL_NAME = re.compile(r"(?:has|no|with|without|tag|category)[-_]")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # No character has such a number, and Python refuses to convert the longest of them.
@@ -146,7 +148,7 @@ def main_text(html: str) -> str:
 
 
 def _without_clutter(elements: list[_Element], paragraphs: list[_Paragraph]) -> list[_Paragraph]:
-    """An element with the headline and most of the page's prose is a wrapper, whatever it calls itself."""
+    """An element with most of the page's prose is no clutter if it has the headline or also calls itself content."""
     for paragraph in paragraphs:
         if paragraph.element.tag not in _HEADINGS:
             paragraph.element.prose += len(paragraph.text) - paragraph.linked
@@ -155,7 +157,8 @@ def _without_clutter(elements: list[_Element], paragraphs: list[_Paragraph]) ->
         element.parent.prose += element.prose
         element.parent.holds_headline |= element.holds_headline
     for element in inner:
-        wrapper = element.holds_headline and 2 * element.prose > root.prose and element.tag != "header"
+        claims_article = (element.holds_headline or element.declared_content) and element.tag != "header"
+        wrapper = claims_article and 2 * element.prose > root.prose
         element.clutter = element.parent.clutter or (element.clutter and not wrapper)
     return [paragraph for paragraph in paragraphs if not paragraph.element.clutter]
 
@@ -263,14 +266,17 @@ class _Tree(HTMLParser):
             self._open.append((tag, block, shown and not element.invisible))
 
     def _describe(self, tag: str, attributes: dict[str, str | None], parent: _Element) -> _Element:
-        role, words, hidden = None, set(), False
+        role, names, hidden = None, [], False
         if attributes:
-            names = " ".join(attributes.get(name) or "" for name in ("class", "id", "itemprop"))
-            role, words = attributes.get("role"), {word.lower() for word in _NAME_WORD.findall(names)}
+            given = " ".join(attributes.get(name) or "" for name in ("class", "id", "itemprop")).split()
+            names = [set(map(str.lower, _NAME_WORD.findall(name))) for name in given if not _INCIDENTAL_NAME.match(name)]
+            role = attributes.get("role")
             hidden = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
         is_main = tag == "main" or role == "main"
         exempt = is_main or tag == "body" or tag in _HEADINGS
-        clutter = not exempt and (tag in _CLUTTER_TAGS or role in _CLUTTER_ROLES or bool(words & _CLUTTER_WORDS))
+        named_clutter = any(words & _CLUTTER_WORDS for words in names)
+        named_content = any(words & _CONTENT_WORDS and not words & _CLUTTER_WORDS for words in names)
+        clutter = not exempt and (tag in _CLUTTER_TAGS or role in _CLUTTER_ROLES or named_clutter)
         # The headline in an article's own header belongs to the article, unlike the rest of that header.
         if tag in _HEADINGS and parent.tag == "header" and (self._depths["article"] or self._depths["main"]):
             parent = parent.parent
@@ -279,7 +285,7 @@ class _Tree(HTMLParser):
             parent,
             invisible=hidden or tag in _INVISIBLE,
             clutter=clutter,
-            declared_content=is_main or tag == "article" or bool(words & _CONTENT_WORDS),
+            declared_content=is_main or tag == "article" or named_content,
             holds_headline=is_main or tag == "h1",
         )
 

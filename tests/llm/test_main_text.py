@@ -37,6 +37,8 @@ PAGES = {
     "table layout": f"<table><tr><td><ul>{LINKS}</ul><td><h1>Flood</h1>{BODY}<tr><td>Imprint</table>",
     "line breaks": f"<div><h1>Flood</h1>{FIRST.replace(' then ', '<br>then ')}<br> <br>{SECOND}<br/><br/>{THIRD}</div>",
     "one big form": f'<body class="has-sidebar"><form><nav>{LINKS}</nav><div><h1>Flood</h1>{BODY}</div></form></body>',
+    "misleading names": f'<h1>Flood</h1><div class="with-sidebar"><div class="story social">{BODY}</div>'
+    f'<div class="post-comments">{f"<p>{CHATTER}" * 2}</div></div>',
     "unclosed tags": f"<title>Site</title></b></div><div><h1>Flood<p><b>{FIRST}<p>{SECOND}<p><i>{THIRD}",
     "wrapped paragraphs": "<div><h1>Flood</h1>" + "".join(f"<div><p>{text}</p></div>" for text in ARTICLE[1:]),
     "headline far above": f"<div><h1>Flood</h1><div><div>{BODY}</div><div><ul>{LINKS}</ul></div></div></div>",
