@@ -157,7 +157,7 @@ def test_only_an_error_of_freshness_fails(call, capsys, at, status):
         ("build {warehouse} --layer gold --only gold_sales_summary", "gold_sales_summary"),
         ("backfill {warehouse}", "salesorder"),
         ("publish-changes {landing} {warehouse} --since 2025-01-01", "insert"),
-        ("check {landing} {warehouse} --only customer", ""),
+        ("check {landing} {warehouse} --only customer --at 2025-01-01T02:00", ""),
         ("compact {warehouse} --layer bronze --table customer", "file_count"),
         (f"build {{warehouse}} --layer gold --only gold_shipping {OWN_PROJECT}", "gold_shipping"),
         ("stream {landing} {warehouse} --job monthly-orders", ""),
