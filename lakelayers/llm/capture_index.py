@@ -46,7 +46,10 @@ CAPTURE = pa.schema(
 )
 _RUN = CAPTURE.append(pa.field("run", pa.string())).append(pa.field("place_in_run", pa.int64()))
 
-_URL = re.compile(r"[a-z][a-z0-9+.-]*://(?:[^/?#]*@)?(?:www\d*\.)?([^/?#]*?)(?::(\d*))?(/[^?#]*)?(?:\?([^#]*))?(?:#.*)?")
+# The groups are host, port, path and query.
+_URL = re.compile(
+    r"[a-z][a-z0-9+.-]*://(?:[^/?#]*@)?(?:www\d*\.)?([^/?#]*?)(?::(\d*))?(/[^?#]*)?(?:\?([^#]*))?(?:#.*)?"
+)
 _DEFAULT_PORTS = ("", "80", "443")
 _ROWS_AT_ONCE = 4_096
 
@@ -111,7 +114,8 @@ def resolve_revisits(index: DataFrame) -> DataFrame:
     For a response that is the record itself. It is null for a revisit of a record that the index lacks.
     """
     is_response = F.col("record_type") == RESPONSE
-    responses = index.where(is_response).withColumn("response", F.struct("page_id", "payload_bytes", "archive", "offset"))
+    own = F.struct("page_id", "payload_bytes", "archive", "offset")
+    responses = index.where(is_response).withColumn("response", own)
     targets = responses.groupBy(F.col("record_id").alias("refers_to_record")).agg(F.min("response").alias("response"))
     revisits = index.where(~is_response)
     return responses.unionByName(

@@ -94,10 +94,10 @@ class _Candidate(NamedTuple):
 def find_credentials(documents: DataFrame, *, text: str = "text", max_gap: int = 200) -> DataFrame:
     """Add ``findings``, a list of ``(kind, start, end, role, weak, partner_start)`` sorted by start and then by kind.
 
-    Positions are code points from 0, without the end, and cover the value alone, not the name it is assigned to. Secrets
-    complement identifiers and endpoints. ``partner_start`` is the start of the nearest complementary part in the same
-    scope with at most ``max_gap`` characters between the two, the earlier one in a tie. A weak candidate without a
-    partner is left out, and any other is reported regardless.
+    Positions are code points from 0, without the end, and cover the value alone, not the name it is assigned to.
+    Secrets complement identifiers and endpoints. ``partner_start`` is the start of the nearest complementary part in
+    the same scope with at most ``max_gap`` characters between the two, the earlier one in a tie. A weak candidate
+    without a partner is left out, and any other is reported regardless.
 
     A null or empty text has an empty list. Texts of any length are searched whole.
     """

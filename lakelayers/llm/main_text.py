@@ -269,7 +269,8 @@ class _Tree(HTMLParser):
         role, names, hidden = None, [], False
         if attributes:
             given = " ".join(attributes.get(name) or "" for name in ("class", "id", "itemprop")).split()
-            names = [set(map(str.lower, _NAME_WORD.findall(name))) for name in given if not _INCIDENTAL_NAME.match(name)]
+            telling = (name for name in given if not _INCIDENTAL_NAME.match(name))
+            names = [set(map(str.lower, _NAME_WORD.findall(name))) for name in telling]
             role = attributes.get("role")
             hidden = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
         is_main = tag == "main" or role == "main"

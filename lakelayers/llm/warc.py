@@ -142,9 +142,10 @@ def _mark_revisits(captures: DataFrame, min_revisit_bytes: int) -> DataFrame:
     keyed = captures.withColumn("content", F.sha2("payload", 256))
     capture = F.struct(nulls_last_key("page_id").alias("id"), "date", "url")
     counted = keyed.where(large_enough).groupBy("content", capture.alias("original")).agg(F.count("*").alias("ties"))
-    groups = counted.groupBy("content").agg(F.min(F.struct("original", "ties")).alias("first"), F.sum("ties").alias("n"))
+    first = F.min(F.struct("original", "ties"))
+    groups = counted.groupBy("content").agg(first.alias("first"), F.sum("ties").alias("captures"))
     repeated, totals = materialize_observing(
-        groups.where("n > 1").select("content", "first.*"), tied=F.count_if(F.col("ties") > 1)
+        groups.where("captures > 1").select("content", "first.*"), tied=F.count_if(F.col("ties") > 1)
     )
 
     joined = lookup_join(keyed, repeated, ["content"], spread_by=["page_id", "date", "url"], census=keyed)

@@ -45,7 +45,7 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path, cl
     for _, stage in corpus_pipeline.STAGES:
         outputs.append(materialize(stage(spark, outputs[-1], folder)))
     assert all(output.dtypes == outputs[0].dtypes for output in outputs[:-1])
-    _, identified, distinct, unleaked, mixed, sharded = (bag(rows, "doc_id", "text", "lang", "source") for rows in outputs)
+    identified, distinct, unleaked, mixed, sharded = (bag(rows, *rows.columns[:4]) for rows in outputs[1:])
     assert identified == Counter(kept + copies + leaks)
     assert distinct == Counter(kept + leaks)
     assert unleaked == Counter(kept)

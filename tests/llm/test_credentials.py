@@ -34,8 +34,8 @@ def scan(spark, texts, **options):
     return [row.findings for row in sorted(find_credentials(documents(spark, enumerate(texts)), **options).collect())]
 
 
-def values_found(spark, texts, **options):
-    return [[(f.kind, text[f.start : f.end]) for f in found] for text, found in zip(texts, scan(spark, texts, **options))]
+def values_found(spark, texts):
+    return [[(f.kind, text[f.start : f.end]) for f in found] for text, found in zip(texts, scan(spark, texts))]
 
 
 def test_standalone_kinds_match_plain_regular_expressions(spark):

@@ -89,8 +89,9 @@ def test_the_penalty_leaves_seen_features_without_weight(model):
 
 
 def test_odd_texts_and_the_end_of_a_long_one(spark, sample, model):
-    by_language = {row["lang"]: row["text"] for row in sample_table(sample, "documents") if 900 < len(row["text"]) < 2e3}
-    long = by_language["en"] * 5 + " ".join(row["text"] for row in sample_table(sample, "documents") if row["lang"] == "de")
+    known = sample_table(sample, "documents")
+    english, german = (" ".join(row["text"] for row in known if row["lang"] == lang) for lang in ("en", "de"))
+    long = english[:8_000] + german
     rows = documents(spark, [(1, None), (2, ""), (3, "12 + 3 🙂"), (None, long * 4), (None, long * 4), (5, "語")])
     found = bag(identify_language(rows, model).where("doc_id < 5"), "doc_id", "lang_pred", "score")
     assert found == {(1, "und", 0.0): 1, (2, "und", 0.0): 1, (3, "und", 0.0): 1}

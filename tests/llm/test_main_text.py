@@ -25,7 +25,7 @@ PAGES = {
     "class names": f'<div id="topMenu">Home</div><div class="cookie-notice"><p>{CHATTER}</p></div><div class="post">'
     f'<h1>Flood</h1>{BODY}</div><div class="sidebar"><p>{CHATTER}</p></div>',
     "no hints at all": f"<div><ul>{LINKS}</ul></div><div><h1>Flood</h1>{BODY}</div><div>Imprint</div>",
-    "longer comments": f'<div><h1>Flood</h1>{BODY}</div><section id="comments">{f"<article><p>{CHATTER}" * 9}</section>',
+    "longer comments": f'<div><h1>Flood</h1>{BODY}</div><div id="comments">{f"<article><p>{CHATTER}" * 9}</div>',
     "comments inside": f'<article><h1>Flood</h1>{BODY}<div class="comment-list"><p>{CHATTER}</p></div></article>',
     "clutter inside": f'<article><h1>Flood</h1><p>{FIRST}<span class="ad">Buy!</span></p><div class="ad-slot">Buy, now.'
     f"</div><script>w('<p>no</p>')</script><p>{SECOND}</p><form><label>Your mail, please.</label><input></form>"
@@ -55,7 +55,7 @@ def test_all_blocks_of_the_article_stay_however_short():
         f"<div><p>{FIRST}</p><h2>Next</h2><p>No.</p><ul><li>one<li>two <a href='/'>link</a> here</ul>"
         f"<blockquote><p>Said</p></blockquote><table><tr><td>3<td>4</table><pre>a\n  b</pre><p>{SECOND}</p></div>"
     )
-    assert main_text(page).split("\n") == [FIRST, "Next", "No.", "one", "two link here", "Said", "3", "4", "a b", SECOND]
+    assert main_text(page) == f"{FIRST}\nNext\nNo.\none\ntwo link here\nSaid\n3\n4\na b\n{SECOND}"
 
 
 def test_references_are_decoded_once_and_white_space_is_folded():
@@ -75,7 +75,8 @@ def test_random_markup_never_fails():
 def test_odd_long_and_deep_pages(spark):
     pages = [(1, None), (2, ""), (3, f"<nav>{LINKS}</nav>"), (None, "plain"), (None, "plain")]
     pages += [(5, "<div>" * 30_000 + FIRST), (6, f"<p>{FIRST}" * 20_000)]
-    expected = [(1, ""), (2, ""), (3, ""), (None, "plain"), (None, "plain"), (5, FIRST), (6, "\n".join([FIRST] * 20_000))]
+    expected = [(1, ""), (2, ""), (3, ""), (None, "plain"), (None, "plain")]
+    expected += [(5, FIRST), (6, "\n".join([FIRST] * 20_000))]
     assert bag(extract_main_text(documents(spark, pages, "id int, html string")), "id", "text") == Counter(expected)
 
 

@@ -85,7 +85,8 @@ def test_the_query_meets_the_targets_without_python(spark, sample):
     query = source_mix(spark, sample)
     assert not any(word in plan_of(query) for word in ("Python", "Arrow", "Pandas"))
     rows = query.collect()
-    sizes = {row["doc_id"]: (row["source"], len(row["text"].encode().split())) for row in sample_table(sample, "documents")}
+    given = sample_table(sample, "documents")
+    sizes = {row["doc_id"]: (row["source"], len(row["text"].encode().split())) for row in given}
     assert {row.doc_id: (row.source, row.size) for row in rows} == sizes and len(rows) == len(sizes)
 
     by_source = {name: [row for row in rows if row.source == name] for name, _ in sizes.values()}

@@ -1,4 +1,3 @@
-import pytest
 import xxhash
 from pyspark.sql import functions as F
 

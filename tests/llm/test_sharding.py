@@ -65,7 +65,7 @@ def test_a_third_of_the_rows_may_be_one_row(spark, large_table_plans):
     rows = spark.range(300_000).select(F.when(F.col("id") % 3 > 0, F.col("id")).alias("doc_id"))
     assigned = assign_shards(rows, 24)
     place = F.col("slot") * 24 + F.col("shard")
-    assert tuple(assigned.agg(F.count("*"), F.count_distinct(place), F.max(place)).first()) == (300_000, 300_000, 299_999)
+    assert set(assigned.agg(F.count("*"), F.count_distinct(place), F.max(place) + 1).first()) == {300_000}
     assert largest_task_share(assigned) < 0.25
 
 

@@ -66,14 +66,16 @@ def test_odd_pages_make_the_round_trip_in_standard_records(spark, tmp_path):
     # This page imitates the framing of a record, on purpose.
     tricky, long = "é\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n\0", prose(0, 400_000)
     pages = [(3, "http://a.example/", None), (2, None, ""), (None, "", ""), (4, "http://b.example/x y\r\nZ: 1", tricky)]
-    pages += [(5, "http://c.example/", long)] * 3 + [(5, "http://c.example/", "other"), (None, "http://d.example/", "d")]
+    pages += [(5, "http://c.example/", long)] * 3
+    pages += [(5, "http://c.example/", "other"), (None, "http://d.example/", "d")]
     frame = with_clashing_columns(documents(spark, [(*page, "2024-03-10T02:30:00Z") for page in pages], PAGE))
     with temporary_settings(spark, {"spark.sql.session.timeZone": "America/Los_Angeles"}):
         index = archive_and_index(frame, tmp_path / "with space")
     read = fetch_payloads(resolve_revisits(index)).collect()
 
     assert Counter((row.page_id, row.payload.decode()) for row in read) == Counter((i, h or "") for i, _, h in pages)
-    assert all((row.payload_digest, row.timestamp) == (digest_of(row.payload.decode()), "20240310023000") for row in read)
+    assert all(row.payload_digest == digest_of(row.payload.decode()) for row in read)
+    assert {row.timestamp for row in read} == {"20240310023000"}
     revisits = Counter((row.page_id, row.response.page_id) for row in read if row.record_type == "revisit")
     assert revisits == {(3, 2): 1, (None, 2): 1, (5, 5): 2}
     assert len({row.record_id for row in read}) == len(pages)
