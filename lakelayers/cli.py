@@ -62,7 +62,7 @@ _OPTIONS = {
     "source": {"required": True, "choices": INCREMENTAL_SOURCES},
     "layer": {"required": True, "choices": LAYERS},
     "table": {"required": True, "help": "name of the table within its layer"},
-    "connection": {"required": True, "type": Path, "help": "JSON file of JDBC options (url, user...) and split_columns"},
+    "connection": {"required": True, "type": Path, "help": "JSON file of url, other JDBC options and split_columns"},
     "db-schema": {"help": "read only this schema of the database"},
     "folder": {"required": True, "help": "folder of the files"},
     "columns": {"default": LINE_CSV_SCHEMA, "help": "names and types, as in SQL (default: those of order lines)"},

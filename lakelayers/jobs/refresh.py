@@ -43,8 +43,8 @@ def refresh(
 ) -> DataFrame:
     """Bring the project's tables, or ``only`` the named ones, up to date as of ``at`` (by default now, in UTC).
 
-    Afterwards they equal a fresh build over all landed rows, even if loads came late or were landed anew. The stages are
-    bronze, snapshots, silver, gold with the change feeds of silver, checks and, unless a failed rule blocks it,
+    Afterwards they equal a fresh build over all landed rows, even if loads came late or were landed anew. The stages
+    are bronze, snapshots, silver, gold with the change feeds of silver, checks and, unless a failed rule blocks it,
     maintenance. ``on_stage`` is told of each before it starts. An error ends the run and leaves every table readable.
     Stages hand over through storage alone, so the remedy is to run again.
 

@@ -10,7 +10,14 @@ from lakelayers.concurrency import for_each
 from lakelayers.learning.features import rfm_measures
 from lakelayers.plans import customer_reports, gold, product_reports, sales_reports, segments
 from lakelayers.plans.histories import build_history
-from lakelayers.plans.source_tables import ADDRESS, CUSTOMER_ADDRESS, ORDER_HEADER, ORDER_LINE, PRODUCT, PRODUCT_CATEGORY
+from lakelayers.plans.source_tables import (
+    ADDRESS,
+    CUSTOMER_ADDRESS,
+    ORDER_HEADER,
+    ORDER_LINE,
+    PRODUCT,
+    PRODUCT_CATEGORY,
+)
 from lakelayers.queries import inputs
 from lakelayers.queries.timeline import FIRST_SCORING_DAY, REPORTING_DAY, TODAY
 from lakelayers.scratch import materialize

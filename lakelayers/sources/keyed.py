@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import dataclasses
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from functools import partial
@@ -14,9 +15,9 @@ from lakelayers.functions.columns import quote_name
 from lakelayers.operators.merge import KeySet
 from lakelayers.operators.schemas import union_evolving, widen_schema
 from lakelayers.sources import catalog
-from lakelayers.sources.tables import Commit, Properties, StoredTable, TableState
+from lakelayers.sources.tables import CLUSTERED_BY, Commit, Properties, StoredTable, TableState
 
-# Table properties: the key columns, the folder of recent rows, and the bytes of such folders since the base was written.
+# Table properties: the key columns, the folder of recent rows, and the bytes of all such folders of the current base.
 KEYS = "keys"
 _RECENT = "recent_folder"
 _RECENT_BYTES = "recent_bytes_written"
@@ -31,9 +32,9 @@ Change = Callable[[DataFrame | None], DataFrame]
 class KeyedTable(StoredTable):
     """A table in which the recent rows of a key hide its rows in the base.
 
-    A merge writes only the recent rows. They are folded into the base by :meth:`replace`, as in the nightly upkeep, or
-    by the first merge after writing them has cost as much as writing the base would. In the catalog the table's name is
-    a view over ``<name>_base`` and ``<name>_recent``.
+    A merge writes only the recent rows. They are folded into the base by any rewrite of the table, such as compacting
+    it, or by the first merge after writing them has cost as much as writing the base would. In the catalog the table's
+    name is a view over ``<name>_base`` and ``<name>_recent``. Until then the base keeps clustering and statistics.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], name: str | None = None):
@@ -79,8 +80,13 @@ class KeyedTable(StoredTable):
 
         folder = f"recent-{uuid.uuid4().hex[:16]}"
         marked.write.parquet(f"{self.path}/{folder}")
-        progress = {_RECENT: folder, _RECENT_BYTES: written + self._root.subfolder(folder).size()}
-        return partial(self._commit_rows, schema, {**(properties or {}), KEYS: self.keys, **progress})
+        progress = {
+            KEYS: self.keys,
+            CLUSTERED_BY: current.properties.get(CLUSTERED_BY),
+            _RECENT: folder,
+            _RECENT_BYTES: written + self._root.subfolder(folder).size(),
+        }
+        return partial(self._commit_rows, schema, {**(properties or {}), **progress})
 
     def prepare(self, rows: DataFrame, partition_by: str | None = None, properties: Properties | None = None) -> Commit:
         if partition_by:
@@ -108,7 +114,7 @@ class KeyedTable(StoredTable):
         return [f"{self.path}/{folder}" for folder in (current.folder, current.properties.get(_RECENT)) if folder]
 
     def _declare(self, current: TableState, name: str) -> None:
-        super()._declare(current, f"{name}_base")
+        super()._declare(dataclasses.replace(current, rows_id=current.folder), f"{name}_base")
         columns, keys = (", ".join(map(quote_name, names)) for names in (current.fields().names, self.keys))
         query = f"SELECT {columns} FROM {name}_base"
         for location in self._paths(current, None)[1:]:

@@ -132,7 +132,7 @@ class StoredTable:
         return self
 
     def append(self, rows: DataFrame, batch: str) -> StoredTable:
-        """Add rows to an unpartitioned table, all or none. They replace those of an earlier try with the same ``batch``.
+        """Add rows to an unpartitioned table, all or none, in place of those of an earlier try of the same ``batch``.
 
         New columns widen the table and read as null from the older files.
         """

@@ -56,7 +56,8 @@ def test_the_silver_feed_shuffles_only_touched_lines_and_turns_yesterday_into_to
         return build_layer(warehouse, "silver", only=[SALES])[SALES].drop("_loaded_at")
 
     def applied(changes, table):
-        return bag(apply_changes(table.withColumn("n", F.lit(0)), changes.withColumn("n", F.lit(1)), KEY, "n").drop("n"))
+        numbered = (rows.withColumn("run", F.lit(run)) for run, rows in enumerate([table, changes]))
+        return bag(apply_changes(*numbered, KEY, "run").drop("run"))
 
     first = deliver(days[0], dict.fromkeys(range(1_000), 7), dict.fromkeys(range(2_000), 1))
     assert bag(publish_silver_feed(warehouse, SALES, days[0]), "change_type") == {("insert",): 2_000}

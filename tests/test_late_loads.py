@@ -16,6 +16,7 @@ from tests.support import bag, landed_frame, rows_on_disk
 COLUMNS = {"id": "bigint", "label": "string"}
 COPIES = Source("copies", ("id",), COLUMNS)
 INCREMENTS = Source("increments", ("id",), COLUMNS, full_copies=False)
+VERSION = ("id", "label", "valid_from", "valid_to")
 
 
 def at(day, hour=2):
@@ -39,10 +40,10 @@ class Site:
         return bag(ingest_table(self.landing, self.warehouse, self.source, new_loads_only=True), "id", "label")
 
     def versions(self):
-        return bag(self.snapshot.read(), "id", "label", "valid_from", "valid_to")
+        return bag(self.snapshot.read(), *VERSION)
 
     def fresh_versions(self):
-        return bag(build_history(self.source.landed(self.landing), self.source), "id", "label", "valid_from", "valid_to")
+        return bag(build_history(self.source.landed(self.landing), self.source), *VERSION)
 
 
 @pytest.mark.parametrize("source", [COPIES, INCREMENTS], ids=lambda source: source.name)

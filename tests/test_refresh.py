@@ -70,8 +70,8 @@ def test_a_fault_in_a_load_is_still_reported_after_the_next_load(landing, wareho
 
 
 def test_own_models_are_built_in_order_and_their_failed_rules_block_upkeep(landing, warehouse):
-    names = Model("names", "gold", ["silver_customer"], lambda up: up.silver("customer").select("first_name"))
-    shouted = Model("shouted", "gold", ["names"], lambda up: up.table("gold", "names").selectExpr("upper(first_name) n"))
+    names = Model("names", "gold", ["silver_customer"], lambda up: up.silver("customer").select("title"))
+    shouted = Model("shouted", "gold", ["names"], lambda up: up.table("gold", "names").selectExpr("upper(title) n"))
     project, stages = Project([names, shouted], {"shouted": Rules(accepted_values={"n": ["Y"]})}), []
     deliver(landing, CUSTOMER, DAY)
     report = refresh(landing, warehouse, AT, project.with_upstream(["shouted"]), stages.append, project=project)

@@ -46,6 +46,16 @@ def test_a_failed_write_changes_neither_rows_nor_properties(spark, table):
     assert table.read().count() == 3 and table.properties() == {"load": 1}
 
 
+def test_tables_and_landing_work_on_a_file_system_that_only_hadoop_knows(spark, tmp_path):
+    mount = f"m{uuid.uuid4().hex}"
+    with temporary_settings(spark, {f"fs.viewfs.mounttable.{mount}.link./data": tmp_path.as_uri()}):
+        table = Warehouse(spark, f"viewfs://{mount}/data/warehouse", None).table("bronze", "things")
+        for rows in (3, 2):
+            table.replace(spark.range(rows), properties={"rows": rows})
+            land(table.read(), f"viewfs://{mount}/data/landed", MONDAY)
+        assert table.properties() == {"rows": 2} and spark.read.parquet(f"{tmp_path}/landed").count() == 2
+
+
 def test_a_missing_table_says_so(table):
     assert not table.exists()
     with pytest.raises(FileNotFoundError):
