@@ -71,8 +71,10 @@ _SENTENCE_ENDS = tuple(".!?…。\"”»")
 ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 CHARACTERS_PER_POINT = 100
 SHORTEST_PARAGRAPH = 25
-DECLARED_CONTENT_FACTOR = 2
-SIBLING_SHARE = 0.2
+DECLARED_CONTENT_FACTOR, DECLARED_CONTENT_POINTS = 2, 3
+# A sibling needs this share of the best score. Below the given points, it needs half.
+SIBLING_SHARE, SIBLING_POINTS = 0.2, 2
+FEWEST_MENU_LINKS = 3
 MOST_LINK_DENSITY = 0.5
 
 
@@ -80,14 +82,18 @@ MOST_LINK_DENSITY = 0.5
 class _Element:
     tag: str
     parent: _Element | None = None
+    classes: str | None = None
+    is_header: bool = False
     invisible: bool = False
     clutter: bool = False
     declared_content: bool = False
+    holds_main: bool = False
     holds_headline: bool = False
     holds_sentence: bool = False
     prose: int = 0
     characters: int = 0
     linked: int = 0
+    own_links: int = 0
     points: float = 0.0
 
     @property
@@ -96,7 +102,14 @@ class _Element:
 
     @property
     def score(self) -> float:
-        return self.points * (1 - self.link_density) * (DECLARED_CONTENT_FACTOR if self.declared_content else 1)
+        points = self.points
+        if self.declared_content:
+            points = (points + DECLARED_CONTENT_POINTS * self.holds_sentence) * DECLARED_CONTENT_FACTOR
+        return points * (1 - self.link_density)
+
+    @property
+    def is_declared_article(self) -> bool:
+        return self.tag == "article" or (self.declared_content and self.holds_headline)
 
     def lineage(self) -> Iterator[_Element]:
         element = self
@@ -155,10 +168,11 @@ def _without_clutter(elements: list[_Element], paragraphs: list[_Paragraph]) ->
     root, *inner = elements
     for element in reversed(inner):
         element.parent.prose += element.prose
+        element.parent.holds_main |= element.holds_main
         element.parent.holds_headline |= element.holds_headline
     for element in inner:
-        claims_article = (element.holds_headline or element.declared_content) and element.tag != "header"
-        wrapper = claims_article and 2 * element.prose > root.prose
+        claims_article = element.holds_main or element.holds_headline or element.declared_content
+        wrapper = claims_article and element.tag != "header" and 2 * element.prose > root.prose
         element.clutter = element.parent.clutter or (element.clutter and not wrapper)
     return [paragraph for paragraph in paragraphs if not paragraph.element.clutter]
 
@@ -183,7 +197,7 @@ def _pass_points_up(elements: list[_Element], paragraphs: list[_Paragraph]) -> N
 
 def _whole_article(best: _Element) -> _Element:
     """Widen the best container to the article it is a section of, and past wrappers that hold nothing else."""
-    best = next((element for element in best.lineage() if element.tag == "article"), best)
+    best = next((element for element in best.lineage() if element.is_declared_article), best)
     while best.parent and best.parent.characters == best.characters:
         best = best.parent
     return best
@@ -191,18 +205,22 @@ def _whole_article(best: _Element) -> _Element:
 
 def _siblings_to_keep(best: _Element, elements: list[_Element]) -> Iterator[_Element]:
     """Beside a declared article, only what is declared content too can belong to it."""
+    enough = max(SIBLING_SHARE * best.score, min(SIBLING_POINTS, best.score / 2))
     for element in elements:
         if element.parent is best.parent and element.characters and element.link_density < MOST_LINK_DENSITY:
             is_long = element.characters >= CHARACTERS_PER_POINT
             is_prose = element.tag in _TEXT_BLOCKS and (element.holds_sentence or is_long)
             is_title = element.tag in _HEADINGS and not (element.tag == "h1" and best.holds_headline)
-            scores_well = element.score >= max(SIBLING_SHARE * best.score, 2)
-            if (is_prose or is_title or scores_well) and (best.tag != "article" or element.declared_content):
+            is_alike = best.classes and (element.tag, element.classes) == (best.tag, best.classes)
+            if best.is_declared_article or best.tag == "main":
+                if element.declared_content and element.points >= best.points / 2:
+                    yield element
+            elif is_prose or is_title or is_alike or element.score >= enough:
                 yield element
 
 
 def _is_link_list(element: _Element) -> bool:
-    is_group = element.tag in ("div", "ol", "section", "table", "ul")
+    is_group = element.tag in ("div", "ol", "section", "table", "ul") or element.own_links >= FEWEST_MENU_LINKS
     return is_group and element.link_density > MOST_LINK_DENSITY and not element.holds_sentence
 
 
@@ -262,6 +280,7 @@ class _Tree(HTMLParser):
         elif element.clutter and not (self._depths["pre"] or self._depths["code"]):
             shown = False
         if tag != "a" or "href" in attributes:
+            block.own_links += tag == "a"
             self._depths[tag].append(len(self._open))
             self._open.append((tag, block, shown and not element.invisible))
 
@@ -272,22 +291,26 @@ class _Tree(HTMLParser):
             telling = (name for name in given if not _INCIDENTAL_NAME.match(name))
             names = [set(map(str.lower, _NAME_WORD.findall(name))) for name in telling]
             role = attributes.get("role")
-            hidden = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
+            hidden = "hidden" in attributes or attributes.get("aria-hidden") == "true"
+            hidden = hidden or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
         is_main = tag == "main" or role == "main"
         exempt = is_main or tag == "body" or tag in _HEADINGS
         named_clutter = any(words & _CLUTTER_WORDS for words in names)
         named_content = any(words & _CONTENT_WORDS and not words & _CLUTTER_WORDS for words in names)
         clutter = not exempt and (tag in _CLUTTER_TAGS or role in _CLUTTER_ROLES or named_clutter)
         # The headline in an article's own header belongs to the article, unlike the rest of that header.
-        if tag in _HEADINGS and parent.tag == "header" and (self._depths["article"] or self._depths["main"]):
+        if tag in _HEADINGS and parent.is_header and (self._depths["article"] or self._depths["main"]):
             parent = parent.parent
         return _Element(
             tag,
             parent,
+            classes=attributes.get("class"),
+            is_header=tag == "header" or any("header" in words for words in names),
             invisible=hidden or tag in _INVISIBLE,
             clutter=clutter,
-            declared_content=is_main or tag == "article" or named_content,
-            holds_headline=is_main or tag == "h1",
+            declared_content=tag != "body" and (is_main or named_content or (tag == "article" and not clutter)),
+            holds_main=is_main,
+            holds_headline=tag == "h1",
         )
 
     def _close(self, tags, shields) -> None:

@@ -39,6 +39,10 @@ PAGES = {
     "one big form": f'<body class="has-sidebar"><form><nav>{LINKS}</nav><div><h1>Flood</h1>{BODY}</div></form></body>',
     "misleading names": f'<h1>Flood</h1><div class="with-sidebar"><div class="story social">{BODY}</div>'
     f'<div class="post-comments">{f"<p>{CHATTER}" * 2}</div></div>',
+    "header by name": f'<article><div class="entry-header"><h1>Flood</h1>By us</div><div>{BODY}</div></article>'
+    f'<article class="comment">{f"<p>{CHATTER}" * 5}</article>',
+    "deep in its post": f'<div class="post"><h1>Flood</h1><p>{FIRST}</p><div><div><p>{SECOND}<p>{THIRD}</div></div>'
+    '<p><a href="/1">Back</a> | <a href="/2">Home</a> | <a href="/3">Next</a></p></div>',
     "unclosed tags": f"<title>Site</title></b></div><div><h1>Flood<p><b>{FIRST}<p>{SECOND}<p><i>{THIRD}",
     "wrapped paragraphs": "<div><h1>Flood</h1>" + "".join(f"<div><p>{text}</p></div>" for text in ARTICLE[1:]),
     "headline far above": f"<div><h1>Flood</h1><div><div>{BODY}</div><div><ul>{LINKS}</ul></div></div></div>",
@@ -58,6 +62,11 @@ def test_all_blocks_of_the_article_stay_however_short():
     assert main_text(page) == f"{FIRST}\nNext\nNo.\none\ntwo link here\nSaid\n3\n4\na b\n{SECOND}"
 
 
+def test_a_short_end_in_a_container_of_the_same_kind_stays():
+    page = f'<div class="part">{BODY * 3}</div><div class="advert">{CHATTER}</div><div class="part">The end.</div>'
+    assert main_text(page).split("\n") == [*ARTICLE[1:] * 3, "The end."]
+
+
 def test_references_are_decoded_once_and_white_space_is_folded():
     page = "<p>\n Fish &amp; chips&#44; caf&eacute;&#x21;\t &amp;lt; un<b>bro</b>ken  1 < 2 </p>"
     assert main_text(page) == "Fish & chips, café! &lt; unbroken 1 < 2"
