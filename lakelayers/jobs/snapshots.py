@@ -17,7 +17,7 @@ from lakelayers.plans.source_tables import MODELLED_SOURCES, Source
 from lakelayers.scratch import materialize
 from lakelayers.sources.landing import INGEST_DATE, Landing, load_dates
 from lakelayers.sources.loads import LOADS, LoadChanges, compare_loads, landed_on
-from lakelayers.sources.tables import Properties
+from lakelayers.sources.tables import Properties, StoredTable
 from lakelayers.sources.warehouse import SNAPSHOTS, Warehouse
 
 # Table properties: the day of the last load that was applied, and the times of the full key lists.
@@ -100,7 +100,7 @@ class Snapshot:
     def _key_lists(self) -> list[datetime]:
         return list(map(datetime.fromisoformat, self.table.properties().get(_KEY_LISTS, [])))
 
-    def _absences(self):
+    def _absences(self) -> StoredTable:
         return self._warehouse.table(SNAPSHOTS, f"{self._name}_absent_keys")
 
     def _can_follow(self, loads: Sequence[date], in_parts: bool) -> bool:
