@@ -49,7 +49,8 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path, cl
     assert identified == Counter(kept + copies + leaks)
     assert distinct == Counter(kept + leaks)
     assert unleaked == Counter(kept)
-    assert set(mixed) <= set(kept) and set(mixed.values()) == {1, 2}
+    # Beside the source of the one very long document, all others are so small that they are taken twice.
+    assert mixed in (Counter(others * 2 + kept[-1:]), Counter(kept * 2))
     assert sharded == mixed
     assert sorted(bag(outputs[-1], "slot", "shard")) == [divmod(place, 24) for place in range(mixed.total())]
     assert_own_columns_survive(outputs[-1], ["row_number", "shard", "slot"])
