@@ -59,7 +59,7 @@ class Snapshot:
         if not changes.revised and self._can_follow(changes.unseen, in_parts=False):
             return self._extend(landed.where(landed_on(changes.unseen)), changes.unseen, {LOADS: signatures})
         replayed = self._replayed(landed, sorted(map(date.fromisoformat, signatures)), changes)
-        self.table.replace(replayed, properties={LOADS: signatures, LAST_LOAD: max(signatures)})
+        self.table.replace(replayed, properties={LOADS: signatures, LAST_LOAD: max(signatures, default=None)})
         return self
 
     def apply(self, rows: DataFrame, properties: Properties | None = None) -> Snapshot:

@@ -69,7 +69,8 @@ class KeySet:
         size = F.sum(sum(lengths, F.lit(8 * len(fields))))
         size, self._least, self._greatest = self._all.agg(size, F.min(ids), F.max(ids)).first()
         self.rows = self._all.distinct()
-        self._lookup = F.broadcast(self._all) if fits_broadcast(batch, size or 0) else self.rows
+        # Adaptive execution splits a frequent key's rows only if the join's other side is not straight an aggregation.
+        self._lookup = F.broadcast(self._all) if fits_broadcast(batch, size or 0) else self.rows.hint("rebalance")
 
     def within(self, table: DataFrame) -> DataFrame:
         """The rows with one of the keys. A large table that is sorted by an integer key is read only in part."""

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import re
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -17,6 +18,8 @@ LOADS = "loads"
 
 Signatures = Mapping[str, str]
 
+_DAY_FOLDER = re.compile(rf"/{INGEST_DATE}=([0-9-]+)/")
+
 
 @dataclass(frozen=True)
 class LoadChanges:
@@ -32,8 +35,9 @@ class LoadChanges:
     expired: list[date]
 
     @classmethod
-    def between(cls, known: Signatures, landed: Signatures) -> LoadChanges:
-        oldest = min(landed, default=str(date.max))
+    def between(cls, known: Signatures, landed: Signatures, with_files: Iterable[str] = ()) -> LoadChanges:
+        """``with_files`` names days that have files, if perhaps without rows."""
+        oldest = min([*landed, *with_files], default=str(date.max))
         expired = {day for day in known if day < oldest}
         revised = {day for day in known if known[day] != landed.get(day)} - expired
         unseen = landed.keys() - known.keys()
@@ -48,6 +52,8 @@ def compare_loads(landed: DataFrame, known: Signatures) -> tuple[LoadChanges, di
     """How the landed loads differ from the ``known`` ones, however old they are, and what to record in their place."""
     signatures = load_signatures(landed)
     changes = LoadChanges.between(known, signatures)
+    if changes.expired:
+        changes = LoadChanges.between(known, signatures, _DAY_FOLDER.findall(" ".join(landed.inputFiles())))
     return changes, {**{str(day): known[str(day)] for day in changes.expired}, **signatures}
 
 

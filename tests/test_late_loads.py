@@ -84,6 +84,15 @@ def test_rows_of_expired_loads_stay_and_a_replay_without_them_is_refused(warehou
         site.run()
 
 
+@pytest.mark.parametrize("source", [COPIES, INCREMENTS], ids=lambda source: source.name)
+def test_the_oldest_load_is_withdrawn_and_not_expired_if_it_is_landed_anew_empty(warehouse, tmp_path, source):
+    site = Site(warehouse, tmp_path, source)
+    site.land(1, [(1, "wrong")])
+    site.run()
+    site.land(1, [])
+    assert not site.run() and not site.versions()
+
+
 def test_a_scattered_day_writes_rows_in_proportion_to_itself(warehouse, tmp_path):
     site = Site(warehouse, tmp_path, INCREMENTS)
     site.land(1, [(key, f"old {key}") for key in range(10_000)])

@@ -178,6 +178,18 @@ def test_the_ranges_of_sparse_keys_reach_the_scan(spark, table, large_table_plan
     assert "PushedFilters: [Or(" in plan_of(found)
 
 
+def test_the_rows_of_a_frequent_key_are_found_by_many_tasks(spark, large_table_plans):
+    rows = spark.range(90_000, numPartitions=16).selectExpr("if(id % 3 = 0, 0, id) AS id", "md5(string(id)) AS value")
+    small_tasks = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    with temporary_settings(spark, small_tasks):
+        found = materialize(KeySet(spark.range(90_000), ["id"]).within(rows).withColumn("task", F.spark_partition_id()))
+    assert max(bag(found, "task").values()) < 0.2 * 90_000
+
+
 def test_text_keys_can_be_merged_too(spark, warehouse, large_table_plans):
     keyed = warehouse.keyed_table("bronze", "things", ["id"])
     for rows in ([("a", "old"), ("b", "old")], [("b", "new")]):
