@@ -61,6 +61,12 @@ def test_empty_tables_and_clashing_columns(spark):
         assign_shards(assigned, 0)
 
 
+def test_map_columns_are_carried_along(spark):
+    rows = spark.range(2).selectExpr("1 AS doc_id", "map('licence', -id) AS meta")
+    assigned = assign_shards(rows, 2).sort("row_number").collect()
+    assert [row.meta for row in assigned] == [{"licence": -1}, {"licence": 0}]
+
+
 def test_a_third_of_the_rows_may_be_one_row(spark, large_table_plans):
     rows = spark.range(300_000).select(F.when(F.col("id") % 3 > 0, F.col("id")).alias("doc_id"))
     assigned = assign_shards(rows, 24)
