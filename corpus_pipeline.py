@@ -7,15 +7,19 @@ included. An empty table stays empty, and texts are read whole however long they
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lakelayers.llm.decontamination import drop_contaminated
 from lakelayers.llm.language import keep_identified, train_language_model
 from lakelayers.llm.mixing import mix_sources, word_count
 from lakelayers.llm.queries import MIXTURE, SHARDS, SIMHASH, WINNOWING, is_held_out, read_table
-from lakelayers.llm.sharding import assign_shards
+from lakelayers.llm.sharding import assign_shards, write_shards
 from lakelayers.llm.simhash import drop_near_duplicates
 from lakelayers.scratch import materialize
+from lakelayers.session import build_session
 
 MIN_LANGUAGE_SCORE = 0.5
 
@@ -63,3 +67,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into shuffled training shards.")
+    parser.add_argument("corpus", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the shards")
+    call = parser.parse_args(argv)
+    write_shards(run(build_session(), call.corpus), call.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -54,7 +54,10 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path, cl
     assert sharded == mixed
     assert sorted(bag(outputs[-1], "slot", "shard")) == [divmod(place, 24) for place in range(mixed.total())]
     assert_own_columns_survive(outputs[-1], ["row_number", "shard", "slot"])
-    assert bag(corpus_pipeline.run(spark, folder)) == bag(outputs[-1])
+
+    corpus_pipeline.main([folder, f"{folder}/shards"])
+    placed = ("doc_id", "text", "shard", "slot")
+    assert bag(spark.read.parquet(f"{folder}/shards"), *placed) == bag(outputs[-1], *placed)
 
 
 def test_an_empty_corpus_gives_no_shards(spark, tmp_path):
