@@ -7,14 +7,13 @@ or format. The least hashes of the phrases are a signature of fixed size from wh
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import KeysView, Sequence
 from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
 
 from lakelayers.functions.columns import as_column
 from lakelayers.llm.tasks import offsets_of, prepare_workers, text_or_empty
@@ -22,17 +21,20 @@ from lakelayers.llm.tasks import offsets_of, prepare_workers, text_or_empty
 SIGNATURE_SIZE = 128
 
 _HASH_BITS = 31
+_CODE_POINT_BITS = 21
+# The multipliers of the SplitMix64 finalizer.
+_MIXERS = (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
 
 
-def lempel_ziv_phrases(text: str) -> set[str]:
-    """The dictionary that LZ78 builds over the code points of ``text``."""
-    phrases, phrase = set(), ""
+def lempel_ziv_phrases(text: str) -> KeysView[str]:
+    """The dictionary that LZ78 builds over the code points of ``text``, in the order of the text."""
+    phrases, phrase = {}, ""
     for character in text:
         phrase += character
         if phrase not in phrases:
-            phrases.add(phrase)
+            phrases[phrase] = None
             phrase = ""
-    return phrases
+    return phrases.keys()
 
 
 def phrase_signature(text: Column | str, size: int = SIGNATURE_SIZE) -> Column:
@@ -78,9 +80,20 @@ def signature_text(signature: Column | str) -> Column:
     return F.array_join(as_column(signature).cast("array<string>"), "-")
 
 
+def _mix(values: np.ndarray) -> np.ndarray:
+    for multiplier in _MIXERS:
+        values *= np.uint64(multiplier)
+        values ^= values >> np.uint64(31)
+    return values
+
+
 def _least_hashes(text: str, size: int) -> np.ndarray:
-    phrases = lempel_ziv_phrases(text)
-    hashes = np.fromiter(map(xxh3_64_intdigest, map(str.encode, phrases)), np.uint64, len(phrases))
+    """A phrase's hash comes from the sum over its characters and their places, so all are hashed in a few steps."""
+    ends = offsets_of(np.fromiter(map(len, lempel_ziv_phrases(text)), np.int64))
+    starts = ends[:-1]
+    places = np.arange(ends[-1]) - starts.repeat(ends[1:] - starts)
+    characters = np.frombuffer(text.encode("utf-32-le"), np.int32, ends[-1])
+    hashes = _mix(np.add.reduceat(_mix(((places + 1 << _CODE_POINT_BITS) + characters).view(np.uint64)), starts))
     ascending = np.sort((hashes >> np.uint64(64 - _HASH_BITS)).astype(np.int32))
     is_new = np.ones(len(ascending), bool)
     is_new[1:] = ascending[1:] != ascending[:-1]

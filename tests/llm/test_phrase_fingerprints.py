@@ -1,4 +1,3 @@
-import xxhash
 from pyspark.sql import functions as F
 
 from lakelayers.llm.phrase_fingerprints import lempel_ziv_phrases, likeness, phrase_signature, signature_text
@@ -18,6 +17,16 @@ def phrases_by_trie(text):
     return phrases
 
 
+def hash_of(phrase):
+    def mix(value):
+        for multiplier in (0xBF58476D1CE4E5B9, 0x94D049BB133111EB):
+            value = value * multiplier % 2**64
+            value ^= value >> 31
+        return value
+
+    return mix(sum(mix(place * 2**21 + ord(character)) for place, character in enumerate(phrase, 1))) >> 33
+
+
 def exact_likeness(one, other):
     one, other = phrases_by_trie(one), phrases_by_trie(other)
     return len(one & other) / len(one | other)
@@ -36,10 +45,7 @@ def test_a_textbook_parse():
 def test_a_signature_is_the_least_hashes_of_all_phrases(spark):
     texts = [*ODD_TEXTS, "one", "a" * 50_000, prose(0, 250_000)]
     rows = with_clashing_columns(documents(spark, enumerate(texts)))
-    expected = [
-        sorted({xxhash.xxh3_64_intdigest(phrase.encode()) >> 33 for phrase in phrases_by_trie(text or "")})[:128]
-        for text in texts
-    ]
+    expected = [sorted(set(map(hash_of, phrases_by_trie(text or ""))))[:128] for text in texts]
     signed = rows.select("doc_id", phrase_signature("text").alias("signature"))
     found = sorted(signed.withColumn("text", signature_text("signature")).collect())
     assert [row.signature for row in found] == expected
