@@ -109,7 +109,11 @@ def call(site):
     landing, warehouse = site
 
     def run(command):
-        words = command.format(landing=f"--landing={landing.root}", warehouse=f"--warehouse={warehouse.root}")
+        words = command.format(
+            landing=f"--landing={landing.root}",
+            warehouse=f"--warehouse={warehouse.root}",
+            order_keys=f"--folder={landing.path('salesorderheader')}",
+        )
         return cli.main(["--namespace-prefix", warehouse.namespace_prefix, *words.split()])
 
     assert run("refresh {landing} {warehouse} --at 2025-01-01T02:00") == 0
@@ -155,6 +159,7 @@ def test_only_an_error_of_freshness_fails(call, capsys, at, status):
     ("command", "shown"),
     [
         ("build {warehouse} --layer gold --only gold_sales_summary", "gold_sales_summary"),
+        ("close-deleted {warehouse} {order_keys} --source salesorderheader --at 2025-01-01T12:00", "true"),
         ("backfill {warehouse}", "salesorder"),
         ("publish-changes {landing} {warehouse} --since 2025-01-01", "insert"),
         ("check {landing} {warehouse} --only customer --at 2025-01-01T02:00", ""),
