@@ -9,6 +9,7 @@ from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType, VariantType
 
 
 def as_column(column: Column | str) -> Column:
@@ -32,6 +33,29 @@ def all_present(columns: Iterable[str]) -> Column:
     return all_of(F.col(name).isNotNull() for name in columns)
 
 
+def is_orderable(data_type: DataType) -> bool:
+    """Whether Spark can sort and group by the type: it cannot if there is a map or a variant anywhere inside."""
+    if isinstance(data_type, StructType):
+        return all(is_orderable(field.dataType) for field in data_type)
+    if isinstance(data_type, ArrayType):
+        return is_orderable(data_type.elementType)
+    return not isinstance(data_type, (MapType, VariantType))
+
+
+def orderable(value: Column, data_type: DataType) -> Column:
+    """What to sort and group by in place of ``value``: maps become their entries, and variants their JSON and type."""
+    if is_orderable(data_type):
+        return value
+    if isinstance(data_type, VariantType):
+        return F.array(F.to_json(value), F.schema_of_variant(value))
+    if isinstance(data_type, MapType):
+        entry = StructType().add("key", data_type.keyType).add("value", data_type.valueType)
+        return orderable(F.map_entries(value), ArrayType(entry))
+    if isinstance(data_type, ArrayType):
+        return F.transform(value, lambda element: orderable(element, data_type.elementType))
+    return F.when(value.isNotNull(), F.struct(*(orderable(value[field.name], field.dataType) for field in data_type)))
+
+
 def classify(rules: Sequence[tuple[Column, object]], default: object) -> Column:
     """The label of the first ``(condition, label)`` rule that holds, else ``default``."""
     (condition, label), *others = rules

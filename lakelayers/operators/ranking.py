@@ -13,7 +13,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from lakelayers.functions.columns import all_of, constant_array
+from lakelayers.functions.columns import all_of, constant_array, is_orderable, orderable
 from lakelayers.operators.skew import find_hot_keys, shuffle_partitions
 from lakelayers.scratch import materialize
 
@@ -123,10 +123,11 @@ def number_within_key(
 ) -> DataFrame:
     """Number the rows of each key from 1, and add the key's row count. Other columns break ties; null is a key.
 
-    Ordinary keys take a plain window, and hot ones are spread over many tasks. ``rows`` should be cheap to scan.
+    Ordinary keys take a plain window, and hot ones are spread over many tasks. ``rows`` should be cheap to scan. Maps
+    and variants, at any depth, break ties by their content.
     """
     hot = find_hot_keys(rows, keys)
-    in_order = Window.partitionBy(*keys).orderBy(*order_by, *rows.columns)
+    in_order = Window.partitionBy(*keys).orderBy(*order_by, *_tie_breakers(rows))
     whole_key = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     numbers = {number: F.row_number().over(in_order).cast("bigint"), size: F.count("*").over(whole_key)}
     if hot is None:
@@ -139,8 +140,10 @@ def _number_large_keys(
     rows: DataFrame, keys: Sequence[str], order_by: Sequence[Column], number: str, size: str
 ) -> DataFrame:
     """No sort order tells copies apart, so they travel as one counted row and are expanded in bounded stretches."""
-    counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
-    ranked = running_total(counted, keys, [*order_by, *rows.columns], "_copies", "_last", size)
+    carried = [F.any_value(field.name).alias(field.name) for field in rows.schema if not is_orderable(field.dataType)]
+    grouped = rows.groupBy(*_tie_breakers(rows)).agg(F.count("*").alias("_copies"), *carried)
+    counted = grouped.select(*rows.columns, "_copies")
+    ranked = running_total(counted, keys, [*order_by, *_tie_breakers(rows)], "_copies", "_last", size)
     first = F.col("_last") - F.col("_copies") + 1
     stretches = ranked.withColumn("_first", F.explode(F.sequence(first, "_last", F.lit(COPIES_PER_STRETCH))))
     numbers = F.sequence("_first", F.least("_last", F.col("_first") + (COPIES_PER_STRETCH - 1)))
@@ -148,6 +151,10 @@ def _number_large_keys(
     return dealt.select(*rows.columns, F.explode(numbers).alias(number), size)
 
 
+def _tie_breakers(rows: DataFrame) -> list[Column]:
+    return [orderable(F.col(field.name), field.dataType) for field in rows.schema]
+
+
 def _numbered(rows: DataFrame, order_by: Sequence[Column | str], name: str) -> tuple[DataFrame, int]:
     """The rows with their position from 1, and how many there are. One count per range is collected."""
     ordered = rows.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
