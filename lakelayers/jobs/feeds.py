@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +31,8 @@ from lakelayers.sources.warehouse import BRONZE, FEEDS, SILVER, Warehouse
 
 CHANGE_DATE = "change_date"
 LAST_CHANGE_DATE = "last_change_date"
+# Property of a copy: the signature of each day of the feed that it has applied.
+APPLIED_DAYS = "applied_days"
 
 # The sources whose rows can change a silver table's rows. The key of the first is the table's own.
 SILVER_FEEDS = {
@@ -109,16 +112,34 @@ def follow_feed(feed: StoredTable, copy: KeyedTable, before: date | None = None)
     """Apply the changes that the copy has not seen yet, optionally only those ``before`` a day.
 
     Only the folders after the copy's last applied date are read, and that date is stored together with its rows.
+    But if a day up to that date has been published anew, as by a second refresh, the copy is rebuilt from the whole
+    feed. That is refused if the feed no longer has its oldest days.
     """
-    applied = copy.properties().get(LAST_CHANGE_DATE, "")
-    pending = [day for day in feed.partitions() if day > applied and (before is None or day < str(before))]
-    if not pending and copy.exists():
+    known = copy.properties()
+    last_day, applied = known.get(LAST_CHANGE_DATE, ""), known.get(APPLIED_DAYS, {})
+    end = str(before or date.max)
+    due = {day: signature for day, signature in _day_signatures(feed).items() if day < end or day <= last_day}
+    days = LoadChanges.between(applied, due)
+    if not days.pending and copy.exists():
         return copy
-    changes = feed.read(pending).withColumnRenamed(CHANGE_DATE, LAST_CHANGE_DATE)
-    progress = {LAST_CHANGE_DATE: max(pending, default=applied)}
-    return copy.merge(
-        changes, lambda stored: apply_changes(stored, changes, copy.keys, LAST_CHANGE_DATE), progress, may_remove=True
-    )
+    outdated = any(str(day) <= last_day for day in days.pending)
+    if outdated and days.expired:
+        raise ValueError(f"{copy.path} must be rebuilt, but {feed.path} no longer has the day {days.expired[0]}.")
+
+    changes = feed.read(days.landed if outdated else days.unseen).withColumnRenamed(CHANGE_DATE, LAST_CHANGE_DATE)
+    play = partial(apply_changes, changes=changes, keys=copy.keys, sequence=LAST_CHANGE_DATE)
+    expired = {str(day): applied[str(day)] for day in days.expired}
+    progress = {LAST_CHANGE_DATE: max(due, default=last_day), APPLIED_DAYS: expired | due}
+    if outdated:
+        return copy.replace(play(None), properties=progress)
+    return copy.merge(changes, play, progress, may_remove=True)
+
+
+def _day_signatures(feed: StoredTable) -> dict[str, str]:
+    """Per day a checksum of the names of its files, which are new with every write. No file is opened."""
+    day = F.regexp_extract("path", f"/{CHANGE_DATE}=([0-9-]+)/[^/]+$", 1)
+    names = F.xxhash64(F.substring_index("path", "/", -1))
+    return dict(feed.files().groupBy(day).agg(F.hex(F.bit_xor(names))).collect())
 
 
 def _with_any_key(rows: DataFrame, key_sets: Sequence[KeySet]) -> DataFrame:

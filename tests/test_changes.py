@@ -44,6 +44,23 @@ def test_a_copy_follows_the_feed_from_where_it_stopped(spark, warehouse):
     assert bag(follow_feed(feed, copy).files()) == files
 
 
+def test_a_copy_takes_in_a_day_that_is_published_anew(spark, warehouse):
+    feed, copy = warehouse.table("feeds", "letters"), warehouse.keyed_table("silver", "letters", ["id"])
+
+    def publish_and_follow(day, before, after):
+        changes = changes_between(small_frame(spark, before, SCHEMA), small_frame(spark, after, SCHEMA), ["id"])
+        publish_changes(feed, changes, date(2024, 1, day))
+        assert bag(follow_feed(feed, copy).read(), "id", "letter") == Counter(after)
+
+    yesterday = [(1, "a"), (2, "a"), (3, "a")]
+    publish_and_follow(1, [], yesterday)
+    publish_and_follow(2, yesterday, [(1, "b"), (3, "a"), (4, "a")])
+    # The second run of the day takes back an update, a delete and an insert, so its changes mention none of the three.
+    publish_and_follow(2, yesterday, [(1, "a"), (2, "a"), (3, "c")])
+    publish_and_follow(2, yesterday, yesterday)
+    publish_and_follow(3, yesterday, [(1, "d")])
+
+
 def test_the_silver_feed_shuffles_only_touched_lines_and_turns_yesterday_into_today(spark, warehouse, tmp_path):
     landing, days = Landing(spark, str(tmp_path / "landing")), [date(2024, 1, day) for day in (1, 2, 3)]
 
