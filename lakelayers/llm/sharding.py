@@ -15,9 +15,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType
 
-from lakelayers.functions.columns import quote_name
 from lakelayers.llm.rows import null_safe_key, pack, unpack
 from lakelayers.operators.joins import lookup_join
 from lakelayers.operators.ranking import number_within_key, running_total
@@ -70,7 +68,7 @@ def assign_shards(documents: DataFrame, shards: int, seed: int = 0, *, doc_id: s
     """Add ``row_number`` (from 0, in order of id), ``shard`` and ``slot``, which runs from 0 without gaps in a shard.
 
     The shards' row counts are at most one apart, and the outcome does not depend on how the input is partitioned. Rows
-    without an id come first. Rows with one id are ordered by their other columns, maps by their entries, and
+    without an id come first. Rows with one id are ordered by their other columns, which may be of any type, and
     identical rows each get a place of their own. Texts play no other part, so they may be null or of any length.
 
     Ids are counted and summed up on their own. The whole rows are read once and shuffled once.
@@ -78,8 +76,7 @@ def assign_shards(documents: DataFrame, shards: int, seed: int = 0, *, doc_id: s
     if shards < 1:
         raise ValueError("There must be at least one shard.")
     documents = documents.drop(*{"row_number", "shard", "slot"} - {doc_id})
-    maps = [field.name for field in documents.schema if isinstance(field.dataType, MapType)]
-    packed = pack(_convert(documents, maps, F.map_entries), key=null_safe_key(doc_id))
+    packed = pack(documents, key=null_safe_key(doc_id))
     summed = running_total(packed.groupBy("key").count(), [], ["key"], "count", "through", "total")
     earlier = summed.select("key", (F.col("through") - F.col("count")).alias("earlier"))
     copies = number_within_key(packed, ["key"], [], "copy")
@@ -88,7 +85,7 @@ def assign_shards(documents: DataFrame, shards: int, seed: int = 0, *, doc_id: s
     row_number = F.col("earlier") + F.col("copy") - 1
     placed = numbered.withColumn("position", FeistelPermutation(documents.count(), seed).position_of(row_number))
     shard, slot = (F.col("position") % shards).cast("int"), _quotient(F.col("position"), shards)
-    return _convert(unpack(placed, row_number=row_number, shard=shard, slot=slot), maps, F.map_from_entries)
+    return unpack(placed, row_number=row_number, shard=shard, slot=slot)
 
 
 def write_shards(assigned: DataFrame, path: str) -> None:
@@ -100,9 +97,5 @@ def write_shards(assigned: DataFrame, path: str) -> None:
     in_order.write.mode("errorifexists").partitionBy("shard").parquet(path)
 
 
-def _convert(rows: DataFrame, columns: list[str], function: Callable[[str], Column]) -> DataFrame:
-    return rows.withColumns({name: function(quote_name(name)) for name in columns})
-
-
 def _quotient(value: Column, divisor: int) -> Column:
     return F.call_function("div", value, F.lit(divisor))

@@ -67,6 +67,19 @@ def test_map_columns_are_carried_along(spark):
     assert [row.meta for row in assigned] == [{"licence": -1}, {"licence": 0}]
 
 
+@pytest.mark.parametrize("count", [6, 30_000])
+def test_nested_maps_and_variants_are_carried_along_unchanged(spark, count):
+    rows = spark.range(count).selectExpr(
+        "1 AS doc_id",
+        "IF(id % 3 > 0, named_struct('tags', array(map('licence', id % 3))), NULL) AS meta",
+        "IF(id % 2 > 0, CAST(DATE '2024-01-01' AS VARIANT), CAST('2024-01-01' AS VARIANT)) AS raw",
+    )
+    assigned = assign_shards(rows, 4)
+    content = [F.to_json("meta"), F.to_json("raw"), F.schema_of_variant("raw")]
+    assert bag(assigned, *content) == bag(rows, *content)
+    assert_dealt_in_turn(assigned.select("shard", "slot").collect(), 4)
+
+
 def test_a_third_of_the_rows_may_be_one_row(spark, large_table_plans):
     rows = spark.range(300_000).select(F.when(F.col("id") % 3 > 0, F.col("id")).alias("doc_id"))
     assigned = assign_shards(rows, 24)
