@@ -12,12 +12,12 @@ import re
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from html.parser import HTMLParser
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from lakelayers.llm.markup import END, START, parse_attributes, tokens
 from lakelayers.llm.tasks import map_texts
 
 # Classes of HTML elements.
@@ -63,8 +63,6 @@ _CONTENT_WORDS = frozenset("article content entry main post story".split())
 _INCIDENTAL_NAME = re.compile(r"(?:has|no|with|without|tag|category)[-_]")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-# No character has such a number, and Python refuses to convert the longest of them.
-_OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _COMMAS = ",،、，"
 _SENTENCE_ENDS = tuple(".!?…。\"”»")
 
@@ -131,7 +129,7 @@ def extract_main_text(pages: DataFrame, *, html: str = "html") -> DataFrame:
 
     Character references are decoded, and white space inside a block becomes one space. So does a single ``<br>``,
     while two in a row end the block. A null or empty page, or one without an article, gives the empty string. Pages of
-    any length and depth are read whole, and broken markup is no error.
+    any length and depth are read whole. Broken markup is no error: a tag or comment that never ends is left out.
     """
 
     def extract(markup: pa.Array) -> pa.Array:
@@ -224,22 +222,26 @@ def _is_link_list(element: _Element) -> bool:
     return is_group and element.link_density > MOST_LINK_DENSITY and not element.holds_sentence
 
 
-class _Tree(HTMLParser):
+class _Tree:
     """A page's block ``elements``, each after its parent, and its visible ``paragraphs`` in page order."""
 
     def __init__(self, html: str):
-        super().__init__()
         root = _Element("html")
         self.elements, self.paragraphs = [root], []
         # Per open tag: its name, the innermost block there, and whether text is shown.
         self._open = [("", root, True)]
         self._depths = defaultdict(list)
         self._pieces, self._linked, self._after_break = [], 0, False
-        self.feed(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html.removeprefix("\N{BYTE ORDER MARK}")))
-        self.close()
+        for kind, value, attributes in tokens(html):
+            if kind == START:
+                self._start_tag(value, attributes)
+            elif kind == END:
+                self._end_tag(value)
+            else:
+                self._add_text(value)
         self._end_paragraph()
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def _start_tag(self, tag: str, attributes: str) -> None:
         if tag in _BLOCKS:
             self._end_paragraph()
             self._close(("p", *_HEADINGS) if tag == "p" or tag in _HEADINGS else ("p",), _INVISIBLE)
@@ -251,26 +253,22 @@ class _Tree(HTMLParser):
             self._pieces.append(" ")
             self._after_break = True
         elif tag not in _VOID and tag not in ("html", "head"):
-            self._open_element(tag, dict(attrs))
+            self._open_element(tag, parse_attributes(attributes))
 
-    def handle_endtag(self, tag: str) -> None:
+    def _end_tag(self, tag: str) -> None:
         if tag in _BLOCKS:
             self._end_paragraph()
         if tag != "body":
             self._close(_HEADINGS if tag in _HEADINGS else (tag,), ())
 
-    def handle_data(self, data: str) -> None:
+    def _add_text(self, data: str) -> None:
         if self._open[-1][2]:
             self._pieces.append(data)
             self._after_break = self._after_break and data.isspace()
             if self._depths["a"]:
                 self._linked += len(" ".join(data.split()))
 
-    def parse_marked_section(self, i: int, report: int = 1) -> int:
-        """Browsers read ``<![...>`` as a comment, where the base class may raise an error."""
-        return self.parse_bogus_comment(i)
-
-    def _open_element(self, tag: str, attributes: dict[str, str | None]) -> None:
+    def _open_element(self, tag: str, attributes: dict[str, str]) -> None:
         _, block, shown = self._open[-1]
         element = self._describe(tag, attributes, block)
         if tag in _BLOCKS or ("-" in tag and block.tag not in _TEXT_BLOCKS):
@@ -284,7 +282,7 @@ class _Tree(HTMLParser):
             self._depths[tag].append(len(self._open))
             self._open.append((tag, block, shown and not element.invisible))
 
-    def _describe(self, tag: str, attributes: dict[str, str | None], parent: _Element) -> _Element:
+    def _describe(self, tag: str, attributes: dict[str, str], parent: _Element) -> _Element:
         role, names, hidden = None, [], False
         if attributes:
             given = " ".join(attributes.get(name) or "" for name in ("class", "id", "itemprop")).split()

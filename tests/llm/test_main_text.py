@@ -1,6 +1,7 @@
 import html
 import random
 import re
+import time
 from collections import Counter
 
 import pytest
@@ -81,6 +82,30 @@ def test_random_markup_never_fails():
     assert main_text(f"<p>a &#{'9' * 5_000}; b</p>") == "a � b"
 
 
+@pytest.mark.parametrize("unfinished", ["<a ", "<!--x", "</p ", "<?", "<![", "<p a='b' ", "<script>", "<title>"])
+def test_markup_that_never_ends_is_left_out_without_delay(unfinished):
+    started = time.process_time()
+    assert main_text(f"<p>{FIRST}</p>{unfinished * 100_000}") == FIRST
+    assert time.process_time() - started < 5
+
+
+@pytest.mark.parametrize(
+    "markup",
+    [
+        "<title>a <b c</title>",
+        "<textarea><!-- </textarea>",
+        "<SCRIPT>if (a<b) w('</scripts>')</Script >",
+        "<img alt='a > b' src=/x/y.png>",
+        '<img alt="never closed>',
+        "<!--><!-- a > b --!>",
+        "<svg/>",
+        "<span CLASS = ad class=story>Buy</span>",
+    ],
+)
+def test_markup_ends_where_it_should(markup):
+    assert main_text(f"{markup}<p>{FIRST}</p>") == FIRST
+
+
 def test_odd_long_and_deep_pages(spark):
     pages = [(1, None), (2, ""), (3, f"<nav>{LINKS}</nav>"), (None, "plain"), (None, "plain")]
     pages += [(5, "<div>" * 30_000 + FIRST), (6, f"<p>{FIRST}" * 20_000)]
