@@ -58,16 +58,24 @@ def source_rates(documents: DataFrame, mixture: Mixture, size: Column | str, *,
 
 
 def plan_copies(
-    documents: DataFrame, mixture: Mixture, size: Column | str, *, doc_id: str = "doc_id", source: str = "source"
+    documents: DataFrame,
+    mixture: Mixture,
+    size: Column | str,
+    *,
+    doc_id: str = "doc_id",
+    source: str = "source",
+    content: Column | str | None = None,
 ) -> DataFrame:
     """Add ``copies``, how often the mix takes the row, and its source's ``source_size``, ``target`` and ``rate``.
 
     ``size`` gives a document's tokens, for instance :func:`word_count`; null counts as 0. Null is a source of its own.
-    The draw depends on the seed, the source and the id alone, or on the size where the id is null. So reruns agree
-    however the rows are partitioned, and repeated rows each count and share their draw.
+
+    The draw depends on the seed, the source, the id and ``content`` alone, so reruns agree however the rows are
+    partitioned. ``content`` lets documents with null or equal ids draw independently: pass the text or a hash of it, or
+    else the size stands in. Rows that are equal in all of these each count, and share their draw.
     """
     rates = source_rates(documents, mixture, size, source=source).withColumn("key", nulls_last_key("source"))
-    hashed = F.xxhash64(F.lit(mixture.seed), source, doc_id, F.when(F.isnull(doc_id), _size(size)))
+    hashed = F.xxhash64(F.lit(mixture.seed), source, doc_id, _size(size) if content is None else content)
     draw = F.shiftrightunsigned(hashed, 64 - _DRAW_BITS) / float(2**_DRAW_BITS)
     packed = pack(documents, key=nulls_last_key(source), draw=draw)
     rated = lookup_join(packed, rates, ["key"], "inner", spread_by=["draw"], census=packed)
@@ -77,11 +85,18 @@ def plan_copies(
 
 
 def mix_sources(
-    documents: DataFrame, mixture: Mixture, size: Column | str, *, doc_id: str = "doc_id", source: str = "source"
+    documents: DataFrame,
+    mixture: Mixture,
+    size: Column | str,
+    *,
+    doc_id: str = "doc_id",
+    source: str = "source",
+    content: Column | str | None = None,
 ) -> DataFrame:
     """Each row as often as :func:`plan_copies` says, which may be never, with its own columns only."""
-    packed = pack(documents, doc_id=F.col(doc_id), source=F.col(source), size=_size(size))
-    planned = plan_copies(packed, mixture, "size")
+    content = _size(size) if content is None else as_column(content)
+    packed = pack(documents, doc_id=F.col(doc_id), source=F.col(source), size=_size(size), content=content)
+    planned = plan_copies(packed, mixture, "size", content="content")
     return unpack(planned.withColumn("copy", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))))
 
 

@@ -175,7 +175,7 @@ def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mix takes in which the sources weigh 5, 2 and 1 in turn."""
     documents = read_table(spark, data_dir, "documents")
-    sized = materialize(documents.select("doc_id", "source", word_count("text").alias("size")))
-    return plan_copies(sized, MIXTURE, "size").select(
+    sized = documents.select("doc_id", "source", word_count("text").alias("size"), F.xxhash64("text").alias("content"))
+    return plan_copies(materialize(sized), MIXTURE, "size", content="content").select(
         "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "source", "copies"
     )

@@ -74,6 +74,13 @@ def test_the_mix_emits_the_planned_copies_and_depends_on_the_seed_alone(spark):
     assert bag(mix_sources(frame, Mixture((5, 2, 1), 1.5, 2, seed=1), "words")) != +planned
 
 
+@pytest.mark.parametrize("doc_id", [None, 7])
+def test_documents_of_one_size_without_distinct_ids_still_meet_the_target(spark, doc_id):
+    rows = spark.range(30_000).selectExpr("concat('text ', id) AS text", "'web' AS source")
+    rows = rows.withColumn("doc_id", F.lit(doc_id).cast("bigint"))
+    assert mix_sources(rows, MIXTURE, word_count("text"), content="text").count() == pytest.approx(45_000, rel=0.01)
+
+
 def test_empty_tables_and_clashing_columns(spark):
     rows = with_clashing_columns(documents(spark, [(1, "a", 3), (2, "b", 4)], SIZED))
     assert mix_sources(rows.limit(0), MIXTURE, "words").collect() == []
