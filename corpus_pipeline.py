@@ -11,6 +11,7 @@ import argparse
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakelayers.llm.decontamination import drop_contaminated
 from lakelayers.llm.language import keep_identified, train_language_model
@@ -44,7 +45,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents until each source, null included, has about its share. Copies keep their id."""
-    return mix_sources(docs, MIXTURE, word_count("text"))
+    return mix_sources(docs, MIXTURE, word_count("text"), content=F.xxhash64("text"))
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
