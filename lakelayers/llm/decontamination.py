@@ -4,52 +4,34 @@ Both sides keep the least k-gram hash of every sliding window of words. A window
 has the same least hash in both, so joining the kept fingerprints misses no span of a window's length or more. Each hit
 is then extended word by word in both directions, which also rules out equal hashes of different words.
 
-The join is on the map side: the benchmark's fingerprints are broadcast and the corpus is never shuffled. A benchmark
-over the size limit is taken in blocks, with one scan of the corpus for each.
+If the benchmark passes a size check, its fingerprints are broadcast and the corpus is never shuffled. A larger one is
+joined by a shuffle, in :mod:`lakelayers.llm.fingerprint_join`, with the same result.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakelayers.llm.fingerprint_join import spans_by_digest, text_digest
 from lakelayers.llm.rows import pack, unpack
-from lakelayers.llm.tasks import cut_bytes, map_texts, offsets_of, text_or_empty, utf8_bytes
-from lakelayers.operators.frames import union_all
-from lakelayers.operators.ranking import running_total
+from lakelayers.llm.tasks import map_texts, offsets_of, text_or_empty
+from lakelayers.llm.winnowing import Winnowing, split_words, winnow
 from lakelayers.scratch import materialize
 
 SPAN = pa.struct([("start", pa.int64()), ("end", pa.int64()), ("item_id", pa.string())])
 _MATCHES = pa.struct([("n_words", pa.int64()), ("spans", pa.list_(SPAN))])
 
-# Each byte in lower case, or 0 if it separates words. Every byte of a non-ASCII character belongs to a word.
-_WORD_BYTES = np.frombuffer(bytes(b if b > 127 or chr(b).isalnum() else 0 for b in range(256)).lower(), np.uint8)
 # What stands between texts. The two differ, so that no match runs over the end of one.
 _DOCUMENT_GAP, _ITEM_GAP = -1, -2
-_HASH_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _HITS_AT_ONCE = 1 << 17
 
 
-@dataclass(frozen=True)
-class Winnowing:
-    """``window_words`` is the shortest span that counts, and ``block_bytes`` the most benchmark text in a broadcast."""
-
-    window_words: int = 10
-    gram_words: int = 5
-    block_bytes: int = 16 << 20
-
-    def __post_init__(self):
-        if not 1 <= self.gram_words <= self.window_words:
-            raise ValueError("A gram must have at least one word and fit into a window.")
-
-
 def find_contamination(
     documents: DataFrame,
     benchmark: DataFrame,
@@ -87,27 +69,6 @@ def drop_contaminated(
     return unpack(matched.where(F.size("spans") == 0))
 
 
-def winnow(words: np.ndarray, gram_words: int, window_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """Positions and hashes of the grams that have the least hash in some window of the numbered ``words``."""
-    n_grams, n_windows = len(words) - gram_words + 1, len(words) - window_words + 1
-    unsigned = words.astype(np.uint64)
-    hashes = np.zeros(n_grams, np.uint64)
-    for shift in range(gram_words):
-        hashes += unsigned[shift : shift + n_grams]
-        hashes *= _HASH_MULTIPLIER
-        hashes ^= hashes >> np.uint64(32)
-
-    places = [slice(shift, shift + n_windows) for shift in range(window_words - gram_words + 1)]
-    least = hashes[places[0]].copy()
-    for place in places[1:]:
-        np.minimum(least, hashes[place], out=least)
-    kept = np.zeros(n_grams, bool)
-    for place in places:
-        kept[place] |= hashes[place] == least
-    positions = np.flatnonzero(kept)
-    return positions, hashes[positions]
-
-
 class _Fingerprints:
     """The fingerprints of all items with one window length, sorted by hash, each with the words around it."""
 
@@ -150,12 +111,12 @@ class _Fingerprints:
 
 
 class _BenchmarkIndex:
-    """One block of the benchmark. Words are numbered by its vocabulary, so that comparing numbers is exact."""
+    """A benchmark in memory. Words are numbered by its vocabulary, so that comparing numbers is exact."""
 
     def __init__(self, items: pa.Table, settings: Winnowing):
         self.item_ids = items["item_id"].combine_chunks().cast(pa.string())
         self.margin = settings.window_words
-        words, counts = _split_words(items["text"].combine_chunks())
+        words, counts = split_words(items["text"].combine_chunks())
         self.vocabulary = words.unique()
         numbered, starts = self._lay_out(words, counts, _ITEM_GAP)
         windows = np.minimum(counts, settings.window_words)
@@ -165,7 +126,7 @@ class _BenchmarkIndex:
         ]
 
     def match(self, texts: pa.Array) -> pa.Array:
-        words, counts = _split_words(texts)
+        words, counts = split_words(texts)
         numbered, starts = self._lay_out(words, counts, _DOCUMENT_GAP)
         found = [_merge_spans(spans) for table in self.tables for spans in table.spans(numbered)]
         merged = _merge_spans(np.concatenate([np.empty((0, 3), np.int64), *found]))
@@ -182,19 +143,6 @@ class _BenchmarkIndex:
         return np.pad(spaced, self.margin, constant_values=gap), self.margin + offsets_of(counts + 1)
 
 
-def _split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The words of all texts in order, and how many each text has."""
-    data, offsets = utf8_bytes(texts)
-    lowered = _WORD_BYTES[data]
-    in_word = lowered != 0
-    after_break = np.concatenate([[True], ~in_word])
-    after_break[offsets] = True
-    begins = in_word & after_break[:-1]
-    counts = np.diff(np.searchsorted(np.flatnonzero(begins), offsets))
-    letters = lowered[in_word]
-    return cut_bytes(letters, np.append(np.flatnonzero(begins[in_word]), len(letters))), counts
-
-
 def _merge_spans(spans: np.ndarray) -> np.ndarray:
     """Unite the ``(item, start, end)`` rows of an item that overlap or touch."""
     if not len(spans):
@@ -212,40 +160,19 @@ def _items(benchmark: DataFrame, item_id: str, text: str) -> DataFrame:
     return items.where(F.col("text") != "").withColumn("bytes", size)
 
 
-def _blocks(items: DataFrame, block_bytes: int) -> list[DataFrame]:
-    """The items in blocks that exceed ``block_bytes`` by less than one item."""
-    total = items.agg(F.sum("bytes")).first()[0] or 0
-    if total <= block_bytes:
-        return [items]
-    summed = materialize(running_total(items.distinct(), [], ["item_id", "text"], "bytes", "through", "total"))
-    block = F.expr(f"(through - bytes) div {block_bytes}")
-    return [summed.where(block == number) for (number,) in sorted(summed.select(block).distinct().collect())]
-
-
 def _matches(documents: DataFrame, text: str, items: DataFrame, settings: Winnowing) -> DataFrame:
     """The packed documents with ``n_words`` and ``spans``."""
-
-    def index_of(block: DataFrame) -> Broadcast:
-        index = _BenchmarkIndex(block.select("item_id", "text").toArrow(), settings)
-        return documents.sparkSession.sparkContext.broadcast(index)
-
-    def scan(index: Broadcast) -> DataFrame:
-        found = map_texts(text, lambda texts: index.value.match(texts), _MATCHES)
-        return pack(documents, digest=F.sha2(text_or_empty(text), 256), found=found).select("*", "found.*")
-
-    def stored_hits(block: DataFrame) -> DataFrame:
-        index = index_of(block)
-        hits = materialize(scan(index).select("digest", "spans").where(F.size("spans") > 0).distinct())
-        index.destroy()
-        return hits
-
-    *earlier, last = _blocks(items, settings.block_bytes)
-    if not earlier:
-        return scan(index_of(last))
-    # Spans depend on the text alone, so those of the earlier blocks are kept once per distinct text that has any.
-    hits = union_all(map(stored_hits, earlier)).groupBy("digest").agg(F.flatten(F.collect_list("spans")).alias("more"))
-    joined = scan(index_of(last)).join(materialize(hits), "digest", "left")
-    return joined.withColumn("spans", F.coalesce(F.concat("spans", "more"), "spans"))
+    if (items.agg(F.sum("bytes")).first()[0] or 0) <= settings.broadcast_bytes:
+        index = _BenchmarkIndex(items.select("item_id", "text").toArrow(), settings)
+        shared = documents.sparkSession.sparkContext.broadcast(index)
+        found = map_texts(text, lambda texts: shared.value.match(texts), _MATCHES)
+        return pack(documents, found=found).select("*", "found.*")
+
+    # With the spans stored, adaptive execution can split the copies of a frequent text over many tasks.
+    spans = materialize(spans_by_digest(documents, text, items, settings))
+    n_words = map_texts(text, lambda texts: pa.array(split_words(texts)[1]), pa.int64())
+    joined = pack(documents, digest=text_digest(text), n_words=n_words).join(spans, "digest", "left")
+    return joined.withColumn("spans", F.coalesce("spans", F.array()))
 
 
 def _covered_words(sorted_spans: Column) -> Column:

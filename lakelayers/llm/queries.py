@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from lakelayers.llm.capture_index import merge_capture_runs, resolve_revisits, write_capture_runs
 from lakelayers.llm.credentials import find_credentials
-from lakelayers.llm.decontamination import Winnowing, find_contamination
+from lakelayers.llm.decontamination import find_contamination
 from lakelayers.llm.language import identify_language, train_language_model
 from lakelayers.llm.main_text import extract_main_text
 from lakelayers.llm.mixing import Mixture, plan_copies, word_count
@@ -23,6 +23,7 @@ from lakelayers.llm.sharding import assign_shards
 from lakelayers.llm.simhash import SimHash, near_duplicate_groups
 from lakelayers.llm.token_files import read_token_files, write_token_files
 from lakelayers.llm.warc import REVISIT, Archiving, write_archives
+from lakelayers.llm.winnowing import Winnowing
 from lakelayers.scratch import materialize, scratch_path
 
 WINNOWING = Winnowing(window_words=10)

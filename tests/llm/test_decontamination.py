@@ -6,12 +6,15 @@ import duckdb
 import numpy as np
 import pytest
 
-from lakelayers.llm.decontamination import Winnowing, drop_contaminated, find_contamination, winnow
+from lakelayers.llm.decontamination import drop_contaminated, find_contamination
 from lakelayers.llm.queries import BENCHMARK_OVERLAP_SQL, benchmark_overlap
+from lakelayers.llm.winnowing import Winnowing, winnow
+from lakelayers.session import temporary_settings
 from tests.llm.corpus import ODD_TEXTS, assert_own_columns_survive, documents, prose, with_clashing_columns
-from tests.support import bag, plan_of
+from tests.support import bag, plan_of, rows_on_disk
 
 ITEM = "item_id bigint, text string"
+SHUFFLED = Winnowing(broadcast_bytes=-1)
 
 
 def words_of(text):
@@ -48,7 +51,9 @@ def test_every_window_keeps_a_fingerprint_and_most_grams_are_dropped():
 
 
 @pytest.mark.parametrize(
-    "settings", [Winnowing(), Winnowing(6, 2), Winnowing(7, 7), Winnowing(block_bytes=400)], ids=str
+    "settings",
+    [Winnowing(), Winnowing(6, 2), Winnowing(7, 7), SHUFFLED, Winnowing(6, 2, broadcast_bytes=400, filter_bytes=8)],
+    ids=str,
 )
 def test_texts_of_few_words_that_overlap_everywhere_match_brute_force(spark, settings):
     chooser = random.Random(1)
@@ -72,7 +77,7 @@ def test_a_long_passage_is_one_span_despite_case_and_punctuation(spark):
     assert [tuple(span) for span in row.spans] == [(1, 201, "7")]
 
 
-@pytest.mark.parametrize("settings", [Winnowing(), Winnowing(block_bytes=700)], ids=["whole", "in blocks"])
+@pytest.mark.parametrize("settings", [Winnowing(), SHUFFLED], ids=["broadcast", "shuffled"])
 def test_odd_rows_and_items(spark, settings):
     passage = prose(0, 12)
     first, second = " ".join(passage.split()[:6]), " ".join(passage.split()[6:])
@@ -83,19 +88,38 @@ def test_odd_rows_and_items(spark, settings):
     assert_like_brute_force(spark, rows, items, settings)
 
 
+def test_a_benchmark_too_large_to_broadcast_gives_the_very_same_spans(spark, large_table_plans):
+    items = documents(spark, [(number % 5 or None, prose(number, 3 + 2 * number, 2)) for number in range(15)], ITEM)
+    rows = documents(spark, [(number, prose(100 + number % 70, 80, 2 + number % 2)) for number in range(100)])
+    shuffled, broadcast = (find_contamination(rows, items, way).sort("doc_id") for way in (SHUFFLED, Winnowing()))
+    assert shuffled.dtypes == broadcast.dtypes and shuffled.collect() == broadcast.collect()
+
+
+def test_a_phrase_that_all_documents_and_items_share_makes_few_candidates(spark, tmp_path):
+    phrase = "which of the following statements is true"
+    texts = [(number, f"{prose(number, 20)} {phrase} {prose(5_000 + number, 20)}") for number in range(2_000)]
+    rows, items = documents(spark, texts[:1_001]), documents(spark, texts[1_000:], ITEM)
+    with temporary_settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
+        with temporary_settings(spark, {"spark.checkpoint.dir": str(tmp_path)}):
+            assert drop_contaminated(rows, items, SHUFFLED).count() == 1_000
+    windows_per_side = 1_000 * 38
+    assert windows_per_side < rows_on_disk(tmp_path) < 1.02 * windows_per_side
+
+
 def test_a_passage_never_runs_from_one_document_into_the_next(spark):
     rows = documents(spark, [(1, "a b c d e"), (2, "f g h i j"), (3, "lone"), (4, "some")]).coalesce(1).sort("doc_id")
     items = documents(spark, [(1, "a b c d e f g h i j"), (2, "lonesome")], ITEM)
     assert drop_contaminated(rows, items).count() == 4
 
 
-def test_empty_tables_and_clashing_columns(spark):
+@pytest.mark.parametrize("settings", [Winnowing(), SHUFFLED], ids=["broadcast", "shuffled"])
+def test_empty_tables_and_clashing_columns(spark, settings):
     rows, items = documents(spark, [(1, "some words"), (2, "leaked")]), documents(spark, [(1, "leaked")], ITEM)
-    assert find_contamination(rows.limit(0), items).collect() == []
-    assert bag(find_contamination(rows, items.limit(0)), "n_words", "n_hit") == {(2, 0): 1, (1, 0): 1}
+    assert find_contamination(rows.limit(0), items, settings).collect() == []
+    assert bag(find_contamination(rows, items.limit(0), settings), "n_words", "n_hit") == {(2, 0): 1, (1, 0): 1}
     rows, items = with_clashing_columns(rows), with_clashing_columns(items)
-    assert_own_columns_survive(find_contamination(rows, items), ["n_words", "spans", "n_hit"])
-    assert_own_columns_survive(drop_contaminated(rows, items))
+    assert_own_columns_survive(find_contamination(rows, items, settings), ["n_words", "spans", "n_hit"])
+    assert_own_columns_survive(drop_contaminated(rows, items, settings))
 
 
 def test_the_query_matches_its_sql_without_a_shuffle(spark, sample):
