@@ -13,6 +13,9 @@ from lakelayers.operators.merge import distinct_keys
 from lakelayers.plans.product_totals import corrected_product_days, product_days, product_totals
 from lakelayers.sources.warehouse import GOLD, Warehouse
 
+# Property of the daily table: a signature of the changes that it took in last.
+_LAST_CHANGES = "last_changes"
+
 
 class ProductTotals:
     """``gold.product_totals`` and the daily table beneath it. ``touched`` marks the products of the latest changes."""
@@ -25,23 +28,33 @@ class ProductTotals:
         return self.totals.read()
 
     def rebuild(self, sales: DataFrame) -> ProductTotals:
-        self.days.replace(product_days(sales), properties={LAST_CHANGE_DATE: ""})
+        """Start over from ``sales``. The last day is forgotten at the end, so :meth:`apply` repeats a broken start."""
+        self.days.replace(product_days(sales), properties={_LAST_CHANGES: None})
         self.totals.replace(product_totals(self.days.read()).withColumn("touched", F.lit(False)))
+        self.days.set_properties(**{LAST_CHANGE_DATE: ""})
         return self
 
     def apply(self, changes: DataFrame, sales_before: DataFrame, day: date) -> ProductTotals:
         """Take in the ``changes`` that the refresh of ``day`` made to ``sales_before``.
 
         Adding is not repeatable, so the daily table remembers the last day it took in. Totals are recomputed from it
-        for the touched products, and carried over for the others.
+        for the touched products, and carried over for the others. If that day comes again with other changes, as after
+        a second refresh, they take the place of the first: the totals start over from ``sales_before``.
         """
-        key = ["product_id"]
+        key, known, signature = ["product_id"], self.days.properties(), _signature(changes)
+        if known[LAST_CHANGE_DATE] == str(day) and known.get(_LAST_CHANGES) != signature:
+            self.rebuild(sales_before)
         if self.days.properties()[LAST_CHANGE_DATE] < str(day):
             corrected = partial(corrected_product_days, changes=changes, sales_before=sales_before)
-            self.days.merge(changes, corrected, {LAST_CHANGE_DATE: str(day)}, may_remove=True)
+            self.days.merge(changes, corrected, {LAST_CHANGE_DATE: str(day), _LAST_CHANGES: signature}, may_remove=True)
 
         touched = distinct_keys(changes, key)
         carried = self.read().join(touched, key, "anti").withColumn("touched", F.lit(False))
         recomputed = product_totals(self.days.read().join(touched, key, "semi")).withColumn("touched", F.lit(True))
         self.totals.replace(carried.unionByName(recomputed))
         return self
+
+
+def _signature(rows: DataFrame) -> str:
+    """The count and a checksum of the rows, whatever their order."""
+    return rows.agg(F.concat_ws(":", F.count("*"), F.bit_xor(F.xxhash64(F.to_json(F.struct("*")))))).first()[0]

@@ -123,3 +123,13 @@ def test_corrected_totals_equal_a_rebuild_however_often_the_changes_come(spark,
     for _ in range(deliveries):
         totals.apply(changes, before, date(2024, 2, 1))
     assert bag(totals.read().drop("touched")) == totals_by_hand(new)
+
+
+def test_totals_take_in_a_day_that_comes_again_with_other_changes(spark, warehouse):
+    chance = random.Random(3)
+    before = small_frame(spark, random_sales(chance), SALES_SCHEMA)
+    totals = ProductTotals(warehouse).rebuild(before)
+    for sales in (random_sales(chance), random_sales(chance)):
+        changes = changes_between(before, small_frame(spark, sales, SALES_SCHEMA), ["line"])
+        totals.apply(warehouse.store("feeds", "sales", changes), before, date(2024, 2, 1))
+        assert bag(totals.read().drop("touched")) == totals_by_hand(sales)
