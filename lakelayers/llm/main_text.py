@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -50,14 +51,21 @@ _CLUTTER_TAGS = frozenset("aside dialog footer form header menu nav".split())
 _CLUTTER_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search toolbar".split()
 )
-_CLUTTER_WORDS = frozenset(
-    "ad ads adsense advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs comment "
-    "commentlist comments consent cookie cookies copyright disclaimer discussion disqus foot footer gdpr header login "
-    "masthead menu modal nav navbar navigation newsletter notice notices pager pagination popup promo recommended "
-    "related replies reply respond responses share sharing side sidebar signup social sponsor sponsored subscribe "
-    "toolbar topbar widget".split()
+_ADVERT_WORDS = frozenset("ad ads adsense advert advertisement advertising adverts promo sponsor sponsored".split())
+_CLUTTER_WORDS = _ADVERT_WORDS | frozenset(
+    "alert aside banner breadcrumb breadcrumbs comment commentlist comments consent cookie cookies copyright "
+    "disclaimer discussion disqus foot footer gdpr header login masthead menu modal nav navbar navigation newsletter "
+    "notice notices pager pagination popup recommended related replies reply respond responses share sharing side "
+    "sidebar signup social subscribe toolbar topbar widget".split()
 )
 _CONTENT_WORDS = frozenset("article content entry main post story".split())
+_BODY_WORDS = frozenset("body content text".split())
+# Headings that open the readers' comments or a box of teasers.
+_CLUTTER_HEADING = re.compile(
+    r"(?:\d+ |readers?'? )?comments?(?: \(\d+\))?:?|\d+ (?:replies|responses)|leave a (?:comment|reply)"
+    r"|(?:more|related) (?:articles|posts|stories)",
+    re.IGNORECASE,
+)
 
 # Names such as has-sidebar or tag-social tell what is near an element or what it is about, not what it is.
 _INCIDENTAL_NAME = re.compile(r"(?:has|no|with|without|tag|category)[-_]")
@@ -74,6 +82,8 @@ DECLARED_CONTENT_FACTOR, DECLARED_CONTENT_POINTS = 2, 3
 SIBLING_SHARE, SIBLING_POINTS = 0.2, 2
 FEWEST_MENU_LINKS = 3
 MOST_LINK_DENSITY = 0.5
+# Whatever its name, a form or div frames the page if it has this share of all text and so many paragraphs of prose.
+FRAME_SHARE, FRAME_PARAGRAPHS = 0.9, 3
 
 
 @dataclass(slots=True, eq=False)
@@ -81,19 +91,26 @@ class _Element:
     tag: str
     parent: _Element | None = None
     classes: str | None = None
+    anchor: str | None = None
+    has_end_tag: bool = False
     is_header: bool = False
     invisible: bool = False
     clutter: bool = False
     declared_content: bool = False
+    holds_blocks: bool = False
     holds_main: bool = False
+    holds_article: bool = False
     holds_headline: bool = False
     holds_sentence: bool = False
-    prose: int = 0
     characters: int = 0
     linked: int = 0
     own_links: int = 0
     points: float = 0.0
 
+    @property
+    def kind(self) -> tuple[str, str | None]:
+        return self.tag, self.classes
+
     @property
     def link_density(self) -> float:
         return self.linked / self.characters if self.characters else 0.0
@@ -123,6 +140,14 @@ class _Paragraph(NamedTuple):
     element: _Element
     linked: int
 
+    @property
+    def is_sentence(self) -> bool:
+        return self.text.endswith(_SENTENCE_ENDS) and self.linked < MOST_LINK_DENSITY * len(self.text)
+
+    @property
+    def prose(self) -> int:
+        return 0 if self.element.tag in _HEADINGS else len(self.text) - self.linked
+
 
 def extract_main_text(pages: DataFrame, *, html: str = "html") -> DataFrame:
     """Add ``text``: the blocks of each page's article, headline included, in page order and one per line.
@@ -159,30 +184,88 @@ def main_text(html: str) -> str:
 
 
 def _without_clutter(elements: list[_Element], paragraphs: list[_Paragraph]) -> list[_Paragraph]:
-    """An element with most of the page's prose is no clutter if it has the headline or also calls itself content."""
-    for paragraph in paragraphs:
-        if paragraph.element.tag not in _HEADINGS:
-            paragraph.element.prose += len(paragraph.text) - paragraph.linked
-    root, *inner = elements
-    for element in reversed(inner):
-        element.parent.prose += element.prose
-        element.parent.holds_main |= element.holds_main
-        element.parent.holds_headline |= element.holds_headline
-    for element in inner:
-        claims_article = element.holds_main or element.holds_headline or element.declared_content
-        wrapper = claims_article and element.tag != "header" and 2 * element.prose > root.prose
-        element.clutter = element.parent.clutter or (element.clutter and not wrapper)
+    """Correct what tags and names claim by what the elements hold, and leave out all that is then inside clutter."""
+    _judge_by_headings(elements, paragraphs)
+    _spare_wrappers(elements, paragraphs)
+    _pass_clutter_down(elements)
+    _mark_lesser_articles(elements, [paragraph for paragraph in paragraphs if not paragraph.element.clutter])
     return [paragraph for paragraph in paragraphs if not paragraph.element.clutter]
 
 
+def _pass_clutter_down(elements: list[_Element]) -> None:
+    for element in elements[1:]:
+        element.clutter |= element.parent.clutter
+
+
+def _judge_by_headings(elements: list[_Element], paragraphs: list[_Paragraph]) -> None:
+    """A container that opens with "3 Comments" is clutter. A section whose id only repeats "Side effects" is not."""
+    openers = {child for parent, child in pairwise(elements) if child.parent is parent and child.tag in _HEADINGS}
+    for text, heading, _ in paragraphs:
+        if heading in openers and not heading.parent.holds_headline:
+            container, words = heading.parent, _name_words(text)
+            if _CLUTTER_HEADING.fullmatch(text):
+                container.clutter |= container.tag in ("div", "section") and not container.declared_content
+            elif container.anchor and words == _name_words(container.anchor) and words - _CLUTTER_WORDS:
+                container.clutter = False
+
+
+def _spare_wrappers(elements: list[_Element], paragraphs: list[_Paragraph]) -> None:
+    """Pages put their article into forms, widgets and headers that are never closed. Such wrappers are no clutter."""
+    root = elements[0]
+    text = _sums(elements, paragraphs, lambda paragraph: len(paragraph.text))
+    prose = _sums(elements, paragraphs, lambda paragraph: paragraph.prose)
+    sentences = _sums(elements, paragraphs, lambda paragraph: paragraph.is_sentence, lambda inner: inner.clutter)
+    for element in elements:
+        if element.clutter:
+            is_titled = element.tag != "header" and (element.holds_main or element.holds_headline)
+            is_content = element.tag != "header" and element.declared_content
+            has_most_prose = (is_titled or is_content) and 2 * prose[element] > prose[root]
+            has_article = element.holds_article and (is_titled or not element.has_end_tag)
+            is_frame = element.tag in ("div", "form") and text[element] >= FRAME_SHARE * text[root]
+            may_wrap = has_article or (is_frame and sentences[element] >= FRAME_PARAGRAPHS and not sentences[root])
+            element.clutter = not (has_most_prose or (may_wrap and sentences[element] > sentences[root]))
+
+
+def _mark_lesser_articles(elements: list[_Element], paragraphs: list[_Paragraph]) -> None:
+    """Inside or beside an article with the headline and prose of its own, untitled ones are comments or teasers."""
+    articles = [element for element in elements if element.tag == "article" and not element.clutter]
+    if len(articles) > 1:
+        own = _sums(elements, paragraphs, lambda paragraph: paragraph.prose, lambda inner: inner.tag == "article")
+        if any(article.holds_headline and own[article] >= CHARACTERS_PER_POINT for article in articles):
+            for article in articles:
+                article.clutter = not (article.holds_headline or _name_words(article.classes or "") & _BODY_WORDS)
+            _pass_clutter_down(elements)
+
+
+def _sums(
+    elements: list[_Element],
+    paragraphs: list[_Paragraph],
+    amount: Callable[[_Paragraph], int],
+    keeps_its_own: Callable[[_Element], bool] | None = None,
+) -> dict[_Element, int]:
+    """Per element the sum over its paragraphs at any depth, except for those of inner elements that keep their own."""
+    sums = dict.fromkeys(elements, 0)
+    for paragraph in paragraphs:
+        sums[paragraph.element] += amount(paragraph)
+    for element in reversed(elements[1:]):
+        if not (keeps_its_own and keeps_its_own(element)):
+            sums[element.parent] += sums[element]
+    return sums
+
+
+def _name_words(name: str) -> set[str]:
+    return set(map(str.lower, _NAME_WORD.findall(name)))
+
+
 def _pass_points_up(elements: list[_Element], paragraphs: list[_Paragraph]) -> None:
     containers = {}
     for element in elements:
         containers[element] = containers[element.parent] if element.tag in _TEXT_BLOCKS else element
-    for text, element, linked in paragraphs:
+    for paragraph in paragraphs:
+        text, element, linked = paragraph
         element.characters += len(text)
         element.linked += linked
-        element.holds_sentence |= text.endswith(_SENTENCE_ENDS) and linked < MOST_LINK_DENSITY * len(text)
+        element.holds_sentence |= paragraph.is_sentence
         points = min(1, len(text) / SHORTEST_PARAGRAPH) + len(text) / CHARACTERS_PER_POINT
         points += sum(map(text.count, _COMMAS))
         for share, ancestor in zip(ANCESTOR_SHARES, containers[element].lineage()):
@@ -195,25 +278,38 @@ def _pass_points_up(elements: list[_Element], paragraphs: list[_Paragraph]) -> N
 
 def _whole_article(best: _Element) -> _Element:
     """Widen the best container to the article it is a section of, and past wrappers that hold nothing else."""
-    best = next((element for element in best.lineage() if element.is_declared_article), best)
+    declared = [element for element in best.lineage() if element.is_declared_article]
+    titled = [element for element in declared if element.tag == "article" and element.holds_headline]
+    if declared:
+        best = titled[0] if titled and not declared[0].holds_headline else declared[0]
     while best.parent and best.parent.characters == best.characters:
         best = best.parent
     return best
 
 
 def _siblings_to_keep(best: _Element, elements: list[_Element]) -> Iterator[_Element]:
-    """Beside a declared article, only what is declared content too can belong to it."""
+    """Beside an article that is complete in itself, only what is declared content too can belong to it.
+
+    Where a layout puts each part of a text into a row of its own, cousins of the same kind count as siblings.
+    """
     enough = max(SIBLING_SHARE * best.score, min(SIBLING_POINTS, best.score / 2))
-    for element in elements:
-        if element.parent is best.parent and element.characters and element.link_density < MOST_LINK_DENSITY:
+    is_complete = best.is_declared_article or best.tag == "main" or (best.tag == "td" and best.holds_headline)
+    for element in elements[1:]:
+        if not best.parent or not element.characters or element.link_density >= MOST_LINK_DENSITY:
+            continue
+        if element.parent is not best.parent:
+            is_cousin = element.parent.parent is best.parent.parent and element.parent.kind == best.parent.kind
+            if is_cousin and not is_complete and best.classes and element.kind == best.kind and element.score >= enough:
+                yield element
+        elif is_complete:
+            if element.declared_content and element.points >= best.points / 2:
+                yield element
+        else:
+            is_bare = element.kind == best.kind and not (element.holds_blocks or best.holds_blocks)
             is_long = element.characters >= CHARACTERS_PER_POINT
-            is_prose = element.tag in _TEXT_BLOCKS and (element.holds_sentence or is_long)
+            is_prose = (element.tag in _TEXT_BLOCKS or is_bare) and (element.holds_sentence or is_long)
             is_title = element.tag in _HEADINGS and not (element.tag == "h1" and best.holds_headline)
-            is_alike = best.classes and (element.tag, element.classes) == (best.tag, best.classes)
-            if best.is_declared_article or best.tag == "main":
-                if element.declared_content and element.points >= best.points / 2:
-                    yield element
-            elif is_prose or is_title or is_alike or element.score >= enough:
+            if is_prose or is_title or (best.classes and element.kind == best.kind) or element.score >= enough:
                 yield element
 
 
@@ -231,7 +327,7 @@ class _Tree:
         # Per open tag: its name, the innermost block there, and whether text is shown.
         self._open = [("", root, True)]
         self._depths = defaultdict(list)
-        self._pieces, self._linked, self._after_break = [], 0, False
+        self._pieces, self._linked, self._in_sentence, self._after_break = [], 0, False, False
         for kind, value, attributes in tokens(html):
             if kind == START:
                 self._start_tag(value, attributes)
@@ -240,6 +336,11 @@ class _Tree:
             else:
                 self._add_text(value)
         self._end_paragraph()
+        for element in reversed(self.elements[1:]):
+            element.parent.holds_blocks = True
+            element.parent.holds_main |= element.holds_main
+            element.parent.holds_article |= element.holds_article
+            element.parent.holds_headline |= element.holds_headline
 
     def _start_tag(self, tag: str, attributes: str) -> None:
         if tag in _BLOCKS:
@@ -258,13 +359,16 @@ class _Tree:
     def _end_tag(self, tag: str) -> None:
         if tag in _BLOCKS:
             self._end_paragraph()
+            if depths := self._depths.get(tag):
+                self._open[depths[-1]][1].has_end_tag = True
         if tag != "body":
             self._close(_HEADINGS if tag in _HEADINGS else (tag,), ())
 
     def _add_text(self, data: str) -> None:
         if self._open[-1][2]:
             self._pieces.append(data)
-            self._after_break = self._after_break and data.isspace()
+            if words := data.rstrip():
+                self._in_sentence, self._after_break = not words.endswith(_SENTENCE_ENDS), False
             if self._depths["a"]:
                 self._linked += len(" ".join(data.split()))
 
@@ -286,14 +390,14 @@ class _Tree:
         role, names, hidden = None, [], False
         if attributes:
             given = " ".join(attributes.get(name) or "" for name in ("class", "id", "itemprop")).split()
-            telling = (name for name in given if not _INCIDENTAL_NAME.match(name))
-            names = [set(map(str.lower, _NAME_WORD.findall(name))) for name in telling]
+            names = [_name_words(name) for name in given if not _INCIDENTAL_NAME.match(name)]
             role = attributes.get("role")
             hidden = "hidden" in attributes or attributes.get("aria-hidden") == "true"
             hidden = hidden or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
         is_main = tag == "main" or role == "main"
         exempt = is_main or tag == "body" or tag in _HEADINGS
-        named_clutter = any(words & _CLUTTER_WORDS for words in names)
+        in_sentence = names and tag not in _BLOCKS and "-" not in tag and self._in_sentence
+        named_clutter = any(words & (_ADVERT_WORDS if in_sentence else _CLUTTER_WORDS) for words in names)
         named_content = any(words & _CONTENT_WORDS and not words & _CLUTTER_WORDS for words in names)
         clutter = not exempt and (tag in _CLUTTER_TAGS or role in _CLUTTER_ROLES or named_clutter)
         # The headline in an article's own header belongs to the article, unlike the rest of that header.
@@ -303,11 +407,13 @@ class _Tree:
             tag,
             parent,
             classes=attributes.get("class"),
+            anchor=attributes.get("id") if tag == "section" and attributes.keys() == {"id"} else None,
             is_header=tag == "header" or any("header" in words for words in names),
             invisible=hidden or tag in _INVISIBLE,
             clutter=clutter,
             declared_content=tag != "body" and (is_main or named_content or (tag == "article" and not clutter)),
             holds_main=is_main,
+            holds_article=tag == "article" and not clutter,
             holds_headline=tag == "h1",
         )
 
@@ -328,4 +434,4 @@ class _Tree:
             text = " ".join("".join(self._pieces).split())
             if text:
                 self.paragraphs.append(_Paragraph(text, self._open[-1][1], min(self._linked, len(text))))
-            self._pieces, self._linked = [], 0
+            self._pieces, self._linked, self._in_sentence = [], 0, False

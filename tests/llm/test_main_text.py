@@ -47,6 +47,24 @@ PAGES = {
     "unclosed tags": f"<title>Site</title></b></div><div><h1>Flood<p><b>{FIRST}<p>{SECOND}<p><i>{THIRD}",
     "wrapped paragraphs": "<div><h1>Flood</h1>" + "".join(f"<div><p>{text}</p></div>" for text in ARTICLE[1:]),
     "headline far above": f"<div><h1>Flood</h1><div><div>{BODY}</div><div><ul>{LINKS}</ul></div></div></div>",
+    "unclosed header": f"<header><ul>{LINKS}</ul><article><h1>Flood</h1>{BODY}</article><footer>Imprint</footer>",
+    "unclosed menu": f"<nav><ul>{LINKS}</ul><article><h2>Flood</h2>{BODY}</article><footer>Imprint</footer>",
+    "teaser in a menu": f"<nav><article>{f'<p>{CHATTER}' * 5}</article></nav><div><h1>Flood</h1>{BODY}</div>",
+    "one big form without a headline": f"<form><ul>{LINKS}</ul><div><h2>Flood</h2>{BODY}</div></form>",
+    "frame named after its sidebar": f'<div class="layout sidebar-right"><div><h2>Flood</h2>{BODY}</div>'
+    f'<div class="sidebar"><p>{CHATTER}</p></div></div>',
+    "in a widget, with longer comments": f'<div class="widget"><article><h1>Flood</h1>{BODY}</article></div>'
+    f'<div id="comments">{f"<p>{CHATTER}" * 9}</div>',
+    "comments as inner articles": f"<article><h1>Flood</h1>{BODY}<section><h2>Comments (2)</h2>"
+    f"<article><p>{CHATTER}</article><article>{f'<p>{CHATTER}' * 5}</article></section></article>",
+    "comments as further articles": f"<main><article><h1>Flood</h1>{BODY}</article>"
+    f"<section><article>{f'<p>{CHATTER}' * 5}</article></section></main>",
+    "comments under their heading": f"<div><h1>Flood</h1>{BODY}</div>"
+    f"<div><h3>3 Comments</h3>{f'<div><p>{CHATTER}</div>' * 3}</div>",
+    "teasers": f"<main><article><h1>Flood</h1>{BODY}</article>{f'<article><h2>Rain</h2><p>{CHATTER}</article>' * 3}",
+    "column of prose": f"<table><tr><td><h1>Flood</h1>{BODY}<td>{THIRD}</table>",
+    "split over rows": f'<h1>Flood</h1><div><div class="text"><p>{FIRST}<p>{SECOND}</div><div>Photo</div></div>'
+    f'<div><div class="text"><p>{THIRD}</div><div>Photo</div></div>',
 }
 
 
@@ -68,6 +86,45 @@ def test_a_short_end_in_a_container_of_the_same_kind_stays():
     assert main_text(page).split("\n") == [*ARTICLE[1:] * 3, "The end."]
 
 
+def test_a_short_sentence_stays_where_paragraphs_are_bare_containers():
+    assert main_text(f"<div>{FIRST * 5}</div><div>The end.</div><div>Imprint</div>") == f"{FIRST * 5}\nThe end."
+
+
+def test_only_adverts_are_taken_out_of_a_running_sentence():
+    page = (
+        '<p>Read <a class="related" href="/">this</a> and<span class="ad">Buy!</span> <i class="side-note">that</i>, '
+        'please. <a class="share" href="/">Share</a></p>'
+    )
+    assert main_text(page) == "Read this and that, please."
+
+
+def test_a_section_is_not_judged_by_an_id_that_repeats_its_heading():
+    headings = ["Side effects", "Related work", "Related stories", "Newsletter"]
+    sections = "".join(f"<section id={h.lower().replace(' ', '-')}><h2>{h}</h2><p>{THIRD}</section>" for h in headings)
+    found = main_text(f"<article><h1>Flood</h1>{BODY}{sections}</article>")
+    assert found.split("\n") == [*ARTICLE, "Side effects", THIRD, "Related work", THIRD]
+
+
+def test_an_article_that_consists_of_articles_stays_whole():
+    entries = "".join(f"<article><p>{text}</p></article>" for text in ARTICLE[1:])
+    assert main_text(f"<article><h1>Flood</h1>{entries}</article>").split("\n") == ARTICLE
+    rest = f'<article class="story-body"><p>{SECOND}</p><p>{THIRD}</p></article>'
+    assert main_text(f"<article><h1>Flood</h1><p>{FIRST}</p>{rest}</article>").split("\n") == ARTICLE
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<header><h1>Site</h1><p>{CHATTER}</p></header><nav>{LINKS}</nav><footer>{BODY}</footer>",
+        f'<div class="cookie-notice"><p>{CHATTER}</p><p>{CHATTER}</p></div>',
+        f'<nav>{LINKS}</nav><div id="comments"><article>{BODY}</article></div>',
+        f"<form><p>{CHATTER}</p><input></form>",
+    ],
+)
+def test_a_page_of_nothing_but_clutter_has_no_text(page):
+    assert main_text(page) == ""
+
+
 def test_references_are_decoded_once_and_white_space_is_folded():
     page = "<p>\n Fish &amp; chips&#44; caf&eacute;&#x21;\t &amp;lt; un<b>bro</b>ken  1 < 2 </p>"
     assert main_text(page) == "Fish & chips, café! &lt; unbroken 1 < 2"
