@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakelayers.operators.cleaning import latest_per_key
 from lakelayers.operators.merge import KeySet
-from lakelayers.plans.source_tables import Source
+from lakelayers.plans.source_tables import RECENCY, Source
 from lakelayers.sources.tables import StoredTable
 from lakelayers.streaming.files import BATCH_ID
 
@@ -19,6 +20,8 @@ class SeenRows:
     Taking in a batch writes only that batch, and taking it in again only replaces its folder. Once there are
     ``max_folders``, the earlier ones are merged into one, which also bounds the rows that any key can have. Files are
     sorted by key, so a lookup skips the stretches in which it has no keys.
+
+    A day that is landed anew may bring other values under the same stamp and date. Then the later batch's row is newer.
     """
 
     def __init__(self, table: StoredTable, source: Source, max_folders: int = MAX_FOLDERS):
@@ -30,21 +33,27 @@ class SeenRows:
         """Store the newest rows of a batch, and return them as stored."""
         earlier = self._batches_before(batch_id) if self.table.exists() else []
         if len(earlier) >= self.max_folders:
-            merged = self._sorted_newest(self.table.read(earlier))
+            merged = self._sorted(self._newest_stored(self.table.read(earlier)))
             self.table.replace(merged.withColumn(BATCH_ID, F.lit(max(earlier)).cast("bigint")), BATCH_ID)
-        self.table.replace_partition(self._sorted_newest(batch), BATCH_ID, batch_id)
+        self.table.replace_partition(self._sorted(self.source.newest(batch)), BATCH_ID, batch_id)
         return self.table.read([batch_id]).drop(BATCH_ID)
 
     def read(self, before: int | None = None) -> DataFrame:
         """All stored rows, or those ``before`` a batch. A key may have several."""
-        return self.table.read(None if before is None else self._batches_before(before)).drop(BATCH_ID)
+        return self._stored(before).drop(BATCH_ID)
 
     def newest_of(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
         """The newest row of each key that occurs in ``wanted``, which should be cheap to scan."""
-        return self.source.newest(KeySet(wanted, self.source.keys).within(self.read(before)))
+        return self._newest_stored(KeySet(wanted, self.source.keys).within(self._stored(before)))
+
+    def _stored(self, before: int | None) -> DataFrame:
+        return self.table.read(None if before is None else self._batches_before(before))
 
     def _batches_before(self, batch_id: int) -> list[int]:
         return [stored for stored in map(int, self.table.partitions()) if stored < batch_id]
 
-    def _sorted_newest(self, rows: DataFrame) -> DataFrame:
-        return self.source.newest(rows).sortWithinPartitions(*self.source.keys)
+    def _newest_stored(self, stored: DataFrame) -> DataFrame:
+        return latest_per_key(stored, self.source.keys, [*RECENCY, BATCH_ID]).drop(BATCH_ID)
+
+    def _sorted(self, rows: DataFrame) -> DataFrame:
+        return rows.sortWithinPartitions(*self.source.keys)

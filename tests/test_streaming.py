@@ -5,6 +5,7 @@ import random
 import time
 from collections import Counter
 from datetime import date, datetime
+from decimal import Decimal
 from itertools import groupby
 
 import pyarrow as pa
@@ -175,6 +176,36 @@ def test_a_day_that_is_landed_anew_is_counted_anew(spark, warehouse, tmp_path):
         assert [row.row_count for row in sorted(job.read().collect())] == expected
 
 
+@pytest.mark.parametrize(
+    ("job", "sources", "amount"),
+    [
+        (HeaderIngest, [ORDER_HEADER], "total_due"),
+        (MonthlyOrders, [ORDER_HEADER], "total_due"),
+        (LineHistory, [ORDER_LINE], "line_total"),
+        (LiveSales, [ORDER_HEADER, ORDER_LINE], "line_total"),
+    ],
+)
+def test_values_that_are_landed_anew_under_their_old_stamp_take_effect(
+    spark, warehouse, tmp_path, job, sources, amount
+):
+    order = {"sales_order_id": 1, "sales_order_detail_id": 1, "customer_id": 1}
+    for day, value in [(1, 100), (1, 20), (2, 3)]:
+        row = {**order, amount: Decimal(value), "modified_date": datetime(2024, 1, day)}
+        for source in sources:
+            land(landed_frame(spark, source, [row]).coalesce(1), f"{tmp_path}/{source.name}", date(2024, 1, day))
+        job(warehouse).start(*(stream_landed(spark, f"{tmp_path}/{s.name}", s) for s in sources)).awaitTermination()
+        current = [row for row in job(warehouse).read().collect() if not row.asDict().get("valid_to")]
+        assert [row[amount] for row in current] == [value]
+
+
+def test_the_later_of_two_rows_that_tie_outlives_the_merging_of_folders(spark, warehouse):
+    seen = SeenRows(warehouse.table("stream_state", "seen"), ORDER_HEADER, max_folders=3)
+    wanted = spark.range(1, 2).toDF("sales_order_id")
+    for batch_id, (order, expected) in enumerate([(1, 0), (1, 1), (1, 2), (2, 2)]):
+        seen.add(landed_frame(spark, ORDER_HEADER, [{"sales_order_id": order, "revision_number": batch_id}]), batch_id)
+        assert bag(seen.newest_of(wanted), "revision_number") == {(expected,): 1}
+
+
 @pytest.mark.parametrize(
     ("job", "sources", "layer", "written"),
     [
