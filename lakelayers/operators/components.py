@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lakelayers.operators.cleaning import require_columns
 from lakelayers.operators.joins import lookup_join
-from lakelayers.scratch import materialize_observing
+from lakelayers.scratch import LatestResult
 
 
 def links_through(members: DataFrame, key: str, shared: str) -> DataFrame:
@@ -45,21 +45,21 @@ def connected_groups(nodes: DataFrame, key: str, links: DataFrame) -> DataFrame:
 
 
 def _as_stars(links: DataFrame) -> DataFrame:
-    ends = links.columns
+    ends, latest = links.columns, LatestResult()
     ordered = links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"), F.lit(True).alias("moved"))
-    links, _ = _settle(ordered.where(F.col("high") != F.col("low")))
+    links, _ = _settle(ordered.where(F.col("high") != F.col("low")), latest)
 
     steps, idle_steps = cycle([_large_star, _small_star]), 0
     while idle_steps < 2:
-        links, moved = _settle(next(steps)(links))
+        links, moved = _settle(next(steps)(links), latest)
         idle_steps = 0 if moved else idle_steps + 1
     return links
 
 
-def _settle(links: DataFrame) -> tuple[DataFrame, int]:
+def _settle(links: DataFrame, latest: LatestResult) -> tuple[DataFrame, int]:
     """Store the distinct links, and count those that the step moved."""
     distinct = links.groupBy("high", "low").agg(F.max("moved").alias("moved"))
-    stored, counts = materialize_observing(distinct, moved=F.count_if("moved"))
+    stored, counts = latest.store_observing(distinct, moved=F.count_if("moved"))
     return stored.drop("moved"), counts["moved"]
 
 

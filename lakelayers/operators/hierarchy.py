@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lakelayers.functions.columns import classify
 from lakelayers.operators.joins import lookup_join
-from lakelayers.scratch import materialize_observing
+from lakelayers.scratch import LatestResult
 
 OK = "ok"
 ORPHAN = "orphan"
@@ -29,8 +29,9 @@ def lineages(nodes: DataFrame, key: str, parent: str) -> DataFrame:
         F.col(parent).alias("_next"),
         F.when(F.isnull(parent), OK).alias("tree_status"),
     )
+    latest = LatestResult()
     while True:
-        state, counts = materialize_observing(state, unsettled=F.count_if(F.isnull("tree_status")))
+        state, counts = latest.store_observing(state, unsettled=F.count_if(F.isnull("tree_status")))
         if not counts["unsettled"]:
             return state.drop("_next")
         state = state.where(F.isnotnull("tree_status")).unionByName(_climb(state, key))

@@ -24,9 +24,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     columns and gives the optimizer true sizes, where the estimates of a loop of joins would grow without bound.
     The files are removed when the application ends.
     """
-    folder, stored = _write_to_new_folder(rows)
-    folder.file_system.deleteOnExit(folder.hadoop_path())
-    return stored
+    return LatestResult().store(rows)
 
 
 @contextmanager
@@ -41,9 +39,31 @@ def temporarily_stored(rows: DataFrame) -> Iterator[DataFrame]:
 
 def materialize_observing(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
     """:func:`materialize`, and the named aggregates over ``rows`` from the same pass."""
-    observation = Observation()
-    stored = materialize(rows.observe(observation, *(value.alias(name) for name, value in aggregates.items())))
-    return stored, observation.get
+    return LatestResult().store_observing(rows, **aggregates)
+
+
+class LatestResult:
+    """:func:`materialize` for a chain of steps in which each reads only the result of the one before.
+
+    Once a result is stored, the previous one is removed and can no longer be read. So a chain of any length takes the
+    room of two results.
+    """
+
+    def __init__(self):
+        self._folder: Folder | None = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        folder, stored = _write_to_new_folder(rows)
+        folder.file_system.deleteOnExit(folder.hadoop_path())
+        previous, self._folder = self._folder, folder
+        if previous:
+            previous.file_system.delete(previous.hadoop_path(), True)
+        return stored
+
+    def store_observing(self, rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+        observation = Observation()
+        stored = self.store(rows.observe(observation, *(value.alias(name) for name, value in aggregates.items())))
+        return stored, observation.get
 
 
 def _write_to_new_folder(rows: DataFrame) -> tuple[Folder, DataFrame]:

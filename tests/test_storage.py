@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from lakelayers.concurrency import for_each
 from lakelayers.operators.frames import small_frame
 from lakelayers.operators.merge import KeySet, upsert
-from lakelayers.scratch import materialize, temporarily_stored
+from lakelayers.scratch import LatestResult, materialize, temporarily_stored
 from lakelayers.session import temporary_settings
 from lakelayers.sources.landing import land, read_landing
 from lakelayers.sources.warehouse import Warehouse
@@ -217,3 +217,14 @@ def test_no_work_starts_after_a_failure(spark):
     with pytest.raises(ZeroDivisionError):
         for_each(spark, work, [5, 0, 6], threads=1)
     assert 5 in started and 6 not in started
+
+
+def test_a_chain_of_results_keeps_only_the_last_that_was_stored(spark):
+    latest, rows, files = LatestResult(), spark.range(3), []
+    for _ in range(3):
+        rows = latest.store(rows.select((F.col("id") + 1).alias("id")))
+        files.append(Path(rows.inputFiles()[0].removeprefix("file://")))
+    with pytest.raises(Exception, match="made to fail"):
+        latest.store(failing(rows))
+    assert [file.exists() for file in files] == [False, False, True]
+    assert sorted(bag(rows)) == [(3,), (4,), (5,)]
