@@ -19,7 +19,7 @@ from lakelayers.llm.mixing import mix_sources, word_count
 from lakelayers.llm.queries import MIXTURE, SHARDS, SIMHASH, WINNOWING, is_held_out, read_table
 from lakelayers.llm.sharding import assign_shards, write_shards
 from lakelayers.llm.simhash import drop_near_duplicates
-from lakelayers.scratch import materialize
+from lakelayers.scratch import LatestResult
 from lakelayers.session import build_session
 
 MIN_LANGUAGE_SCORE = 0.5
@@ -63,10 +63,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is stored as Parquet in the shared folder and read again."""
-    docs = read_table(spark, sf_dir, "documents")
+    """Apply the stages to ``documents``. Each result is stored as Parquet in the shared folder and read again.
+
+    A result is removed as soon as the next is stored, so the folder never holds more than two copies of the corpus.
+    """
+    docs, latest = read_table(spark, sf_dir, "documents"), LatestResult()
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = latest.store(stage(spark, docs, sf_dir))
     return docs
 
 
