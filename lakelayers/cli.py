@@ -191,7 +191,8 @@ def _stream(call: Call) -> None:
     job, sources = STREAMS[call.job]
     landing = call.open_landing()
     streams = [stream_landed(call.spark, landing.path(source.name), source, call.files_per_batch) for source in sources]
-    job(call.open_warehouse()).start(*streams, interval=call.interval).awaitTermination()
+    for_replays = {"landing": landing} if job is LineHistory else {}
+    job(call.open_warehouse(), **for_replays).start(*streams, interval=call.interval).awaitTermination()
 
 
 def _query(call: Call) -> None:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lakelayers.concurrency import DEFAULT_THREADS, for_each
 from lakelayers.functions.dates import run_time
-from lakelayers.operators.history import SOURCE_STAMP, expire_history, rewind, set_absent_keys
+from lakelayers.operators.history import SOURCE_STAMP, VALID_FROM, expire_history, rewind, set_absent_keys
 from lakelayers.operators.merge import KeySet, distinct_keys
 from lakelayers.plans.histories import extend_history, run_of, snapshot_name
 from lakelayers.plans.source_tables import MODELLED_SOURCES, Source
@@ -62,15 +62,26 @@ class Snapshot:
         self.table.replace(replayed, properties={LOADS: signatures, LAST_LOAD: max(signatures, default=None)})
         return self
 
-    def apply(self, rows: DataFrame, properties: Properties | None = None) -> Snapshot:
-        """Continue the history with these loads alone. One that is older than the history is refused, never skipped.
+    def apply(self, rows: DataFrame, properties: Properties | None = None, landing: Landing | None = None) -> Snapshot:
+        """Continue the history with these loads alone. An increment may come in several parts.
 
-        An increment may come in several parts.
+        A load that is older than the history is never skipped. It has the history replayed from the ``landing`` area
+        that it lies in, and is refused if that is not given or no longer has the first loads.
         """
         loads = load_dates(rows)
-        if not self._can_follow(loads, in_parts=not self.source.full_copies):
-            raise ValueError(f"The load of {loads[0]} cannot follow the last run of {self.table.path}.")
-        return self._extend(rows, loads, properties)
+        if self._can_follow(loads, in_parts=not self.source.full_copies):
+            return self._extend(rows, loads, properties)
+        refusal = f"The load of {loads[0]} cannot follow the last run of {self.table.path}"
+        if landing is None:
+            raise ValueError(f"{refusal}.")
+
+        landed = self.source.landed(landing.through(max(loads[-1], self.last_load() or date.min)))
+        days, began = load_dates(landed), self.table.read().agg(F.min(VALID_FROM).cast("date")).first()[0]
+        if not days or (began and began < days[0]):
+            raise ValueError(f"{refusal}, and its first loads are no longer landed for a replay.")
+        progress = {**(properties or {}), LAST_LOAD: str(days[-1])}
+        self.table.replace(self._from_the_start(landed, days), properties=progress)
+        return self
 
     def reconcile(self, existing: DataFrame, at: datetime | None = None) -> Snapshot:
         """Take in a list of all keys that the source has at ``at``, since increments never tell of a deletion.
@@ -136,6 +147,9 @@ class Snapshot:
                 f"The load of {changes.pending[0]} came late or was changed, but {self.table.path} cannot be replayed: "
                 f"the loads up to {changes.expired[-1]} are no longer landed."
             )
+        return self._from_the_start(landed, loads)
+
+    def _from_the_start(self, landed: DataFrame, loads: list[date]) -> DataFrame:
         if not self._key_lists():
             return extend_history(None, landed, loads, self.source, self.tracked)
         ever_absent = KeySet(self._absences().read(), self.source.keys)

@@ -17,7 +17,7 @@ from lakelayers.operators.skew import shuffle_partitions
 from lakelayers.plans.histories import LOAD_TIME
 from lakelayers.plans.source_tables import MODIFIED_DATE, ORDER_LINE
 from lakelayers.session import temporary_settings
-from lakelayers.sources.landing import INGEST_DATE
+from lakelayers.sources.landing import INGEST_DATE, Landing
 from lakelayers.sources.warehouse import BRONZE, OPERATIONS, STREAM_STATE, Warehouse
 from lakelayers.streaming.files import BATCH_ID, start
 
@@ -77,12 +77,14 @@ class DistinctDeliveries:
 class LineHistory:
     """Extends the type-2 history of order lines with each batch.
 
-    Loads must arrive in order, and one that does not stops the stream. A batch may hold several, or part of one.
+    A batch may hold several loads, or part of one. An earlier day that comes late or is landed anew has the history
+    replayed from ``landing``, the area that the stream reads. Without that, such a load stops the stream.
     """
 
-    def __init__(self, warehouse: Warehouse, name: str = "salesorderdetail_live"):
+    def __init__(self, warehouse: Warehouse, name: str = "salesorderdetail_live", landing: Landing | None = None):
         self.warehouse = warehouse
         self.name = name
+        self.landing = landing
         self.snapshot = Snapshot(warehouse, ORDER_LINE, name=name)
 
     def start(self, lines: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -93,7 +95,7 @@ class LineHistory:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         if self.snapshot.table.properties().get(BATCH_ID, -1) < batch_id:
-            self.snapshot.apply(batch, {BATCH_ID: batch_id})
+            self.snapshot.apply(batch, {BATCH_ID: batch_id}, self.landing)
 
 
 class LoadQuality:

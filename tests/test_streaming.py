@@ -120,6 +120,30 @@ def test_the_line_history_takes_a_batch_of_several_loads_twice(inbox, crash, war
     assert_matches_sql(versions, expected_sql("stream_order_history"), odd_landing)
 
 
+def test_a_late_load_has_the_line_history_replayed_if_the_first_loads_are_at_hand(spark, warehouse, tmp_path):
+    whole, recent = (Landing(spark, f"{tmp_path}/{name}") for name in ("whole", "recent"))
+
+    def deliver(landing, *days):
+        rows = [{"sales_order_detail_id": 1, "order_qty": day, "ingest_date": date(2024, 1, day)} for day in days]
+        land(landed_frame(spark, ORDER_LINE, rows), landing.path(ORDER_LINE.name))
+
+    def run(landing):
+        job = LineHistory(warehouse, landing=landing)
+        job.start(stream_landed(spark, whole.path(ORDER_LINE.name), ORDER_LINE)).awaitTermination()
+        return job.read()
+
+    deliver(whole, 1, 3)
+    run(None)
+    deliver(whole, 2)
+    deliver(recent, 2, 3)
+    for landing, reason in [(None, "cannot follow"), (recent, "no longer landed")]:
+        with pytest.raises(StreamingQueryException, match=reason):
+            run(landing)
+    first, second, third = (datetime(2024, 1, day, 2) for day in (1, 2, 3))
+    expected = Counter([(1, first, second), (2, second, third), (3, third, None)])
+    assert bag(run(whole), "order_qty", "valid_from", "valid_to") == expected
+
+
 def test_lines_wait_for_their_headers_and_follow_their_changes(inbox, crash, warehouse, odd_landing):
     job, both = LiveSales(warehouse), (ORDER_HEADER, ORDER_LINE)
     headers, lines = inbox.halves(ORDER_HEADER), inbox.halves(ORDER_LINE)
