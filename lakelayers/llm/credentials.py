@@ -34,6 +34,7 @@ FINDING = pa.struct(
         ("role", pa.string()),
         ("weak", pa.bool_()),
         ("partner_start", pa.int64()),
+        ("match_start", pa.int64()),
     ]
 )
 
@@ -89,12 +90,14 @@ class _Candidate(NamedTuple):
     start: int
     rank: int
     end: int
+    match_start: int
 
 
 def find_credentials(documents: DataFrame, *, text: str = "text", max_gap: int = 200) -> DataFrame:
-    """Add ``findings``, a list of ``(kind, start, end, role, weak, partner_start)`` sorted by start and then by kind.
+    """Add ``findings``, a list of ``(kind, start, end, role, weak, partner_start, match_start)`` by start, then kind.
 
     Positions are code points from 0, without the end, and cover the value alone, not the name it is assigned to.
+    ``match_start`` is where the whole match begins, that name included.
     Secrets complement identifiers and endpoints. ``partner_start`` is the start of the nearest complementary part in
     the same scope with at most ``max_gap`` characters between the two, the earlier one in a tie. A weak candidate
     without a partner is left out, and any other is reported regardless.
@@ -121,7 +124,7 @@ def _candidates(text: str, ranks: list[int]) -> list[_Candidate]:
         for match in _PATTERNS[rank].finditer(text):
             start, end = match.span(match.lastindex)
             if not (shape.weak and claimed[start:end].any()) and shape.accepts(text[start:end]):
-                found.append(_Candidate(start, rank, end))
+                found.append(_Candidate(start, rank, end, match.start()))
                 claimed[start:end] = True
     return sorted(found)
 
@@ -136,7 +139,8 @@ def _link(text: str, candidates: list[_Candidate], max_gap: int) -> Iterator[tup
         neighbours = (others if shape.role == SECRET else secrets).around(part)
         linked = [(gap, start) for gap, start in neighbours if gap <= max_gap and scope(start) == scope(part.start)]
         if linked or not shape.weak:
-            yield shape.kind, part.start, part.end, shape.role, shape.weak, min(linked)[1] if linked else None
+            partner_start = min(linked)[1] if linked else None
+            yield shape.kind, part.start, part.end, shape.role, shape.weak, partner_start, part.match_start
 
 
 class _Intervals:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakelayers.llm.capture_index import merge_capture_runs, resolve_revisits, write_capture_runs
-from lakelayers.llm.credentials import find_credentials
+from lakelayers.llm.credentials import SHAPES, find_credentials
 from lakelayers.llm.decontamination import find_contamination
 from lakelayers.llm.language import identify_language, train_language_model
 from lakelayers.llm.main_text import extract_main_text
@@ -87,10 +87,19 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def credential_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The credentials in each document: those that stand alone, and those that only their linked parts reveal."""
+    """The credentials in each document: those that stand alone, and those that only their linked parts reveal.
+
+    The span of one that stands alone is its whole match, so that of an assignment begins with the name.
+    """
+
+    def span(finding: Column) -> Column:
+        start = F.when(finding["weak"], finding["start"]).otherwise(finding["match_start"])
+        rank = F.array_position(F.lit([shape.kind for shape in SHAPES]), finding["kind"])
+        text = F.concat_ws(":", finding["kind"], start, finding["end"])
+        return F.struct(start.alias("start"), rank.alias("rank"), text.alias("text"))
 
     def listed(findings: Column) -> Column:
-        return F.array_join(F.transform(findings, lambda f: F.concat_ws(":", f["kind"], f["start"], f["end"])), ",")
+        return F.array_join(F.sort_array(F.transform(findings, span))["text"], ",")
 
     def counted(kind: str) -> Column:
         return F.size(F.filter("findings", lambda f: f["kind"] == kind)).cast("bigint").alias(f"n_{kind}")

@@ -20,9 +20,9 @@ STANDALONE = {
 }
 
 
-def standalone_spans(text):
+def standalone_spans(text, whole_matches=False):
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_matches else group))
         for kind, (pattern, group, shortest) in STANDALONE.items()
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= shortest
@@ -97,10 +97,19 @@ def test_repeated_rows_empty_tables_and_clashing_columns(spark):
 def test_the_query_reports_the_standalone_kinds_and_leaves_clean_documents_alone(spark, sample):
     expected = Counter()
     for row in sample_table(sample, "documents"):
-        spans = standalone_spans(row["text"])
+        spans = standalone_spans(row["text"], whole_matches=True)
         listed, counts = ",".join(":".join(map(str, span)) for span in spans), Counter(kind for kind, *_ in spans)
         digest = hashlib.sha256(listed.encode()).hexdigest()
         expected[row["doc_id"], counts["assign"], counts["access"], counts["hex"], digest, listed] += 1
     result = credential_findings(spark, sample)
     assert bag(result, "doc_id", "n_assign", "n_access", "n_hex", "base_sha256", "spans") == expected
     assert any(key[-1] for key in expected)
+
+
+def test_the_query_reports_an_assignment_from_its_name_on(spark, tmp_path):
+    texts = [f"🙂 token='{HEX}'", f"{ACCESS}TOKEN=abcdef", "user=al pwd=h0rse", None]
+    documents(spark, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = sorted(credential_findings(spark, str(tmp_path)).collect())
+    base = ["assign:2:41,hex:9:41", "access:0:25,assign:20:32", "", ""]
+    assert [row.spans for row in rows] == [*base[:2], "account:5:7,passphrase:12:17", ""]
+    assert [row.base_sha256 for row in rows] == [hashlib.sha256(spans.encode()).hexdigest() for spans in base]
