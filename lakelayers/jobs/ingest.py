@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from lakelayers.concurrency import DEFAULT_THREADS, commit_in_order
 from lakelayers.functions.columns import all_present
 from lakelayers.functions.dates import run_time
+from lakelayers.operators.key_filter import KeyFilter, split_off_single_rows
 from lakelayers.operators.merge import KeySet, merge_latest, upsert
 from lakelayers.operators.quality import row_counts
 from lakelayers.operators.schemas import union_evolving
@@ -92,7 +93,7 @@ def _prepare_ingest(
     log.info("%s has %d new and %d changed loads", source.name, len(changes.unseen), len(changes.revised))
     landed, progress = bronze.with_audit(files, landing.path(source.name), at), {LOADS: signatures}
     if not table.exists():
-        return table.prepare(upsert(None, landed, source.keys, RECENCY), properties=progress)
+        return table.prepare(_newest_landed(landed, source), properties=progress)
     if not new_loads_only:
         from_elsewhere = table.read().where(~landed_on([*changes.revised, *changes.landed]))
         return table.prepare(upsert(from_elsewhere, landed, source.keys, RECENCY), properties=progress)
@@ -101,15 +102,24 @@ def _prepare_ingest(
 
     batch, stored = landed.where(landed_on(changes.pending)), table.read()
     if changes.revised:
+        contested, settled = KeyFilter(batch.select(*source.keys)).split(stored.where(~landed_on(changes.revised)))
         # A row that is taken back may have displaced an older one, which only the other loads can bring back.
         orphaned = KeySet(stored.where(landed_on(changes.revised)), source.keys)
         batch = batch.unionByName(orphaned.within(landed.where(~landed_on(changes.pending))))
-        stored = stored.where(~landed_on(changes.revised))
-    elif not source.full_copies:
+        return table.prepare(union_evolving(settled, _newest_of_both(contested, batch, source)), properties=progress)
+    if not source.full_copies:
         return table.prepare_merge(batch, partial(_newest_of_both, batch=batch, source=source), progress)
     return table.prepare(_newest_of_both(stored, batch, source), properties=progress)
 
 
+def _newest_landed(landed: DataFrame, source: Source) -> DataFrame:
+    """Full copies repeat every key. Increments bring most keys once, and those rows need no shuffle."""
+    if source.full_copies:
+        return upsert(None, landed, source.keys, RECENCY)
+    repeated, single = split_off_single_rows(landed, source.keys)
+    return single.unionByName(upsert(None, repeated, source.keys, RECENCY))
+
+
 def _newest_of_both(stored: DataFrame, batch: DataFrame, source: Source) -> DataFrame:
     keyless = union_evolving(stored, batch).where(~all_present(source.keys))
     return keyless.unionByName(merge_latest(stored, batch, source.keys, RECENCY))

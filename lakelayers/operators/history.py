@@ -4,7 +4,7 @@ A version is open while ``valid_to`` is null. Values are compared exactly, and n
 
 Any number of runs is applied in one pass. The input is first cut down to one *sighting* per key and run, so the windows
 over a key never hold more rows than there are runs. Open versions join in as each key's first sighting, and closed ones
-are passed through without a shuffle.
+are passed through without a shuffle. So are, in a new history of large increments, the keys that come only once.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from lakelayers.functions.columns import all_present, constant_array, names_wher
 from lakelayers.functions.dates import load_timestamp, run_time
 from lakelayers.functions.keys import surrogate_key
 from lakelayers.operators.cleaning import latest_per_key, latest_per_period
+from lakelayers.operators.key_filter import split_off_single_rows
 from lakelayers.operators.merge import distinct_keys
 from lakelayers.operators.schemas import union_evolving
 
@@ -80,8 +81,13 @@ def extend_from_increments(
     """
     sightings = increments.select(*columns, RUN_AT, F.col(stamp).alias(SOURCE_STAMP), F.lit(True).alias("_arriving"))
     may_change = F.col(VALID_TO).isNull() | (F.col(VALID_TO) >= load_timestamp(first_run))
-    if history is not None:
+    if history is None:
+        sightings, single = split_off_single_rows(sightings.where(all_present([*keys, RUN_AT])), keys)
+        never = F.lit(None).cast(single.schema[RUN_AT].dataType)
+        settled = single.select(*columns, *_opening(keys), never.alias(VALID_TO), SOURCE_STAMP)
+    else:
         sightings = union_evolving(_as_sightings(history.where(may_change)), sightings)
+        settled = history.where(~may_change)
 
     so_far = _in_time(keys).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     fresh = (
@@ -90,8 +96,7 @@ def extend_from_increments(
         .where(F.col(SOURCE_STAMP).eqNullSafe(F.col("_newest")))
         .drop("_newest", "_arriving")
     )
-    versions = _versions(fresh, keys, check_columns)
-    return versions if history is None else union_evolving(history.where(~may_change), versions)
+    return union_evolving(settled, _versions(fresh, keys, check_columns))
 
 
 def apply_snapshot(
@@ -236,6 +241,12 @@ def _in_time(keys: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(RUN_AT)
 
 
+def _opening(keys: Sequence[str]) -> list[Column]:
+    """The bookkeeping of the version that a sighting opens."""
+    run = F.col(RUN_AT)
+    return [surrogate_key(*keys, RUN_AT).alias("scd_id"), run.alias("updated_at"), run.alias(VALID_FROM)]
+
+
 def _versions(sightings: DataFrame, keys: Sequence[str], check_columns: Sequence[str] | None) -> DataFrame:
     """Fold each unbroken stretch of equal sightings into a version.
 
@@ -263,10 +274,4 @@ def _versions(sightings: DataFrame, keys: Sequence[str], check_columns: Sequence
     ending: list[Column] = (
         [from_last.alias(VALID_TO)] if from_copies else [next_opening.alias(VALID_TO), from_last.alias(SOURCE_STAMP)]
     )
-    return marked.where(~continues).select(
-        *columns,
-        surrogate_key(*keys, RUN_AT).alias("scd_id"),
-        F.col(RUN_AT).alias("updated_at"),
-        F.col(RUN_AT).alias(VALID_FROM),
-        *ending,
-    )
+    return marked.where(~continues).select(*columns, *_opening(keys), *ending)

@@ -71,3 +71,10 @@ def large_table_plans(spark):
     """Plans as for tables too large to broadcast, with every shuffle partition left to be inspected."""
     with temporary_settings(spark, {**NO_BROADCAST, "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         yield
+
+
+@pytest.fixture
+def filtered_plans(spark):
+    """Plans as for tables too large to broadcast, in a session that lets a filter of their keys be broadcast."""
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
+        yield

@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from lakelayers.operators.frames import small_frame
-from lakelayers.plans.source_tables import DELIVERY_COLUMNS
+from lakelayers.plans.source_tables import DELIVERY_COLUMNS, ORDER_LINE
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 # The settings under which whole queries run, by landing area.
@@ -32,6 +32,22 @@ def landed_frame(spark, source, records):
     return sparse_frame(spark, {**source.columns, **DELIVERY_COLUMNS}, records)
 
 
+def order_lines(spark, count, quantity=1):
+    """Lines at a price of 1, four to an order, which alternate between the products 0 and 1."""
+    line = F.col("id")
+    values = {
+        "sales_order_id": F.floor(line / 4),
+        "sales_order_detail_id": line,
+        "product_id": line % 2,
+        "order_qty": F.lit(quantity),
+        "unit_price": F.lit(1),
+        "line_total": F.lit(quantity),
+    }
+    types = {**ORDER_LINE.columns, **DELIVERY_COLUMNS}
+    columns = [values.get(name, F.lit(None)).cast(kind).alias(name) for name, kind in types.items()]
+    return spark.range(0, count, numPartitions=2).select(*columns)
+
+
 def failing(rows):
     """The same frame, except that computing it fails."""
     return rows.where(F.assert_true(F.rand() < 0, "made to fail").isNull())
@@ -53,15 +69,18 @@ def rows_on_disk(folder):
     return sum(pq.read_metadata(path).num_rows for path in Path(folder).rglob("part-*.parquet"))
 
 
-def rows_shuffled(rows):
-    """Compute ``rows``, and count the rows that all shuffles of the final plan wrote."""
+def rows_shuffled(rows, carrying=None):
+    """Compute ``rows``, and count the rows that the final plan's shuffles wrote: all, or those with a given column."""
+
+    def counts(node):
+        return node.nodeName() == "Exchange" and (carrying is None or carrying in node.schema().fieldNames())
 
     def written(node):
         if node.nodeName() == "AdaptiveSparkPlan":
             return written(node.executedPlan())
         if node.nodeName().endswith("QueryStage"):
             return written(node.plan())
-        own = node.metrics().apply("shuffleRecordsWritten").value() if node.nodeName() == "Exchange" else 0
+        own = node.metrics().apply("shuffleRecordsWritten").value() if counts(node) else 0
         return own + sum(written(node.children().apply(number)) for number in range(node.children().size()))
 
     rows.collect()
