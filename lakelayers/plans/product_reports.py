@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from lakelayers.functions.money import gross_profit, sum_or_zero
@@ -52,31 +52,34 @@ def category_revenue_rollup(
 ) -> DataFrame:
     """Per category, the categories, products, distinct orders and revenue of its whole subtree.
 
-    Lines are reduced to orders per category, and gathered by order before they are repeated for each ancestor, so the
-    repeated rows are never shuffled. Frequent products are looked for in ``census``: by default ``sales``, which should
-    then be stored.
+    Revenue is summed per category before it is passed up. Each order is reduced to the set of categories above its
+    lines and counts once for each, so nothing is kept per order and ancestor. Frequent products are looked for in
+    ``census``: by default ``sales``, which should then be stored.
     """
     census = sales if census is None else census
     ancestors = lineages(categories, CATEGORY, PARENT).select(CATEGORY, "lineage")
-    catalogue = require_columns(products.select("product_id", CATEGORY), [CATEGORY])
+    catalogue = materialize(require_columns(products.select("product_id", CATEGORY), [CATEGORY]))
 
-    def by_ancestor(rows: DataFrame, *also: str) -> GroupedData:
-        return rows.withColumn(CATEGORY, F.explode("lineage")).groupBy(CATEGORY, *also)
+    def by_ancestor(rows: DataFrame) -> GroupedData:
+        return rows.withColumn(CATEGORY, F.explode("lineage")).groupBy(CATEGORY)
+
+    def passed_up(rows: DataFrame, measure: Column, name: str) -> DataFrame:
+        own = rows.groupBy(CATEGORY).agg(measure.alias(name))
+        return by_ancestor(own.join(ancestors, CATEGORY)).agg(sum_or_zero(name).alias(name))
 
-    placed = materialize(lookup_join(catalogue, ancestors, [CATEGORY], "inner", spread_by=["product_id"]))
     lines = sales.select("sales_order_id", "sales_order_detail_id", "product_id", "line_total")
-    sold = (
-        lookup_join(lines, placed, ["product_id"], "inner", spread_by=["sales_order_detail_id"], census=census)
-        .groupBy("sales_order_id", "lineage")
-        .agg(F.sum("line_total").alias("revenue"))
-        .repartition("sales_order_id")
+    placed = lookup_join(lines, catalogue, ["product_id"], "inner", spread_by=["sales_order_detail_id"], census=census)
+    sold = materialize(placed.select("sales_order_id", CATEGORY, "line_total"))
+    orders = (
+        lookup_join(sold, ancestors, [CATEGORY], "inner", spread_by=["sales_order_id"], census=sold)
+        .groupBy("sales_order_id")
+        .agg(F.array_distinct(F.flatten(F.collect_set("lineage"))).alias("lineage"))
     )
-    category_counts = by_ancestor(ancestors).agg(F.count("*").alias("category_count"))
-    product_counts = by_ancestor(placed).agg(F.count("*").alias("product_count"))
-    totals = (
-        by_ancestor(sold, "sales_order_id")
-        .agg(F.sum("revenue").alias("revenue"))
-        .groupBy(CATEGORY)
-        .agg(F.count("*").alias("total_orders"), sum_or_zero("revenue").alias("total_revenue"))
+    return (
+        by_ancestor(ancestors)
+        .agg(F.count("*").alias("category_count"))
+        .join(passed_up(catalogue, F.count("*"), "product_count"), CATEGORY, "left")
+        .join(by_ancestor(orders).agg(F.count("*").alias("total_orders")), CATEGORY, "left")
+        .join(passed_up(sold, F.sum("line_total"), "total_revenue"), CATEGORY, "left")
+        .fillna(0)
     )
-    return category_counts.join(product_counts, CATEGORY, "left").join(totals, CATEGORY, "left").fillna(0)
