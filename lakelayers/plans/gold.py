@@ -145,10 +145,13 @@ def product_performance(sales: DataFrame, products: DataFrame, extra_attributes:
     """Volume, prices, discounts and margin of every product; all null for one that never sold.
 
     Mean price and discount are taken over lines, not weighted by quantity, and the price is the one before discount.
+
+    ``sales`` is read twice. Counting distinct orders beside the other measures would keep all of them once per order
+    and product, which is nearly once per line.
     """
+    ordered = sales.groupBy("product_id").agg(F.count_distinct("sales_order_id").alias("total_orders"))
     sold = sales.groupBy("product_id").agg(
         F.sum("order_qty").alias("total_units_sold"),
-        F.count_distinct("sales_order_id").alias("total_orders"),
         F.sum("line_total").alias("revenue"),
         F.sum("unit_price").alias("price_sum"),
         F.count("unit_price").alias("price_count"),
@@ -161,7 +164,7 @@ def product_performance(sales: DataFrame, products: DataFrame, extra_attributes:
         F.max("order_date").alias("last_sale_date"),
     )
     sold = round_measures(sold, ["min_selling_price", "max_selling_price", "total_discount_amount"])
-    return products.join(sold, "product_id", "left").select(
+    return products.join(sold, "product_id", "left").join(ordered, "product_id", "left").select(
         *PRODUCT_ATTRIBUTES,
         *extra_attributes,
         "total_units_sold",
