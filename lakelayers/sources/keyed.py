@@ -15,6 +15,7 @@ from lakelayers.functions.columns import quote_name
 from lakelayers.operators.merge import KeySet
 from lakelayers.operators.schemas import union_evolving, widen_schema
 from lakelayers.sources import catalog
+from lakelayers.sources.parquet import write_parquet
 from lakelayers.sources.tables import CLUSTERED_BY, Commit, Properties, StoredTable, TableState
 
 # Table properties: the key columns, the folder of recent rows, and the bytes of all such folders of the current base.
@@ -79,7 +80,7 @@ class KeyedTable(StoredTable):
             return self.prepare(self._overlay(base, marked), properties=properties)
 
         folder = f"recent-{uuid.uuid4().hex[:16]}"
-        marked.write.parquet(f"{self.path}/{folder}")
+        write_parquet(marked, f"{self.path}/{folder}")
         progress = {
             KEYS: self.keys,
             CLUSTERED_BY: current.properties.get(CLUSTERED_BY),

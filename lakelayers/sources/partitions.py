@@ -14,18 +14,19 @@ from pyspark.sql import DataFrame
 
 from lakelayers.functions.dates import run_time
 from lakelayers.sources.folders import Folder
+from lakelayers.sources.parquet import write_parquet
 
 
 def replace_partitions(rows: DataFrame, folder: Folder, column: str) -> None:
     """Replace the subfolders ``<column>=<value>`` of the values that occur in ``rows``."""
     with _incoming(folder) as incoming:
-        rows.write.parquet(incoming.path, partitionBy=column)
+        write_parquet(rows, incoming.path, column)
 
 
 def replace_subfolder(rows: DataFrame, folder: Folder, name: str) -> None:
     """Make ``rows``, which may be none, the content of one subfolder."""
     with _incoming(folder) as incoming:
-        rows.write.parquet(incoming.subfolder(name).path)
+        write_parquet(rows, incoming.subfolder(name).path)
 
 
 @contextmanager

@@ -27,6 +27,7 @@ from lakelayers.operators.frames import empty_frame
 from lakelayers.operators.schemas import align_to, widen_schema
 from lakelayers.sources import catalog
 from lakelayers.sources.folders import Folder
+from lakelayers.sources.parquet import write_parquet
 from lakelayers.sources.partitions import replace_partitions, replace_subfolder
 
 Properties = Mapping[str, object]
@@ -111,7 +112,7 @@ class StoredTable:
     def prepare(self, rows: DataFrame, partition_by: str | None = None, properties: Properties | None = None) -> Commit:
         """Write the files of :meth:`replace`. The table changes only when the returned function is called."""
         folder = f"data-{uuid.uuid4().hex[:16]}"
-        rows.write.parquet(f"{self.path}/{folder}", partitionBy=partition_by)
+        write_parquet(rows, f"{self.path}/{folder}", partition_by)
         return partial(self._commit_rows, rows.schema, properties, folder=folder, partition_by=partition_by)
 
     def replace_partitions(self, rows: DataFrame, column: str, properties: Properties | None = None) -> StoredTable:
