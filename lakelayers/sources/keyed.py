@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakelayers.functions.columns import quote_name
+from lakelayers.operators.key_filter import KeyFilter
 from lakelayers.operators.merge import KeySet
 from lakelayers.operators.schemas import union_evolving, widen_schema
+from lakelayers.operators.skew import fits_broadcast
 from lakelayers.sources import catalog
 from lakelayers.sources.parquet import write_parquet
 from lakelayers.sources.tables import CLUSTERED_BY, Commit, Properties, StoredTable, TableState
@@ -108,7 +110,9 @@ class KeyedTable(StoredTable):
     def _overlay(self, base: DataFrame, recent: DataFrame | None) -> DataFrame:
         if recent is None:
             return base
-        unchanged = base.join(recent.select(*self.keys), self.keys, "anti").select(*map(quote_name, base.columns))
+        hiding = recent.select(*self.keys)
+        suspects, others = (base, base.limit(0)) if fits_broadcast(hiding) else KeyFilter(hiding).split(base)
+        unchanged = others.union(suspects.join(hiding, self.keys, "anti").select(*map(quote_name, base.columns)))
         return union_evolving(unchanged, recent.where(~F.col(_REMOVED)).drop(_REMOVED))
 
     def _paths(self, current: TableState, partitions: Iterable[object] | None) -> list[str]:
