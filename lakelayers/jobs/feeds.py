@@ -17,14 +17,14 @@ from lakelayers.operators.changes import (
     changes_between,
     changes_in_history,
 )
-from lakelayers.operators.frames import union_all
 from lakelayers.operators.history import VALID_FROM, VALID_TO
-from lakelayers.operators.merge import KeySet
+from lakelayers.operators.key_filter import KeyFilter, passing_any
 from lakelayers.operators.schemas import align_to
 from lakelayers.plans import silver
-from lakelayers.plans.source_tables import CUSTOMER, LOADED_AT, ORDER_HEADER, ORDER_LINE, PRODUCT
+from lakelayers.plans.source_tables import CUSTOMER, LOADED_AT, ORDER_HEADER, ORDER_LINE, PRODUCT, Source
+from lakelayers.sources.folders import Folder
 from lakelayers.sources.keyed import KeyedTable
-from lakelayers.sources.landing import Landing
+from lakelayers.sources.landing import INGEST_DATE, Landing
 from lakelayers.sources.loads import LOADS, LoadChanges, landed_on
 from lakelayers.sources.tables import Properties, StoredTable
 from lakelayers.sources.warehouse import BRONZE, FEEDS, SILVER, Warehouse
@@ -33,6 +33,7 @@ CHANGE_DATE = "change_date"
 LAST_CHANGE_DATE = "last_change_date"
 # Property of a copy: the signature of each day of the feed that it has applied.
 APPLIED_DAYS = "applied_days"
+_BRONZE_FOLDERS = "bronze_folders"
 
 # The sources whose rows can change a silver table's rows. The key of the first is the table's own.
 SILVER_FEEDS = {
@@ -59,25 +60,29 @@ def publish_silver_feed(warehouse: Warehouse, name: str, day: date) -> DataFrame
 
 
 def silver_state(warehouse: Warehouse, name: str) -> dict:
-    """Where a silver table's rows are now, and which loads its bronze tables hold."""
-    loads = {s.name: warehouse.table(BRONZE, s.name).properties().get(LOADS, {}) for s in SILVER_FEEDS[name]}
-    return {"location": warehouse.table(SILVER, name).location(), LOADS: loads}
+    """Where a silver table's rows are now, which loads its bronze tables hold, and where."""
+    tables = {source.name: warehouse.table(BRONZE, source.name) for source in SILVER_FEEDS[name]}
+    return {
+        "location": warehouse.table(SILVER, name).location(),
+        LOADS: {source: table.properties().get(LOADS, {}) for source, table in tables.items()},
+        _BRONZE_FOLDERS: {source: table.folders() for source, table in tables.items() if table.exists()},
+    }
 
 
 def silver_changes(warehouse: Warehouse, name: str, then: Mapping | None, now: Mapping) -> DataFrame:
     """The changes between two of :func:`silver_state`. Without an earlier one, every row is an insert.
 
-    Only the keys that the new loads brought are compared, unless an earlier load was revised.
+    Only rows that pass a filter of the keys in new and revised loads are compared. A row that passes by chance is the
+    same in both states, so it passes in both and makes no change.
     """
     after = warehouse.spark.read.parquet(now["location"]).drop(LOADED_AT)
     if then is None:
         return after.withColumn(CHANGE_TYPE, F.lit(INSERT))
     before, sources = align_to(warehouse.spark.read.parquet(then["location"]), after.schema), SILVER_FEEDS[name]
-    loads = {source: LoadChanges.between(then[LOADS][source.name], now[LOADS][source.name]) for source in sources}
-    if not any(changes.revised or changes.expired for changes in loads.values()):
-        arrived = {s: warehouse.table(BRONZE, s.name).read().where(landed_on(loads[s].unseen)) for s in sources}
-        touched = [KeySet(rows, source.keys) for source, rows in arrived.items()]
-        before, after = _with_any_key(before, touched), _with_any_key(after, touched)
+    touched = [_touched_keys(warehouse, source, then, now) for source in sources]
+    if all(keys is not None for keys in touched):
+        filters = list(map(KeyFilter, touched))
+        before, after = passing_any(before, filters), passing_any(after, filters)
     return changes_between(before, after, sources[0].keys)
 
 
@@ -142,9 +147,15 @@ def _day_signatures(feed: StoredTable) -> dict[str, str]:
     return dict(feed.files().groupBy(day).agg(F.hex(F.bit_xor(names))).collect())
 
 
-def _with_any_key(rows: DataFrame, key_sets: Sequence[KeySet]) -> DataFrame:
-    parts = []
-    for keys in key_sets:
-        parts.append(keys.within(rows))
-        rows = keys.outside(rows)
-    return union_all(parts)
+def _touched_keys(warehouse: Warehouse, source: Source, then: Mapping, now: Mapping) -> DataFrame | None:
+    """The keys whose bronze row is from a new or revised load, or was from a revised one; ``None`` if unknown."""
+    loads = LoadChanges.between(then[LOADS][source.name], now[LOADS][source.name])
+    earlier_folders = then.get(_BRONZE_FOLDERS, {}).get(source.name)
+    if loads.expired or (loads.revised and not earlier_folders):
+        return None
+    rows = warehouse.table(BRONZE, source.name).read().select(*source.keys, INGEST_DATE)
+    if loads.revised:
+        if not all(Folder(warehouse.spark, path).names("*.parquet") for path in earlier_folders):
+            return None
+        rows = rows.union(warehouse.spark.read.schema(rows.schema).parquet(*earlier_folders))
+    return rows.where(landed_on(loads.pending)).drop(INGEST_DATE)

@@ -76,6 +76,10 @@ class StoredTable:
         """The current folder. It stays as it is when the table is replaced."""
         return f"{self.path}/{self._existing().folder}"
 
+    def folders(self) -> list[str]:
+        """All folders with current rows. Like :meth:`location`, they outlast a replacement or a merge."""
+        return self._paths(self._existing(), None)
+
     def partition_column(self) -> str | None:
         return self._current().partition_by
 
